@@ -1,8 +1,8 @@
 """Reading the JSON bodies of the two feeds.
 
 Every leaf is read as text, since the feeds quote numbers only most of the time. List elements stay
-JSON text at first: one malformed element then cannot take its list with it, and the elements of a
-response that is never loaded are never parsed.
+JSON text at first: one malformed element then cannot take its list with it, and a caller parses only
+the elements that it needs.
 """
 
 from collections.abc import Iterable

@@ -31,7 +31,8 @@ def moment(value: datetime) -> Column:
 
 def hour_start(time: Column) -> Column:
     """The start of the hour that holds `time`."""
-    return F.timestamp_add("HOUR", F.hour(time), time.cast("date").cast("timestamp_ntz"))
+    origin = moment(datetime.min)
+    return origin + (time - origin).cast("interval day to hour")
 
 
 def mark_at_or_before(time: Column, interval: timedelta = BATCH_INTERVAL) -> Column:

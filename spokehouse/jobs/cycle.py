@@ -8,8 +8,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from spokehouse.jobs.loads import receive_station_pages
-from spokehouse.jobs.marts import write_marts, write_quality_report
-from spokehouse.operators.staging import distinct_readings
+from spokehouse.jobs.marts import readings_from_fact, write_marts, write_quality_report
+from spokehouse.operators.station_feed import StationDelivery
 from spokehouse.sources.catalog import Warehouse
 
 _log = logging.getLogger(__name__)
@@ -50,10 +50,12 @@ def run_station_cycle(
                 on_failure(failure)
             raise failure from cause
 
-    with step("load"), receive_station_pages(warehouse, pages) as delivery:
+    def replace_batches(delivery: StationDelivery) -> None:
         warehouse.history.replace(delivery.rows, delivery.rows.select("execution_date"))
+
+    with step("load"):
+        receive_station_pages(warehouse, pages, replace_batches)
     with step("rebuild"):
-        staged = distinct_readings(warehouse.history.read())
-        write_marts(warehouse, staged, forecasts)
+        write_marts(warehouse, warehouse.history.read(), forecasts)
     with step("check"):
-        write_quality_report(warehouse, staged, as_of)
+        write_quality_report(warehouse, readings_from_fact(warehouse, warehouse.history.read()), as_of)

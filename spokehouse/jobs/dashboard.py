@@ -1,14 +1,17 @@
 """Writing the small tables from which the monitoring dashboard is drawn."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from spokehouse.network import HOME_CELL, Cell
 from spokehouse.operators import monitoring
 from spokehouse.operators.forecasts import current_weather, in_cell
-from spokehouse.session import checkpoint
-from spokehouse.sources.tables import store
+from spokehouse.scratch import materialize, scratch_space
+from spokehouse.session import run_together
+from spokehouse.sources.catalog import Warehouse
+from spokehouse.sources.tables import read_newest_day, store
 
 
 def refresh_dashboard(
@@ -21,12 +24,32 @@ def refresh_dashboard(
     cell: Cell = HOME_CELL,
 ) -> dict[str, DataFrame]:
     """Write one table per panel into the folder `target`, and return them by name as read from there."""
-    snapshot, dimension = checkpoint(monitoring.latest_snapshot(fact)), checkpoint(dimension)
-    panels = {
-        "header": monitoring.dashboard_header(snapshot, current_weather(in_cell(forecasts, cell)), as_of),
-        "station_map": monitoring.station_map(snapshot, dimension),
-        "top_loaded_stations": monitoring.top_stations(snapshot, dimension),
-        "station_preview": monitoring.preview_stations(snapshot, dimension),
-        "trailing_day_chart": monitoring.trailing_chart(hourly, as_of),
-    }
-    return {name: store(rows, f"{target}/{name}") for name, rows in panels.items()}
+    spark = fact.sparkSession
+    with scratch_space(spark):
+        snapshot, stations, chart = run_together(
+            spark,
+            lambda: materialize(monitoring.latest_snapshot(fact)),
+            lambda: materialize(dimension),
+            lambda: monitoring.trailing_chart(hourly, as_of),
+        )
+        panels = {
+            "header": monitoring.dashboard_header(snapshot, current_weather(in_cell(forecasts, cell)), as_of),
+            "station_map": monitoring.station_map(snapshot, stations),
+            "top_loaded_stations": monitoring.top_stations(snapshot, stations),
+            "station_preview": monitoring.preview_stations(snapshot, stations),
+            "trailing_day_chart": chart,
+        }
+        writes = (partial(store, rows, f"{target}/{name}") for name, rows in panels.items())
+        return dict(zip(panels, run_together(spark, *writes)))
+
+
+def refresh_warehouse_dashboard(warehouse: Warehouse, as_of: datetime) -> dict[str, DataFrame]:
+    """Refresh the dashboard from a warehouse's marts. Of the status fact, only the newest day is read."""
+    return refresh_dashboard(
+        read_newest_day(warehouse.status_fact),
+        warehouse.dim_station.read(),
+        warehouse.hourly_mart.read(),
+        warehouse.forecasts.read(),
+        warehouse.path("dashboard"),
+        as_of,
+    )

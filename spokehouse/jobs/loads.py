@@ -1,7 +1,6 @@
 """Loading landed feed responses into the raw tables of a warehouse."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,27 +21,32 @@ from spokehouse.operators.station_feed import (
     parse_station_pages,
     station_delivery,
 )
-from spokehouse.session import cached, checkpoint
+from spokehouse.scratch import materialize, scratch_space
+from spokehouse.session import cached, run_together
 from spokehouse.sources.catalog import Warehouse
 from spokehouse.sources.tables import scan_table, store
 
 
-@contextmanager
-def receive_station_pages(warehouse: Warehouse, pages: DataFrame) -> Iterator[StationDelivery]:
-    """Parse `pages` once, file what has to be rejected, and yield the rest for the caller to store."""
-    with cached(counted_responses(pages)) as responses:
-        delivery = station_delivery(responses, checkpoint(judge_runs(responses)))
+def receive_station_pages(
+    warehouse: Warehouse, pages: DataFrame, store_rows: Callable[[StationDelivery], None]
+) -> None:
+    """Parse `pages` once, file what has to be rejected, and hand the rest to `store_rows`."""
+    with scratch_space(warehouse.spark):
+        responses = materialize(counted_responses(pages))
+        delivery = station_delivery(responses, materialize(judge_runs(responses)))
         runs = delivery.runs.select(*schemas.RUN_KEY.names)
-        warehouse.dropped_runs.replace(delivery.dropped_runs, runs)
-        warehouse.quarantined_elements.replace(delivery.quarantined, runs)
-        yield delivery
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.dropped_runs.replace(delivery.dropped_runs, runs),
+            lambda: warehouse.quarantined_elements.replace(delivery.quarantined, runs),
+            lambda: store_rows(delivery),
+        )
 
 
 def load_station_feed(spark: SparkSession, source: str, target: str) -> Warehouse:
     """Load the pages in `source` into the warehouse at `target`. A run replaces its own feed's batch."""
-    warehouse = Warehouse(spark, target)
-    with receive_station_pages(warehouse, scan_table(spark, source, schemas.STATION_PAGES)) as delivery:
-        warehouse.history.replace(delivery.rows, delivery.batches)
+    warehouse, pages = Warehouse(spark, target), scan_table(spark, source, schemas.STATION_PAGES)
+    receive_station_pages(warehouse, pages, lambda delivery: warehouse.history.replace(delivery.rows, delivery.batches))
     return warehouse
 
 
@@ -53,8 +57,7 @@ def append_snapshot(spark: SparkSession, source: str, target: str) -> Warehouse:
     """
     warehouse = Warehouse(spark, target)
     manual = scan_table(spark, source, schemas.STATION_PAGES).where(F.isnull("logical_time"))
-    with receive_station_pages(warehouse, manual) as delivery:
-        warehouse.history.append(delivery.rows)
+    receive_station_pages(warehouse, manual, lambda delivery: warehouse.history.append(delivery.rows))
     return warehouse
 
 
@@ -70,11 +73,11 @@ def archive_station_pages(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
 def replace_issue(warehouse: Warehouse, pages: DataFrame, keep_newer: bool = False) -> None:
     """Replace each issue and cell that `pages` deliver. With `keep_newer`, a later stored poll stays."""
     table = warehouse.forecasts
-    with cached(read_polls(pages)) as polls:
+    with scratch_space(warehouse.spark), cached(read_polls(pages)) as polls:
         warehouse.rejected_polls.replace(rejected_polls(polls), polls.select("poll_id", "polled_at"))
-        winners = checkpoint(winning_polls(polls))
+        winners = materialize(winning_polls(polls))
         if keep_newer:
-            winners = checkpoint(not_outdated(winners, table.read(table.partitions_of(winners))))
+            winners = materialize(not_outdated(winners, table.read(table.partitions_of(winners))))
         table.replace(delivered_rows(polls, winners), winners.select(*schemas.ISSUE_KEY.names))
 
 

@@ -25,10 +25,13 @@ from spokehouse.operators.usage import (
     batch_spans,
     datum_hour,
     day_spans,
+    hour_spans,
     hourly_usage,
     hourly_usage_weather,
+    in_hours,
 )
-from spokehouse.session import cached, checkpoint
+from spokehouse.scratch import materialize
+from spokehouse.session import run_together
 from spokehouse.sources.catalog import Warehouse
 
 STATIONS_VIEW = "stg_bike_realtime"
@@ -42,12 +45,31 @@ def expose_staging(history: DataFrame, forecasts: DataFrame, cell: Cell = HOME_C
 
 
 def write_marts(
-    warehouse: Warehouse, staged: DataFrame, forecasts: DataFrame, forecast_tz: str = "UTC", cell: Cell = HOME_CELL
+    warehouse: Warehouse, history: DataFrame, forecasts: DataFrame, forecast_tz: str = "UTC", cell: Cell = HOME_CELL
 ) -> None:
-    """Replace the dimension, the status fact and the hourly mart by those of `staged`."""
-    warehouse.dim_station.overwrite(station_dimension(staged))
-    warehouse.status_fact.overwrite(status_fact(staged))
-    warehouse.hourly_mart.overwrite(hourly_usage_weather(staged, forecasts, forecast_tz, cell))
+    """Replace the dimension, the status fact and the hourly mart by those of `history`."""
+
+    def write_fact_and_hours() -> None:
+        warehouse.status_fact.overwrite(status_fact(distinct_readings(history)))
+        staged = readings_from_fact(warehouse, history)
+        warehouse.hourly_mart.overwrite(hourly_usage_weather(staged, forecasts, forecast_tz, cell))
+
+    # The history may have changed anywhere, so the next partial refresh must not trust its summaries.
+    for summaries in (warehouse.day_entries, warehouse.day_spans, warehouse.batch_faults):
+        summaries.clear()
+    dimension = station_dimension(as_readings(history))
+    run_together(warehouse.spark, write_fact_and_hours, lambda: warehouse.dim_station.overwrite(dimension))
+
+
+def readings_from_fact(warehouse: Warehouse, history: DataFrame) -> DataFrame:
+    """The station, time and counts of each reading of `history`, once its status fact is written.
+
+    Removing repeated readings is the costliest step of a rebuild. The fact holds its result for all
+    readings that have an id, so only those without one go through it again.
+    """
+    columns = ["station_id", "created_at", "rack_count", "bike_count"]
+    without_id = distinct_readings(history.where(F.isnull("station_id")))
+    return warehouse.status_fact.read().select(*columns).union(without_id.select(*columns))
 
 
 def write_quality_report(warehouse: Warehouse, staged: DataFrame, as_of: datetime) -> None:
@@ -61,7 +83,7 @@ def materialize_marts(
     """Expose the staging views and rebuild all three marts in the warehouse at `target`."""
     warehouse = Warehouse(history.sparkSession, target)
     expose_staging(history, forecasts, cell)
-    write_marts(warehouse, distinct_readings(history), forecasts, forecast_tz, cell)
+    write_marts(warehouse, history, forecasts, forecast_tz, cell)
     return warehouse
 
 
@@ -85,7 +107,7 @@ def relation_counts(warehouse: Warehouse) -> DataFrame:
 def upsert_stations(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
     """Bring the stored station entries up to date, and return them with what happened to each."""
     table = warehouse.station_entries
-    before = checkpoint(table.read())
+    before = materialize(table.read())
     table.merge(incoming_entries(incoming), upsert_entries)
     return entry_actions(before, table.read())
 
@@ -95,24 +117,29 @@ def refresh_hourly_mart(
 ) -> None:
     """Update the hourly mart after the history's batches at `changed.execution_date` were replaced.
 
-    Only the days of the affected hours are read from the history. A station's neighbouring readings can
-    lie any number of days away, so all other days are represented by their stored day spans. Every hour
-    takes the newest weather, which costs one row per hour.
+    Usage is recomputed only for the affected hours. A station's neighbouring readings can lie any time away,
+    so the rest of the history takes part as spans: by hour on the days that have to be read, and from the
+    stored day spans on all others. Every hour takes the newest weather, which costs one row per hour.
     """
     history, summaries, mart = warehouse.history, warehouse.day_spans, warehouse.hourly_mart
 
-    def spans_with_detail_on(days: set[str]) -> DataFrame:
-        detailed = batch_spans(as_readings(history.read(days)))
-        return detailed.unionByName(summaries.read(summaries.partitions() - days))
-
-    changed_days = history.partitions_of(changed)
-    outdated = changed_days | (history.partitions() - summaries.partitions())
-    summaries.rewrite(outdated, lambda _: day_spans(batch_spans(as_readings(history.read(outdated)))))
-
-    hours = checkpoint(affected_hours(spans_with_detail_on(changed_days), changed))
-    days = history.partitions_of(hours.withColumnRenamed("datum_hour", "execution_date"))
-    rows = matching(history.read(days).select("*", datum_hour("execution_date")), hours)
-    usage = hourly_usage(distinct_readings(rows), spans_with_detail_on(days))
+    def day_spans_except(days: set[str]) -> DataFrame:
+        return summaries.read(summaries.partitions() - days)
+
+    outdated = history.partitions_of(changed) | (history.partitions() - summaries.partitions())
+    by_hour = materialize(hour_spans(as_readings(history.read(outdated))))
+    summaries.rewrite(outdated, lambda _: day_spans(by_hour))
+
+    hours = materialize(affected_hours(by_hour.unionByName(day_spans_except(outdated)), changed))
+    days = history.partitions_of(hours.toDF("execution_date"))
+    rows = in_hours(history.read(days), "execution_date", hours)
+    by_hour = by_hour.unionByName(hour_spans(as_readings(history.read(days - outdated))))
+    spans = union_batches(
+        batch_spans(as_readings(rows)),
+        without(by_hour.select("*", datum_hour("first_seen")), hours).drop("datum_hour"),
+        day_spans_except(outdated | days),
+    )
+    usage = hourly_usage(distinct_readings(rows), spans)
 
     def revised(stored: DataFrame) -> DataFrame:
         kept = without(stored, hours).select("datum_hour", *schemas.USAGE.names)
@@ -137,14 +164,18 @@ def refresh_marts(
     """
     history, entries, faults = warehouse.history, warehouse.day_entries, warehouse.batch_faults
     unseen = history.read(history.partitions() - entries.partitions())
-    changed = checkpoint(changed.select("execution_date").union(unseen.select("execution_date")).distinct())
+    changed = materialize(changed.select("execution_date").union(unseen.select("execution_date")).distinct())
     days = history.partitions_of(changed)
 
-    with cached(distinct_readings(matching(history.read(days), changed))) as staged:
-        warehouse.status_fact.replace(status_fact(staged), changed.toDF("created_at"))
-        faults.replace(batch_faults(staged), changed)
-    refresh_hourly_mart(warehouse, changed, forecasts, forecast_tz, cell)
+    staged = distinct_readings(matching(history.read(days), changed))
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.status_fact.replace(status_fact(staged), changed.toDF("created_at")),
+        lambda: faults.replace(batch_faults(staged), changed),
+        lambda: refresh_hourly_mart(warehouse, changed, forecasts, forecast_tz, cell),
+    )
 
+    # A day's entries mark it as taken in, so they are written after everything else that reads it.
     readings = as_readings(history.read(days)).withColumn("day", F.col("created_at").cast("date"))
     entries.rewrite(days, lambda _: station_entries(readings, within=["day"]))
     warehouse.dim_station.overwrite(station_dimension(entries.read().withColumnRenamed("last_seen", "created_at")))

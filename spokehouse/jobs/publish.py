@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.session import runs_in_one_process
-from spokehouse.sources.database import Database
+from spokehouse.scratch import materialize, scratch_space
+from spokehouse.session import local_folder, runs_in_one_process
+from spokehouse.sources.database import Database, DatabaseError
 
 # Session settings under this prefix name the database: `url`, and any JDBC property such as `user`.
 SETTING_PREFIX = "spark.spokehouse.jdbc."
@@ -24,12 +25,24 @@ def configured_database(spark: SparkSession) -> Database:
     if "url" in settings:
         return Database(settings.pop("url"), settings)
     if runs_in_one_process(spark):
-        return Database("jdbc:derby:memory:spokehouse;create=true")
+        return Database(f"jdbc:derby:{local_folder()}/database;create=true")
     raise RuntimeError(f"Set {SETTING_PREFIX}url to a database that all executors can reach.")
 
 
-def publish_status_fact(fact: DataFrame, database: Database, table: str = "fct_bike_status") -> DataFrame:
-    """Replace the content of `table`, and return its rows as read from the database in parallel."""
-    database.publish(fact, table)
-    first, last = fact.agg(F.min("created_at"), F.max("created_at")).first()
-    return database.read(fact.sparkSession, table, database.time_slices("created_at", first, last))
+def publish_status_fact(
+    fact: DataFrame, database: Database, table: str = "fct_bike_status", attempts: int = 3
+) -> DataFrame:
+    """Replace the content of `table`, and return its rows as read from the database in parallel.
+
+    Each task commits on its own. One that is lost just after its commit is run again and doubles its
+    rows, so the table is counted afterwards, and published again if the count is off.
+    """
+    spark = fact.sparkSession
+    with scratch_space(spark):
+        fact = materialize(fact)
+        rows, first, last = fact.agg(F.count("*"), F.min("created_at"), F.max("created_at")).first()
+        for _ in range(attempts):
+            database.publish(fact, table)
+            if database.count(spark, table) == rows:
+                return database.read(spark, table, database.time_slices("created_at", first, last))
+    raise DatabaseError(f"{table} did not hold the {rows} published rows after {attempts} attempts.")

@@ -9,7 +9,7 @@ from spokehouse.functions.times import local_time, moment
 from spokehouse.functions.weather import is_wet, precip_label
 from spokehouse.models.factors import FactorModel, Term, squared_errors
 from spokehouse.network import LOCAL_ZONE
-from spokehouse.session import checkpoint
+from spokehouse.scratch import materialize
 from spokehouse.sources.tables import store
 
 DEMAND_TERMS = (
@@ -61,7 +61,7 @@ def forecast_demand(
     the held-out errors of both in `target/errors`.
     """
     features = {**calendar_features(F.col("datum_hour"), zone), **_weather_features()}
-    examples = checkpoint(station_hours.withColumns(features).select("station_id", "datum_hour", "rentals", *features))
+    examples = materialize(station_hours.withColumns(features).select("station_id", "datum_hour", "rentals", *features))
     is_held_out = F.col("datum_hour") >= moment(held_out_from)
     training = examples.where(~is_held_out)
 
@@ -70,7 +70,7 @@ def forecast_demand(
 
     usual = training.groupBy("station_id", "hour").agg(F.avg("rentals").alias("usual"))
     baseline = F.coalesce("usual", training.agg(F.avg("rentals")).scalar(), F.lit(0.0))
-    scored = checkpoint(
+    scored = materialize(
         model.predict(examples.where(is_held_out), "predicted")
         .fillna(0.0, "predicted")
         .join(usual, ["station_id", "hour"], "left")

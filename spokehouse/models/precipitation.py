@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.weather import PRECIPITATION_LABELS, UNKNOWN_LABEL, precip_label
-from spokehouse.session import checkpoint
+from spokehouse.scratch import materialize
 
 # The first condition is the one to which the others are compared.
 CONDITIONS = [*PRECIPITATION_LABELS.values(), UNKNOWN_LABEL]
@@ -28,7 +28,7 @@ def adjusted_effects(station_hours: DataFrame, tolerance: float = 1e-10, max_pas
     """Per condition in the rows of `flow_with_weather`, its factor relative to that of clear weather."""
     condition = F.array_position(F.lit(CONDITIONS), precip_label(F.col("rain_type"))).cast("int") - 1
     slot = (F.hour("datum_hour") * len(CONDITIONS) + condition).alias("slot")
-    stations = checkpoint(
+    stations = materialize(
         station_hours.where(F.isnotnull("rain_type"))
         .groupBy("station_id", slot)
         .agg(F.count("*").alias("hours"), F.sum("rentals").alias("rentals"))

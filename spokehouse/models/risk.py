@@ -10,7 +10,7 @@ from spokehouse.functions.times import HOUR, moment, seconds_between
 from spokehouse.models.demand import calendar_features
 from spokehouse.models.factors import FactorModel, Term, squared_errors
 from spokehouse.network import LOCAL_ZONE
-from spokehouse.session import checkpoint
+from spokehouse.scratch import materialize
 from spokehouse.sources.tables import store
 
 # The bike counts at which a new band of stock begins. The last few bikes matter most.
@@ -54,7 +54,7 @@ def empty_risk(
     `baseline` looks only at whether the station is empty now. The model is saved in `target/model`, and
     the held-out errors of both in `target/errors`.
     """
-    examples = checkpoint(risk_examples(levels, horizon, zone).drop("bike_count", "hour"))
+    examples = materialize(risk_examples(levels, horizon, zone).drop("bike_count", "hour"))
     training = examples.where(F.col("execution_date") < moment(held_out_from - horizon))
     held_out = examples.where(F.col("execution_date") >= moment(held_out_from))
 
@@ -62,7 +62,7 @@ def empty_risk(
     model.fit(training, "is_empty_later")
 
     baselines = training.groupBy("is_empty_now").agg(F.avg(F.col("is_empty_later").cast("int")).alias("baseline"))
-    scored = checkpoint(
+    scored = materialize(
         model.predict(held_out, "risk")
         .join(baselines, "is_empty_now", "left")
         .fillna(_EVEN_ODDS, ["baseline", "risk"])

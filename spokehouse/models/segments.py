@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.operators.demand import level_steps
-from spokehouse.session import checkpoint
+from spokehouse.scratch import materialize
 
 HOURS = range(24)
 
@@ -45,7 +45,7 @@ def usage_segments(
     A centre is the mean of its stations' profiles. The search stops once at most `unsettled_share` of the
     stations have a nearer centre than their own.
     """
-    profiles = checkpoint(profiles)
+    profiles = materialize(profiles)
     seeds, centres = _settle(profiles, k, unsettled_share, max_passes)
     assigned = profiles.withColumn("segment", _nearest(seeds))
     distance = F.sqrt(_squared_distance(F.get(_literal(centres), "segment"))).alias("distance")

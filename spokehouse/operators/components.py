@@ -11,23 +11,23 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.scratch import Save
+from spokehouse.scratch import materialize
 
 
-def connected_components(links: DataFrame, save: Save) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """The `component` of each `node` that the columns `node` and `neighbour` link to another.
 
     A component is named after one of its nodes.
     """
     reverse = links.select(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
-    edges = save(_simplified(links.select("node", "neighbour").union(reverse)))
+    edges = materialize(_simplified(links.select("node", "neighbour").union(reverse)))
     renamings = []
     for seed in count():
         if edges.isEmpty():
             break
-        names = save(_first_within_two_steps(edges, seed))
+        names = materialize(_first_within_two_steps(edges, seed))
         renamings.append(names)
-        edges = save(_simplified(_renamed(_renamed(edges, "node", names), "neighbour", names)))
+        edges = materialize(_simplified(_renamed(_renamed(edges, "node", names), "neighbour", names)))
 
     components = edges.select("node", F.col("node").alias("name"))
     for names in reversed(renamings):

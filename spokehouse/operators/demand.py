@@ -10,7 +10,7 @@ from spokehouse.functions.times import day_label, local_time, month_label
 from spokehouse.network import LOCAL_ZONE, STALE_AFTER
 from spokehouse.operators.levels import by_station, time_since_previous
 from spokehouse.operators.usage import datum_hour
-from spokehouse.session import checkpoint
+from spokehouse.scratch import materialize
 
 
 def level_steps(levels: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def daily_top_stations(levels: DataFrame, k: int = 20, zone: str = LOCAL_ZONE) -
 
     No day is ranked in full. A leader's earlier place is counted: one more than the stations ahead of it.
     """
-    days = checkpoint(daily_rentals(levels, zone).drop("levels"))
+    days = materialize(daily_rentals(levels, zone).drop("levels"))
     busiest_first = Window.partitionBy("local_date").orderBy(F.desc("rentals"), "station_id")
     leaders = days.withColumn("place", F.row_number().over(busiest_first)).where(F.col("place") <= k)
     totals = days.groupBy("local_date").agg(F.sum("rentals").alias("total"))

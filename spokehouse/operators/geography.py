@@ -7,8 +7,8 @@ from spokehouse.functions.grid import CELL_KM, cell_center, grid_cell
 from spokehouse.operators.forecasts import CELL, ISSUE, in_any_cell, with_due_issue
 from spokehouse.operators.proximity import MAX_COMPARISONS, nearest_candidates
 from spokehouse.operators.stations import identified
-from spokehouse.scratch import scratch_tables
-from spokehouse.session import checkpoint
+from spokehouse.scratch import materialize, scratch_space
+from spokehouse.session import run_together
 
 # Further than any two cells with 32-bit numbers can be apart.
 _ANY_DISTANCE = 2.0**33
@@ -42,13 +42,20 @@ def nearest_forecast_cell(
     position = {"x": F.col("nx").cast("double"), "y": F.col("ny").cast("double")}
     east, north = (F.col("there")[axis].cast("decimal(10, 0)") - F.col("here")[axis] for axis in CELL)
     choice = F.struct((east * east + north * north).alias("square"), "there.nx", "there.ny")
-    with scratch_tables(cells.sparkSession) as save:
-        stations = save(cells)
-        origins = stations.select(*CELL).distinct().withColumns(position)
-        targets = save(candidates.withColumns(position))
-        pairs = nearest_candidates(origins, targets, list(position), _ANY_DISTANCE, save, max_comparisons)
-        nearest = pairs.groupBy("here.nx", "here.ny").agg(F.min(choice).alias("nearest"))
-        return checkpoint(
+    spark = cells.sparkSession
+    with scratch_space(spark) as keep:
+        stations, targets = run_together(spark, lambda: materialize(cells), lambda: materialize(candidates))
+        uncovered = stations.select(*CELL).distinct().join(targets, list(CELL), "left_anti")
+        pairs = nearest_candidates(
+            uncovered.withColumns(position),
+            targets.withColumns(position),
+            list(position),
+            _ANY_DISTANCE,
+            max_comparisons,
+        )
+        covered = targets.select(*CELL, F.struct(F.lit(0).alias("square"), *CELL))
+        nearest = pairs.groupBy("here.nx", "here.ny").agg(F.min(choice).alias("nearest")).union(covered)
+        return keep(
             stations.join(nearest, list(CELL), "left").select(
                 *cells.columns,
                 F.col("nearest.nx").alias("forecast_nx"),

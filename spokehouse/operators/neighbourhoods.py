@@ -21,8 +21,7 @@ from spokehouse.operators.proximity import (
     power_of_two_below,
 )
 from spokehouse.operators.relational import union_batches
-from spokehouse.scratch import scratch_tables
-from spokehouse.session import checkpoint
+from spokehouse.scratch import materialize, scratch_space
 
 SITE = ["latitude", "longitude"]
 AXES = ("x", "y", "z")
@@ -51,10 +50,10 @@ def nearest_with_bikes(
     counts = batch.groupBy("station_id").agg(F.max("bike_cnt").alias("bike_count")).dropna()
     offer = F.struct(F.col("station_id").alias("nearest_id"), F.col("bike_count").alias("nearest_bikes"))
     here, there = F.col("here"), F.col("there")
-    with scratch_tables(stations.sparkSession) as save:
-        counted = save(stations.join(counts, "station_id"))
+    with scratch_space(stations.sparkSession) as keep:
+        counted = materialize(stations.join(counts, "station_id"))
         stocked = counted.where(F.col("bike_count") > 0)
-        firsts = save(in_space(stocked.groupBy(*SITE).agg(F.min(offer).alias("first"))))
+        firsts = materialize(in_space(stocked.groupBy(*SITE).agg(F.min(offer).alias("first"))))
         seconds = (
             stocked.join(firsts, SITE)
             .where(F.col("station_id") != F.col("first.nearest_id"))
@@ -66,7 +65,7 @@ def nearest_with_bikes(
         distance = great_circle(here, there)
         is_elsewhere = (here["latitude"] != there["latitude"]) | (here["longitude"] != there["longitude"])
         elsewhere = (
-            nearest_candidates(sites, firsts, AXES, chord(radius_m), save, max_comparisons)
+            nearest_candidates(sites, firsts, AXES, chord(radius_m), max_comparisons)
             .where(is_elsewhere & (distance <= radius_m))
             .groupBy("here.latitude", "here.longitude")
             .agg(F.min(F.struct(distance.alias("distance_m"), there["first"].alias("offer"))).alias("away"))
@@ -77,7 +76,7 @@ def nearest_with_bikes(
         on_site = F.when(next_door.isNotNull(), F.struct(F.lit(0.0).alias("distance_m"), next_door.alias("offer")))
         choices = counted.join(firsts, SITE, "left").join(seconds, SITE, "left").join(elsewhere, SITE, "left")
         best = choices.withColumn("best", F.least(on_site, "away"))
-        return checkpoint(best.select("station_id", "bike_count", "best.offer.*", "best.distance_m"))
+        return keep(best.select("station_id", "bike_count", "best.offer.*", "best.distance_m"))
 
 
 def walk_groups(stations: DataFrame, radius_m: float = 500, max_comparisons: int = MAX_COMPARISONS) -> DataFrame:
@@ -93,26 +92,26 @@ def walk_groups(stations: DataFrame, radius_m: float = 500, max_comparisons: int
         all_linked = F.lit(side <= block_side) & (F.col("greatest") <= reach * (1 - SLACK))
         return pairs.withColumn("fate", F.when(all_linked, "whole"))
 
-    with scratch_tables(stations.sparkSession) as save:
-        members = save(stations)
-        sites = save(in_space(members.groupBy(*SITE).agg(F.count("*").alias("weight"))))
-        passes = compare_boxes(sites, sites, AXES, reach, take_whole, save, max_comparisons)
-        reached = save(
+    with scratch_space(stations.sparkSession) as keep:
+        members = materialize(stations)
+        sites = materialize(in_space(members.groupBy(*SITE).agg(F.count("*").alias("weight"))))
+        passes = compare_boxes(sites, sites, AXES, reach, take_whole, max_comparisons)
+        reached = materialize(
             union_batches(*(_stations_reached(current, radius_m, block_side) for current in passes))
             .groupBy(*SITE, "node", "neighbour")
             .agg(F.sum("weight").alias("weight"))
         )
-        components = connected_components(reached, save)
+        components = connected_components(reached)
         per_site = reached.groupBy(*SITE, "node").agg((F.sum("weight") - 1).alias("neighbours"))
         grouped = members.join(per_site.join(components, "node", "left"), SITE).select(
             "station_id", F.coalesce("component", "node").alias("component"), "neighbours"
         )
-        grouped = save(grouped)
+        grouped = materialize(grouped)
         groups = grouped.groupBy("component").agg(
             F.min("station_id").alias("group_id"), F.count("*").alias("group_size")
         )
         result = grouped.join(groups, "component")
-        return checkpoint(result.select("station_id", "group_id", "group_size", "neighbours"))
+        return keep(result.select("station_id", "group_id", "group_size", "neighbours"))
 
 
 def _stations_reached(current: BoxPass, radius_m: float, block_side: float) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.operators.relational import union_batches
-from spokehouse.scratch import Save
+from spokehouse.scratch import materialize
 
 # Two boxes are opened when that takes no more comparisons than this.
 MAX_COMPARISONS = 4096
@@ -92,7 +92,6 @@ def compare_boxes(
     axes: Sequence[str],
     reach: float,
     decide: Callable[[DataFrame, float], DataFrame],
-    save: Save,
     max_comparisons: int = MAX_COMPARISONS,
 ) -> Iterator[BoxPass]:
     """Yield passes over ever smaller boxes, until every pair of points within `reach` is dealt with.
@@ -127,7 +126,7 @@ def compare_boxes(
         in_reach = pairs.select(one, other).withColumns(measures).where(F.col("least") <= reach)
         current = BoxPass(
             side,
-            save(decide(in_reach, side).withColumn("fate", fate)),
+            materialize(decide(in_reach, side).withColumn("fate", fate)),
             here.select(F.struct("*").alias("here"), box_of(position, side).alias("box")),
             there.select(F.struct("*").alias("there"), box_of(position, side).alias("box")),
         )
@@ -138,8 +137,8 @@ def compare_boxes(
         if extent is None:
             return
         parents = split.select(one["id"].alias("here_parent"), other["id"].alias("there_parent"))
-        here = save(here.join(parents, box_of(position, side) == F.col("here_parent"), "left_semi"))
-        there = save(there.join(parents, box_of(position, side) == F.col("there_parent"), "left_semi"))
+        here = materialize(here.join(parents, box_of(position, side) == F.col("here_parent"), "left_semi"))
+        there = materialize(there.join(parents, box_of(position, side) == F.col("there_parent"), "left_semi"))
         parent_side, side = side, min(side / 2, power_of_two_below(extent))
 
 
@@ -161,7 +160,6 @@ def nearest_candidates(
     there: DataFrame,
     axes: Sequence[str],
     reach: float,
-    save: Save,
     max_comparisons: int = MAX_COMPARISONS,
 ) -> DataFrame:
     """A few pairs for each point of `here`, from which the caller picks the best.
@@ -176,5 +174,5 @@ def nearest_candidates(
         bounded = pairs.withColumn("bound", F.coalesce(bound * (1 + SLACK), F.lit(math.inf)))
         return bounded.where(F.col("least") <= F.col("bound")).withColumn("fate", F.lit(None).cast("string"))
 
-    passes = compare_boxes(here, there, axes, reach, drop_outclassed, save, max_comparisons)
+    passes = compare_boxes(here, there, axes, reach, drop_outclassed, max_comparisons)
     return union_batches(*(current.opened_pairs() for current in passes))

@@ -106,14 +106,13 @@ def quality_report(staged: DataFrame, as_of: datetime) -> DataFrame:
 def forecast_quality_report(forecasts: DataFrame) -> DataFrame:
     """One row for each kind of forecast fault that would break or bend the hourly mart."""
     key = [*CELL, *ISSUE, *TARGET, "category"]
-    category, number, copies = F.col("category"), numeric_value(), F.col("count")
+    category, number = F.col("category"), numeric_value()
     is_percent = category.isin(CATEGORIES["rain_prob"], CATEGORIES["humidity"])
-    values = forecasts.groupBy(*key, "fcst_value").count()
-    keys = values.groupBy(*key).agg(
-        F.sum(copies).alias("rows"),
-        F.count("fcst_value").alias("values"),
-        F.sum(F.when(category.isin(*CATEGORIES.values()) & number.isNull(), copies)).alias("not_numeric"),
-        F.sum(F.when(is_percent & ~number.between(0, 100), copies)).alias("bad_percent"),
+    keys = forecasts.groupBy(*key).agg(
+        F.count("*").alias("rows"),
+        (F.min("fcst_value") < F.max("fcst_value")).alias("is_conflicting"),
+        F.count_if(category.isin(*CATEGORIES.values()) & number.isNull()).alias("not_numeric"),
+        F.count_if(is_percent & ~number.between(0, 100)).alias("bad_percent"),
     )
     has_null = F.greatest(*map(F.isnull, key))
     has_target = F.col("fcst_date").isNotNull() & F.col("fcst_time").isNotNull()
@@ -122,7 +121,7 @@ def forecast_quality_report(forecasts: DataFrame) -> DataFrame:
         "bad_target": F.when(has_target & target_time().isNull(), F.col("rows")),
         "not_numeric": F.col("not_numeric"),
         "bad_percent": F.col("bad_percent"),
-        "conflicting_values": F.when(~has_null & (F.col("values") > 1), 1),
+        "conflicting_values": F.when(~has_null & F.col("is_conflicting"), 1),
     }
     return _report(keys, [([F.lit(name).alias("check_name")], amount) for name, amount in failures.items()])
 

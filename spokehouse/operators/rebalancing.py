@@ -23,8 +23,8 @@ from spokehouse.functions.sphere import great_circle
 from spokehouse.operators.neighbourhoods import AXES, SITE, in_space
 from spokehouse.operators.proximity import box_of, pairs_within
 from spokehouse.operators.relational import union_batches
-from spokehouse.scratch import scratch_tables
-from spokehouse.session import checkpoint, ship_with_tasks
+from spokehouse.scratch import materialize, scratch_space
+from spokehouse.session import ship_with_tasks
 from spokehouse.sources.tables import no_rows
 
 ship_with_tasks(__name__)
@@ -58,18 +58,18 @@ def rebalancing_moves(
     """
     spark = balances.sparkSession
     made = [no_rows(spark, MOVES)]
-    with scratch_tables(spark) as save:
-        waiting = save(in_space(balances.where(F.col("balance") != 0)))
+    with scratch_space(spark) as keep:
+        waiting = materialize(in_space(balances.where(F.col("balance") != 0)))
         radius = _next_radius(waiting, -1, max_distance_m, pairs_per_box)
         for tiling in count():
-            pairs = save(_open_pairs(waiting, radius, queue_head))
+            pairs = materialize(_open_pairs(waiting, radius, queue_head))
             if not pairs.isEmpty():
-                made.append(save(_sweep_tiles(pairs, radius, tiling)))
-                waiting = save(_after_moves(waiting, made[-1]))
+                made.append(materialize(_sweep_tiles(pairs, radius, tiling)))
+                waiting = materialize(_after_moves(waiting, made[-1]))
             elif radius < max_distance_m:
                 radius = _next_radius(waiting, radius, max_distance_m, pairs_per_box)
             else:
-                return checkpoint(union_batches(*made))
+                return keep(union_batches(*made))
 
 
 def _next_radius(waiting: DataFrame, finished: int, limit: int, pairs_per_box: int) -> int:

@@ -23,7 +23,7 @@ from spokehouse.functions.payloads import (
 from spokehouse.functions.times import parse_iso_time
 from spokehouse.operators.conversion import convert_or_quarantine
 from spokehouse.operators.relational import first_per_key, matching, without
-from spokehouse.session import checkpoint
+from spokehouse.scratch import materialize
 
 RUN = ("feed_id", "logical_time", "run_at")
 BATCH = ("feed_id", "execution_date")
@@ -113,7 +113,7 @@ def field_drift(responses: DataFrame) -> DataFrame:
             F.max("run_at").alias("last_seen"),
         )
     )
-    tallies = checkpoint(tallies)
+    tallies = materialize(tallies)
     totals = tallies.where(F.isnull("field_name")).select("feed_id", F.col("present").alias("total"))
     return tallies.where(F.isnotnull("field_name")).join(totals, "feed_id").select(
         "feed_id",
@@ -133,9 +133,10 @@ def stamp_batch(pages: DataFrame) -> DataFrame:
 
 
 def counted_responses(pages: DataFrame) -> DataFrame:
-    """The last response to each page of each run, stamped and parsed, without its body."""
+    """The last response to each page of each run, stamped, with its `elements` parsed and without its body."""
     last = first_per_key(pages, [*RUN, "start_index"], [F.desc("response_id")])
-    return read_responses(stamp_batch(last)).drop("body")
+    parsed = F.transform("elements", lambda element: known_fields(element, STATION_FIELDS.values()))
+    return read_responses(stamp_batch(last)).drop("body").withColumn("elements", parsed)
 
 
 def judge_runs(responses: DataFrame) -> DataFrame:
@@ -183,8 +184,7 @@ def station_delivery(responses: DataFrame, runs: DataFrame) -> StationDelivery:
     """Type the elements of the winning runs. An element with an invalid number is quarantined."""
     run_key = schemas.RUN_KEY.names
     winning = matching(responses, runs.where(F.isnull("reason")).select(*run_key))
-    fields = F.inline(F.array(known_fields(F.col("element"), STATION_FIELDS.values())))
-    elements = _elements(winning, *run_key, "response_id").select("*", fields).drop("element")
+    elements = _elements(winning, *run_key, "response_id").select("*", "element.*").drop("element")
     typed, quarantined = convert_or_quarantine(normalize_stations(elements))
     rows = typed.withColumnRenamed("run_at", "created_at").select(*schemas.FEED_HISTORY.names)
     return StationDelivery(runs, rows, quarantined)

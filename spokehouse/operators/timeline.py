@@ -1,7 +1,7 @@
 """Running values along a series that has one row per time, without sorting it in a single task.
 
 Each month is scanned on its own. What it needs from the earlier months is one summary value per month,
-which reaches every task as a scalar subquery. The series is read twice, so it is checkpointed first.
+which reaches every task as a scalar subquery. The series is read twice, so it is materialized first.
 A null time comes last.
 """
 
@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.session import checkpoint
+from spokehouse.scratch import materialize
 
 _AFTER_ALL_MONTHS = 2**31 - 1
 
@@ -41,7 +41,7 @@ def _scan(
     last_row: int,
 ) -> DataFrame:
     month = F.coalesce(F.year(time) * 12 + F.month(time), F.lit(_AFTER_ALL_MONTHS))
-    rows = checkpoint(series.withColumns({"_month": month, "_value": value}))
+    rows = materialize(series.withColumns({"_month": month, "_value": value}))
     months = rows.groupBy("_month").agg(aggregate("_value").alias("_value"))
     summaries = months.agg(F.collect_list(F.struct("_month", "_value"))).scalar()
     in_month = Window.partitionBy("_month").orderBy(F.asc_nulls_last(time))

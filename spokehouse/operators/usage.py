@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from spokehouse.functions.occupancy import fall, is_empty, is_full, utilization
 from spokehouse.functions.times import HOUR, hour_start, local_time, moment
 from spokehouse.functions.weather import CATEGORIES
-from spokehouse.network import BATCH_INTERVAL, HOME_CELL, LOCAL_ZONE, Cell
+from spokehouse.network import BATCH_INTERVAL, HOME_CELL, Cell
 from spokehouse.operators.forecasts import CELL, hourly_weather
-from spokehouse.operators.relational import repeat_rows, union_batches
+from spokehouse.operators.relational import matching, repeat_rows, union_batches
 from spokehouse.operators.timeline import running_max
 
 
@@ -28,6 +28,11 @@ def datum_hour(time: str) -> Column:
     return hour_start(F.col(time)).alias("datum_hour")
 
 
+def in_hours(rows: DataFrame, time: str, hours: DataFrame) -> DataFrame:
+    """The rows whose column `time` lies in one of `hours.datum_hour`."""
+    return matching(rows.select("*", datum_hour(time)), hours).drop("datum_hour")
+
+
 def _utilization() -> Column:
     return utilization(F.col("bike_count"), F.col("rack_count"))
 
@@ -46,13 +51,24 @@ def batch_spans(readings: DataFrame) -> DataFrame:
     return spans.select("station_id", time.alias("first_seen"), time.alias("last_seen"), "opening", "closing")
 
 
+def hour_spans(readings: DataFrame) -> DataFrame:
+    """One span per station and hour. It can stand in for that hour while other hours are recomputed."""
+    time, bikes = F.col("created_at"), F.col("bike_count")
+    single = readings.withColumns({"first_seen": time, "last_seen": time, "opening": bikes, "closing": bikes})
+    return _joined_spans(single, hour_start(time))
+
+
 def day_spans(spans: DataFrame) -> DataFrame:
-    """One span per station and day. It can stand in for that day when other days are recomputed."""
-    days = spans.groupBy("station_id", F.col("first_seen").cast("date").alias("day")).agg(
-        F.min(F.struct("first_seen", "opening")).alias("first"),
-        F.max(F.struct("last_seen", "closing")).alias("last"),
+    """One span per station and day, from shorter ones."""
+    return _joined_spans(spans, F.col("first_seen").cast("date"))
+
+
+def _joined_spans(spans: DataFrame, period: Column) -> DataFrame:
+    ends = spans.groupBy("station_id", period).agg(
+        F.min(F.struct("first_seen", F.isnull("opening"), "opening")).alias("first"),
+        F.max(F.struct("last_seen", F.isnull("closing"), "closing")).alias("last"),
     )
-    return days.select("station_id", "first.first_seen", "last.last_seen", "first.opening", "last.closing")
+    return ends.select("station_id", "first.first_seen", "last.last_seen", "first.opening", "last.closing")
 
 
 def span_rentals(spans: DataFrame) -> DataFrame:
@@ -66,7 +82,8 @@ def previous_count(staged: DataFrame) -> DataFrame:
     Readings that agree in all three are sorted as one row. The first of them follows another count; the
     others follow their own, and are put back without passing through the window.
     """
-    tallies = staged.groupBy("station_id", "created_at", "bike_count").count()
+    # The filter removes nothing. It keeps the count in both uses below, so that they share their shuffles.
+    tallies = staged.groupBy("station_id", "created_at", "bike_count").count().where(F.col("count") > 0)
     in_order = Window.partitionBy("station_id").orderBy(
         F.asc_nulls_last("created_at"), F.asc_nulls_last("bike_count")
     )

@@ -123,7 +123,7 @@ GROUP BY ALL
 
 WEATHER_DEMAND_REGRESSION_SQL = f"""
 WITH moments AS (
-    SELECT nx, ny, count(*) AS hours, avg(y) AS mean_y, avg(t) AS mean_t, avg(w) AS mean_w,
+    SELECT nx, ny, count(*) AS hours, avg(y) FILTER (w = 0) AS dry_y, avg(t) FILTER (w = 0) AS dry_t,
         var_pop(y) AS yy, var_pop(t) AS tt, var_pop(w) AS ww,
         covar_pop(t, w) AS tw, covar_pop(t, y) AS ty, covar_pop(w, y) AS wy,
         CASE WHEN count(DISTINCT w) = 2 AND count(DISTINCT (t, w)) > 2 THEN tt * ww - tw * tw END AS determinant
@@ -134,7 +134,7 @@ WITH moments AS (
     )
     GROUP BY nx, ny
 )
-SELECT nx, ny, hours, mean_y - temp_effect * mean_t - wet_effect * mean_w AS intercept, temp_effect,
+SELECT nx, ny, hours, dry_y - temp_effect * dry_t AS intercept, temp_effect,
     wet_effect, (temp_effect * ty + wet_effect * wy) / nullif(yy, 0) AS r_squared
 FROM (
     SELECT *, (ty * ww - wy * tw) / determinant AS temp_effect, (wy * tt - ty * tw) / determinant AS wet_effect

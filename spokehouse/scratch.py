@@ -1,31 +1,44 @@
-"""Intermediate tables for jobs that work in several passes."""
+"""Intermediate results, kept as tables in the shared folder so that they outlive any executor."""
 
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from itertools import count
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.session import shared_folder
 from spokehouse.sources.files import Files
 
-Save = Callable[[DataFrame], DataFrame]
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
-@contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Save]:
-    """Yield a function that writes a DataFrame to the shared folder and reads it back.
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute `frame` now, write it to the shared folder, and return it as read from there.
 
-    Like a checkpoint, this cuts the lineage. Unlike one, it also replaces Spark's size estimate, which
-    grows with every join of a loop, by the real size. The tables are removed when the block ends, so
-    checkpoint what has to outlive it.
+    Like a checkpoint, this cuts the lineage. Unlike one, it replaces Spark's estimate of the size by the
+    real size, so a later join broadcasts the table if it is small and shuffles it if it is not.
     """
-    with Files(spark).new_folder(shared_folder(spark), "scratch") as folder:
-        numbers = count()
+    return _written_to(_scratch_folder.get(), frame)
+
 
-        def save(frame: DataFrame) -> DataFrame:
-            path = f"{folder.path}/{next(numbers)}"
-            frame.write.parquet(path)
-            return spark.read.schema(frame.schema).parquet(path)
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove, when the block ends, all tables that were materialized in it.
 
-        yield save
+    The block gets a function that materializes a result outside, so that it can be used afterwards.
+    """
+    outside = _scratch_folder.get()
+    with Files(spark).new_folder(shared_folder(spark), "scratch") as folder:
+        token = _scratch_folder.set(folder.path)
+        try:
+            yield lambda result: _written_to(outside, result)
+        finally:
+            _scratch_folder.reset(token)
+
+
+def _written_to(folder: str | None, frame: DataFrame) -> DataFrame:
+    spark = frame.sparkSession
+    path = f"{folder or shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)

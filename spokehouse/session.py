@@ -3,11 +3,13 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from functools import cache
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -15,8 +17,10 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Snapshots compress to a few bytes a row, so even a small file is worth several tasks.
+    # Snapshots compress to a few bytes a row, so a file holds far more work than its size suggests.
     "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.sources.fileCompressionFactor": "5",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Recording the Python call site of every expression costs more than planning a small job.
@@ -41,12 +45,13 @@ def shared_folder(spark: SparkSession) -> str:
     if folder:
         return folder.rstrip("/")
     if spark.sparkContext.master.startswith("local"):
-        return _local_folder()
+        return local_folder()
     raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
 
 
 @cache
-def _local_folder() -> str:
+def local_folder() -> str:
+    """A temporary folder of this process. It is of no use on a cluster."""
     return tempfile.mkdtemp(prefix="spokehouse-")
 
 
@@ -55,14 +60,6 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute `frame` now and keep it in the shared folder, where it outlives any executor."""
-    spark = frame.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return frame.checkpoint()
-
-
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache `frame` for the length of a block. Lost blocks are recomputed from their lineage."""
@@ -73,6 +70,16 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def run_together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run independent Spark actions at once, so that one's small stages do not leave the cluster idle.
+
+    All of them run to their end. The first failure is raised after that.
+    """
+    with ThreadPoolExecutor(len(actions)) as threads:
+        running = [threads.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that use it, so executors need not install the library."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

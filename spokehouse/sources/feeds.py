@@ -8,7 +8,7 @@ from spokehouse.functions.payloads import delivery_fault, read_document
 from spokehouse.operators.forecasts import CELL, ISSUE, with_due_issue
 from spokehouse.operators.relational import repeat_rows
 from spokehouse.operators.station_feed import RUN, read_responses
-from spokehouse.session import checkpoint
+from spokehouse.scratch import materialize
 from spokehouse.sources.services import FeedService, HttpService, RecordedService
 
 DEFAULT_PAGE_SIZE = 1000
@@ -56,11 +56,11 @@ def paged_source(runs: DataFrame, service: FeedService) -> DataFrame:
     """Fetch all pages of each run, and return every attempt.
 
     First pages go out together, and their totals decide the further pages, which go out together as
-    well. Answers are checkpointed, so a page is not requested again when the result is reused.
+    well. Answers are materialized, so a page is not requested again when the result is reused.
     """
     size, page = F.col("end_index").cast("bigint"), F.col("page")
     openers = runs.select(*RUN, F.lit(1).alias("start_index"), F.col("page_size").alias("end_index"))
-    first_pages = checkpoint(service.exchange(openers))
+    first_pages = materialize(service.exchange(openers))
 
     total = F.least("total", F.lit(_GREATEST_INDEX))
     answered = read_responses(first_pages.where(F.col("is_last") & (F.col("http_status") == 200)))
@@ -71,7 +71,7 @@ def paged_source(runs: DataFrame, service: FeedService) -> DataFrame:
         (page * size + 1).cast("int").alias("start_index"),
         F.least((page + 1) * size, total).cast("int").alias("end_index"),
     )
-    return first_pages.unionByName(checkpoint(service.exchange(further)))
+    return first_pages.unionByName(materialize(service.exchange(further)))
 
 
 def forecast_source(cells: DataFrame, issues: DataFrame, service: FeedService) -> DataFrame:
@@ -81,7 +81,7 @@ def forecast_source(cells: DataFrame, issues: DataFrame, service: FeedService) -
     """
     listed = issues.agg(F.collect_set(F.struct(*ISSUE))).scalar()
     requests = cells.select(*CELL).distinct().withColumn("issues", listed).select(*CELL, F.inline("issues"))
-    return checkpoint(service.exchange(requests))
+    return materialize(service.exchange(requests))
 
 
 def fetch_log(attempts: DataFrame, *request: str) -> DataFrame:

@@ -53,6 +53,11 @@ class Table:
         """Make `rows` the whole content. This is for tables that can be built again if the write fails."""
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
 
+    def clear(self) -> None:
+        """Leave the table without rows."""
+        if self.exists():
+            self.overwrite(no_rows(self.spark, self.schema))
+
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, self.schema)
@@ -152,24 +157,32 @@ class PartitionedTable(Table):
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Give the partitions that `rows` touch the content `combine(stored, rows)`."""
+        if not self.partitions():
+            self.append(combine(self.read(), rows))
+            return
         with cached(rows):
             self.rewrite(self.partitions_of(rows), lambda stored: combine(stored, rows))
 
     def rewrite(self, partitions: set[str], revise: Callable[[DataFrame], DataFrame]) -> None:
         """Give `partitions` the content `revise(stored)`, all of which has to belong to them."""
-        self._finish_pending()
-        rows = revise(self.read(partitions))
-        if not partitions & self.partitions():
-            super().append(rows)
+        if not partitions:
             return
+        self._finish_pending()
+        stored = partitions & self.partitions()
         redo = self._files.new_folder(f"{self.path}/_redo", "rewrite")
         try:
-            self._writer(rows).parquet(f"{redo.path}/rows")
+            self._writer(revise(self.read(stored))).parquet(f"{redo.path}/rows")
+            written = set(self._partitions_in(f"{redo.path}/rows"))
+            if not written <= partitions:
+                raise ValueError(f"Rows for partitions that are not being rewritten: {sorted(written - partitions)}")
+            for partition in written - stored:
+                self._files.rename(f"{redo.path}/rows/{partition}", f"{self.path}/{partition}")
         except BaseException:
             redo.remove()
             raise
-        self._files.write_text(f"{redo.path}/pending", "\n".join(sorted(partitions)))
-        self._finish_pending()
+        if stored:
+            self._files.write_text(f"{redo.path}/pending", "\n".join(sorted(stored)))
+            self._finish_pending()
         redo.remove()
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
@@ -207,7 +220,7 @@ class PartitionedTable(Table):
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
         # A dynamic overwrite skips the partitions for which it has no rows.
         for emptied in set(partitions) - set(self._partitions_in(source)):
-            Table(self.spark, f"{self.path}/{emptied}", self.schema).overwrite(self._scan([]))
+            Table(self.spark, f"{self.path}/{emptied}", self.schema).clear()
 
 
 def read_time_range(table: PartitionedTable, column: str, start: datetime, end: datetime) -> DataFrame:
@@ -218,6 +231,13 @@ def read_time_range(table: PartitionedTable, column: str, start: datetime, end:
     return table.read(days).where((F.col(column) >= moment(start)) & (F.col(column) < moment(end)))
 
 
+def read_newest_day(table: PartitionedTable) -> DataFrame:
+    """The rows of the last day that has any, from a table laid out `by_day`."""
+    dated = sorted((partition for partition in table.partitions() if day_of(partition) != UNDATED), reverse=True)
+    days = (table.read([partition]) for partition in dated)
+    return next((rows for rows in days if not rows.isEmpty()), table.read([]))
+
+
 def day_of(partition: str) -> str:
     """The day of a `by_day` partition, as `yyyy-MM-dd`."""
     return partition.rpartition("=")[2]

@@ -22,6 +22,7 @@ from spokehouse.operators.usage import (
     batch_availability,
     datum_hour,
     hourly_utilization,
+    in_hours,
     rolling_availability,
     window_start,
 )
@@ -129,5 +130,5 @@ def stream_utilization_weather(
 
 def _in_hours_of(seen: PartitionedTable, times: DataFrame) -> DataFrame:
     """The stored readings of every hour that holds one of `times.created_at`."""
-    readings = seen.read(seen.partitions_of(times)).select("*", datum_hour("created_at"))
-    return matching(readings, times.select(datum_hour("created_at")).distinct()).drop("datum_hour")
+    hours = times.select(datum_hour("created_at")).distinct()
+    return in_hours(seen.read(seen.partitions_of(times)), "created_at", hours)

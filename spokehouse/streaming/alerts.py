@@ -10,7 +10,7 @@ from spokehouse import schemas
 from spokehouse.functions.times import day_label
 from spokehouse.operators.levels import empty_spells, station_levels
 from spokehouse.operators.relational import without
-from spokehouse.session import checkpoint
+from spokehouse.scratch import materialize
 from spokehouse.sources.catalog import Warehouse
 from spokehouse.sources.tables import PartitionedTable, day_of
 from spokehouse.streaming.runner import start_job
@@ -44,13 +44,13 @@ def stream_empty_alerts(
 
     def update(rows: DataFrame) -> None:
         counts.append(rows)
-        restarts = checkpoint(_restart_times(rows, spells.read()))
+        restarts = materialize(_restart_times(rows, spells.read()))
         first_day = restarts.agg(day_label(F.min("restart"))).first()[0]
         if first_day is None:
             return
         recent = counts.read(partition for partition in counts.partitions() if day_of(partition) >= first_day)
         levels = _from_restart(station_levels(recent), restarts, "execution_date")
-        found = checkpoint(empty_spells(levels, alert_after))
+        found = materialize(empty_spells(levels, alert_after))
         _revise(alerts, found.where(F.isnotnull("alert_at")), restarts)
         _revise(spells, found, restarts)
 
@@ -72,5 +72,5 @@ def _from_restart(rows: DataFrame, restarts: DataFrame, time: str) -> DataFrame:
 def _revise(table: PartitionedTable, found: DataFrame, restarts: DataFrame) -> None:
     """Make `found` the table's spells from each station's restart on, touching only those that differ."""
     stored = _from_restart(table.read(), restarts, "empty_since")
-    new, gone = checkpoint(without(found, stored)), without(stored, found)
-    table.replace(new, checkpoint(new.unionByName(gone).select(*_SPELL_KEY)))
+    new, gone = materialize(without(found, stored)), without(stored, found)
+    table.replace(new, materialize(new.unionByName(gone).select(*_SPELL_KEY)))

@@ -11,8 +11,8 @@ from spokehouse.functions.times import utc_wall_time
 from spokehouse.jobs.loads import receive_station_pages, replace_issue
 from spokehouse.jobs.marts import refresh_marts
 from spokehouse.operators.relational import matching
-from spokehouse.operators.station_feed import BATCH, stamp_batch
-from spokehouse.session import checkpoint
+from spokehouse.operators.station_feed import BATCH, StationDelivery, stamp_batch
+from spokehouse.scratch import materialize
 from spokehouse.sources.catalog import Warehouse
 from spokehouse.streaming.runner import start_job
 
@@ -29,12 +29,15 @@ def absorb_station_pages(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
     received, history = warehouse.daily("raw/station_pages", _RECEIVED_PAGES, "execution_date"), warehouse.history
     stamped = stamp_batch(pages)
     received.append(stamped)
-    touched = checkpoint(stamped.select(*BATCH).distinct())
+    touched = materialize(stamped.select(*BATCH).distinct())
     days = received.partitions_of(touched)
-    with receive_station_pages(warehouse, matching(received.read(days), touched)) as delivery:
+
+    def replace_batches(delivery: StationDelivery) -> None:
         dropped = delivery.dropped_runs.withColumnRenamed("run_at", "created_at").select(*BATCH, "created_at")
         withdrawn = matching(history.read(days), dropped).select(*BATCH)
-        history.replace(delivery.rows, checkpoint(delivery.batches.union(withdrawn).distinct()))
+        history.replace(delivery.rows, materialize(delivery.batches.union(withdrawn).distinct()))
+
+    receive_station_pages(warehouse, matching(received.read(days), touched), replace_batches)
     return touched
 
 

@@ -12,7 +12,7 @@ from spokehouse.functions.times import format_iso_time, hour_start, mark_at_or_b
 from spokehouse.jobs.fetch import fetch_forecasts, fetch_station_pages
 from spokehouse.operators.forecasts import ISSUE, with_due_issue
 from spokehouse.operators.relational import union_batches, without
-from spokehouse.session import checkpoint
+from spokehouse.scratch import materialize
 from spokehouse.sources.catalog import Warehouse
 from spokehouse.sources.services import FeedService
 from spokehouse.sources.tables import PartitionedTable
@@ -68,7 +68,7 @@ class FeedPoller:
 
     def _not_yet_polled(self, ticks: DataFrame, feed: str, due_at: Column) -> DataFrame:
         due = ticks.groupBy(due_at.alias("due_at")).agg(F.max("tick").alias("run_at")).withColumn("feed", F.lit(feed))
-        return checkpoint(without(due, self.log.read(self.log.partitions_of(due)).select("feed", "due_at")))
+        return materialize(without(due, self.log.read(self.log.partitions_of(due)).select("feed", "due_at")))
 
     def _poll_stations(self, marks: DataFrame) -> DataFrame:
         marks = marks.withColumn("logical_time", format_iso_time(F.col("due_at")))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from spokehouse.scratch import scratch_space
 from spokehouse.sources.catalog import Warehouse
 from spokehouse.sources.files import Files, escape_glob
 
@@ -35,8 +36,13 @@ def start_job(
     `every` is an interval such as `10 minutes`. Without it the job works off what has arrived and stops.
     Either way, starting it again resumes where it left off.
     """
+
+    def run_batch(rows: DataFrame, batch_id: int) -> None:
+        with scratch_space(warehouse.spark):
+            update(rows)
+
     return (
-        stream.writeStream.foreachBatch(lambda rows, _: update(rows))
+        stream.writeStream.foreachBatch(run_batch)
         .outputMode(output_mode)
         .option("checkpointLocation", warehouse.path(f"checkpoints/{name}"))
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))

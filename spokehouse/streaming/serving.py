@@ -11,7 +11,7 @@ from spokehouse.operators.forecasts import latest_forecasts
 from spokehouse.operators.relational import matching, without
 from spokehouse.operators.staging import distinct_readings, status_key
 from spokehouse.operators.stations import identified
-from spokehouse.session import checkpoint
+from spokehouse.scratch import materialize
 from spokehouse.sources.catalog import Warehouse
 from spokehouse.sources.tables import PartitionedTable, by_bucket, by_day
 from spokehouse.streaming.runner import start_job
@@ -47,7 +47,7 @@ def append_new_readings(table: PartitionedTable, history: DataFrame) -> DataFram
     A reading can only repeat one of its own batch time, so only those batches are compared. Unlike a
     streaming `dropDuplicates`, this needs no state that grows with the history.
     """
-    times = checkpoint(history.select(F.col("execution_date").alias("created_at")).distinct())
+    times = materialize(history.select(F.col("execution_date").alias("created_at")).distinct())
     stored = matching(table.read(table.partitions_of(times)), times).drop("bike_status_id")
     table.append(status_key(without(distinct_readings(history), stored)))
     return times
@@ -88,7 +88,7 @@ def stream_station_state(history: DataFrame, warehouse: Warehouse, every: str |
     table = station_state_table(warehouse)
 
     def update(rows: DataFrame) -> None:
-        changed = checkpoint(rows)
+        changed = materialize(rows)
         table.replace(changed, changed.select("station_id"))
 
     return start_job("station_state", state, warehouse, update, every, output_mode="update")
