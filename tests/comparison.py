@@ -24,7 +24,7 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of `sql` over the raw tables of `data_dir`."""
     with duckdb_over(data_dir) as connection:
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
