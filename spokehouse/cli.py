@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spokehouse import schemas
 from spokehouse.functions.times import utc_wall_time
-from spokehouse.jobs import history, loads, marts
+from spokehouse.jobs import history, loads, marts, refresh
 from spokehouse.jobs.cycle import run_station_cycle
 from spokehouse.jobs.dashboard import refresh_warehouse_dashboard
 from spokehouse.jobs.publish import configured_database, publish_status_fact
@@ -81,7 +81,7 @@ def merge_snapshots(spark: SparkSession, source: str, warehouse: str, as_of: dat
     """Merge typed batches into the history, and update the marts where they changed."""
     tables, incoming = Warehouse(spark, warehouse), scan_table(spark, source, schemas.HISTORY)
     history.replace_snapshot(tables, incoming)
-    marts.refresh_marts(tables, incoming, tables.forecasts.read(), as_of)
+    refresh.refresh_marts(tables, incoming, tables.forecasts.read(), as_of)
 
 
 def cycle(spark: SparkSession, source: str, warehouse: str, as_of: datetime) -> None:

@@ -33,10 +33,15 @@ def forecast_day(date: Column) -> Column:
     return forecast_timestamp(date, F.lit("0000"))
 
 
-def issue_time(time: Column) -> tuple[Column, Column]:
-    """The `yyyyMMdd` and `HHmm` of the latest issue at or before `time`, on the same clock."""
+def latest_issue(time: Column) -> Column:
+    """The time of the latest issue at or before `time`, on the same clock."""
     hours_since = F.pmod(F.hour(time) - FIRST_ISSUE_HOUR, F.lit(HOURS_BETWEEN_ISSUES))
-    digits = F.translate(F.timestamp_add("HOUR", -hours_since, hour_start(time)).cast("string"), "-: ", "")
+    return hour_start(time) - hours_since.cast("interval hour")
+
+
+def issue_time(time: Column) -> tuple[Column, Column]:
+    """The `latest_issue` as the feed names it, by `yyyyMMdd` and `HHmm`."""
+    digits = F.translate(latest_issue(time).cast("string"), "-: ", "")
     return digits.substr(1, 8), digits.substr(9, 4)
 
 

@@ -11,8 +11,9 @@ from spokehouse.functions.times import moment, month_label
 from spokehouse.operators.conversion import convert_or_quarantine, number_fault
 from spokehouse.operators.forecast_feed import as_delivered
 from spokehouse.operators.relational import union_batches
-from spokehouse.operators.reloads import winning_loads
+from spokehouse.operators.reloads import incoming_batches, winning_loads
 from spokehouse.operators.staging import stage_stations
+from spokehouse.scratch import scratch_space
 from spokehouse.sources.catalog import Warehouse
 from spokehouse.sources.files import Files
 from spokehouse.sources.tables import scan_table
@@ -74,7 +75,9 @@ def monthly_inventory(warehouse: Warehouse) -> DataFrame:
 
 def replace_snapshot(warehouse: Warehouse, incoming: DataFrame) -> None:
     """Let the last load of each batch time in `incoming` replace all stored rows of that time."""
-    warehouse.history.replace(_from_no_feed(winning_loads(incoming)), incoming.select("execution_date"))
+    with scratch_space(warehouse.spark):
+        batches = incoming_batches(incoming)
+        warehouse.history.replace(_from_no_feed(winning_loads(incoming, batches)), batches.select("execution_date"))
 
 
 def migrate_history(

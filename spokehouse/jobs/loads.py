@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spokehouse import schemas
 from spokehouse.operators.forecast_feed import (
+    counted_polls,
     delivered_rows,
     not_outdated,
     read_polls,
@@ -73,12 +74,16 @@ def archive_station_pages(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
 def replace_issue(warehouse: Warehouse, pages: DataFrame, keep_newer: bool = False) -> None:
     """Replace each issue and cell that `pages` deliver. With `keep_newer`, a later stored poll stays."""
     table = warehouse.forecasts
-    with scratch_space(warehouse.spark), cached(read_polls(pages)) as polls:
-        warehouse.rejected_polls.replace(rejected_polls(polls), polls.select("poll_id", "polled_at"))
-        winners = materialize(winning_polls(polls))
+    with scratch_space(warehouse.spark):
+        polls = materialize(counted_polls(read_polls(pages)))
+        winners, rejected = winning_polls(polls), rejected_polls(polls)
         if keep_newer:
-            winners = materialize(not_outdated(winners, table.read(table.partitions_of(winners))))
-        table.replace(delivered_rows(polls, winners), winners.select(*schemas.ISSUE_KEY.names))
+            winners = not_outdated(winners, table.read_around(winners))
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.rejected_polls.replace(rejected, rejected.select("poll_id", "polled_at")),
+            lambda: table.replace(delivered_rows(winners), winners.select(*schemas.ISSUE_KEY.names)),
+        )
 
 
 def load_forecast_feed(spark: SparkSession, source: str, target: str) -> Warehouse:

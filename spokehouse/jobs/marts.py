@@ -1,36 +1,17 @@
-"""Building the marts from the raw tables, in full or only where the history changed."""
+"""Building the staging views and the marts from the raw tables, in full."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse import schemas
 from spokehouse.network import HOME_CELL, Cell
-from spokehouse.operators.forecasts import hourly_weather, in_cell, latest_forecasts
-from spokehouse.operators.quality import batch_faults, quality_report, summarize_faults
-from spokehouse.operators.relational import matching, union_batches, without
+from spokehouse.operators.forecasts import in_cell, latest_forecasts
+from spokehouse.operators.quality import quality_report
+from spokehouse.operators.relational import union_batches
 from spokehouse.operators.staging import as_readings, distinct_readings, stage_stations
-from spokehouse.operators.stations import (
-    entry_actions,
-    incoming_entries,
-    station_dimension,
-    station_entries,
-    status_fact,
-    upsert_entries,
-)
-from spokehouse.operators.usage import (
-    affected_hours,
-    attach_weather,
-    batch_spans,
-    datum_hour,
-    day_spans,
-    hour_spans,
-    hourly_usage,
-    hourly_usage_weather,
-    in_hours,
-)
-from spokehouse.scratch import materialize
+from spokehouse.operators.stations import station_dimension, status_fact
+from spokehouse.operators.usage import hourly_usage_weather
 from spokehouse.session import run_together
 from spokehouse.sources.catalog import Warehouse
 
@@ -102,81 +83,3 @@ def relation_counts(warehouse: Warehouse) -> DataFrame:
             for (name, kind), rows in relations.items()
         )
     )
-
-
-def upsert_stations(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
-    """Bring the stored station entries up to date, and return them with what happened to each."""
-    table = warehouse.station_entries
-    before = materialize(table.read())
-    table.merge(incoming_entries(incoming), upsert_entries)
-    return entry_actions(before, table.read())
-
-
-def refresh_hourly_mart(
-    warehouse: Warehouse, changed: DataFrame, forecasts: DataFrame, forecast_tz: str = "UTC", cell: Cell = HOME_CELL
-) -> None:
-    """Update the hourly mart after the history's batches at `changed.execution_date` were replaced.
-
-    Usage is recomputed only for the affected hours. A station's neighbouring readings can lie any time away,
-    so the rest of the history takes part as spans: by hour on the days that have to be read, and from the
-    stored day spans on all others. Every hour takes the newest weather, which costs one row per hour.
-    """
-    history, summaries, mart = warehouse.history, warehouse.day_spans, warehouse.hourly_mart
-
-    def day_spans_except(days: set[str]) -> DataFrame:
-        return summaries.read(summaries.partitions() - days)
-
-    outdated = history.partitions_of(changed) | (history.partitions() - summaries.partitions())
-    by_hour = materialize(hour_spans(as_readings(history.read(outdated))))
-    summaries.rewrite(outdated, lambda _: day_spans(by_hour))
-
-    hours = materialize(affected_hours(by_hour.unionByName(day_spans_except(outdated)), changed))
-    days = history.partitions_of(hours.toDF("execution_date"))
-    rows = in_hours(history.read(days), "execution_date", hours)
-    by_hour = by_hour.unionByName(hour_spans(as_readings(history.read(days - outdated))))
-    spans = union_batches(
-        batch_spans(as_readings(rows)),
-        without(by_hour.select("*", datum_hour("first_seen")), hours).drop("datum_hour"),
-        day_spans_except(outdated | days),
-    )
-    usage = hourly_usage(distinct_readings(rows), spans)
-
-    def revised(stored: DataFrame) -> DataFrame:
-        kept = without(stored, hours).select("datum_hour", *schemas.USAGE.names)
-        return attach_weather(kept.unionByName(usage), hourly_weather(forecasts, cell), forecast_tz)
-
-    mart.rewrite(mart.partitions() | mart.partitions_of(hours), revised)
-
-
-def refresh_marts(
-    warehouse: Warehouse,
-    changed: DataFrame,
-    forecasts: DataFrame,
-    as_of: datetime,
-    forecast_tz: str = "UTC",
-    cell: Cell = HOME_CELL,
-) -> None:
-    """Update all marts and the quality report after the batches at `changed.execution_date` were replaced.
-
-    The result equals a full rebuild, but the work is that of the changed days. The dimension and the
-    report come from summaries by day and by batch. Days that have no summary yet count as changed, so
-    the first refresh of a warehouse takes in its whole history.
-    """
-    history, entries, faults = warehouse.history, warehouse.day_entries, warehouse.batch_faults
-    unseen = history.read(history.partitions() - entries.partitions())
-    changed = materialize(changed.select("execution_date").union(unseen.select("execution_date")).distinct())
-    days = history.partitions_of(changed)
-
-    staged = distinct_readings(matching(history.read(days), changed))
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.status_fact.replace(status_fact(staged), changed.toDF("created_at")),
-        lambda: faults.replace(batch_faults(staged), changed),
-        lambda: refresh_hourly_mart(warehouse, changed, forecasts, forecast_tz, cell),
-    )
-
-    # A day's entries mark it as taken in, so they are written after everything else that reads it.
-    readings = as_readings(history.read(days)).withColumn("day", F.col("created_at").cast("date"))
-    entries.rewrite(days, lambda _: station_entries(readings, within=["day"]))
-    warehouse.dim_station.overwrite(station_dimension(entries.read().withColumnRenamed("last_seen", "created_at")))
-    warehouse.quality_report.overwrite(summarize_faults(faults.read(), as_of))

@@ -61,10 +61,11 @@ def empty_risk(
     model = FactorModel(f"{target}/model", RISK_TERMS)
     model.fit(training, "is_empty_later")
 
+    # At most two rows: one for empty now and one for not.
     baselines = training.groupBy("is_empty_now").agg(F.avg(F.col("is_empty_later").cast("int")).alias("baseline"))
     scored = materialize(
         model.predict(held_out, "risk")
-        .join(baselines, "is_empty_now", "left")
+        .join(F.broadcast(baselines), "is_empty_now", "left")
         .fillna(_EVEN_ODDS, ["baseline", "risk"])
         .withColumn("risk", F.least("risk", F.lit(1.0)))
         .select("station_id", "execution_date", "is_empty_later", "baseline", "risk")

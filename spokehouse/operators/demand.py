@@ -59,7 +59,7 @@ def daily_top_stations(levels: DataFrame, k: int = 20, zone: str = LOCAL_ZONE) -
     """
     days = materialize(daily_rentals(levels, zone).drop("levels"))
     busiest_first = Window.partitionBy("local_date").orderBy(F.desc("rentals"), "station_id")
-    leaders = days.withColumn("place", F.row_number().over(busiest_first)).where(F.col("place") <= k)
+    leaders = materialize(days.withColumn("place", F.row_number().over(busiest_first)).where(F.col("place") <= k))
     totals = days.groupBy("local_date").agg(F.sum("rentals").alias("total"))
 
     standings = days.select(
@@ -69,7 +69,7 @@ def daily_top_stations(levels: DataFrame, k: int = 20, zone: str = LOCAL_ZONE) -
     )
     rivals = standings.select("local_date", F.col("standing").alias("rival"))
     earlier_places = (
-        standings.join(leaders, ["local_date", "station_id"], "left_semi")
+        materialize(standings.join(leaders, ["local_date", "station_id"], "left_semi"))
         .join(rivals, "local_date")
         .where(F.col("rival") <= F.col("standing"))
         .groupBy("local_date", "station_id")

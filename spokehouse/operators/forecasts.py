@@ -4,13 +4,15 @@ Every issue forecasts the same target hours again. The newest issue wins, catego
 older one never fills in for a winner whose value is unusable.
 """
 
+from collections.abc import Iterable, Sequence
+from datetime import datetime
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.numbers import parse_number
-from spokehouse.functions.times import seconds_between
+from spokehouse.functions.times import HOUR, local_time, moment, seconds_between
 from spokehouse.functions.weather import CATEGORIES, forecast_timestamp, issue_time, precip_label
 from spokehouse.network import Cell
 from spokehouse.operators.relational import first_per_key
@@ -19,8 +21,8 @@ CELL = ("nx", "ny")
 ISSUE = ("base_date", "base_time")
 TARGET = ("fcst_date", "fcst_time")
 
-# The categories that are measured on a scale, so that differences between issues mean something.
-_SCALED_CATEGORIES = [CATEGORIES[name] for name in ("temp", "rain_prob", "humidity")]
+# The measures that lie on a scale, so that differences between issues mean something.
+_SCALED_MEASURES = ("temp", "rain_prob", "humidity")
 
 
 def target_time() -> Column:
@@ -53,6 +55,11 @@ def in_any_cell(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("nx").isNotNull() & F.col("ny").isNotNull())
 
 
+def for_measures(forecasts: DataFrame, measures: Iterable[str]) -> DataFrame:
+    """The rows of the categories behind the weather columns `measures`."""
+    return forecasts.where(F.col("category").isin([CATEGORIES[name] for name in measures]))
+
+
 def with_due_issue(rows: DataFrame, time: Column) -> DataFrame:
     """Add the `base_date` and `base_time` of the issue that is due at `time`."""
     return rows.withColumns(dict(zip(ISSUE, issue_time(time))))
@@ -77,17 +84,22 @@ def pivot_forecasts(latest: DataFrame, by_cell: bool = False) -> DataFrame:
 
 def hourly_weather(forecasts: DataFrame, cell: Cell) -> DataFrame:
     """The newest forecast for each hour in one cell."""
-    return pivot_forecasts(latest_forecasts(in_cell(forecasts, cell)))
+    return pivot_forecasts(latest_forecasts(for_measures(in_cell(forecasts, cell), CATEGORIES)))
 
 
 def hourly_weather_by_cell(forecasts: DataFrame) -> DataFrame:
-    """The newest forecast for each cell and hour."""
+    """The newest forecast for each cell and hour that has rows of any category."""
     # Other categories only show that their target exists, so they can share one row in the shuffle.
     category = F.when(F.col("category").isin(*CATEGORIES.values()), F.col("category"))
     latest = latest_forecasts(in_any_cell(forecasts).withColumn("category", category), by_cell=True)
     return pivot_forecasts(latest, by_cell=True)
 
 
+def cell_measures(forecasts: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Some columns of `hourly_weather_by_cell`, for a join. Rows of other categories are not read."""
+    return hourly_weather_by_cell(for_measures(forecasts, measures)).select(*CELL, "fcst_timestamp", *measures)
+
+
 def newest_issue(forecasts: DataFrame) -> DataFrame:
     """The greatest `base_date` and `base_time`, as at most one row. Null counts as greatest."""
     return forecasts.select(*ISSUE).orderBy(*_newest_issue_first()).limit(1)
@@ -130,39 +142,41 @@ def current_weather_by_cell(forecasts: DataFrame) -> DataFrame:
     return current.withColumn("condition_label", precip_label(F.col("rain_type")))
 
 
-def known_forecast_periods(forecasts: DataFrame) -> DataFrame:
-    """What was known about each cell and target, from `known_from` up to but excluding `known_until`.
+def known_forecast_periods(forecasts: DataFrame, zone: str) -> DataFrame:
+    """What was known about each cell and target hour while that hour lasted on the clock of `zone`.
 
-    Knowledge changes only when rows are loaded, so a target has one period per load time. The last one
-    has no end.
+    A period runs from `known_from` up to but excluding `known_until`, and the last has no end. All that
+    was loaded before the hour makes up its first period, and only a load during the hour starts another.
     """
     names = ("temp", "rain_type")
-    usable = forecasts.dropna(subset=[*CELL, *ISSUE, *TARGET, "created_at"]).where(
-        F.col("category").isin([CATEGORIES[name] for name in names])
+    loaded_at, target = local_time(F.col("created_at"), zone), F.col("fcst_timestamp")
+    usable = (
+        for_measures(forecasts, names)
+        .dropna(subset=[*CELL, *ISSUE])
+        .select("*", target_time())
+        .where(loaded_at < target + F.lit(HOUR))
+        .withColumn("known_from", F.when(loaded_at < target, moment(datetime.min)).otherwise(F.col("created_at")))
     )
-    load = [*CELL, *TARGET, "created_at"]
-    order = [*_newest_issue_first(), F.asc_nulls_last("fcst_value")]
+    period = [*CELL, "fcst_timestamp", "known_from"]
+    order = [*_newest_issue_first(), F.desc("created_at"), F.asc_nulls_last("fcst_value")]
     version = F.struct(*ISSUE, "created_at", numeric_value().alias("value"))
-    loads = (
-        first_per_key(usable, [*load, "category"], order)
-        .groupBy(*load)
+    news = (
+        first_per_key(usable, [*period, "category"], order)
+        .groupBy(*period)
         .agg(*(F.max(of_category(name, version)).alias(name) for name in names))
     )
-    in_load_order = Window.partitionBy(*CELL, *TARGET).orderBy("created_at")
-    return loads.select(
-        *CELL,
-        target_time(),
-        F.col("created_at").alias("known_from"),
-        F.lead("created_at").over(in_load_order).alias("known_until"),
-        *(F.max(name).over(in_load_order)["value"].alias(name) for name in names),
+    so_far = Window.partitionBy(*CELL, target).orderBy("known_from")
+    return news.select(
+        *period,
+        F.lead("known_from").over(so_far).alias("known_until"),
+        *(F.max(name).over(so_far)["value"].alias(name) for name in names),
     )
 
 
 def revisions_by_lead(forecasts: DataFrame) -> DataFrame:
     """How far older issues lie from the last one, by category and hours between issue and target."""
     values = (
-        in_any_cell(forecasts)
-        .where(F.col("category").isin(_SCALED_CATEGORIES))
+        for_measures(in_any_cell(forecasts), _SCALED_MEASURES)
         .groupBy(*CELL, "category", *TARGET, *ISSUE)
         .agg(F.max(numeric_value()).alias("value"))
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.grid import CELL_KM, cell_center, grid_cell
+from spokehouse.functions.weather import latest_issue
 from spokehouse.operators.forecasts import CELL, ISSUE, in_any_cell, with_due_issue
 from spokehouse.operators.proximity import MAX_COMPARISONS, nearest_candidates
 from spokehouse.operators.stations import identified
@@ -67,10 +68,13 @@ def nearest_forecast_cell(
 
 def forecast_backfill_plan(history: DataFrame, cells: DataFrame, forecasts: DataFrame) -> DataFrame:
     """The issues that were due while a cell's stations reported, but are not among the `forecasts`."""
-    sightings = identified(history).select("station_id", "execution_date").distinct()
-    needs = with_due_issue(sightings.join(cells, "station_id"), F.col("execution_date"))
-    key = [*CELL, *ISSUE]
-    unmet = needs.join(forecasts.select(*key).distinct(), key, "left_anti")
-    return unmet.groupBy(*key).agg(
-        F.count_distinct("station_id").alias("stations"), F.count_distinct("execution_date").alias("batches")
+    time, key = F.col("execution_date"), [*CELL, *ISSUE]
+    # One row per station and issue. Its set holds the few batch times between two issues.
+    periods = identified(history).groupBy("station_id", latest_issue(time).alias("issued_at"))
+    needs = with_due_issue(periods.agg(F.collect_set(time).alias("times")), F.col("issued_at"))
+    unmet = needs.join(cells, "station_id").join(forecasts.select(*key).distinct(), key, "left_anti")
+    return (
+        unmet.select(*key, F.posexplode("times").alias("place", "time"))
+        .groupBy(*key)
+        .agg(F.count_if(F.col("place") == 0).alias("stations"), F.count_distinct("time").alias("batches"))
     )

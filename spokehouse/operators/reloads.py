@@ -7,28 +7,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse import schemas
+from spokehouse.scratch import materialize
 
 _READING = [name for name in schemas.HISTORY.names if name != "created_at"]
 
 
-def _batches(incoming: DataFrame) -> DataFrame:
-    return incoming.groupBy("execution_date").agg(
-        F.count_distinct("created_at").alias("loads"), F.max("created_at").alias("created_at")
+def incoming_batches(incoming: DataFrame) -> DataFrame:
+    """Each batch time with its number of `loads` and the `created_at` of the last."""
+    return materialize(
+        incoming.groupBy("execution_date").agg(
+            F.count_distinct("created_at").alias("loads"), F.max("created_at").alias("created_at")
+        )
     )
 
 
-def winning_loads(incoming: DataFrame) -> DataFrame:
-    """The rows of each batch's last load, repeats included."""
-    winning = incoming.join(_batches(incoming), ["execution_date", "created_at"], "left_semi")
-    return winning.select(*incoming.columns)
+def winning_loads(incoming: DataFrame, batches: DataFrame) -> DataFrame:
+    """The rows of the last load of each of the `incoming_batches`, repeats included."""
+    return incoming.join(batches, ["execution_date", "created_at"], "left_semi").select(*incoming.columns)
 
 
 def reload_changes(history: DataFrame, incoming: DataFrame) -> DataFrame:
     """Per incoming batch, the distinct readings that a merge would add, remove and leave as they are."""
-    batches = _batches(incoming).drop("created_at")
+    batches = incoming_batches(incoming)
     stored = history.join(batches, "execution_date", "left_semi")
     both = stored.select(*_READING, F.lit(False).alias("is_new")).unionByName(
-        winning_loads(incoming).select(*_READING, F.lit(True).alias("is_new"))
+        winning_loads(incoming, batches).select(*_READING, F.lit(True).alias("is_new"))
     )
     readings = both.groupBy(*_READING).agg(F.max("is_new").alias("comes"), (~F.min("is_new")).alias("was"))
     comes, was = F.col("comes"), F.col("was")
@@ -42,4 +45,4 @@ def reload_changes(history: DataFrame, incoming: DataFrame) -> DataFrame:
         *(F.sum(name).alias(name) for name in ("added", "removed", "unchanged")),
         F.count_if(is_lost).alias("lost_stations"),
     )
-    return batches.join(changes, "execution_date")
+    return batches.drop("created_at").join(changes, "execution_date")

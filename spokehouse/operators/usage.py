@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.occupancy import fall, is_empty, is_full, utilization
 from spokehouse.functions.times import HOUR, hour_start, local_time, moment
-from spokehouse.functions.weather import CATEGORIES
 from spokehouse.network import BATCH_INTERVAL, HOME_CELL, Cell
 from spokehouse.operators.forecasts import CELL, hourly_weather
 from spokehouse.operators.relational import matching, repeat_rows, union_batches
@@ -33,6 +32,12 @@ def in_hours(rows: DataFrame, time: str, hours: DataFrame) -> DataFrame:
     return matching(rows.select("*", datum_hour(time)), hours).drop("datum_hour")
 
 
+def hour_bounds(starts: DataFrame, name: str) -> DataFrame:
+    """As the column `name`, the first and the last instant of the hour from each time in `starts`."""
+    (start,) = map(F.col, starts.columns)
+    return starts.select(F.explode(F.array(start, start + F.lit(HOUR - timedelta(microseconds=1)))).alias(name))
+
+
 def _utilization() -> Column:
     return utilization(F.col("bike_count"), F.col("rack_count"))
 
@@ -125,7 +130,7 @@ def attach_weather(hours: DataFrame, weather: DataFrame, forecast_tz: str) -> Da
     """
     keys = [name for name in (*CELL, "fcst_timestamp") if name in weather.columns]
     targeted = hours.withColumn("fcst_timestamp", local_time(F.col("datum_hour"), forecast_tz))
-    return targeted.join(weather, keys, "left").select(*hours.columns, *CATEGORIES)
+    return targeted.join(weather, keys, "left").select(*hours.columns, *weather.drop(*keys).columns)
 
 
 def hourly_usage_weather(

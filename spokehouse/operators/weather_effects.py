@@ -104,7 +104,7 @@ def levels_with_known_forecast(
         time >= F.col("known_from"),
         F.col("known_until").isNull() | (time < F.col("known_until")),
     ]
-    joined = located.join(known_forecast_periods(forecasts), known_then, "left")
+    joined = located.join(known_forecast_periods(forecasts, zone), known_then, "left")
     return joined.select(*levels.columns, "temp", "rain_type")
 
 

@@ -20,6 +20,11 @@ def dashboard_refresh(
     return refresh_dashboard(inputs.fact, inputs.dimension, hourly, inputs.forecasts, folder, as_of)["header"]
 
 
+def last_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time of the newest snapshot."""
+    return monitoring.last_update(Inputs(spark, data_dir).fact)
+
+
 def freshness(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The time and the age of the newest snapshot."""
     return monitoring.freshness(Inputs(spark, data_dir).fact, as_of)
@@ -68,6 +73,17 @@ def trailing_day_chart(
     return monitoring.trailing_chart(hourly_usage_weather(inputs.staged, inputs.forecasts), as_of, hours)
 
 
+def ordered_series(spark: SparkSession, data_dir: str, descending: bool = True) -> DataFrame:
+    """All hours of the main mart in order, by default the newest first."""
+    inputs = Inputs(spark, data_dir)
+    return monitoring.ordered_series(hourly_usage_weather(inputs.staged, inputs.forecasts), descending)
+
+
+def newest_issue(spark: SparkSession, data_dir: str, cell: Cell = HOME_CELL) -> DataFrame:
+    """The date and time of a cell's newest forecast issue."""
+    return forecasts.newest_issue(forecasts.in_cell(Inputs(spark, data_dir).forecasts, cell))
+
+
 def latest_issue_rows(spark: SparkSession, data_dir: str, cell: Cell = HOME_CELL) -> DataFrame:
     """The stored rows of a cell's newest forecast issue."""
     return forecasts.latest_issue_rows(forecasts.in_cell(Inputs(spark, data_dir).forecasts, cell))

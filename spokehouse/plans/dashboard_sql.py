@@ -18,6 +18,8 @@ SELECT max(created_at) AS last_update, floor(epoch({AS_OF} - last_update))::BIGI
 FROM ({STATUS_FACT_SQL})
 """
 
+LAST_UPDATE_SQL = f"SELECT last_update FROM ({FRESHNESS_SQL})"
+
 LATEST_SNAPSHOT_SQL = f"SELECT * FROM ({STATUS_FACT_SQL}) QUALIFY created_at = max(created_at) OVER ()"
 
 SNAPSHOT_KPIS_SQL = f"""
@@ -60,6 +62,15 @@ FROM ({HOURLY_USAGE_WEATHER_SQL})
 WHERE datum_hour >= {AS_OF} - INTERVAL 1 DAY
 """
 
+ORDERED_SERIES_SQL = f"SELECT * FROM ({HOURLY_USAGE_WEATHER_SQL}) ORDER BY datum_hour DESC NULLS FIRST"
+
+NEWEST_ISSUE_SQL = f"""
+SELECT base_date, base_time FROM weather_realtime
+WHERE {IN_HOME_CELL}
+ORDER BY base_date DESC NULLS FIRST, base_time DESC NULLS FIRST
+LIMIT 1
+"""
+
 LATEST_ISSUE_ROWS_SQL = f"""
 SELECT * FROM weather_realtime
 WHERE {IN_HOME_CELL}

@@ -72,7 +72,7 @@ def station_demand_forecast(
 ) -> DataFrame:
     """Learn hourly rentals from the calendar and the weather, and score the held-out hours."""
     folder = warehouse_at(spark, target).path("models/demand")
-    return forecast_demand(Inputs(spark, data_dir).station_hours, held_out_from, folder)
+    return forecast_demand(Inputs(spark, data_dir).station_hours("temp", "rain_type"), held_out_from, folder)
 
 
 def empty_station_risk(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.network import LOCAL_ZONE
 from spokehouse.operators.demand import hourly_flow
-from spokehouse.operators.forecasts import hourly_weather_by_cell
+from spokehouse.operators.forecasts import cell_measures
 from spokehouse.operators.geography import station_cells
 from spokehouse.operators.levels import station_levels
 from spokehouse.operators.staging import as_readings, stage_stations
@@ -77,17 +77,11 @@ class Inputs:
         """One bike count per station and batch time."""
         return station_levels(self.history)
 
-    @property
-    def cell_weather(self) -> DataFrame:
-        """The newest forecast for each cell and hour."""
-        return hourly_weather_by_cell(self.forecasts)
-
-    @property
-    def station_hours(self) -> DataFrame:
-        """Each station's hourly flow, with the weather in its cell."""
-        return flow_with_weather(hourly_flow(self.levels), self.cells, self.cell_weather)
+    def station_hours(self, *measures: str) -> DataFrame:
+        """Each station's hourly flow, with the weather `measures` of its cell."""
+        return flow_with_weather(hourly_flow(self.levels), self.cells, cell_measures(self.forecasts, measures))
 
-    @property
-    def cell_hours(self) -> DataFrame:
-        """Each cell's hourly usage, with its own weather."""
-        return attach_weather(cell_hourly_usage(self.staged, self.cells), self.cell_weather, LOCAL_ZONE)
+    def cell_hours(self, *measures: str) -> DataFrame:
+        """Each cell's hourly usage, with its own weather `measures`."""
+        usage = cell_hourly_usage(self.staged, self.cells)
+        return attach_weather(usage, cell_measures(self.forecasts, measures), LOCAL_ZONE)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokehouse import schemas
 from spokehouse.jobs.marts import materialize_marts, relation_counts
 from spokehouse.network import HOME_CELL, LOCAL_ZONE, Cell
 from spokehouse.operators import forecasts, stations, usage
@@ -20,7 +21,7 @@ def latest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_weather_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest forecast as one wide row per cell and target hour."""
-    return Inputs(spark, data_dir).cell_weather
+    return forecasts.hourly_weather_by_cell(Inputs(spark, data_dir).forecasts)
 
 
 def station_dimension(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -75,7 +76,7 @@ def hourly_usage_weather_local(
 def cell_hourly_usage_weather(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the hourly mart of every grid cell, and return the table."""
     table = warehouse_at(spark, target).cell_hourly_mart
-    table.overwrite(Inputs(spark, data_dir).cell_hours)
+    table.overwrite(Inputs(spark, data_dir).cell_hours(*schemas.WEATHER.names))
     return table.read()
 
 

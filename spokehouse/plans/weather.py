@@ -23,7 +23,7 @@ def weather_usage_correlation(spark: SparkSession, data_dir: str, cell: Cell = H
 
 def station_rain_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's rentals in wet and in dry hours."""
-    return weather_effects.station_rain_effect(Inputs(spark, data_dir).station_hours)
+    return weather_effects.station_rain_effect(Inputs(spark, data_dir).station_hours("rain_type"))
 
 
 def levels_with_known_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,14 +40,15 @@ def forecast_revision_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
 def rain_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell's spells of wet hours, with the rentals then and a day earlier."""
     inputs = Inputs(spark, data_dir)
-    return weather_effects.rain_episodes(inputs.cell_weather, usage.cell_hourly_usage(inputs.staged, inputs.cells))
+    weather = forecasts.cell_measures(inputs.forecasts, ["rain_type"])
+    return weather_effects.rain_episodes(weather, usage.cell_hourly_usage(inputs.staged, inputs.cells))
 
 
 def weather_demand_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each cell, how hourly rentals depend on temperature and precipitation."""
-    return weather_effects.demand_regression(Inputs(spark, data_dir).cell_hours)
+    return weather_effects.demand_regression(Inputs(spark, data_dir).cell_hours("temp", "rain_type"))
 
 
 def adjusted_weather_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each kind of precipitation cuts rentals, allowing for station and time of day."""
-    return adjusted_effects(Inputs(spark, data_dir).station_hours)
+    return adjusted_effects(Inputs(spark, data_dir).station_hours("rain_type"))

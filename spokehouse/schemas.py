@@ -93,8 +93,7 @@ QUARANTINED_TEXT = schema(TEXT_HISTORY, reason=TEXT)
 REJECTED_POLLS = schema(poll_id=LONG, polled_at=TIME, nx=INT, ny=INT, http_status=INT, reason=TEXT)
 
 # From staging on, created_at is the batch time and the load time is gone.
-STAGED_READINGS = schema(
-    bike_status_id=TEXT,
+READINGS = schema(
     station_id=TEXT,
     station_name=TEXT,
     rack_count=INT,
@@ -104,6 +103,7 @@ STAGED_READINGS = schema(
     longitude=DOUBLE,
     created_at=TIME,
 )
+STAGED_READINGS = schema(schema(bike_status_id=TEXT), READINGS)
 
 LATEST_FORECASTS = schema(
     nx=INT,

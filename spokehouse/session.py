@@ -14,24 +14,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_DEFAULT_SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression costs more than planning a small job.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+_DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Snapshots compress to a few bytes a row, so a file holds far more work than its size suggests.
     "spark.sql.files.openCostInBytes": "128k",
-    "spark.sql.files.maxPartitionBytes": "16m",
     "spark.sql.sources.fileCompressionFactor": "5",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Recording the Python call site of every expression costs more than planning a small job.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session tuned for this library. Results are the same in any other session."""
-    builder = SparkSession.builder.appName("spokehouse").config(map={**_DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """A session tuned for this library, where the cluster has no setting of its own.
+
+    Results are the same in any other session.
+    """
+    builder = SparkSession.builder.appName("spokehouse").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name in _DEFAULT_SETTINGS.keys() - spark.conf.getAll.keys():
+        spark.conf.set(name, _DEFAULT_SETTINGS[name])
+    return spark
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:

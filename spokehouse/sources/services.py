@@ -72,7 +72,8 @@ class RecordedService:
         used = used.where(attempt <= F.col("last")).withColumn("is_last", attempt == F.col("last"))
 
         attempts = requests.select("*", request).join(used, "request", "left")
-        bodies = self.responses.select("response_id", "body").dropDuplicates(["response_id"])
+        # Bodies compress so well that Spark could take them for small enough to broadcast.
+        bodies = self.responses.select("response_id", "body").dropDuplicates(["response_id"]).hint("merge")
         unanswered = attempts.where(F.isnull("response_id")).fillna({"attempt": 0, "is_last": True})
         answers = attempts.join(bodies, "response_id").unionByName(unanswered, allowMissingColumns=True)
         return answers.select(*requests.columns, *ATTEMPT.names, "response_id")

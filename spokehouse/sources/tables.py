@@ -9,8 +9,9 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
+from spokehouse import schemas
 from spokehouse.functions.times import day_label, moment, month_label, utc_wall_time
 from spokehouse.operators.relational import matching, without
 from spokehouse.session import cached
@@ -82,7 +83,7 @@ class Layout:
     """The folder levels of a table, each computed from the row, and the order of the rows in a file."""
 
     levels: Mapping[str, Column]
-    sort_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...]
 
     @property
     def partition(self) -> Column:
@@ -113,6 +114,8 @@ class PartitionedTable(Table):
     would lose rows that it only meant to keep. So the new content is first written to a redo folder
     inside the table. While that folder is marked as pending, readers take its partitions from there,
     and the next writer finishes the overwrite before it does anything else.
+
+    Wherever a method takes `keys`, they have to hold the columns that the layout uses.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, layout: Layout):
@@ -133,6 +136,20 @@ class PartitionedTable(Table):
         wanted = folders.keys() if partitions is None else folders.keys() & set(partitions)
         return self._scan([folders[partition] for partition in sorted(wanted)])
 
+    def read_around(self, keys: DataFrame) -> DataFrame:
+        """The rows in the partitions of `keys` that lie within their range in the first sort column.
+
+        Files are sorted by that column, so the reader skips most of a day when `keys` are one snapshot.
+        """
+        if not self.partitions():
+            return self.read()
+        partitions, in_range = self._extent(keys)
+        return self.read(partitions).where(in_range)
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The stored rows that match `keys`."""
+        return matching(self.read_around(keys), keys)
+
     def append(self, rows: DataFrame) -> None:
         self._finish_pending()
         super().append(rows)
@@ -140,20 +157,20 @@ class PartitionedTable(Table):
     def replace(self, rows: DataFrame, keys: DataFrame) -> None:
         """Remove the stored rows that match `keys`, and add `rows`, which must all match them too.
 
-        `keys` has to hold the columns that the layout uses. If nothing stored matches, as with every
-        ordinary new snapshot, this is a plain append.
+        If nothing stored matches, as with every ordinary new snapshot, this is a plain append. Otherwise the
+        rows that stay in the touched partitions are copied, without being rebalanced.
         """
         if not self.partitions():
             self.append(rows)
             return
         with cached(keys.distinct()) as keys:
-            touched = self.partitions_of(keys)
+            touched, in_range = self._extent(keys)
             if not touched:
                 return
-            if matching(self.read(touched), keys).isEmpty():
+            if matching(self.read(touched).where(in_range), keys).isEmpty():
                 self.append(rows)
             else:
-                self.rewrite(touched, lambda stored: without(stored, keys).union(self._conformed(rows)))
+                self._rewrite(touched, lambda stored: self._placed(without(stored, keys)).union(self._balanced(rows)))
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Give the partitions that `rows` touch the content `combine(stored, rows)`."""
@@ -165,13 +182,40 @@ class PartitionedTable(Table):
 
     def rewrite(self, partitions: set[str], revise: Callable[[DataFrame], DataFrame]) -> None:
         """Give `partitions` the content `revise(stored)`, all of which has to belong to them."""
-        if not partitions:
-            return
+        if partitions:
+            self._rewrite(partitions, lambda stored: self._balanced(revise(stored)))
+
+    def _extent(self, keys: DataFrame) -> tuple[set[str], Column]:
+        """The partitions of `keys`, and a condition on the first sort column that all matching rows meet."""
+        name = self.layout.sort_by[0]
+        if name not in keys.columns:
+            return self.partitions_of(keys), F.lit(True)
+        # The bounds travel as text, which unlike Python's types holds every value unchanged.
+        bounds = keys.groupBy(self.layout.partition).agg(F.min(name).cast("string"), F.max(name).cast("string"))
+        found = bounds.collect()
+        ends = F.lit([end for row in found for end in row[1:]]).cast(ArrayType(self.schema[name].dataType))
+        return {row[0] for row in found}, F.isnull(name) | F.col(name).between(F.array_min(ends), F.array_max(ends))
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return self._conformed(rows).withColumns(dict(self.layout.levels))
+
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives each partition few files, and spreads a large one over many tasks."""
+        return self._placed(rows).hint("rebalance", *self.layout.levels)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return self._sorted_writer(self._balanced(rows))
+
+    def _sorted_writer(self, placed: DataFrame) -> DataFrameWriter:
+        levels = list(self.layout.levels)
+        return placed.sortWithinPartitions(*levels, *self.layout.sort_by).write.partitionBy(*levels)
+
+    def _rewrite(self, partitions: set[str], placed_rows: Callable[[DataFrame], DataFrame]) -> None:
         self._finish_pending()
         stored = partitions & self.partitions()
         redo = self._files.new_folder(f"{self.path}/_redo", "rewrite")
         try:
-            self._writer(revise(self.read(stored))).parquet(f"{redo.path}/rows")
+            self._sorted_writer(placed_rows(self.read(stored))).parquet(f"{redo.path}/rows")
             written = set(self._partitions_in(f"{redo.path}/rows"))
             if not written <= partitions:
                 raise ValueError(f"Rows for partitions that are not being rewritten: {sorted(written - partitions)}")
@@ -185,17 +229,10 @@ class PartitionedTable(Table):
             self._finish_pending()
         redo.remove()
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gives each partition few files, and spreads a large one over many tasks.
-        placed = self._conformed(rows).withColumns(dict(self.layout.levels))
-        return self._sorted_writer(placed.hint("rebalance", *self.layout.levels))
-
-    def _sorted_writer(self, placed: DataFrame) -> DataFrameWriter:
-        levels = list(self.layout.levels)
-        return placed.sortWithinPartitions(*levels, *self.layout.sort_by).write.partitionBy(*levels)
-
-    def _partitions_in(self, folder: str) -> list[str]:
-        return self._files.find(folder, "/".join(f"{name}=*" for name in self.layout.levels))
+    def _partitions_in(self, folder: str) -> dict[str, str]:
+        """The partitions below `folder`, with their paths."""
+        pattern = "/".join(f"{name}=*" for name in self.layout.levels)
+        return {partition: f"{folder}/{partition}" for partition in self._files.find(folder, pattern)}
 
     def _pending(self) -> dict[str, list[str]]:
         """The redo folders that are not applied yet, with the partitions that each replaces."""
@@ -204,10 +241,10 @@ class PartitionedTable(Table):
 
     def _folders(self) -> dict[str, str]:
         """The folder that holds the current rows of each partition."""
-        folders = {partition: f"{self.path}/{partition}" for partition in self._partitions_in(self.path)}
+        folders = self._partitions_in(self.path)
         for redo, replaced in self._pending().items():
             folders = {partition: folder for partition, folder in folders.items() if partition not in replaced}
-            folders |= {partition: f"{redo}/rows/{partition}" for partition in self._partitions_in(f"{redo}/rows")}
+            folders |= self._partitions_in(f"{redo}/rows")
         return folders
 
     def _finish_pending(self) -> None:
@@ -216,14 +253,15 @@ class PartitionedTable(Table):
             self._files.rename(f"{redo}/pending", f"{redo}/applied")
 
     def _overwrite_partitions(self, source: str, partitions: list[str]) -> None:
-        writer = self._sorted_writer(self._scan([source]).withColumns(dict(self.layout.levels)))
+        with_levels = schemas.schema(self.schema, **dict.fromkeys(self.layout.levels, schemas.TEXT))
+        writer = self._sorted_writer(scan_table(self.spark, source, with_levels))
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
         # A dynamic overwrite skips the partitions for which it has no rows.
         for emptied in set(partitions) - set(self._partitions_in(source)):
             Table(self.spark, f"{self.path}/{emptied}", self.schema).clear()
 
 
-def read_time_range(table: PartitionedTable, column: str, start: datetime, end: datetime) -> DataFrame:
+def read_time_range(table: PartitionedTable, column: str, start: datetime, end: datetime = datetime.max) -> DataFrame:
     """The rows of a table laid out `by_day` from `start`, included, to `end`, excluded."""
     first_day = utc_wall_time(start).date().isoformat()
     last_day = (utc_wall_time(end) - timedelta(microseconds=1)).date().isoformat()

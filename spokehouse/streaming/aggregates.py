@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse import schemas
-from spokehouse.functions.times import HOUR, utc_wall_time
+from spokehouse.functions.times import utc_wall_time
 from spokehouse.network import HOME_CELL, LOCAL_ZONE, Cell
 from spokehouse.operators.forecasts import in_cell, pivot_forecasts
 from spokehouse.operators.quality import batch_faults, judge_batches
@@ -21,6 +21,7 @@ from spokehouse.operators.usage import (
     attach_weather,
     batch_availability,
     datum_hour,
+    hour_bounds,
     hourly_utilization,
     in_hours,
     rolling_availability,
@@ -29,12 +30,7 @@ from spokehouse.operators.usage import (
 from spokehouse.sources.catalog import Warehouse
 from spokehouse.sources.tables import PartitionedTable
 from spokehouse.streaming.runner import start_job
-from spokehouse.streaming.serving import (
-    append_new_readings,
-    latest_forecasts_table,
-    staged_table,
-    upsert_forecasts,
-)
+from spokehouse.streaming.serving import append_new_readings, latest_forecasts_table, upsert_forecasts
 
 BATCH_CHECKS = schemas.schema(schemas.BATCH_FAULTS, is_future=schemas.BOOLEAN, passed=schemas.BOOLEAN)
 
@@ -61,15 +57,19 @@ def utilization_weather_table(warehouse: Warehouse) -> PartitionedTable:
     return warehouse.monthly("serving/utilization_weather", UTILIZATION_WEATHER, "datum_hour")
 
 
+def _seen_by(warehouse: Warehouse, job: str) -> PartitionedTable:
+    return warehouse.daily(f"state/{job}/readings", schemas.READINGS, "created_at")
+
+
 def stream_batch_checks(
     history: DataFrame, warehouse: Warehouse, as_of: datetime | None = None, every: str | None = None
 ) -> StreamingQuery:
     """Check each batch as its rows arrive. Without `as_of`, a batch is judged by the time of arrival."""
-    seen, report = staged_table(warehouse, "state/batch_checks"), batch_checks_table(warehouse)
+    seen, report = _seen_by(warehouse, "batch_checks"), batch_checks_table(warehouse)
 
     def update(rows: DataFrame) -> None:
         times = append_new_readings(seen, rows)
-        faults = batch_faults(matching(seen.read(seen.partitions_of(times)), times))
+        faults = batch_faults(seen.lookup(times))
         report.replace(judge_batches(faults, utc_wall_time(as_of)), times.toDF("execution_date"))
 
     return start_job("batch_checks", history, warehouse, update, every)
@@ -79,13 +79,11 @@ def stream_rolling_availability(
     history: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Track how often stations are found empty or full."""
-    seen, table = staged_table(warehouse, "state/rolling_availability"), availability_table(warehouse)
+    seen, table = _seen_by(warehouse, "rolling_availability"), availability_table(warehouse)
 
     def update(rows: DataFrame) -> None:
         windows = append_new_readings(seen, rows).select(window_start())
-        start = F.col("window_start")
-        edges = windows.select(F.explode(F.array(start, start + F.lit(HOUR))).alias("created_at"))
-        readings = _in_hours_of(seen, edges)
+        readings = seen.read_around(hour_bounds(windows, "created_at"))
         table.replace(matching(rolling_availability(batch_availability(readings)), windows), windows)
 
     counted = history.where(F.isnotnull("execution_date") & F.isnotnull("bike_cnt"))
@@ -105,7 +103,7 @@ def stream_utilization_weather(
     Spark's own stream-to-stream outer join needs a watermark and cannot revise a row. The streams are
     therefore read as one, which also leaves the table with a single writer.
     """
-    seen = staged_table(warehouse, "state/utilization_weather/readings")
+    seen = _seen_by(warehouse, "utilization_weather")
     latest = latest_forecasts_table(warehouse, "state/utilization_weather/forecasts")
     table = utilization_weather_table(warehouse)
 
@@ -113,10 +111,11 @@ def stream_utilization_weather(
         upsert_forecasts(latest, rows.where(F.isnotnull("forecast")).select("forecast.*"))
         times = append_new_readings(seen, rows.where(F.isnotnull("reading")).select("reading.*"))
         hours = times.select(datum_hour("created_at"))
+        readings = in_hours(seen.read_around(hour_bounds(hours, "created_at")), "created_at", hours)
 
         def revised(stored: DataFrame) -> DataFrame:
             kept = without(stored, hours).select(*_UTILIZATION.names)
-            usage = kept.unionByName(hourly_utilization(_in_hours_of(seen, times)))
+            usage = kept.unionByName(hourly_utilization(readings))
             return attach_weather(usage, pivot_forecasts(latest.read()), forecast_tz)
 
         table.rewrite(table.partitions() | table.partitions_of(hours), revised)
@@ -126,9 +125,3 @@ def stream_utilization_weather(
         in_cell(forecasts, cell).select(F.struct("*").alias("forecast")),
     )
     return start_job("utilization_weather", both, warehouse, update, every)
-
-
-def _in_hours_of(seen: PartitionedTable, times: DataFrame) -> DataFrame:
-    """The stored readings of every hour that holds one of `times.created_at`."""
-    hours = times.select(datum_hour("created_at")).distinct()
-    return in_hours(seen.read(seen.partitions_of(times)), "created_at", hours)

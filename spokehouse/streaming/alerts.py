@@ -7,24 +7,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse import schemas
-from spokehouse.functions.times import day_label
+from spokehouse.functions.times import moment
 from spokehouse.operators.levels import empty_spells, station_levels
 from spokehouse.operators.relational import without
 from spokehouse.scratch import materialize
+from spokehouse.session import run_together
 from spokehouse.sources.catalog import Warehouse
-from spokehouse.sources.tables import PartitionedTable, day_of
+from spokehouse.sources.tables import PartitionedTable, read_time_range
 from spokehouse.streaming.runner import start_job
 
 SPELLS = schemas.schema(
     station_id=schemas.TEXT, empty_since=schemas.TIME, alert_at=schemas.TIME, cleared_at=schemas.TIME
 )
 _COUNTS = schemas.schema(station_id=schemas.TEXT, execution_date=schemas.TIME, bike_cnt=schemas.INT)
-_SPELL_KEY = ("station_id", "empty_since")
 
 
 def alerts_table(warehouse: Warehouse) -> PartitionedTable:
     """The empty spells that lasted long enough for an alert."""
-    return warehouse.monthly("serving/empty_alerts", SPELLS, "empty_since")
+    return warehouse.daily("serving/empty_alerts", SPELLS, "empty_since")
 
 
 def stream_empty_alerts(
@@ -35,42 +35,50 @@ def stream_empty_alerts(
 ) -> StreamingQuery:
     """Raise an alert when a station has been empty for `alert_after`, and close it when bikes are back.
 
-    A late row can lengthen, split or remove a spell. Each station's spells are therefore found again from
-    its earliest new row, or from the start of the spell that was under way then.
+    A late row can lengthen, split or remove a spell, so each station's spells are found again from its
+    earliest new row, its `restart`. Nothing older is read: a spell that was under way then is carried on
+    from its stored row.
     """
     counts = warehouse.daily("state/empty_alerts/counts", _COUNTS, "execution_date")
-    spells = warehouse.monthly("state/empty_alerts/spells", SPELLS, "empty_since")
+    spells = warehouse.daily("state/empty_alerts/spells", SPELLS, "empty_since")
     alerts = alerts_table(warehouse)
 
     def update(rows: DataFrame) -> None:
         counts.append(rows)
-        restarts = materialize(_restart_times(rows, spells.read()))
-        first_day = restarts.agg(day_label(F.min("restart"))).first()[0]
-        if first_day is None:
+        restarts = materialize(rows.groupBy("station_id").agg(F.min("execution_date").alias("restart")))
+        earliest = restarts.agg(F.min("restart")).first()[0]
+        if earliest is None:
             return
-        recent = counts.read(partition for partition in counts.partitions() if day_of(partition) >= first_day)
-        levels = _from_restart(station_levels(recent), restarts, "execution_date")
-        found = materialize(empty_spells(levels, alert_after))
-        _revise(alerts, found.where(F.isnotnull("alert_at")), restarts)
-        _revise(spells, found, restarts)
 
-    return start_job("empty_alerts", history.select(*_COUNTS.names).dropna(), warehouse, update, every)
+        def reopened(table: PartitionedTable) -> DataFrame:
+            """The stored spells that were not over before their station's restart."""
+            is_open, end = F.isnull("cleared_at"), F.col("cleared_at")
+            recent = table.read().where(is_open | (end >= moment(earliest)))
+            return recent.join(restarts, "station_id").where(is_open | (end >= F.col("restart")))
 
+        recent_counts = read_time_range(counts, "execution_date", earliest).join(restarts, "station_id")
+        since_restart = recent_counts.where(F.col("execution_date") >= F.col("restart")).drop("restart")
+        levels = station_levels(since_restart.unionByName(_carried_counts(reopened(spells))))
+        found = materialize(empty_spells(levels, alert_after))
+        run_together(
+            warehouse.spark,
+            lambda: _revise(spells, reopened(spells), found),
+            lambda: _revise(alerts, reopened(alerts), found.where(F.isnotnull("alert_at"))),
+        )
 
-def _restart_times(rows: DataFrame, spells: DataFrame) -> DataFrame:
-    """Per station in `rows`, the time before which they cannot have changed its spells."""
-    earliest = rows.groupBy("station_id").agg(F.min("execution_date").alias("restart"))
-    not_over_by_then = F.isnull("cleared_at") | (F.col("cleared_at") >= F.col("restart"))
-    reopened = spells.join(earliest, "station_id").where(not_over_by_then).select(*_SPELL_KEY)
-    return earliest.union(reopened).groupBy("station_id").agg(F.min("restart").alias("restart"))
+    return start_job("empty_alerts", history.select(*_COUNTS.names).dropna(), warehouse, update, every)
 
 
-def _from_restart(rows: DataFrame, restarts: DataFrame, time: str) -> DataFrame:
-    return rows.join(restarts, "station_id").where(F.col(time) >= F.col("restart")).drop("restart")
+def _carried_counts(reopened: DataFrame) -> DataFrame:
+    """Of a spell's levels before the restart, the two that matter: its first, and the one that raised its alert."""
+    moments = reopened.withColumn("execution_date", F.explode(F.array("empty_since", "alert_at")))
+    before_restart = moments.where(F.col("execution_date") < F.col("restart"))
+    return before_restart.select("station_id", "execution_date", F.lit(0).alias("bike_cnt"))
 
 
-def _revise(table: PartitionedTable, found: DataFrame, restarts: DataFrame) -> None:
-    """Make `found` the table's spells from each station's restart on, touching only those that differ."""
-    stored = _from_restart(table.read(), restarts, "empty_since")
-    new, gone = materialize(without(found, stored)), without(stored, found)
-    table.replace(new, materialize(new.unionByName(gone).select(*_SPELL_KEY)))
+def _revise(table: PartitionedTable, reopened: DataFrame, found: DataFrame) -> None:
+    """Put the spells `found` in the place of the `reopened` ones, touching only those that differ."""
+    stored = reopened.select(*SPELLS.names)
+    new, gone = without(found, stored), without(stored, found)
+    changes = materialize(new.withColumn("is_new", F.lit(True)).unionByName(gone, allowMissingColumns=True))
+    table.replace(changes.where(F.col("is_new")), changes.select("station_id", "empty_since"))

@@ -9,8 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spokehouse import schemas
 from spokehouse.functions.times import utc_wall_time
 from spokehouse.jobs.loads import receive_station_pages, replace_issue
-from spokehouse.jobs.marts import refresh_marts
-from spokehouse.operators.relational import matching
+from spokehouse.jobs.refresh import refresh_marts
 from spokehouse.operators.station_feed import BATCH, StationDelivery, stamp_batch
 from spokehouse.scratch import materialize
 from spokehouse.sources.catalog import Warehouse
@@ -30,14 +29,13 @@ def absorb_station_pages(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
     stamped = stamp_batch(pages)
     received.append(stamped)
     touched = materialize(stamped.select(*BATCH).distinct())
-    days = received.partitions_of(touched)
 
     def replace_batches(delivery: StationDelivery) -> None:
         dropped = delivery.dropped_runs.withColumnRenamed("run_at", "created_at").select(*BATCH, "created_at")
-        withdrawn = matching(history.read(days), dropped).select(*BATCH)
+        withdrawn = history.lookup(dropped).select(*BATCH)
         history.replace(delivery.rows, materialize(delivery.batches.union(withdrawn).distinct()))
 
-    receive_station_pages(warehouse, matching(received.read(days), touched), replace_batches)
+    receive_station_pages(warehouse, received.lookup(touched), replace_batches)
     return touched
 
 

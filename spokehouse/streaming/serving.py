@@ -8,7 +8,7 @@ from spokehouse import schemas
 from spokehouse.functions.occupancy import load_rate
 from spokehouse.functions.weather import forecast_day
 from spokehouse.operators.forecasts import latest_forecasts
-from spokehouse.operators.relational import matching, without
+from spokehouse.operators.relational import without
 from spokehouse.operators.staging import distinct_readings, status_key
 from spokehouse.operators.stations import identified
 from spokehouse.scratch import materialize
@@ -25,9 +25,9 @@ STATION_STATE = schemas.schema(
 )
 
 
-def staged_table(warehouse: Warehouse, name: str = "serving/staged_readings") -> PartitionedTable:
-    """A table that holds each reading once."""
-    return warehouse.daily(name, schemas.STAGED_READINGS, "created_at")
+def staged_table(warehouse: Warehouse) -> PartitionedTable:
+    """Each staged reading once."""
+    return warehouse.daily("serving/staged_readings", schemas.STAGED_READINGS, "created_at")
 
 
 def latest_forecasts_table(warehouse: Warehouse, name: str = "serving/latest_forecasts") -> PartitionedTable:
@@ -42,13 +42,13 @@ def station_state_table(warehouse: Warehouse) -> PartitionedTable:
 
 
 def append_new_readings(table: PartitionedTable, history: DataFrame) -> DataFrame:
-    """Add the readings of `history` that a `staged_table` lacks, and return all its batch times.
+    """Add the readings of `history` that `table` lacks, and return the batch times of `history`.
 
     A reading can only repeat one of its own batch time, so only those batches are compared. Unlike a
     streaming `dropDuplicates`, this needs no state that grows with the history.
     """
     times = materialize(history.select(F.col("execution_date").alias("created_at")).distinct())
-    stored = matching(table.read(table.partitions_of(times)), times).drop("bike_status_id")
+    stored = table.lookup(times).drop("bike_status_id")
     table.append(status_key(without(distinct_readings(history), stored)))
     return times
 

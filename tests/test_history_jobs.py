@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from spokehouse import schemas
-from spokehouse.jobs import history, marts
+from spokehouse.jobs import history, marts, refresh
 from spokehouse.operators.quality import quality_report
 from spokehouse.operators.staging import as_readings, stage_stations
 from spokehouse.operators.stations import station_dimension, status_fact
@@ -40,7 +40,7 @@ def assert_marts_equal_a_rebuild(warehouse, forecasts):
 
 def merge_and_refresh(warehouse, incoming, forecasts):
     history.replace_snapshot(warehouse, incoming)
-    marts.refresh_marts(warehouse, incoming, forecasts, DEFAULT_AS_OF)
+    refresh.refresh_marts(warehouse, incoming, forecasts, DEFAULT_AS_OF)
 
 
 def test_migrating_twice_doubles_nothing_and_leaves_the_old_table(spark, warehouse, text_table):
@@ -71,7 +71,7 @@ def test_merging_snapshots_twice_equals_merging_them_once(spark, warehouse, odd_
 
 def test_a_repeated_upsert_keeps_every_entry(spark, warehouse, odd_data):
     first = values(storage.station_dimension_upsert(spark, odd_data, warehouse.root))
-    second = values(marts.upsert_stations(warehouse, Inputs(spark, odd_data).raw("bike_incoming")))
+    second = values(refresh.upsert_stations(warehouse, Inputs(spark, odd_data).raw("bike_incoming")))
     assert {row[-1] for row in first} >= {"inserted", "changed"}
     assert second == [(*row[:-1], "kept") for row in first]
 
@@ -104,7 +104,7 @@ def test_a_refresh_follows_a_removed_station_to_its_next_reading_weeks_later(spa
     ]
     merge_and_refresh(warehouse, frame(spark, stored[:-1]), forecasts)
     warehouse.history.append(frame(spark, stored[-1:], schemas.FEED_HISTORY))
-    marts.refresh_marts(warehouse, frame(spark, stored[-1:]), forecasts, DEFAULT_AS_OF)
+    refresh.refresh_marts(warehouse, frame(spark, stored[-1:]), forecasts, DEFAULT_AS_OF)
     assert values(warehouse.hourly_mart.read(), "estimated_rentals") == [0, 5, 6, 11]
 
     correction = frame(spark, [reading("D", "2024-01-15 10:00", 1)])
