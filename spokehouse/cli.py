@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from spokehouse import schemas
 from spokehouse.functions.times import utc_wall_time
-from spokehouse.jobs import history, loads, marts, refresh
+from spokehouse.jobs import history, loads, marts
 from spokehouse.jobs.cycle import run_station_cycle
 from spokehouse.jobs.dashboard import refresh_warehouse_dashboard
 from spokehouse.jobs.publish import configured_database, publish_status_fact
+from spokehouse.jobs.refresh import refresh_marts
 from spokehouse.network import HOME_CELL
 from spokehouse.operators.geography import station_cells
 from spokehouse.operators.staging import distinct_readings
@@ -77,11 +78,9 @@ def append_snapshots(spark: SparkSession, source: str, warehouse: str) -> None:
     loads.append_snapshot(spark, source, warehouse)
 
 
-def merge_snapshots(spark: SparkSession, source: str, warehouse: str, as_of: datetime) -> None:
-    """Merge typed batches into the history, and update the marts where they changed."""
-    tables, incoming = Warehouse(spark, warehouse), scan_table(spark, source, schemas.HISTORY)
-    history.replace_snapshot(tables, incoming)
-    refresh.refresh_marts(tables, incoming, tables.forecasts.read(), as_of)
+def merge_snapshots(spark: SparkSession, source: str, warehouse: str) -> None:
+    """Merge typed batches into the history, each replacing its stored copy."""
+    history.replace_snapshot(Warehouse(spark, warehouse), scan_table(spark, source, schemas.HISTORY))
 
 
 def cycle(spark: SparkSession, source: str, warehouse: str, as_of: datetime) -> None:
@@ -96,6 +95,12 @@ def rebuild(spark: SparkSession, warehouse: str) -> None:
     marts.write_marts(tables, tables.history.read(), tables.forecasts.read())
 
 
+def refresh(spark: SparkSession, warehouse: str, as_of: datetime) -> None:
+    """Update the marts and the quality report only where the history changed."""
+    tables = Warehouse(spark, warehouse)
+    refresh_marts(tables, tables.forecasts.read(), as_of)
+
+
 def check(spark: SparkSession, warehouse: str, as_of: datetime) -> DataFrame:
     """Run the data checks and show the report."""
     tables = Warehouse(spark, warehouse)
@@ -145,6 +150,7 @@ COMMANDS: Sequence[Callable[..., DataFrame | None]] = (
     merge_snapshots,
     cycle,
     rebuild,
+    refresh,
     check,
     dashboard,
     publish,

@@ -7,6 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from spokehouse.jobs.history import replace_batches
 from spokehouse.jobs.loads import receive_station_pages
 from spokehouse.jobs.marts import readings_from_fact, write_marts, write_quality_report
 from spokehouse.operators.station_feed import StationDelivery
@@ -50,11 +51,11 @@ def run_station_cycle(
                 on_failure(failure)
             raise failure from cause
 
-    def replace_batches(delivery: StationDelivery) -> None:
-        warehouse.history.replace(delivery.rows, delivery.rows.select("execution_date"))
+    def store_rows(delivery: StationDelivery) -> None:
+        replace_batches(warehouse, delivery.rows, delivery.rows.select("execution_date"))
 
     with step("load"):
-        receive_station_pages(warehouse, pages, replace_batches)
+        receive_station_pages(warehouse, pages, store_rows)
     with step("rebuild"):
         write_marts(warehouse, warehouse.history.read(), forecasts)
     with step("check"):

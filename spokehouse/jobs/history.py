@@ -44,12 +44,29 @@ def _from_no_feed(rows: DataFrame) -> DataFrame:
     return rows.withColumn("feed_id", F.lit(None).cast("bigint"))
 
 
+def note_changes(warehouse: Warehouse, batches: DataFrame) -> None:
+    """Tell the next partial refresh that the history is about to change at `batches.execution_date`.
+
+    A warehouse without summaries needs no note, since its first refresh takes in the whole history.
+    """
+    if warehouse.day_entries.partitions():
+        warehouse.changed_batches.append(batches.select("execution_date").distinct())
+
+
+def replace_batches(warehouse: Warehouse, rows: DataFrame, batches: DataFrame) -> None:
+    """Put `rows` in the place of the stored `batches`, which are batch times with or without a feed."""
+    note_changes(warehouse, batches)
+    warehouse.history.replace(rows, batches)
+
+
 def write_monthly(warehouse: Warehouse, history: DataFrame, bounds: Bounds | None = None) -> None:
     """Make `history` the warehouse's whole history. With `bounds`, rows outside them are set aside."""
     if bounds:
         rejected = history.withColumn("reason", bounds.fault()).where(F.isnotnull("reason"))
         warehouse.rejected_history.overwrite(rejected)
         history = history.where(bounds.fault().isNull())
+    warehouse.day_entries.clear()
+    warehouse.day_spans.clear()
     warehouse.history.overwrite(_from_no_feed(history))
 
 
@@ -77,7 +94,7 @@ def replace_snapshot(warehouse: Warehouse, incoming: DataFrame) -> None:
     """Let the last load of each batch time in `incoming` replace all stored rows of that time."""
     with scratch_space(warehouse.spark):
         batches = incoming_batches(incoming)
-        warehouse.history.replace(_from_no_feed(winning_loads(incoming, batches)), batches.select("execution_date"))
+        replace_batches(warehouse, _from_no_feed(winning_loads(incoming, batches)), batches.select("execution_date"))
 
 
 def migrate_history(
@@ -104,7 +121,7 @@ def migrate_history(
 
         warehouse.quarantined_text.overwrite(set_aside)
         if warehouse.history.exists():
-            warehouse.history.replace(accepted, accepted.select("execution_date"))
+            replace_batches(warehouse, accepted, accepted.select("execution_date"))
         else:
             files.rename(staging.history.path, warehouse.history.path)
     return warehouse

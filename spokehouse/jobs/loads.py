@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse import schemas
+from spokehouse.jobs.history import note_changes, replace_batches
 from spokehouse.operators.forecast_feed import (
     counted_polls,
     delivered_rows,
@@ -47,7 +48,7 @@ def receive_station_pages(
 def load_station_feed(spark: SparkSession, source: str, target: str) -> Warehouse:
     """Load the pages in `source` into the warehouse at `target`. A run replaces its own feed's batch."""
     warehouse, pages = Warehouse(spark, target), scan_table(spark, source, schemas.STATION_PAGES)
-    receive_station_pages(warehouse, pages, lambda delivery: warehouse.history.replace(delivery.rows, delivery.batches))
+    receive_station_pages(warehouse, pages, lambda sound: replace_batches(warehouse, sound.rows, sound.batches))
     return warehouse
 
 
@@ -58,7 +59,12 @@ def append_snapshot(spark: SparkSession, source: str, target: str) -> Warehouse:
     """
     warehouse = Warehouse(spark, target)
     manual = scan_table(spark, source, schemas.STATION_PAGES).where(F.isnull("logical_time"))
-    receive_station_pages(warehouse, manual, lambda delivery: warehouse.history.append(delivery.rows))
+
+    def append_rows(delivery: StationDelivery) -> None:
+        note_changes(warehouse, delivery.batches)
+        warehouse.history.append(delivery.rows)
+
+    receive_station_pages(warehouse, manual, append_rows)
     return warehouse
 
 

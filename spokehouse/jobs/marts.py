@@ -35,9 +35,6 @@ def write_marts(
         staged = readings_from_fact(warehouse, history)
         warehouse.hourly_mart.overwrite(hourly_usage_weather(staged, forecasts, forecast_tz, cell))
 
-    # The history may have changed anywhere, so the next partial refresh must not trust its summaries.
-    for summaries in (warehouse.day_entries, warehouse.day_spans, warehouse.batch_faults):
-        summaries.clear()
     dimension = station_dimension(as_readings(history))
     run_together(warehouse.spark, write_fact_and_hours, lambda: warehouse.dim_station.overwrite(dimension))
 

@@ -72,23 +72,21 @@ def _recomputed_hours(warehouse: Warehouse, changed: DataFrame) -> tuple[DataFra
 
 
 def refresh_marts(
-    warehouse: Warehouse,
-    changed: DataFrame,
-    forecasts: DataFrame,
-    as_of: datetime,
-    forecast_tz: str = "UTC",
-    cell: Cell = HOME_CELL,
+    warehouse: Warehouse, forecasts: DataFrame, as_of: datetime, forecast_tz: str = "UTC", cell: Cell = HOME_CELL
 ) -> None:
-    """Update all marts and the quality report after the batches at `changed.execution_date` were replaced.
+    """Update all marts and the quality report for the batches that changed since the last refresh.
 
     The history is read only on the days that this affects. The dimension and the report come from summaries
     by day and by batch. Days that have no summary yet count as changed, so the first refresh of a warehouse
     takes in its whole history.
     """
     history, entries, faults = warehouse.history, warehouse.day_entries, warehouse.batch_faults
-    unseen = history.read(history.partitions() - entries.partitions())
+    if not entries.partitions():
+        for table in (warehouse.status_fact, warehouse.hourly_mart, warehouse.day_spans, faults):
+            table.clear()
+    unseen = history.read(history.partitions() - entries.partitions()).select("execution_date")
     with scratch_space(warehouse.spark):
-        times = materialize(changed.select("execution_date").union(unseen.select("execution_date")).distinct())
+        times = materialize(warehouse.changed_batches.read().union(unseen).distinct())
         days, staged = history.partitions_of(times), distinct_readings(history.lookup(times))
         run_together(
             warehouse.spark,
@@ -103,3 +101,4 @@ def refresh_marts(
     dimension = stations.station_dimension(entries.read().withColumnRenamed("last_seen", "created_at"))
     warehouse.dim_station.overwrite(dimension)
     warehouse.quality_report.overwrite(summarize_faults(faults.read(), as_of))
+    warehouse.changed_batches.clear()

@@ -32,7 +32,7 @@ def flow_with_weather(
 def usage_by_condition(hourly: DataFrame, band_degrees: int = 5) -> DataFrame:
     """Mean hourly usage for each kind of precipitation and band of temperature."""
     label = precip_label(F.col("rain_type")).alias("condition_label")
-    band = (F.floor(F.col("temp") / band_degrees) * band_degrees).alias("temp_band")
+    band = F.try_multiply(F.floor(F.col("temp") / band_degrees), F.lit(band_degrees)).alias("temp_band")
     return _with_weather(hourly).groupBy(label, band).agg(
         F.count("*").alias("hours"),
         F.avg("estimated_rentals").alias("avg_rentals"),

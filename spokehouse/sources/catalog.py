@@ -144,3 +144,8 @@ class Warehouse:
     def batch_faults(self) -> PartitionedTable:
         """The counts behind the quality report, for each batch time."""
         return self.monthly("summaries/batch_faults", schemas.BATCH_FAULTS, "execution_date")
+
+    @property
+    def changed_batches(self) -> Table:
+        """The batch times at which the history changed since the last partial refresh."""
+        return self.table("summaries/changed_batches", schemas.schema(execution_date=schemas.TIME))

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse import schemas
 from spokehouse.functions.times import utc_wall_time
+from spokehouse.jobs.history import replace_batches
 from spokehouse.jobs.loads import receive_station_pages, replace_issue
 from spokehouse.jobs.refresh import refresh_marts
 from spokehouse.operators.station_feed import BATCH, StationDelivery, stamp_batch
@@ -18,25 +19,24 @@ from spokehouse.streaming.runner import start_job
 _RECEIVED_PAGES = schemas.schema(schemas.STATION_PAGES, execution_date=schemas.TIME)
 
 
-def absorb_station_pages(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
-    """Take some pages into the history, and return the feeds and batch times that they belong to.
+def absorb_station_pages(warehouse: Warehouse, pages: DataFrame) -> None:
+    """Take some pages into the history.
 
     A run's pages can arrive apart, and a late page can spoil a run that looked sound. So all pages are
     kept, and each batch that gets a new one is decided again from all of its pages. Rows from a run that
     no longer wins are withdrawn, even if no other run takes its place.
     """
-    received, history = warehouse.daily("raw/station_pages", _RECEIVED_PAGES, "execution_date"), warehouse.history
+    received = warehouse.daily("raw/station_pages", _RECEIVED_PAGES, "execution_date")
     stamped = stamp_batch(pages)
     received.append(stamped)
     touched = materialize(stamped.select(*BATCH).distinct())
 
-    def replace_batches(delivery: StationDelivery) -> None:
+    def store_rows(delivery: StationDelivery) -> None:
         dropped = delivery.dropped_runs.withColumnRenamed("run_at", "created_at").select(*BATCH, "created_at")
-        withdrawn = history.lookup(dropped).select(*BATCH)
-        history.replace(delivery.rows, materialize(delivery.batches.union(withdrawn).distinct()))
+        withdrawn = warehouse.history.lookup(dropped).select(*BATCH)
+        replace_batches(warehouse, delivery.rows, materialize(delivery.batches.union(withdrawn).distinct()))
 
-    receive_station_pages(warehouse, received.lookup(touched), replace_batches)
-    return touched
+    receive_station_pages(warehouse, received.lookup(touched), store_rows)
 
 
 def stream_snapshots(pages: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -63,8 +63,8 @@ def stream_marts(
     """
 
     def update(rows: DataFrame) -> None:
-        touched = absorb_station_pages(warehouse, rows)
+        absorb_station_pages(warehouse, rows)
         forecasts = (read_forecasts or warehouse.forecasts.read)()
-        refresh_marts(warehouse, touched, forecasts, utc_wall_time(as_of))
+        refresh_marts(warehouse, forecasts, utc_wall_time(as_of))
 
     return start_job("marts", pages, warehouse, update, every)

@@ -11,7 +11,7 @@ from spokehouse import schemas
 from spokehouse.functions.times import format_iso_time, hour_start, mark_at_or_before
 from spokehouse.jobs.fetch import fetch_forecasts, fetch_station_pages
 from spokehouse.operators.forecasts import ISSUE, with_due_issue
-from spokehouse.operators.relational import union_batches, without
+from spokehouse.operators.relational import without
 from spokehouse.scratch import materialize
 from spokehouse.sources.catalog import Warehouse
 from spokehouse.sources.services import FeedService
@@ -62,9 +62,14 @@ class FeedPoller:
 
     def poll(self, ticks: DataFrame) -> None:
         """Make the polls that are due at `ticks` and not yet in the log."""
-        marks = self._not_yet_polled(ticks, "stations", mark_at_or_before(F.col("tick")))
-        hours = self._not_yet_polled(ticks, "forecasts", hour_start(F.col("tick")))
-        self.log.append(union_batches(self._poll_stations(marks), self._poll_forecasts(hours)))
+        schedules = {
+            "stations": (mark_at_or_before, self._poll_stations),
+            "forecasts": (hour_start, self._poll_forecasts),
+        }
+        for feed, (due_at, poll_feed) in schedules.items():
+            due = self._not_yet_polled(ticks, feed, due_at(F.col("tick")))
+            if not due.isEmpty():
+                self.log.append(poll_feed(due))
 
     def _not_yet_polled(self, ticks: DataFrame, feed: str, due_at: Column) -> DataFrame:
         due = ticks.groupBy(due_at.alias("due_at")).agg(F.max("tick").alias("run_at")).withColumn("feed", F.lit(feed))

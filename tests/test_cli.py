@@ -36,17 +36,16 @@ def test_rebuild_check_and_dashboard(spark, warehouse, sample_data, run, capsys)
         assert_matches_sql(spark.read.parquet(warehouse.path(f"dashboard/{panel}")), sql, sample_data)
 
 
-@pytest.mark.parametrize(
-    ("command", "table", "sql"),
-    [
-        ("cycle", "station_pages", feeds_sql.CYCLE_HOURLY_MART_SQL),
-        ("merge-snapshots", "bike_incoming", storage_sql.UPDATED_HOURLY_MART_SQL),
-    ],
-    ids=["cycle", "merge-snapshots"],
-)
-def test_new_snapshots_reach_the_hourly_mart(warehouse, sample_data, run, command, table, sql):
-    run(command, table, *AS_OF)
-    assert_matches_sql(warehouse.hourly_mart.read(), sql, sample_data)
+def test_the_cycle_brings_new_pages_into_the_hourly_mart(warehouse, sample_data, run):
+    run("cycle", "station_pages")
+    assert_matches_sql(warehouse.hourly_mart.read(), feeds_sql.CYCLE_HOURLY_MART_SQL, sample_data)
+
+
+def test_a_refresh_brings_merged_snapshots_into_the_hourly_mart(warehouse, sample_data, run):
+    run("refresh")
+    run("merge-snapshots", "bike_incoming")
+    run("refresh")
+    assert_matches_sql(warehouse.hourly_mart.read(), storage_sql.UPDATED_HOURLY_MART_SQL, sample_data)
 
 
 def test_a_named_query_writes_its_result(spark, sample_data, tmp_path):

@@ -40,7 +40,7 @@ def assert_marts_equal_a_rebuild(warehouse, forecasts):
 
 def merge_and_refresh(warehouse, incoming, forecasts):
     history.replace_snapshot(warehouse, incoming)
-    refresh.refresh_marts(warehouse, incoming, forecasts, DEFAULT_AS_OF)
+    refresh.refresh_marts(warehouse, forecasts, DEFAULT_AS_OF)
 
 
 def test_migrating_twice_doubles_nothing_and_leaves_the_old_table(spark, warehouse, text_table):
@@ -102,9 +102,8 @@ def test_a_refresh_follows_a_removed_station_to_its_next_reading_weeks_later(spa
         reading("C", "2024-01-15 10:00", 8),
         reading("C", None, 2),
     ]
-    merge_and_refresh(warehouse, frame(spark, stored[:-1]), forecasts)
-    warehouse.history.append(frame(spark, stored[-1:], schemas.FEED_HISTORY))
-    refresh.refresh_marts(warehouse, frame(spark, stored[-1:]), forecasts, DEFAULT_AS_OF)
+    history.write_monthly(warehouse, frame(spark, stored))
+    refresh.refresh_marts(warehouse, forecasts, DEFAULT_AS_OF)
     assert values(warehouse.hourly_mart.read(), "estimated_rentals") == [0, 5, 6, 11]
 
     correction = frame(spark, [reading("D", "2024-01-15 10:00", 1)])
@@ -139,3 +138,11 @@ def test_a_refresh_after_a_full_rebuild_does_not_use_outdated_summaries(spark, w
     marts.write_marts(warehouse, warehouse.history.read(), forecasts)
     merge_and_refresh(warehouse, frame(spark, [reading("A", "2024-01-02 10:00", 5)]), forecasts)
     assert values(warehouse.hourly_mart.read(), "estimated_rentals") == [0, 2]
+
+
+def test_a_refresh_after_an_import_keeps_nothing_of_the_earlier_history(spark, warehouse):
+    forecasts = frame(spark, [], schemas.FORECASTS)
+    for row in (reading("A", "2023-05-01 10:00", 9, racks=-1), reading("A", "10:00", 1)):
+        history.write_monthly(warehouse, frame(spark, [row]))
+        refresh.refresh_marts(warehouse, forecasts, DEFAULT_AS_OF)
+    assert_marts_equal_a_rebuild(warehouse, forecasts)
