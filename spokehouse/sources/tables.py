@@ -3,6 +3,7 @@
 The tables are plain folders that any Parquet reader can use. Each needs a single writer at a time.
 """
 
+import secrets
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -48,7 +49,10 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows`, leaving the stored ones untouched."""
-        self._writer(rows).mode("append").parquet(self.path)
+        # Hadoop commits all finished tasks under a job's attempt number, and Spark always uses 0. With a
+        # number of its own, this write cannot publish what a killed one left behind.
+        writer = self._writer(rows).option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.mode("append").parquet(self.path)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make `rows` the whole content. This is for tables that can be built again if the write fails."""

@@ -72,6 +72,14 @@ def test_a_failed_write_loses_nothing(spark, table):
     assert values(table.read(), "bike_cnt") == [1, 2, 3, 4, 5]
 
 
+def test_the_finished_tasks_of_a_killed_append_are_not_published_by_the_next(table):
+    left_behind = Path(table.path, "_temporary/0/task_202401010000000000000000000000000_0001_m_000000", JANUARY_31)
+    shutil.copytree(Path(table.path, JANUARY_31), left_behind, ignore=shutil.ignore_patterns(".*"))
+    next(left_behind.iterdir()).rename(left_behind / "part-of-a-killed-job.parquet")
+    replace(table, reading("A", "2024-01-31 23:50", 9))
+    assert values(table.read(), "bike_cnt") == [1, 2, 3, 4, 5, 9]
+
+
 def test_a_stop_between_deleting_and_refilling_a_partition_loses_nothing(spark, table, monkeypatch):
     def stop_after_deleting(self, source, partitions):
         shutil.rmtree(Path(self.path, JANUARY_31))
