@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spokehouse import schemas
 from spokehouse.functions.times import moment, month_label
-from spokehouse.operators.conversion import convert_or_quarantine, number_fault
+from spokehouse.operators.conversion import convert_or_quarantine, with_reason
 from spokehouse.operators.forecast_feed import as_delivered
 from spokehouse.operators.relational import union_batches
 from spokehouse.operators.reloads import incoming_batches, winning_loads
@@ -107,7 +107,7 @@ def migrate_history(
     their stored copies.
     """
     text = scan_table(spark, source, schemas.TEXT_HISTORY)
-    typed, quarantined = convert_or_quarantine(text, F.coalesce(number_fault(), bounds.fault()))
+    typed, quarantined = convert_or_quarantine(with_reason(text, bounds.fault()))
     warehouse, files = Warehouse(spark, target), Files(spark)
     with files.new_folder(warehouse.root, "_migration") as folder:
         staging = Warehouse(spark, folder.path)
@@ -129,6 +129,6 @@ def migrate_history(
 
 def stage_mixed_history(warehouse: Warehouse, history: DataFrame, text_history: DataFrame) -> DataFrame:
     """The staged readings of a typed and an untyped history together. Bad text rows are set aside."""
-    typed, quarantined = convert_or_quarantine(text_history)
+    typed, quarantined = convert_or_quarantine(with_reason(text_history))
     warehouse.quarantined_text.overwrite(quarantined)
     return stage_stations(union_batches(history, typed))

@@ -7,17 +7,10 @@ from pyspark.sql import functions as F
 
 from spokehouse import schemas
 from spokehouse.jobs.history import note_changes, replace_batches
-from spokehouse.operators.forecast_feed import (
-    counted_polls,
-    delivered_rows,
-    not_outdated,
-    read_polls,
-    rejected_polls,
-    winning_polls,
-)
+from spokehouse.operators.forecast_feed import counted_items, delivered_rows, not_outdated, rejected_polls
 from spokehouse.operators.station_feed import (
     StationDelivery,
-    counted_responses,
+    counted_elements,
     distinct_responses,
     judge_runs,
     parse_station_pages,
@@ -34,8 +27,8 @@ def receive_station_pages(
 ) -> None:
     """Parse `pages` once, file what has to be rejected, and hand the rest to `store_rows`."""
     with scratch_space(warehouse.spark):
-        responses = materialize(counted_responses(pages))
-        delivery = station_delivery(responses, materialize(judge_runs(responses)))
+        elements = materialize(counted_elements(pages))
+        delivery = station_delivery(elements, materialize(judge_runs(elements)))
         runs = delivery.runs.select(*schemas.RUN_KEY.names)
         run_together(
             warehouse.spark,
@@ -81,14 +74,14 @@ def replace_issue(warehouse: Warehouse, pages: DataFrame, keep_newer: bool = Fal
     """Replace each issue and cell that `pages` deliver. With `keep_newer`, a later stored poll stays."""
     table = warehouse.forecasts
     with scratch_space(warehouse.spark):
-        polls = materialize(counted_polls(read_polls(pages)))
-        winners, rejected = winning_polls(polls), rejected_polls(polls)
+        items = materialize(counted_items(pages))
+        rows, rejected = delivered_rows(items), rejected_polls(items)
         if keep_newer:
-            winners = not_outdated(winners, table.read_around(winners))
+            rows = not_outdated(rows, table.read_around(rows))
         run_together(
             warehouse.spark,
             lambda: warehouse.rejected_polls.replace(rejected, rejected.select("poll_id", "polled_at")),
-            lambda: table.replace(delivered_rows(winners), winners.select(*schemas.ISSUE_KEY.names)),
+            lambda: table.replace(rows, rows.select(*schemas.ISSUE_KEY.names)),
         )
 
 

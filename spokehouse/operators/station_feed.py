@@ -4,6 +4,7 @@ A run is one attempt to fetch a feed's snapshot, page by page. A batch is what o
 batch time, and is taken whole from its newest sound run.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,8 +22,8 @@ from spokehouse.functions.payloads import (
     read_document,
 )
 from spokehouse.functions.times import parse_iso_time
-from spokehouse.operators.conversion import convert_or_quarantine
-from spokehouse.operators.relational import first_per_key, matching, without
+from spokehouse.operators.conversion import convert_or_quarantine, with_reason
+from spokehouse.operators.relational import first_per_key, without
 from spokehouse.scratch import materialize
 
 RUN = ("feed_id", "logical_time", "run_at")
@@ -69,9 +70,9 @@ def distinct_responses(pages: DataFrame) -> DataFrame:
     return read_responses(pages.dropDuplicates(["response_id"]))
 
 
-def _elements(responses: DataFrame, *keep: str) -> DataFrame:
+def _elements(responses: DataFrame, *keep: Column | str, explode: Callable[[str], Column] = F.posexplode) -> DataFrame:
     """One row per list element, with its `item_no` from 1."""
-    exploded = responses.select(*keep, F.posexplode("elements").alias("item_no", "element"))
+    exploded = responses.select(*keep, explode("elements").alias("item_no", "element"))
     return exploded.withColumn("item_no", F.col("item_no") + 1)
 
 
@@ -102,7 +103,7 @@ def field_drift(responses: DataFrame) -> DataFrame:
     # Every element also counts under a null name, which gives each feed's total in the same pass.
     entries = F.coalesce(F.map_entries(element_fields(F.col("element"))), F.array())
     named = F.inline(F.array_append(entries, F.lit(None))).alias("field_name", "value")
-    tallies = (
+    tallies = materialize(
         _elements(responses, "feed_id", "run_at")
         .select("feed_id", "run_at", named)
         .groupBy("feed_id", "field_name")
@@ -113,7 +114,6 @@ def field_drift(responses: DataFrame) -> DataFrame:
             F.max("run_at").alias("last_seen"),
         )
     )
-    tallies = materialize(tallies)
     totals = tallies.where(F.isnull("field_name")).select("feed_id", F.col("present").alias("total"))
     return tallies.where(F.isnotnull("field_name")).join(totals, "feed_id").select(
         "feed_id",
@@ -132,27 +132,32 @@ def stamp_batch(pages: DataFrame) -> DataFrame:
     return pages.withColumn("execution_date", F.coalesce(parse_iso_time(F.col("logical_time")), "run_at"))
 
 
-def counted_responses(pages: DataFrame) -> DataFrame:
-    """The last response to each page of each run, stamped, with its `elements` parsed and without its body."""
-    last = first_per_key(pages, [*RUN, "start_index"], [F.desc("response_id")])
-    parsed = F.transform("elements", lambda element: known_fields(element, STATION_FIELDS.values()))
-    return read_responses(stamp_batch(last)).drop("body").withColumn("elements", parsed)
+def counted_elements(pages: DataFrame) -> DataFrame:
+    """The elements in the last response to each page of each run, as text and `with_reason`.
+
+    Each row also says how its page fared. A page without elements has one row with a null `item_no`.
+    """
+    last = stamp_batch(first_per_key(pages, [*RUN, "start_index"], [F.desc("response_id")]))
+    page = [*schemas.RUN_KEY.names, "response_id", "start_index", "has_envelope", _fault().alias("page_fault")]
+    elements = _elements(read_responses(last), *page, explode=F.posexplode_outer)
+    parsed = elements.withColumn("element", known_fields(F.col("element"), STATION_FIELDS.values()))
+    return with_reason(normalize_stations(parsed.select("*", "element.*").drop("element")))
 
 
-def judge_runs(responses: DataFrame) -> DataFrame:
-    """One row per run of `counted_responses`. `reason` is null for the run that wins its batch.
+def judge_runs(elements: DataFrame) -> DataFrame:
+    """One row per run of `counted_elements`. `reason` is null for the run that wins its batch.
 
     A run with a failed page is dropped whole, since loading the rest would pass for a complete snapshot.
     """
     first_page_is_sound = F.max(F.when(F.col("start_index") == 1, F.col("has_envelope")))
-    has_elements = F.coalesce(F.max(F.array_size("elements")) > 0, F.lit(False))
     reason = F.coalesce(
-        F.min(_fault()),
+        F.min("page_fault"),
         F.when(first_page_is_sound.isNull(), "no_first_page")
         .when(~first_page_is_sound, "no_envelope")
-        .when(~has_elements, "empty"),
+        .when(F.count("item_no") == 0, "empty"),
     )
-    runs = responses.groupBy(*schemas.RUN_KEY.names).agg(
+    pages = elements.where(F.isnull("item_no") | (F.col("item_no") == 1))
+    runs = pages.groupBy(*schemas.RUN_KEY.names).agg(
         reason.alias("reason"), F.max("response_id").alias("response_id")
     )
     sound = runs.where(F.isnull("reason"))
@@ -180,11 +185,9 @@ class StationDelivery:
         return self.runs.where(F.isnull("reason")).select(*BATCH)
 
 
-def station_delivery(responses: DataFrame, runs: DataFrame) -> StationDelivery:
-    """Type the elements of the winning runs. An element with an invalid number is quarantined."""
-    run_key = schemas.RUN_KEY.names
-    winning = matching(responses, runs.where(F.isnull("reason")).select(*run_key))
-    elements = _elements(winning, *run_key, "response_id").select("*", "element.*").drop("element")
-    typed, quarantined = convert_or_quarantine(normalize_stations(elements))
+def station_delivery(elements: DataFrame, runs: DataFrame) -> StationDelivery:
+    """Type the `counted_elements` of the winning runs. An element with an invalid number is quarantined."""
+    dropped = runs.where(F.isnotnull("reason")).select(*RUN)
+    typed, quarantined = convert_or_quarantine(without(elements.where(F.isnotnull("item_no")), dropped))
     rows = typed.withColumnRenamed("run_at", "created_at").select(*schemas.FEED_HISTORY.names)
     return StationDelivery(runs, rows, quarantined)

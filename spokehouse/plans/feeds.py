@@ -49,7 +49,7 @@ def parse_station_pages(spark: SparkSession, data_dir: str, target: str | None =
 
 def parse_forecast_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item of every sound forecast poll, including the polls that later ones replace."""
-    return forecast_feed.parse_forecast_pages(forecast_feed.read_polls(Inputs(spark, data_dir).raw("forecast_pages")))
+    return forecast_feed.parse_forecast_pages(Inputs(spark, data_dir).raw("forecast_pages"))
 
 
 def feed_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:

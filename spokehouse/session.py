@@ -26,6 +26,8 @@ _DEFAULT_SETTINGS = {
     "spark.sql.files.openCostInBytes": "128k",
     "spark.sql.sources.fileCompressionFactor": "5",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A landed page can be a quarter of a megabyte, and a task holds a whole batch of them in memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
