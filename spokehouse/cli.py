@@ -101,11 +101,14 @@ def refresh(spark: SparkSession, warehouse: str, as_of: datetime) -> None:
     refresh_marts(tables, tables.forecasts.read(), as_of)
 
 
-def check(spark: SparkSession, warehouse: str, as_of: datetime) -> DataFrame:
+def check(spark: SparkSession, warehouse: str, as_of: datetime, strict: bool) -> DataFrame:
     """Run the data checks and show the report."""
     tables = Warehouse(spark, warehouse)
     marts.write_quality_report(tables, distinct_readings(tables.history.read()), as_of)
-    return tables.quality_report.read()
+    report = tables.quality_report.read()
+    if strict and (failed := report.where(~F.col("passed")).collect()):
+        raise SystemExit("Failed checks: " + ", ".join(f"{row.check_name}({row.column_name})" for row in failed))
+    return report
 
 
 def dashboard(spark: SparkSession, warehouse: str, as_of: datetime) -> DataFrame:
@@ -166,6 +169,7 @@ def _parser() -> argparse.ArgumentParser:
         "source": {"required": True, "help": "Parquet file or folder to read"},
         "warehouse": {"required": True, "help": "folder of the warehouse"},
         "as_of": {"type": datetime.fromisoformat, "default": utc_wall_time(), "help": "UTC time to take for now"},
+        "strict": {"action": "store_true", "help": "exit with an error if a check fails"},
         "every": {"help": "interval such as '10 minutes'; without it, work off what has landed and stop"},
         "station_url": {"required": True, "help": f"base URL; the key is read from {STATION_KEY_VARIABLE}"},
         "forecast_url": {"required": True, "help": f"URL; the key is read from {FORECAST_KEY_VARIABLE}"},

@@ -66,7 +66,7 @@ def _recomputed_hours(warehouse: Warehouse, changed: DataFrame) -> tuple[DataFra
     days = history.partitions_of(hours.toDF("execution_date"))
     rows = usage.in_hours(history.read_around(usage.hour_bounds(hours, "execution_date")), "execution_date", hours)
     by_hour = by_hour.unionByName(hour_spans_of(days - outdated))
-    other_hours = without(by_hour.select("*", usage.datum_hour("first_seen")), hours).drop("datum_hour")
+    other_hours = usage.outside_hours(by_hour, "first_seen", hours)
     spans = union_batches(usage.batch_spans(as_readings(rows)), other_hours, day_spans_except(outdated | days))
     return hours, usage.hourly_usage(distinct_readings(rows), spans)
 

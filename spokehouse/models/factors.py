@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse import schemas
+from spokehouse.operators.relational import broadcast_if_small
 from spokehouse.sources.tables import scan_table, store
 
 _BASE_RATE = schemas.schema(rate=schemas.DOUBLE)
@@ -62,7 +63,7 @@ class FactorModel:
         scored = rows.withColumn(name, scan_table(spark, f"{self.path}/base_rate", _BASE_RATE).scalar())
         for depth, terms in enumerate(self.layers):
             schema = schemas.schema(rows.select(*_keys(terms)).schema, **{t.name: schemas.DOUBLE for t in terms})
-            layer = scan_table(spark, f"{self.path}/layer_{depth}", schema)
+            layer = broadcast_if_small(scan_table(spark, f"{self.path}/layer_{depth}", schema))
             for term in terms:
                 factors = layer.groupBy(*term.keys).agg(F.max(term.name).alias("factor"))
                 scored = scored.join(factors, list(term.keys), "left")

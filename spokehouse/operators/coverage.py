@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.times import mark_at_or_before, moment, seconds_between
 from spokehouse.network import BATCH_INTERVAL, STALE_AFTER
-from spokehouse.operators.relational import union_batches
+from spokehouse.operators.relational import broadcast_if_small, union_batches
 from spokehouse.operators.stations import identified
 from spokehouse.operators.timeline import previous_value, running_total
 
@@ -18,11 +18,11 @@ def _sightings(history: DataFrame) -> DataFrame:
 
 
 def _batch_calendar(history: DataFrame) -> DataFrame:
-    """Each batch time with the number of `later_batches`."""
+    """Each batch time with the number of `later_batches`, for a join."""
     batches = history.select("execution_date").distinct()
     numbered = running_total(batches, "execution_date", F.lit(1), "batch_no")
     later = numbered.agg(F.count("*")).scalar() - F.col("batch_no")
-    return numbered.select("execution_date", later.alias("later_batches"))
+    return broadcast_if_small(numbered).select("execution_date", later.alias("later_batches"))
 
 
 def missing_batches(history: DataFrame, interval: timedelta = BATCH_INTERVAL) -> DataFrame:

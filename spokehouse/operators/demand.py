@@ -9,6 +9,7 @@ from spokehouse.functions.occupancy import fall
 from spokehouse.functions.times import day_label, local_time, month_label
 from spokehouse.network import LOCAL_ZONE, STALE_AFTER
 from spokehouse.operators.levels import by_station, time_since_previous
+from spokehouse.operators.relational import broadcast_if_small
 from spokehouse.operators.usage import datum_hour
 from spokehouse.scratch import materialize
 
@@ -68,8 +69,9 @@ def daily_top_stations(levels: DataFrame, k: int = 20, zone: str = LOCAL_ZONE) -
         F.struct(-F.col("rentals"), "station_id").alias("standing"),
     )
     rivals = standings.select("local_date", F.col("standing").alias("rival"))
+    of_leaders = materialize(standings.join(leaders, ["local_date", "station_id"], "left_semi"))
     earlier_places = (
-        materialize(standings.join(leaders, ["local_date", "station_id"], "left_semi"))
+        broadcast_if_small(of_leaders)
         .join(rivals, "local_date")
         .where(F.col("rival") <= F.col("standing"))
         .groupBy("local_date", "station_id")

@@ -55,7 +55,7 @@ def nearest_forecast_cell(
             max_comparisons,
         )
         covered = targets.select(*CELL, F.struct(F.lit(0).alias("square"), *CELL))
-        nearest = pairs.groupBy("here.nx", "here.ny").agg(F.min(choice).alias("nearest")).union(covered)
+        nearest = materialize(pairs.groupBy("here.nx", "here.ny").agg(F.min(choice).alias("nearest")).union(covered))
         return keep(
             stations.join(nearest, list(CELL), "left").select(
                 *cells.columns,
@@ -69,12 +69,20 @@ def nearest_forecast_cell(
 def forecast_backfill_plan(history: DataFrame, cells: DataFrame, forecasts: DataFrame) -> DataFrame:
     """The issues that were due while a cell's stations reported, but are not among the `forecasts`."""
     time, key = F.col("execution_date"), [*CELL, *ISSUE]
-    # One row per station and issue. Its set holds the few batch times between two issues.
-    periods = identified(history).groupBy("station_id", latest_issue(time).alias("issued_at"))
-    needs = with_due_issue(periods.agg(F.collect_set(time).alias("times")), F.col("issued_at"))
-    unmet = needs.join(cells, "station_id").join(forecasts.select(*key).distinct(), key, "left_anti")
-    return (
-        unmet.select(*key, F.posexplode("times").alias("place", "time"))
-        .groupBy(*key)
-        .agg(F.count_if(F.col("place") == 0).alias("stations"), F.count_distinct("time").alias("batches"))
+    # A set holds the few batch times between two issues, and most stations of a cell have the same one.
+    needs = (
+        identified(history)
+        .groupBy("station_id", latest_issue(time).alias("issued_at"))
+        .agg(F.sort_array(F.collect_set(time)).alias("times"))
+        .join(cells, "station_id")
+        .groupBy(*CELL, "issued_at", "times")
+        .count()
+        .select("*", F.posexplode("times").alias("place", "time"))
+        .groupBy(*CELL, "issued_at")
+        .agg(
+            F.sum(F.when(F.col("place") == 0, F.col("count"))).alias("stations"),
+            F.count_distinct("time").alias("batches"),
+        )
     )
+    stored = forecasts.select(*key).distinct()
+    return with_due_issue(needs, F.col("issued_at")).join(stored, key, "left_anti").drop("issued_at")

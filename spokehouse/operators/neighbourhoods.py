@@ -6,7 +6,7 @@ stations share is then a single point.
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.sphere import chord, great_circle, is_real_position, space_coordinates
@@ -48,37 +48,44 @@ def nearest_with_bikes(
 ) -> DataFrame:
     """For each of the `placed_stations` with a count in `batch`, the nearest other one that has a bike."""
     counts = batch.groupBy("station_id").agg(F.max("bike_cnt").alias("bike_count")).dropna()
-    offer = F.struct(F.col("station_id").alias("nearest_id"), F.col("bike_count").alias("nearest_bikes"))
-    here, there = F.col("here"), F.col("there")
     with scratch_space(stations.sparkSession) as keep:
         counted = materialize(stations.join(counts, "station_id"))
-        stocked = counted.where(F.col("bike_count") > 0)
-        firsts = materialize(in_space(stocked.groupBy(*SITE).agg(F.min(offer).alias("first"))))
-        seconds = (
-            stocked.join(firsts, SITE)
-            .where(F.col("station_id") != F.col("first.nearest_id"))
-            .groupBy(*SITE)
-            .agg(F.min(offer).alias("second"))
-        )
-
-        sites = in_space(counted.select(*SITE).distinct())
-        distance = great_circle(here, there)
-        is_elsewhere = (here["latitude"] != there["latitude"]) | (here["longitude"] != there["longitude"])
-        elsewhere = (
-            nearest_candidates(sites, firsts, AXES, chord(radius_m), max_comparisons)
-            .where(is_elsewhere & (distance <= radius_m))
-            .groupBy("here.latitude", "here.longitude")
-            .agg(F.min(F.struct(distance.alias("distance_m"), there["first"].alias("offer"))).alias("away"))
-        )
+        sites = materialize(in_space(_site_offers(counted)))
+        choices = counted.join(materialize(_with_offer_elsewhere(sites, radius_m, max_comparisons)), SITE)
 
         is_first = F.col("station_id") == F.col("first.nearest_id")
         next_door = F.when(is_first, F.col("second")).otherwise(F.col("first"))
         on_site = F.when(next_door.isNotNull(), F.struct(F.lit(0.0).alias("distance_m"), next_door.alias("offer")))
-        choices = counted.join(firsts, SITE, "left").join(seconds, SITE, "left").join(elsewhere, SITE, "left")
-        best = choices.withColumn("best", F.least(on_site, "away"))
+        best = choices.withColumn("best", F.least(on_site, "elsewhere"))
         return keep(best.select("station_id", "bike_count", "best.offer.*", "best.distance_m"))
 
 
+def _site_offers(counted: DataFrame) -> DataFrame:
+    """Each site with its `first` and `second` station that has a bike. The first needs the second."""
+    has_bikes = F.col("bike_count") > 0
+    offer = F.struct(F.col("station_id").alias("nearest_id"), F.col("bike_count").alias("nearest_bikes"))
+    place = F.row_number().over(Window.partitionBy(*SITE).orderBy(~has_bikes, "station_id"))
+    leaders = counted.withColumn("place", place).where(F.col("place") <= 2)
+    return leaders.groupBy(*SITE).agg(
+        F.max(F.when(has_bikes & (F.col("place") == 1), offer)).alias("first"),
+        F.max(F.when(has_bikes & (F.col("place") == 2), offer)).alias("second"),
+    )
+
+
+def _with_offer_elsewhere(sites: DataFrame, radius_m: float, max_comparisons: int) -> DataFrame:
+    """Add `elsewhere`: the distance to the nearest other site with bikes, and its first station."""
+    here, there = F.col("here"), F.col("there")
+    distance = great_circle(here, there)
+    is_other = (here["latitude"] != there["latitude"]) | (here["longitude"] != there["longitude"])
+    nearest = (
+        nearest_candidates(sites, sites.where(F.isnotnull("first")), AXES, chord(radius_m), max_comparisons)
+        .where(is_other & (distance <= radius_m))
+        .groupBy("here.latitude", "here.longitude")
+        .agg(F.min(F.struct(distance.alias("distance_m"), there["first"].alias("offer"))).alias("elsewhere"))
+    )
+    return sites.join(nearest, SITE, "left")
+
+
 def walk_groups(stations: DataFrame, radius_m: float = 500, max_comparisons: int = MAX_COMPARISONS) -> DataFrame:
     """Group the `placed_stations` that walks of at most `radius_m` connect, and count their neighbours.
 
@@ -103,15 +110,14 @@ def walk_groups(stations: DataFrame, radius_m: float = 500, max_comparisons: int
         )
         components = connected_components(reached)
         per_site = reached.groupBy(*SITE, "node").agg((F.sum("weight") - 1).alias("neighbours"))
-        grouped = members.join(per_site.join(components, "node", "left"), SITE).select(
-            "station_id", F.coalesce("component", "node").alias("component"), "neighbours"
-        )
-        grouped = materialize(grouped)
+        component = F.coalesce("component", "node").alias("component")
+        labelled = per_site.join(components, "node", "left").select(*SITE, component, "neighbours")
+        grouped = materialize(members.join(materialize(labelled), SITE))
         groups = grouped.groupBy("component").agg(
             F.min("station_id").alias("group_id"), F.count("*").alias("group_size")
         )
-        result = grouped.join(groups, "component")
-        return keep(result.select("station_id", "group_id", "group_size", "neighbours"))
+        named = grouped.join(materialize(groups), "component")
+        return keep(named.select("station_id", "group_id", "group_size", "neighbours"))
 
 
 def _stations_reached(current: BoxPass, radius_m: float, block_side: float) -> DataFrame:

@@ -6,7 +6,8 @@ stations are settled; the rest waits for the next pass, in which the tiles lie e
 
 Two things keep crowded places from flooding a tile with pairs, and neither changes the result. Short
 distances are finished before longer ones are looked at. And stations that share a position are served
-in the order of their ids anyway, so only the head of that queue takes part in a pass.
+in the order of their ids anyway, so only the head of that queue takes part in a sweep. Two long queues
+that are nearer to each other than to anything else need no sweep at all.
 """
 
 from collections.abc import Iterator
@@ -14,7 +15,7 @@ from itertools import count, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -22,6 +23,7 @@ from spokehouse import schemas
 from spokehouse.functions.sphere import great_circle
 from spokehouse.operators.neighbourhoods import AXES, SITE, in_space
 from spokehouse.operators.proximity import box_of, pairs_within
+from spokehouse.operators.queues import serve_in_order
 from spokehouse.operators.relational import union_batches
 from spokehouse.scratch import materialize, scratch_space
 from spokehouse.session import ship_with_tasks
@@ -64,7 +66,7 @@ def rebalancing_moves(
         for tiling in count():
             pairs = materialize(_open_pairs(waiting, radius, queue_head))
             if not pairs.isEmpty():
-                made.append(materialize(_sweep_tiles(pairs, radius, tiling)))
+                made.append(materialize(_next_moves(waiting, pairs, radius, tiling)))
                 waiting = materialize(_after_moves(waiting, made[-1]))
             elif radius < max_distance_m:
                 radius = _next_radius(waiting, radius, max_distance_m, pairs_per_box)
@@ -94,6 +96,39 @@ def _open_pairs(waiting: DataFrame, radius: int, queue_head: int) -> DataFrame:
     return pairs.where(F.col("distance_m") <= radius)
 
 
+def _next_moves(waiting: DataFrame, pairs: DataFrame, radius: int, tiling: int) -> DataFrame:
+    if not pairs.where(_joins_long_queues()).isEmpty():
+        facing = materialize(_facing_queues(pairs))
+        if not facing.isEmpty():
+            return _serve_queues(waiting, facing)
+    return _sweep_tiles(pairs, radius, tiling)
+
+
+def _joins_long_queues() -> Column:
+    return F.col("here.is_tail") & F.col("there.is_tail")
+
+
+def _facing_queues(pairs: DataFrame) -> DataFrame:
+    """The sites of long queues of `givers` and `takers` that have no other partner as near."""
+    sites = pairs.groupBy(
+        F.struct("here.latitude", "here.longitude").alias("givers"),
+        F.struct("there.latitude", "there.longitude").alias("takers"),
+        "distance_m",
+    ).agg(F.max(_joins_long_queues()).alias("are_long"))
+    partners = [F.count("*").over(Window.partitionBy(end).orderBy("distance_m")) for end in ("givers", "takers")]
+    return sites.withColumn("partners", F.greatest(*partners)).where(F.col("are_long") & (F.col("partners") == 1))
+
+
+def _serve_queues(waiting: DataFrame, facing: DataFrame) -> DataFrame:
+    def members(end: str, amount: Column) -> DataFrame:
+        sites = facing.select(f"{end}.*", F.struct("givers", "distance_m").alias("queue"))
+        stations = waiting.where(amount > 0).join(sites, SITE)
+        return stations.select("queue", F.col("station_id").alias("member"), amount.alias("amount"))
+
+    served = serve_in_order(members("givers", F.col("balance")), members("takers", -F.col("balance")))
+    return served.select("giver", "taker", "queue.distance_m", F.col("amount").cast("int")).toDF(*MOVES.names)
+
+
 def _sweep_tiles(pairs: DataFrame, radius: int, tiling: int) -> DataFrame:
     """The moves that can be settled tile by tile. A pair across a border is shown to both its tiles."""
     side = _TILE_WIDTH * (radius + 1)

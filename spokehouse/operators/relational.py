@@ -15,6 +15,15 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int = 200_000) -> DataFrame:
+    """Count a narrow table that is cheap to read, and mark it for broadcast if it is small.
+
+    This is for joins on keys with few values, such as batch times, where a shuffle would be uneven. It does
+    not rely on the session's own threshold. A larger table is left to an ordinary join.
+    """
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal a row of `keys` in all its columns. Nulls equal each other."""
     return _join_on_keys(rows, keys, "left_semi")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse import schemas
+from spokehouse.operators.relational import broadcast_if_small, matching
 from spokehouse.scratch import materialize
 
 _READING = [name for name in schemas.HISTORY.names if name != "created_at"]
@@ -23,13 +24,13 @@ def incoming_batches(incoming: DataFrame) -> DataFrame:
 
 def winning_loads(incoming: DataFrame, batches: DataFrame) -> DataFrame:
     """The rows of the last load of each of the `incoming_batches`, repeats included."""
-    return incoming.join(batches, ["execution_date", "created_at"], "left_semi").select(*incoming.columns)
+    return matching(incoming, broadcast_if_small(batches.select("execution_date", "created_at")))
 
 
 def reload_changes(history: DataFrame, incoming: DataFrame) -> DataFrame:
     """Per incoming batch, the distinct readings that a merge would add, remove and leave as they are."""
     batches = incoming_batches(incoming)
-    stored = history.join(batches, "execution_date", "left_semi")
+    stored = matching(history, broadcast_if_small(batches.select("execution_date")))
     both = stored.select(*_READING, F.lit(False).alias("is_new")).unionByName(
         winning_loads(incoming, batches).select(*_READING, F.lit(True).alias("is_new"))
     )

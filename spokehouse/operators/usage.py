@@ -18,7 +18,7 @@ from spokehouse.functions.occupancy import fall, is_empty, is_full, utilization
 from spokehouse.functions.times import HOUR, hour_start, local_time, moment
 from spokehouse.network import BATCH_INTERVAL, HOME_CELL, Cell
 from spokehouse.operators.forecasts import CELL, hourly_weather
-from spokehouse.operators.relational import matching, repeat_rows, union_batches
+from spokehouse.operators.relational import broadcast_if_small, matching, repeat_rows, union_batches, without
 from spokehouse.operators.timeline import running_max
 
 
@@ -29,7 +29,12 @@ def datum_hour(time: str) -> Column:
 
 def in_hours(rows: DataFrame, time: str, hours: DataFrame) -> DataFrame:
     """The rows whose column `time` lies in one of `hours.datum_hour`."""
-    return matching(rows.select("*", datum_hour(time)), hours).drop("datum_hour")
+    return matching(rows.select("*", datum_hour(time)), broadcast_if_small(hours)).drop("datum_hour")
+
+
+def outside_hours(rows: DataFrame, time: str, hours: DataFrame) -> DataFrame:
+    """The rows that `in_hours` leaves out."""
+    return without(rows.select("*", datum_hour(time)), broadcast_if_small(hours)).drop("datum_hour")
 
 
 def hour_bounds(starts: DataFrame, name: str) -> DataFrame:

@@ -9,6 +9,7 @@ from spokehouse.network import LOCAL_ZONE
 from spokehouse.operators.forecasts import CELL, known_forecast_periods
 from spokehouse.operators.relational import number_runs, union_batches
 from spokehouse.operators.usage import attach_weather
+from spokehouse.scratch import materialize
 
 USAGE_MEASURES = ["estimated_rentals", "avg_utilization_rate"]
 WEATHER_MEASURES = ["temp", "rain_prob", "humidity"]
@@ -104,7 +105,7 @@ def levels_with_known_forecast(
         time >= F.col("known_from"),
         F.col("known_until").isNull() | (time < F.col("known_until")),
     ]
-    joined = located.join(known_forecast_periods(forecasts, zone), known_then, "left")
+    joined = located.join(materialize(known_forecast_periods(forecasts, zone)), known_then, "left")
     return joined.select(*levels.columns, "temp", "rain_type")
 
 

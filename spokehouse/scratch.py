@@ -17,7 +17,8 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` now, write it to the shared folder, and return it as read from there.
 
     Like a checkpoint, this cuts the lineage. Unlike one, it replaces Spark's estimate of the size by the
-    real size, so a later join broadcasts the table if it is small and shuffles it if it is not.
+    real size, so a later join broadcasts the table if it is small. If it is not, the join shuffles it
+    afresh, which is what lets adaptive execution split a hot key on the other side.
     """
     return _written_to(_scratch_folder.get(), frame)
 

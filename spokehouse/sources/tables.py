@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from spokehouse import schemas
 from spokehouse.functions.times import day_label, moment, month_label, utc_wall_time
-from spokehouse.operators.relational import matching, without
+from spokehouse.operators.relational import broadcast_if_small, matching, without
 from spokehouse.session import cached
 from spokehouse.sources.files import Files
 
@@ -29,7 +29,8 @@ def scan_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(1).select(nulls).where(F.lit(False))
 
 
 class Table:
@@ -152,7 +153,7 @@ class PartitionedTable(Table):
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The stored rows that match `keys`."""
-        return matching(self.read_around(keys), keys)
+        return matching(self.read_around(keys), broadcast_if_small(keys)) if self.partitions() else self.read()
 
     def append(self, rows: DataFrame) -> None:
         self._finish_pending()
@@ -167,10 +168,11 @@ class PartitionedTable(Table):
         if not self.partitions():
             self.append(rows)
             return
-        with cached(keys.distinct()) as keys:
-            touched, in_range = self._extent(keys)
+        with cached(keys.distinct()) as distinct_keys:
+            touched, in_range = self._extent(distinct_keys)
             if not touched:
                 return
+            keys = broadcast_if_small(distinct_keys)
             if matching(self.read(touched).where(in_range), keys).isEmpty():
                 self.append(rows)
             else:

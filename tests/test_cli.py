@@ -2,6 +2,7 @@
 
 import pytest
 
+from spokehouse import schemas
 from spokehouse.cli import main
 from spokehouse.plans import dashboard_sql, feeds_sql, quality_sql, storage_sql
 from spokehouse.sources.catalog import raw_path
@@ -11,17 +12,39 @@ AS_OF = ["--as-of", "2024-03-03T09:00:00+09:00"]
 
 
 @pytest.fixture
-def run(spark, warehouse, sample_data):
+def run(warehouse, sample_data):
     def run_command(command, table=None, *options):
         source = ["--source", raw_path(sample_data, table)] if table else []
         main([command, "--warehouse", warehouse.root, *source, *options])
 
-    run_command("import-history", "bike_realtime")
-    run_command("import-forecasts", "weather_realtime")
     return run_command
 
 
-def test_rebuild_check_and_dashboard(spark, warehouse, sample_data, run, capsys):
+@pytest.fixture
+def imported(run):
+    run("import-history", "bike_realtime")
+    run("import-forecasts", "weather_realtime")
+
+
+@pytest.mark.parametrize("command", ["load-stations", "follow-stations"])
+def test_station_pages_are_loaded(warehouse, sample_data, run, command):
+    run(command, "station_pages")
+    assert_matches_sql(warehouse.history.read(), feeds_sql.LOADED_STATIONS_SQL, sample_data)
+
+
+@pytest.mark.parametrize("command", ["load-forecasts", "follow-forecasts"])
+def test_forecast_responses_are_loaded(warehouse, sample_data, run, command):
+    run(command, "forecast_pages")
+    stored = warehouse.forecasts.read().select(*schemas.FORECASTS.names)
+    assert_matches_sql(stored, feeds_sql.LOADED_FORECASTS_SQL, sample_data)
+
+
+def test_a_strict_check_names_what_failed(run, imported):
+    with pytest.raises(SystemExit, match=r"not_future\(created_at\)"):
+        run("check", None, "--strict", *AS_OF)
+
+
+def test_rebuild_check_and_dashboard(spark, warehouse, sample_data, run, imported, capsys):
     run("rebuild")
     run("check", None, *AS_OF)
     run("dashboard", None, *AS_OF)
@@ -36,12 +59,12 @@ def test_rebuild_check_and_dashboard(spark, warehouse, sample_data, run, capsys)
         assert_matches_sql(spark.read.parquet(warehouse.path(f"dashboard/{panel}")), sql, sample_data)
 
 
-def test_the_cycle_brings_new_pages_into_the_hourly_mart(warehouse, sample_data, run):
+def test_the_cycle_brings_new_pages_into_the_hourly_mart(warehouse, sample_data, run, imported):
     run("cycle", "station_pages")
     assert_matches_sql(warehouse.hourly_mart.read(), feeds_sql.CYCLE_HOURLY_MART_SQL, sample_data)
 
 
-def test_a_refresh_brings_merged_snapshots_into_the_hourly_mart(warehouse, sample_data, run):
+def test_a_refresh_brings_merged_snapshots_into_the_hourly_mart(warehouse, sample_data, run, imported):
     run("refresh")
     run("merge-snapshots", "bike_incoming")
     run("refresh")

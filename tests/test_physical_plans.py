@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spokehouse.jobs.history import write_monthly
 from spokehouse.operators.demand import level_steps
 from spokehouse.operators.levels import station_levels
+from spokehouse.operators.relational import broadcast_if_small, without
 from spokehouse.operators.staging import stage_stations
 from spokehouse.operators.usage import batch_spans, previous_count, span_rentals
 from spokehouse.plans import dashboard, demand, feeds, marts, weather
@@ -62,6 +63,18 @@ def test_a_lookup_pushes_its_time_range_into_the_scan(spark, warehouse, sample_d
     assert all("batch_day=2024-03-01" in file for file in found.inputFiles())
 
 
+def test_a_table_that_was_never_written_costs_no_join(spark, warehouse, sample_data, plan_of):
+    keys = warehouse.history.read().select("station_id")
+    assert "Join" not in plan_of(without(Inputs(spark, sample_data).history, keys))
+
+
+@pytest.mark.parametrize(("rows", "join"), [(10, "BroadcastHashJoin"), (11, "SortMergeJoin")])
+def test_a_table_is_broadcast_only_up_to_its_limit(spark, plan_of, rows, join):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert join in plan_of(session.range(1000).join(broadcast_if_small(session.range(rows), max_rows=10), "id"))
+
+
 @pytest.mark.parametrize(
     "steps",
     [

@@ -1,6 +1,7 @@
 """The searches by distance, against versions that compare every pair."""
 
 import math
+from collections import Counter
 from itertools import pairwise
 from random import Random
 
@@ -13,6 +14,7 @@ from spokehouse.operators.components import connected_components
 from spokehouse.operators.geography import nearest_forecast_cell
 from spokehouse.operators.neighbourhoods import nearest_with_bikes, walk_groups
 from spokehouse.operators.proximity import nearest_candidates
+from spokehouse.operators.queues import serve_in_order
 from spokehouse.operators.rebalancing import rebalancing_moves, station_balances
 from spokehouse.plans import geography
 from spokehouse.plans.geography_sql import NEWEST_BATCH_SQL, PLACED_STATIONS_SQL
@@ -108,6 +110,28 @@ def test_rebalancing_equals_one_greedy_sweep(spark, limits):
     assert values(moves) == greedy_moves(stations)
 
 
+def test_long_queues_at_shared_positions_are_served_as_one_sweep_would(spark):
+    random = Random(7)
+    bikes_by_site = {37.5: [0, 3, 9, 60], 37.502: [6, 8], 37.5051: [0, 4], 37.5051001: [1], 37.511: [7, 300]}
+    sites = random.choices(list(bikes_by_site), [5, 5, 8, 1, 3], k=200)
+    stations = [
+        reading(f"ST-{number}", "10:00", random.choice(bikes_by_site[site]), latitude=site)
+        for number, site in enumerate(sites)
+    ]
+    moves = rebalancing_moves(station_balances(*placed_and_batch(spark, stations)), queue_head=12)
+    assert values(moves) == greedy_moves(stations)
+
+
+def test_queues_are_served_in_order_across_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    members = session.range(300).select(F.lit("only").alias("queue"), F.col("id").alias("member"))
+    supply, demand = (members.withColumn("amount", F.col("member") % most + 1) for most in (7, 40))
+    given, taken = ([member for member in range(300) for _ in range(member % most + 1)] for most in (7, 40))
+    expected = [(*pair, amount) for pair, amount in Counter(zip(given, taken)).items()]
+    assert values(serve_in_order(supply, demand), "giver", "taker", "amount") == expected
+
+
 @pytest.mark.parametrize("data", ["larger_data", "odd_data", "empty_data"])
 def test_rebalancing_of_a_data_folder(spark, request, data):
     data_dir = request.getfixturevalue(data)

@@ -14,7 +14,7 @@ from spokehouse.streaming.serving import staged_table, stream_staged_readings
 from tests.builders import at, forecast, reading, station_body, station_element, station_page, values, write_rows
 from tests.comparison import assert_matches_sql
 from tests.odd_tables import odd_tables
-from tests.test_queries_match_sql import STATEMENTS
+from tests.statements import STATEMENTS
 
 JOBS = [query for query in STATEMENTS if query.__module__ == streams.__name__]
 
