@@ -18,6 +18,8 @@ _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression costs more than planning a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One refresh generates some 400 classes. The default cache of 100 would compile them anew every time.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 _DEFAULT_SETTINGS = {
@@ -28,6 +30,8 @@ _DEFAULT_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A landed page can be a quarter of a megabyte, and a task holds a whole batch of them in memory.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # The large aggregations have almost as many keys as rows, so a small first-level map only misses.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
