@@ -64,7 +64,10 @@ def _condition_factors(stations: DataFrame, tolerance: float, max_passes: int) -
 
 
 def _slot_totals(stations: DataFrame, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per hour and condition, the rentals, and the station hours weighted by their best station factors."""
+    """Per hour and condition, the rentals, and the station hours weighted by their best station factors.
+
+    These are at most 144 rows, however many stations there are.
+    """
     table = F.from_json(F.lit(json.dumps(factors.ravel().tolist())), "array<double>")
     expected = F.aggregate("slots", F.lit(0.0), lambda total, slot: total + slot["hours"] * table[slot["slot"]])
     weighted = stations.withColumn("factor", F.coalesce(F.try_divide("total", expected), F.lit(0.0)))

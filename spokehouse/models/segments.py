@@ -111,6 +111,7 @@ def _means(profiles: DataFrame, centres: list[Centre], before: list[Centre]) ->
         F.count("*").alias("stations"),
         F.count_if(F.col("segment") != F.col("earlier")).alias("moved"),
     )
+    # One row per segment and hour of the day.
     rows = sorted(sums.collect())
     means = [[float(row.total / row.stations) for row in hours] for _, hours in groupby(rows, itemgetter(0))]
     return means, sum(row.moved for row in rows) / sum(row.stations for row in rows)

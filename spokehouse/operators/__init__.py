@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. None of them knows where a table is stored."""
+"""Transformations from DataFrames to DataFrames.
+
+None of them knows where a table is stored. Most are lazy; those that reuse an intermediate result or work
+in passes run Spark jobs when they are called, and keep what they need in the shared folder.
+"""

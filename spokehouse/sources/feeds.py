@@ -9,6 +9,7 @@ from spokehouse.operators.forecasts import CELL, ISSUE, with_due_issue
 from spokehouse.operators.relational import repeat_rows
 from spokehouse.operators.station_feed import RUN, read_responses
 from spokehouse.scratch import materialize
+from spokehouse.sources.http_client import HttpClient
 from spokehouse.sources.services import FeedService, HttpService, RecordedService
 
 DEFAULT_PAGE_SIZE = 1000
@@ -23,14 +24,14 @@ FORECAST_REQUEST = (
 _GREATEST_INDEX = 2**31 - 1
 
 
-def live_station_service(base_url: str, key: str, **options) -> HttpService:
+def live_station_service(base_url: str, key: str, connections: int | None = None, **client_options) -> HttpService:
     """The station feed over HTTP. With several feeds, put `{feed_id}` into `base_url`."""
-    return HttpService(base_url.rstrip("/") + STATION_REQUEST, key, **options)
+    return HttpService(HttpClient(base_url.rstrip("/") + STATION_REQUEST, key, **client_options), connections)
 
 
-def live_forecast_service(url: str, key: str, **options) -> HttpService:
+def live_forecast_service(url: str, key: str, connections: int | None = None, **client_options) -> HttpService:
     """The forecast feed over HTTP."""
-    return HttpService(url + FORECAST_REQUEST, key, **options)
+    return HttpService(HttpClient(url + FORECAST_REQUEST, key, **client_options), connections)
 
 
 def recorded_station_service(pages: DataFrame) -> RecordedService:

@@ -1,13 +1,7 @@
 """Services that answer requests to a feed: a live one over HTTP, and one that replays a recording."""
 
-import time
-import urllib.error
-import urllib.parse
-import urllib.request
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, field
-from datetime import UTC, datetime
-from http.client import HTTPException
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from typing import Protocol
 
 import pyarrow as pa
@@ -17,13 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from spokehouse import schemas
 from spokehouse.operators.relational import shuffle_width
-from spokehouse.session import ship_with_tasks
-
-ship_with_tasks(__name__)
-
-# The HTTP statuses after which a request is tried again, as it is after a timeout, and how often.
-RETRY_STATUSES = (429, 500, 502, 503, 504)
-MAX_RETRIES = 3
+from spokehouse.sources.http_client import MAX_RETRIES, RETRY_STATUSES, HttpClient
 
 ATTEMPT = schemas.schema(
     attempt=schemas.INT,
@@ -33,8 +21,6 @@ ATTEMPT = schemas.schema(
     body=schemas.TEXT,
 )
 
-Transport = Callable[[str, float], tuple[int | None, str | None]]
-
 
 class FeedService(Protocol):
     """Anything that can answer a DataFrame of requests."""
@@ -79,75 +65,25 @@ class RecordedService:
         return answers.select(*requests.columns, *ATTEMPT.names, "response_id")
 
 
-def http_get(url: str, timeout: float) -> tuple[int | None, str | None]:
-    """The status and body of a GET request, or two nulls if it timed out or never got through."""
-    try:
-        try:
-            response = urllib.request.urlopen(url, timeout=timeout)
-        except urllib.error.HTTPError as refusal:
-            response = refusal
-        with response:
-            return response.status, response.read().decode("utf-8", errors="replace")
-    except (OSError, HTTPException):
-        return None, None
-
-
 @dataclass(frozen=True)
 class HttpService:
-    """Sends the requests from the executors, and tries passing failures again with growing pauses.
+    """Sends the requests from the executors. `connections` limits how many are in flight."""
 
-    `url_template` has a `{placeholder}` for `key` and for any of the request's columns. The key is put
-    in only inside the task, and is blanked out of bodies and errors that repeat it. `connections` limits
-    how many requests are in flight.
-    """
-
-    url_template: str
-    key: str = field(repr=False)
-    transport: Transport = http_get
-    timeout_s: float = 10.0
-    retries: int = MAX_RETRIES
-    backoff_s: float = 1.0
+    client: HttpClient
     connections: int | None = None
 
     def exchange(self, requests: DataFrame) -> DataFrame:
-        schema = schemas.schema(requests.schema, ATTEMPT)
+        client, schema = self.client, schemas.schema(requests.schema, ATTEMPT)
         arrow_schema = to_arrow_schema(schema)
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for request in batch.to_pylist():
-                    yield pa.RecordBatch.from_pylist(list(self._attempts(request)), arrow_schema)
+                    yield pa.RecordBatch.from_pylist(list(client.attempts(request)), arrow_schema)
 
         answers = requests.repartition(self.connections or shuffle_width(requests)).mapInArrow(send, schema)
         # The attempt leads the id, so that a retry sorts after the response that it replaces.
-        attempt_bits = (self.retries + 1).bit_length()
+        attempt_bits = (client.retries + 1).bit_length()
         lead = F.shiftleft(F.col("attempt").cast("bigint"), 63 - attempt_bits)
         rest = F.shiftrightunsigned(F.xxhash64(*requests.columns, "responded_at"), attempt_bits + 1)
         return answers.withColumn("response_id", lead + rest)
-
-    def _attempts(self, request: dict) -> Iterator[dict]:
-        values = {name: _quoted(value) for name, value in {**request, "key": self.key}.items()}
-        url = self.url_template.format(**values)
-        for retry in range(self.retries + 1):
-            try:
-                status, body = self.transport(url, self.timeout_s)
-            except Exception as error:
-                raise RuntimeError(self._redacted(repr(error))) from None
-            is_last = retry == self.retries or status not in (None, *RETRY_STATUSES)
-            yield request | {
-                "attempt": retry + 1,
-                "is_last": is_last,
-                "responded_at": datetime.now(UTC).replace(tzinfo=None),
-                "http_status": status,
-                "body": body and self._redacted(body),
-            }
-            if is_last:
-                return
-            time.sleep(self.backoff_s * 2**retry)
-
-    def _redacted(self, text: str) -> str:
-        return text.replace(_quoted(self.key), "***").replace(self.key, "***") if self.key else text
-
-
-def _quoted(value: object) -> str:
-    return urllib.parse.quote(str(value), safe="")

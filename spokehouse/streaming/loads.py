@@ -24,7 +24,8 @@ def absorb_station_pages(warehouse: Warehouse, pages: DataFrame) -> None:
 
     A run's pages can arrive apart, and a late page can spoil a run that looked sound. So all pages are
     kept, and each batch that gets a new one is decided again from all of its pages. Rows from a run that
-    no longer wins are withdrawn, even if no other run takes its place.
+    no longer wins are withdrawn, even if no other run takes its place. Only runs that came through this
+    stream can take it, so do not load the same batches with a batch job as well.
     """
     received = warehouse.daily("raw/station_pages", _RECEIVED_PAGES, "execution_date")
     stamped = stamp_batch(pages)

@@ -116,9 +116,11 @@ def frame(spark: SparkSession, rows: list[dict], schema: StructType = schemas.HI
 
 
 def write_rows(path: Path | str, rows: list[dict], schema: StructType) -> str:
-    """Write `rows` to one Parquet file."""
-    Path(path).parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), path)
+    """Write `rows` to one Parquet file, which a running stream sees only when it is complete."""
+    draft = Path(path).with_name(".draft")
+    draft.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), draft)
+    draft.rename(path)
     return str(path)
 
 

@@ -2,17 +2,20 @@
 
 import io
 import json
+import subprocess
+import sys
 import urllib.error
 import urllib.request
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from spokehouse import schemas
 from spokehouse.jobs.fetch import fetch_station_pages
 from spokehouse.jobs.loads import load_station_feed
 from spokehouse.sources import feeds
-from spokehouse.sources.services import http_get
+from spokehouse.sources.http_client import HttpClient, http_get
 from spokehouse.streaming.polling import FeedPoller
 from tests.builders import at, frame, station_body, station_page, values
 
@@ -84,6 +87,12 @@ def test_http_errors_are_responses_and_timeouts_are_not(monkeypatch):
     assert [http_get(URL, 1), http_get(URL, 1)] == [(503, "later"), (None, None)]
 
 
+def test_the_client_runs_where_the_library_is_not_installed():
+    script = "import pickle, sys; sys.modules['spokehouse'] = None; list(pickle.load(sys.stdin.buffer).attempts({}))"
+    shipped = cloudpickle.dumps(HttpClient(URL, KEY, scripted_transport(1)))
+    subprocess.run([sys.executable, "-c", script], input=shipped, check=True, timeout=60)
+
+
 def test_a_recording_answers_until_it_runs_out(spark, warehouse):
     recorded = [
         station_page(1, None, http_status=503),
