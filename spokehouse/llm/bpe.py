@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from spokehouse.llm.batches import bytes_and_offsets, chunks, expand_ranges, replacing, schema_replacing
-from spokehouse.llm.corpus import or_empty
+from spokehouse.llm.corpus import readable
 from spokehouse.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -101,7 +101,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, packed: bool = False) -
                 column = pa.ListArray.from_arrays(offsets, ids)
             yield replacing(chunk, "text", ids=column)
 
-    texts = documents.select("doc_id", or_empty("text").alias("text"))
+    texts = documents.select("doc_id", readable("text"))
     return texts.mapInArrow(encode_batches, schema_replacing(texts, "text", "ids binary" if packed else "ids array<int>"))
 
 

@@ -25,14 +25,19 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def readable(column: str) -> Column:
+    """A text column as Python can take it: empty for null, and with U+FFFD for bytes that are not UTF-8."""
+    return F.make_valid_utf8(or_empty(column)).alias(column)
+
+
 def text_hash() -> Column:
     """A hash of `text`. Results carry it beside `doc_id` to tell apart rows whose id is repeated or null."""
     return F.xxhash64(or_empty("text")).alias("text_hash")
 
 
 def identified_texts(documents: DataFrame, *more: str) -> DataFrame:
-    """Only `doc_id`, `text_hash`, the columns in `more`, and a `text` that is never null."""
-    return documents.select("doc_id", text_hash(), *more, or_empty("text").alias("text"))
+    """Only `doc_id`, `text_hash`, the columns in `more`, and a readable `text`."""
+    return documents.select("doc_id", text_hash(), *more, readable("text"))
 
 
 def without_documents(documents: DataFrame, dropped: DataFrame) -> DataFrame:

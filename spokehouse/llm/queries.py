@@ -8,15 +8,26 @@ from pyspark.sql import functions as F
 from spokehouse.llm import bpe
 from spokehouse.llm.archive import read_archive, write_archive
 from spokehouse.llm.corpus import or_empty, read_table, spread
+from spokehouse.llm.decontamination import find_leaks
 from spokehouse.llm.license_templates import COMMON_NAMES
 from spokehouse.llm.licenses import scan_licenses
+from spokehouse.llm.main_text import extract_main_text, fit_weights, publisher_labels
 from spokehouse.llm.sharding import assign_shards, shard_of
+from spokehouse.llm.simhash import near_duplicate_groups
+from spokehouse.llm.toxicity import DEFAULT_THRESHOLD, flag_toxic
 from spokehouse.llm.warc import base32, response_records
 from spokehouse.session import work_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, with weights learned from pages that mark their own article."""
+    pages = read_table(spark, data_dir, "pages")
+    texts = extract_main_text(pages, fit_weights(publisher_labels(pages)))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def archived_pages(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Archive a WARC record for every page, and describe each record as it is rebuilt from the archive."""
     folder = target or work_folder(spark, "archive")
@@ -82,3 +93,32 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> Dat
         F.lit("key").alias("law"),
     )
     return assign_shards(sized, shards).withColumn("grown_shard", shard_of("doc_id", shards + 1))
+
+
+def is_held_out() -> Column:
+    """Whether `doc_id` is in the fifth of the ids whose labels are kept for evaluation. A null id is not."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5).eqNullSafe(0)
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that models may learn from."""
+    return read_table(spark, data_dir, "labels").where(~is_held_out())
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score. It is `predicted` toxic from 0.5, and `rejected` by its language's threshold."""
+    flags = flag_toxic(read_table(spark, data_dir, "documents"), training_labels(spark, data_dir))
+    predicted = (F.col("score") >= DEFAULT_THRESHOLD).cast("int").alias("predicted")
+    return flags.select("doc_id", is_held_out().alias("held_out"), "score", predicted, "threshold", "rejected")
+
+
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash in hexadecimal, and the smallest id in its group of near duplicates."""
+    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return groups.select("doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row for each document and each benchmark item that it contains. Clean documents have none."""
+    leaks = find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return leaks.drop("text_hash")
