@@ -127,10 +127,16 @@ def fit_weights(labelled: DataFrame) -> Weights:
 
 
 def _labelled_run(tokens: list[Token], label: str) -> slice:
-    """The run of tokens that agrees best with the text of a label."""
+    """The run of tokens that agrees best with the text of a label, with the tags of its first and last paragraph."""
     wanted = "".join(label.split())
-    letters = ("".join(token.text.split()) for token in tokens)
-    return best_run(len(text) if text in wanted else -len(text) for text in letters)
+
+    def agreement(token: Token) -> float:
+        letters = "".join(token.text.split())
+        if token.kind.endswith("word"):
+            return len(letters) if letters in wanted else -len(letters)
+        return 0.0001 if token.kind in ("paragraph tag", "inline tag") else -0.01
+
+    return best_run(map(agreement, tokens))
 
 
 def _text_of(tokens: Iterable[Token]) -> str:

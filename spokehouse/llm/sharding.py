@@ -5,6 +5,8 @@ rising shard numbers and lives in the last one that exists. Going from n to m sh
 1 - n/m of the keys, all of them into the new shards, and no table of the assignment has to be kept.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ _LOW_HALF = (1 << 32) - 1
 
 # A key jumps about ln(shards) times. The chance of this many jumps is below 10^-50, and would raise an error.
 _MAX_JUMPS = 128
+
+_SLICES_PER_PARTITION = 16
 _MAX_BROADCAST_SLICES = 1_000_000
 
 
@@ -66,13 +70,13 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id", row_id: str
     Null is a key like any other. Rows with the same id get neighbouring slots in any order. Other columns are kept,
     except that `shard` and `slot` are replaced. An empty table gives an empty result.
     """
-    slices = -(-16 * shuffle_width(rows) // shards)
+    shard, slices = shard_of(key, shards), math.ceil(_SLICES_PER_PARTITION * shuffle_width(rows) / shards)
     order = F.xxhash64(F.lit("slot"), F.col(row_id).cast("string"))
     slice_number = F.shiftright(F.shiftright(order, 32) * slices + (slices << 31), 32)
     others = [rows[f"`{name}`"] for name in rows.drop("shard", "slot").columns]
     placed = rows.select(
         F.struct(*others).alias("row"),
-        shard_of(key, shards).alias("shard"),
+        shard.alias("shard"),
         slice_number.alias("slice"),
         order.alias("order"),
     )

@@ -15,6 +15,7 @@ boundaries its radius overlaps. A task builds the rest of the tree on a shard an
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -34,10 +35,13 @@ _LEVELS = 64 // _LEVEL_BITS
 _SHELLS = _LEVEL_BITS + 1
 
 _MIN_SHARD_DEPTH = 3
-_LEAF_SIZE = 24
+_LEAF_SIZE = 16
 _STEP_SIZE = 1 << 15
 _ROUTED_PER_BATCH = 1 << 21
 
+_Pairs = tuple[np.ndarray, np.ndarray]
+_Queries = Iterator[tuple[np.ndarray, bool]]
+
 
 @dataclass(frozen=True)
 class _Tree:
@@ -93,7 +97,7 @@ class _Shard:
         self._sizes = np.bincount(node, minlength=len(children))
         self._starts = np.cumsum(self._sizes) - self._sizes
 
-    def neighbours(self, queries: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def neighbours(self, queries: np.ndarray, are_guests: bool, radius: int) -> Iterator[_Pairs]:
         """In bounded parts, the indices of `queries` and of own points that are at most `radius` apart."""
         for query, leaf, at_home in self._tree.reachable_leaves(queries, radius):
             all_sizes = self._sizes.take(leaf)
@@ -104,7 +108,7 @@ class _Shard:
                 close = np.flatnonzero(np.bitwise_count(differing.view(np.uint64)) <= radius)
                 if len(close):
                     visit = part.start + np.searchsorted(np.cumsum(sizes), close, "right")
-                    once = ~at_home[visit] | (queries[query[visit]] < self.points[member[close]])
+                    once = are_guests | ~at_home[visit] | (queries[query[visit]] < self.points[member[close]])
                     yield query[visit[once]], member[close[once]]
 
 
@@ -180,37 +184,34 @@ def _parcels(visits: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"shard": distinct // 2, "guest": distinct % 2 == 1, "points": lists})
 
 
-def _shards_and_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Shard, Iterator[np.ndarray]]]:
+def _shards_and_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Shard, _Queries]]:
     """Each shard of a sorted stream of parcels, with its own points and then its guests in bounded parts."""
     parcels = (
         (shard, guest, points.values.to_numpy())
         for batch in batches
         for shard, guest, points in zip(batch["shard"].to_pylist(), batch["guest"].to_pylist(), batch["points"])
     )
-    for _, arriving in groupby(parcels, key=lambda parcel: parcel[0]):
-        own, guests = [], iter(())
-        for _, guest, points in arriving:
-            if guest:
-                guests = chain([points], (parcel[2] for parcel in arriving))
-                break
-            own.append(points)
-        if own:
-            shard = _Shard(np.concatenate(own))
-            yield shard, _gathered(chain([shard.points], guests), _STEP_SIZE)
-
-
-def _all_links(shard: _Shard, queries: Iterator[np.ndarray], radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for points in queries:
-        for query, member in shard.neighbours(points, radius):
+    for _, arriving in groupby(parcels, key=itemgetter(0)):
+        roles = groupby(arriving, key=itemgetter(1))
+        has_only_guests, own = next(roles)
+        if not has_only_guests:
+            shard = _Shard(np.concatenate([points for *_, points in own]))
+            guests = _gathered((points for _, role in roles for *_, points in role), _STEP_SIZE)
+            yield shard, chain([(shard.points, False)], ((points, True) for points in guests))
+
+
+def _all_links(shard: _Shard, queries: _Queries, radius: int) -> Iterator[_Pairs]:
+    for points, are_guests in queries:
+        for query, member in shard.neighbours(points, are_guests, radius):
             yield points[query], shard.points[member]
 
 
-def _spanning_links(shard: _Shard, queries: Iterator[np.ndarray], radius: int) -> Iterator[tuple[np.ndarray, ...]]:
+def _spanning_links(shard: _Shard, queries: _Queries, radius: int) -> Iterator[_Pairs]:
     """Link each query to one of its neighbours, and merge the groups of all its neighbours."""
     group = np.arange(len(shard.points))
-    for points in queries:
+    for points, are_guests in queries:
         anchor = np.full(len(points), -1)
-        for query, member in shard.neighbours(points, radius):
+        for query, member in shard.neighbours(points, are_guests, radius):
             is_new = anchor[query] < 0
             anchor[query[is_new]] = member[is_new]
             _merge_groups(group, anchor[query], member)
