@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.times import local_time, moment
 from spokehouse.functions.weather import is_wet, precip_label
-from spokehouse.models.factors import FactorModel, Term, squared_errors
+from spokehouse.models.blending import BlendedModel
+from spokehouse.models.factors import Term, squared_errors
 from spokehouse.network import LOCAL_ZONE
-from spokehouse.scratch import materialize
+from spokehouse.scratch import materialize, self_contained
 from spokehouse.sources.tables import store
 
 DEMAND_TERMS = (
@@ -52,6 +53,13 @@ def _weather_features() -> dict[str, Column]:
     return {name: F.coalesce(value, F.lit(_NO_FORECAST)) for name, value in features.items()}
 
 
+def _with_baseline(training: DataFrame, rows: DataFrame) -> DataFrame:
+    usual = training.groupBy("station_id", "hour").agg(F.avg("rentals").alias("baseline"))
+    baseline = F.coalesce("baseline", training.agg(F.avg("rentals")).scalar(), F.lit(0.0))
+    return rows.join(usual, ["station_id", "hour"], "left").withColumn("baseline", baseline)
+
+
+@self_contained
 def forecast_demand(
     station_hours: DataFrame, held_out_from: datetime, target: str, zone: str = LOCAL_ZONE
 ) -> DataFrame:
@@ -65,16 +73,10 @@ def forecast_demand(
     is_held_out = F.col("datum_hour") >= moment(held_out_from)
     training = examples.where(~is_held_out)
 
-    model = FactorModel(f"{target}/model", DEMAND_TERMS)
-    model.fit(training, "rentals")
-
-    usual = training.groupBy("station_id", "hour").agg(F.avg("rentals").alias("usual"))
-    baseline = F.coalesce("usual", training.agg(F.avg("rentals")).scalar(), F.lit(0.0))
-    scored = materialize(
-        model.predict(examples.where(is_held_out), "predicted")
-        .fillna(0.0, "predicted")
-        .join(usual, ["station_id", "hour"], "left")
-        .select("station_id", "datum_hour", "rentals", baseline.alias("baseline"), "predicted")
-    )
+    model = BlendedModel(f"{target}/model", DEMAND_TERMS, _with_baseline)
+    model.fit(training, "datum_hour", "rentals")
+
+    predicted = model.predict(_with_baseline(training, examples.where(is_held_out)), "predicted")
+    scored = materialize(predicted.select("station_id", "datum_hour", "rentals", "baseline", "predicted"))
     store(squared_errors(scored, "rentals", "predicted"), f"{target}/errors")
     return scored

@@ -1,31 +1,44 @@
 """How much each kind of precipitation cuts rentals, once station and time of day are allowed for.
 
-The model is `rentals = station factor * hour factor * condition factor`, fitted by iterative proportional
-fitting. Station factors are as many as the stations, so they exist only inside the Spark job of each
-pass. What comes back is one total per hour of the day and condition, from which the other factors follow.
+The model is `rentals = station factor * hour factor * condition factor`, fitted so that expected and observed
+rentals have equal sums for every station, hour and condition. That is the maximum of a Poisson likelihood.
+
+Station factors are as many as the stations, but follow from the others in closed form. So each pass over the
+stations returns only the gradient and the curvature for the 30 other factors, which take a Newton step.
 """
 
-import json
-import logging
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.weather import PRECIPITATION_LABELS, UNKNOWN_LABEL, precip_label
-from spokehouse.scratch import materialize
+from spokehouse.scratch import materialize, self_contained
 
 # The first condition is the one to which the others are compared.
 CONDITIONS = [*PRECIPITATION_LABELS.values(), UNKNOWN_LABEL]
 
-_SLOTS = (24, len(CONDITIONS))
-_TABLE_SWEEPS = 200
+_HOURS = 24
+# A row for each slot, which is an hour with a condition, marking its two factors.
+_DESIGN = np.hstack([np.repeat(np.eye(_HOURS), len(CONDITIONS), axis=0), np.tile(np.eye(len(CONDITIONS)), (_HOURS, 1))])
+
+# Factors that the data leave open have no curvature. This keeps their step finite.
+_RIDGE = 1e-13
+
 
-_log = logging.getLogger(__name__)
+class UnsettledFit(RuntimeError):
+    """The factors do not reproduce the observed sums."""
 
 
+@self_contained
 def adjusted_effects(station_hours: DataFrame, tolerance: float = 1e-10, max_passes: int = 200) -> DataFrame:
-    """Per condition in the rows of `flow_with_weather`, its factor relative to that of clear weather."""
+    """Per condition in the rows of `flow_with_weather`, its factor relative to that of clear weather.
+
+    The fit ends when every sum is met within the share `tolerance`, usually after some five passes. One that has not
+    got there after `max_passes` raises an error.
+    """
     condition = F.array_position(F.lit(CONDITIONS), precip_label(F.col("rain_type"))).cast("int") - 1
     slot = (F.hour("datum_hour") * len(CONDITIONS) + condition).alias("slot")
     stations = materialize(
@@ -48,35 +61,40 @@ def adjusted_effects(station_hours: DataFrame, tolerance: float = 1e-10, max_pas
 
 
 def _condition_factors(stations: DataFrame, tolerance: float, max_passes: int) -> np.ndarray:
-    by_hour, by_condition = map(np.ones, _SLOTS)
+    by_slot = np.zeros(len(_DESIGN))
+    for slot, rentals in stations.select(F.inline("slots")).groupBy("slot").sum("rentals").collect():
+        by_slot[slot] = rentals
+    observed = by_slot @ _DESIGN
+    factors, scale = (observed > 0).astype(float), np.maximum(observed, 1)
     for _ in range(max_passes):
-        before = np.outer(by_hour, by_condition)
-        observed, exposure = _slot_totals(stations, before)
-        for _ in range(_TABLE_SWEEPS):
-            by_hour = _ratio(observed.sum(axis=1), exposure @ by_condition)
-            by_condition = _ratio(observed.sum(axis=0), by_hour @ exposure)
-        misfit = np.abs(np.outer(by_hour, by_condition) - before) * exposure
-        if misfit.sum() <= tolerance * observed.sum():
-            break
-    else:
-        _log.warning("The weather factors did not settle in %d passes; the data barely determines them.", max_passes)
-    return by_condition
-
-
-def _slot_totals(stations: DataFrame, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per hour and condition, the rentals, and the station hours weighted by their best station factors.
-
-    These are at most 144 rows, however many stations there are.
-    """
-    table = F.from_json(F.lit(json.dumps(factors.ravel().tolist())), "array<double>")
-    expected = F.aggregate("slots", F.lit(0.0), lambda total, slot: total + slot["hours"] * table[slot["slot"]])
-    weighted = stations.withColumn("factor", F.coalesce(F.try_divide("total", expected), F.lit(0.0)))
-    slots = weighted.select("factor", F.inline("slots")).groupBy("slot")
-    observed, exposure = np.zeros(_SLOTS), np.zeros(_SLOTS)
-    for slot, rentals, hours in slots.agg(F.sum("rentals"), F.sum(F.col("factor") * F.col("hours"))).collect():
-        observed.flat[slot], exposure.flat[slot] = rentals, hours
-    return observed, exposure
-
-
-def _ratio(observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
-    return np.divide(observed, expected, out=np.zeros_like(observed), where=expected > 0)
+        expected, curvature = _expected_sums(stations, np.outer(factors[:_HOURS], factors[_HOURS:]).ravel())
+        if (np.abs(observed - expected) <= tolerance * scale).all():
+            return factors[_HOURS:]
+        step = np.linalg.solve(curvature + _RIDGE * np.diag(scale), observed - expected)
+        # Shortened like this, a step always raises the likelihood (Bach, "Self-concordant analysis for logistic
+        # regression", 2010), and near the solution it is a full one.
+        reach = np.ptp(_DESIGN @ step)
+        factors *= np.exp(step * np.log1p(reach) / reach)
+    raise UnsettledFit(f"The weather factors did not settle in {max_passes} passes.")
+
+
+def _expected_sums(stations: DataFrame, slot_factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """With the best station factors, the expected rentals of each hour and condition, and their derivatives."""
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            totals, slots = batch["total"].to_numpy(), batch["slots"].flatten()
+            shares = np.zeros((len(batch), len(_DESIGN)))
+            shares[batch["slots"].value_parent_indices(), slots.field("slot")] = slots.field("hours")
+            shares *= slot_factors
+            shares /= shares.sum(axis=1, keepdims=True)
+            by_slot, by_factor = totals @ shares, shares @ _DESIGN
+            curvature = (_DESIGN.T * by_slot) @ _DESIGN - (by_factor.T * totals) @ by_factor
+            sums = np.vstack([by_slot @ _DESIGN, curvature]).ravel()
+            yield pa.record_batch({"place": np.arange(len(sums)), "amount": sums})
+
+    parts = stations.where(F.col("total") > 0).mapInArrow(partial_sums, "place bigint, amount double")
+    sums = np.zeros((1 + _DESIGN.shape[1], _DESIGN.shape[1]))
+    for place, amount in parts.groupBy("place").sum("amount").collect():
+        sums.flat[place] = amount
+    return sums[0], sums[1:]

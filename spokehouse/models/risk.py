@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.occupancy import is_empty
 from spokehouse.functions.times import HOUR, moment, seconds_between
+from spokehouse.models.blending import BlendedModel
 from spokehouse.models.demand import calendar_features
-from spokehouse.models.factors import FactorModel, Term, squared_errors
+from spokehouse.models.factors import Term, squared_errors
 from spokehouse.network import LOCAL_ZONE
-from spokehouse.scratch import materialize
+from spokehouse.scratch import materialize, self_contained
 from spokehouse.sources.tables import store
 
 # The bike counts at which a new band of stock begins. The last few bikes matter most.
@@ -46,6 +47,13 @@ def risk_examples(levels: DataFrame, horizon: timedelta = HOUR, zone: str = LOCA
     )
 
 
+def _with_baseline(training: DataFrame, rows: DataFrame) -> DataFrame:
+    # At most two rows: one for empty now and one for not.
+    shares = training.groupBy("is_empty_now").agg(F.avg(F.col("is_empty_later").cast("int")).alias("baseline"))
+    return rows.join(F.broadcast(shares), "is_empty_now", "left").fillna(_EVEN_ODDS, "baseline")
+
+
+@self_contained
 def empty_risk(
     levels: DataFrame, held_out_from: datetime, target: str, horizon: timedelta = HOUR, zone: str = LOCAL_ZONE
 ) -> DataFrame:
@@ -58,17 +66,10 @@ def empty_risk(
     training = examples.where(F.col("execution_date") < moment(held_out_from - horizon))
     held_out = examples.where(F.col("execution_date") >= moment(held_out_from))
 
-    model = FactorModel(f"{target}/model", RISK_TERMS)
-    model.fit(training, "is_empty_later")
+    model = BlendedModel(f"{target}/model", RISK_TERMS, _with_baseline, ceiling=1.0)
+    model.fit(training, "execution_date", "is_empty_later")
 
-    # At most two rows: one for empty now and one for not.
-    baselines = training.groupBy("is_empty_now").agg(F.avg(F.col("is_empty_later").cast("int")).alias("baseline"))
-    scored = materialize(
-        model.predict(held_out, "risk")
-        .join(F.broadcast(baselines), "is_empty_now", "left")
-        .fillna(_EVEN_ODDS, ["baseline", "risk"])
-        .withColumn("risk", F.least("risk", F.lit(1.0)))
-        .select("station_id", "execution_date", "is_empty_later", "baseline", "risk")
-    )
+    predicted = model.predict(_with_baseline(training, held_out), "risk")
+    scored = materialize(predicted.select("station_id", "execution_date", "is_empty_later", "baseline", "risk"))
     store(squared_errors(scored, "is_empty_later", "risk"), f"{target}/errors")
     return scored

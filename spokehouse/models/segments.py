@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.operators.demand import level_steps
-from spokehouse.scratch import materialize
+from spokehouse.scratch import materialize, scratch_space
 
 HOURS = range(24)
 
@@ -45,14 +45,16 @@ def usage_segments(
     A centre is the mean of its stations' profiles. The search stops once at most `unsettled_share` of the
     stations have a nearer centre than their own.
     """
-    profiles = materialize(profiles)
-    seeds, centres = _settle(profiles, k, unsettled_share, max_passes)
-    assigned = profiles.withColumn("segment", _nearest(seeds))
-    distance = F.sqrt(_squared_distance(F.get(_literal(centres), "segment"))).alias("distance")
+    with scratch_space(profiles.sparkSession) as keep:
+        profiles = materialize(profiles)
+        seeds, centres = _settle(profiles, k, unsettled_share, max_passes)
+        assigned = profiles.withColumn("segment", _nearest(seeds))
+        distance = F.sqrt(_squared_distance(F.get(_literal(centres), "segment"))).alias("distance")
+        segments = keep(assigned.select("station_id", "rentals", "segment", distance))
     table = profiles.sparkSession.range(1, numPartitions=1).select(
         F.posexplode(_literal(centres)).alias("segment", "centre")
     )
-    return assigned.select("station_id", "rentals", "segment", distance), table
+    return segments, table
 
 
 def _settle(

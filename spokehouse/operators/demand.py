@@ -11,7 +11,7 @@ from spokehouse.network import LOCAL_ZONE, STALE_AFTER
 from spokehouse.operators.levels import by_station, time_since_previous
 from spokehouse.operators.relational import broadcast_if_small
 from spokehouse.operators.usage import datum_hour
-from spokehouse.scratch import materialize
+from spokehouse.scratch import materialize, self_contained
 
 
 def level_steps(levels: DataFrame) -> DataFrame:
@@ -53,6 +53,7 @@ def rental_rollup(levels: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     return with_network.agg(*sums, F.count("*").alias("stations"))
 
 
+@self_contained
 def daily_top_stations(levels: DataFrame, k: int = 20, zone: str = LOCAL_ZONE) -> DataFrame:
     """Each local day's `k` busiest stations, with their share of the day and their place the day before.
 

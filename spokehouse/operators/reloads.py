@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spokehouse import schemas
 from spokehouse.operators.relational import broadcast_if_small, matching
-from spokehouse.scratch import materialize
+from spokehouse.scratch import materialize, self_contained
 
 _READING = [name for name in schemas.HISTORY.names if name != "created_at"]
 
@@ -27,6 +27,7 @@ def winning_loads(incoming: DataFrame, batches: DataFrame) -> DataFrame:
     return matching(incoming, broadcast_if_small(batches.select("execution_date", "created_at")))
 
 
+@self_contained
 def reload_changes(history: DataFrame, incoming: DataFrame) -> DataFrame:
     """Per incoming batch, the distinct readings that a merge would add, remove and leave as they are."""
     batches = incoming_batches(incoming)

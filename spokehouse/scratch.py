@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,6 +39,17 @@ def scratch_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
             _scratch_folder.reset(token)
 
 
+def self_contained(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a DataFrame run in a scratch space, so that only its result stays in the shared folder."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        with scratch_space(rows.sparkSession) as keep:
+            return keep(operator(rows, *arguments, **options))
+
+    return run
+
+
 def _written_to(folder: str | None, frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     path = f"{folder or shared_folder(spark)}/table-{uuid.uuid4().hex}"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spokehouse import schemas
 from spokehouse.functions.times import moment
 from spokehouse.models.demand import forecast_demand
-from spokehouse.models.precipitation import adjusted_effects
+from spokehouse.models.precipitation import UnsettledFit, adjusted_effects
 from spokehouse.models.risk import empty_risk
 from spokehouse.models.segments import rental_profiles, usage_segments
 from spokehouse.operators.levels import station_levels
@@ -61,10 +61,10 @@ def test_predictions_are_in_range_and_beat_the_baseline(spark, request, warehous
     scored = result.toArrow().to_pandas()
     assert (np.isfinite(scored[prediction]) & scored[prediction].between(0, limit)).all()
 
-    # Only the given tables have a pattern to learn.
-    if data in ("sample_data", "larger_data"):
+    if data != "empty_data":
         errors = [((scored[name] - scored[outcome]) ** 2).mean() for name in (prediction, "baseline")]
-        assert errors[0] < errors[1]
+        # The odd tables are random, so the best that a model can do there is to keep to the baseline.
+        assert errors[0] <= errors[1] if data == "odd_data" else errors[0] < errors[1]
         assert values(spark.read.parquet(warehouse.path(f"models/{model}/errors"))) == [
             pytest.approx((len(scored), *errors))
         ]
@@ -159,6 +159,13 @@ def test_adjusted_effects_equal_plain_proportional_fitting(spark, larger_data):
             [("busy", 0, 100), *[("busy", 1, 50)] * 5, *[("calm", 0, 2)] * 5, ("calm", 1, 1)],
             [("clear", 1), ("rain", 0.5)],
         ),
+        # Two hours in two years are all that tells the stations from the weather.
+        (
+            [("A", 0, 10), *[("A", 1, 5)] * 365, *[("B", 0, 4)] * 365, ("B", 1, 2)],
+            [("clear", 1), ("rain", 0.5)],
+        ),
+        # The sums are met only in the limit, as the factor of rain goes to 0.
+        ([("A", 0, 4), ("A", 1, 0), ("B", 1, 3)], [("clear", 1), ("rain", 0)]),
     ],
 )
 def test_adjusted_effects_by_hand(spark, hours, effects):
@@ -167,7 +174,12 @@ def test_adjusted_effects_by_hand(spark, hours, effects):
         for station, rain_type, rentals in hours
     ]
     found = values(adjusted_effects(frame(spark, rows, STATION_HOURS)), "condition_label", "effect")
-    assert found == [pytest.approx(effect) for effect in effects]
+    assert found == [pytest.approx(effect, abs=1e-7) for effect in effects]
+
+
+def test_an_unsettled_fit_is_never_returned(spark, sample_data):
+    with pytest.raises(UnsettledFit):
+        adjusted_effects(Inputs(spark, sample_data).station_hours("rain_type"), max_passes=1)
 
 
 def test_the_regression_equals_least_squares(spark, larger_data):
