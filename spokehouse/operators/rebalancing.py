@@ -4,10 +4,10 @@ The result is that of one greedy sweep over all pairs, but no task ever sees the
 map into tiles and sweeps every tile on its own. A move is made only if all earlier pairs of both its
 stations are settled; the rest waits for the next pass, in which the tiles lie elsewhere.
 
-Two things keep crowded places from flooding a tile with pairs, and neither changes the result. Short
-distances are finished before longer ones are looked at. And stations that share a position are served
-in the order of their ids anyway, so only the head of that queue takes part in a sweep. Two long queues
-that are nearer to each other than to anything else need no sweep at all.
+Three things keep crowded places from flooding a tile with pairs, and none changes the result. Short
+distances are finished before longer ones are looked at. Two crowds whose pairs all lie at one rounded distance,
+with nothing else as near, are served as two queues in the order of their ids, without forming pairs. And of
+stations that share a position, only the head of the queue takes part in a sweep.
 """
 
 from collections.abc import Iterator
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from spokehouse import schemas
-from spokehouse.functions.sphere import great_circle
+from spokehouse.functions.sphere import EARTH_RADIUS_M, great_circle
 from spokehouse.operators.neighbourhoods import AXES, SITE, in_space
 from spokehouse.operators.proximity import box_of, pairs_within
 from spokehouse.operators.queues import serve_in_order
@@ -41,6 +41,10 @@ _ARROW_MOVES = to_arrow_schema(MOVES)
 _TILE_WIDTH = 8
 _TILINGS = len(AXES) + 1
 
+# Crowds are looked for in boxes of this side in each tiling, one of which holds a crowd of a metre across whole.
+_CROWD_BOX_M = 4.0
+_ROUNDING_SLACK_M = 1e-6
+
 
 def station_balances(stations: DataFrame, batch: DataFrame) -> DataFrame:
     """Add to the `placed_stations` their `balance`: the bikes above half their racks, or below if negative."""
@@ -63,10 +67,14 @@ def rebalancing_moves(
     with scratch_space(spark) as keep:
         waiting = materialize(in_space(balances.where(F.col("balance") != 0)))
         radius = _next_radius(waiting, -1, max_distance_m, pairs_per_box)
-        for tiling in count():
-            pairs = materialize(_open_pairs(waiting, radius, queue_head))
-            if not pairs.isEmpty():
-                made.append(materialize(_next_moves(waiting, pairs, radius, tiling)))
+        tilings, is_crowded = count(), True
+        while True:
+            is_crowded = is_crowded and _has_long_queues(waiting, queue_head)
+            if is_crowded and not (facing := materialize(_facing_crowds(waiting, radius, queue_head))).isEmpty():
+                made.append(materialize(_serve_crowds(waiting, facing)))
+                waiting = materialize(_after_moves(waiting, made[-1]))
+            elif not (pairs := materialize(_open_pairs(waiting, radius, queue_head))).isEmpty():
+                made.append(materialize(_sweep_tiles(pairs, radius, next(tilings))))
                 waiting = materialize(_after_moves(waiting, made[-1]))
             elif radius < max_distance_m:
                 radius = _next_radius(waiting, radius, max_distance_m, pairs_per_box)
@@ -96,36 +104,59 @@ def _open_pairs(waiting: DataFrame, radius: int, queue_head: int) -> DataFrame:
     return pairs.where(F.col("distance_m") <= radius)
 
 
-def _next_moves(waiting: DataFrame, pairs: DataFrame, radius: int, tiling: int) -> DataFrame:
-    if not pairs.where(_joins_long_queues()).isEmpty():
-        facing = materialize(_facing_queues(pairs))
-        if not facing.isEmpty():
-            return _serve_queues(waiting, facing)
-    return _sweep_tiles(pairs, radius, tiling)
+def _in_crowds(waiting: DataFrame) -> DataFrame:
+    """Each station once for each `crowd` that it belongs to: that of its box in every tiling, and of its position."""
+    shifts = (_CROWD_BOX_M * tiling / _TILINGS for tiling in range(_TILINGS))
+    boxes = [box_of([F.col(axis) + shift for axis in AXES], _CROWD_BOX_M).cast("array<double>") for shift in shifts]
+    placed = waiting.select("*", F.posexplode(F.array(*boxes, F.array(*AXES))).alias("tiling", "place"))
+    return placed.withColumn("crowd", F.struct("tiling", "place", (F.col("balance") > 0).alias("gives")))
 
 
-def _joins_long_queues() -> Column:
-    return F.col("here.is_tail") & F.col("there.is_tail")
+def _has_long_queues(waiting: DataFrame, queue_head: int) -> bool:
+    long = _in_crowds(waiting).groupBy("crowd").count().where(F.col("count") > queue_head)
+    return bool(long.agg(F.max("crowd.gives") & ~F.min("crowd.gives")).first()[0])
 
 
-def _facing_queues(pairs: DataFrame) -> DataFrame:
-    """The sites of long queues of `givers` and `takers` that have no other partner as near."""
-    sites = pairs.groupBy(
-        F.struct("here.latitude", "here.longitude").alias("givers"),
-        F.struct("there.latitude", "there.longitude").alias("takers"),
-        "distance_m",
-    ).agg(F.max(_joins_long_queues()).alias("are_long"))
+def _facing_crowds(waiting: DataFrame, radius: int, queue_head: int) -> DataFrame:
+    """In one tiling, the long crowds of `givers` and `takers` at one `distance_m` that have no other partner as near."""
+    members = _in_crowds(waiting)
+    middle = F.struct(*(((F.min(axis) + F.max(axis)) / 2).alias(axis) for axis in AXES))
+    centred = members.join(members.groupBy("crowd").agg(middle.alias("centre")), "crowd").groupBy("crowd", "centre")
+    spread = F.max(_straight_line(F.struct(*AXES), F.col("centre"))).alias("spread")
+    crowds = materialize(centred.agg(spread, (F.count("*") > queue_head).alias("is_long")).select("*", "centre.*"))
+
+    here, there = F.col("here"), F.col("there")
+    near = pairs_within(crowds.where("crowd.gives"), crowds.where("NOT crowd.gives"), AXES, radius + 2 * _CROWD_BOX_M)
+    apart, leeway = _straight_line(here, there), here["spread"] + there["spread"] + _ROUNDING_SLACK_M
+    least, most = (_whole_metres_over(line) for line in (apart - leeway, apart + leeway))
+    bounded = near.where((F.col("here.crowd.tiling") == F.col("there.crowd.tiling")) & (least <= radius)).select(
+        here["crowd"].alias("givers"),
+        there["crowd"].alias("takers"),
+        least.alias("distance_m"),
+        (here["is_long"] & there["is_long"] & (least == most)).alias("are_queues"),
+    )
     partners = [F.count("*").over(Window.partitionBy(end).orderBy("distance_m")) for end in ("givers", "takers")]
-    return sites.withColumn("partners", F.greatest(*partners)).where(F.col("are_long") & (F.col("partners") == 1))
+    facing = materialize(bounded.withColumn("partners", F.greatest(*partners)).where("are_queues AND partners = 1"))
+    return facing.where(F.col("givers.tiling") == facing.agg(F.min("givers.tiling")).scalar())
+
+
+def _straight_line(one: Column, other: Column) -> Column:
+    return F.sqrt(sum(F.pow(one[axis] - other[axis], 2) for axis in AXES))
+
+
+def _whole_metres_over(line: Column) -> Column:
+    """The rounded distance on the globe between the ends of a straight line."""
+    share = F.least(F.greatest(line / (2 * EARTH_RADIUS_M), F.lit(0.0)), F.lit(1.0))
+    return F.round(2 * EARTH_RADIUS_M * F.asin(share)).cast("int")
 
 
-def _serve_queues(waiting: DataFrame, facing: DataFrame) -> DataFrame:
-    def members(end: str, amount: Column) -> DataFrame:
-        sites = facing.select(f"{end}.*", F.struct("givers", "distance_m").alias("queue"))
-        stations = waiting.where(amount > 0).join(sites, SITE)
-        return stations.select("queue", F.col("station_id").alias("member"), amount.alias("amount"))
+def _serve_crowds(waiting: DataFrame, facing: DataFrame) -> DataFrame:
+    def members(end: str) -> DataFrame:
+        queues = facing.select(F.col(end).alias("crowd"), F.struct("givers", "distance_m").alias("queue"))
+        stations = _in_crowds(waiting).join(queues, "crowd")
+        return stations.select("queue", F.col("station_id").alias("member"), F.abs("balance").alias("amount"))
 
-    served = serve_in_order(members("givers", F.col("balance")), members("takers", -F.col("balance")))
+    served = serve_in_order(members("givers"), members("takers"))
     return served.select("giver", "taker", "queue.distance_m", F.col("amount").cast("int")).toDF(*MOVES.names)
 
 

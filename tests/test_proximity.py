@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from spokehouse import schemas
 from spokehouse.functions.sphere import EARTH_RADIUS_M
+from spokehouse.operators import rebalancing
 from spokehouse.operators.components import connected_components
 from spokehouse.operators.geography import nearest_forecast_cell
 from spokehouse.operators.neighbourhoods import nearest_with_bikes, walk_groups
-from spokehouse.operators.proximity import nearest_candidates
+from spokehouse.operators.proximity import nearest_candidates, pairs_within
 from spokehouse.operators.queues import serve_in_order
 from spokehouse.operators.rebalancing import rebalancing_moves, station_balances
 from spokehouse.plans import geography
@@ -63,7 +64,9 @@ def greedy_moves(stations):
     pairs = sorted(
         (math.floor(distance(one, other) + 0.5), one["station_id"], other["station_id"])
         for one in stations
+        if left[one["station_id"]] > 0
         for other in stations
+        if left[other["station_id"]] < 0
     )
     moves = []
     for metres, giver, taker in pairs:
@@ -122,6 +125,23 @@ def test_long_queues_at_shared_positions_are_served_as_one_sweep_would(spark):
     assert values(moves) == greedy_moves(stations)
 
 
+def test_crowds_at_distinct_positions_are_served_without_pairing_them(spark, monkeypatch):
+    random, stations, formed = Random(8), [], []
+    for number in range(3600):
+        north, bikes = (37.5, random.choice([0, 3, 8, 12])) if number % 6 else (37.5009, 0)
+        position = {"latitude": north + random.uniform(0, 2e-6), "longitude": 127 + random.uniform(0, 2e-6)}
+        stations.append(reading(f"ST-{number}", "10:00", bikes, **position))
+
+    def counted_pairs(*arguments):
+        formed.append((pairs := pairs_within(*arguments)).count())
+        return pairs
+
+    monkeypatch.setattr(rebalancing, "pairs_within", counted_pairs)
+    moves = values(rebalancing_moves(station_balances(*placed_and_batch(spark, stations))))
+    assert moves == greedy_moves(stations) and {move[2] for move in moves} == {0, 100}
+    assert sum(formed) < len(stations)
+
+
 def test_queues_are_served_in_order_across_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
