@@ -58,12 +58,14 @@ def read_document(body: Column, envelope: str) -> Column:
     """Parse a body into the two columns `content` and `complete`.
 
     `from_json` alone cannot tell broken JSON from JSON of another shape, and ignores trailing text. So
-    the body is wrapped in an object that ends in a marker, which is reached only if the body is exactly
-    one valid value. `complete` is then true, and otherwise null. Parts of the wrong shape are null.
+    the body is wrapped in an object that ends in a marker, and must also make a list of one element when
+    wrapped in brackets. Whatever follows the first value breaks at least one of the two. `complete` is
+    true if both hold, and otherwise null. Parts of the wrong shape are null.
 
     The result is a generator, which keeps Spark from parsing again for every filter that it pushes down.
     """
-    wrapped = F.concat(F.lit('{"content":'), _quote_fractions(body), F.lit(',"complete":true}'))
+    is_one_value = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    wrapped = F.when(is_one_value, F.concat(F.lit('{"content":'), _quote_fractions(body), F.lit(',"complete":true}')))
     return F.inline(F.array(F.from_json(wrapped, f"content {envelope}, complete boolean", _STRICT)))
 
 
