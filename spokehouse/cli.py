@@ -4,17 +4,20 @@ import argparse
 import inspect
 import os
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse import schemas
-from spokehouse.functions.times import utc_wall_time
-from spokehouse.jobs import history, loads, marts
+from spokehouse.functions.times import HOUR, Period, hour_start, moment, utc_wall_time
+from spokehouse.jobs import history, loads, marts, takeover
+from spokehouse.jobs.alerts import write_feed_alerts
+from spokehouse.jobs.checks import Declaration, read_declarations, write_check_report
 from spokehouse.jobs.cycle import run_station_cycle
 from spokehouse.jobs.dashboard import refresh_warehouse_dashboard
-from spokehouse.jobs.publish import configured_database, publish_status_fact
+from spokehouse.jobs.fetch import fetch_and_append, run_forecast_cycle
+from spokehouse.jobs.publish import configured_database, publish_dashboard_tables
 from spokehouse.jobs.refresh import refresh_marts
 from spokehouse.network import HOME_CELL
 from spokehouse.operators.geography import station_cells
@@ -23,6 +26,7 @@ from spokehouse.plans.index import named_queries
 from spokehouse.session import build_session
 from spokehouse.sources import feeds
 from spokehouse.sources.catalog import Warehouse
+from spokehouse.sources.landing import read_forecast_pages, read_station_pages
 from spokehouse.sources.tables import scan_table
 from spokehouse.streaming.loads import stream_forecasts, stream_marts
 from spokehouse.streaming.polling import FeedPoller
@@ -32,10 +36,38 @@ from spokehouse.streaming.runner import landed
 STATION_KEY_VARIABLE = "SPOKEHOUSE_STATION_KEY"
 FORECAST_KEY_VARIABLE = "SPOKEHOUSE_FORECAST_KEY"
 
+Time = datetime | None
 
-def import_history(spark: SparkSession, source: str, warehouse: str) -> None:
+
+def _period(start: datetime | None, end: datetime | None, alone: timedelta = timedelta.resolution) -> Period | None:
+    """The times that `--start` and `--end` ask for. A start without an end covers the length `alone`."""
+    return Period(start or datetime.min, end or start + alone) if start or end else None
+
+
+def _one_feed(spark: SparkSession) -> DataFrame:
+    feed = F.lit(1).cast("bigint").alias("feed_id"), F.lit(feeds.DEFAULT_PAGE_SIZE).alias("page_size")
+    return spark.range(1, numPartitions=1).select(*feed)
+
+
+def _relations(tables: Warehouse) -> dict[str, DataFrame]:
+    return marts.relations(tables, tables.history.read(), tables.forecasts.read())
+
+
+def _enforced(report: DataFrame, strict: bool) -> DataFrame:
+    if strict and (failed := report.where(~F.col("passed")).collect()):
+        raise SystemExit("Failed checks: " + ", ".join(f"{row.check_name}({row.column_name})" for row in failed))
+    return report
+
+
+def import_history(spark: SparkSession, source: str, warehouse: str, feed: int | None) -> None:
     """Start a warehouse's history from a typed table, replacing what it holds."""
-    history.write_monthly(Warehouse(spark, warehouse), scan_table(spark, source, schemas.HISTORY))
+    history.write_monthly(Warehouse(spark, warehouse), scan_table(spark, source, schemas.HISTORY), feed_id=feed)
+
+
+def import_database(spark: SparkSession, warehouse: str, tables: Sequence[str], as_of: datetime) -> None:
+    """Start a warehouse's history and forecasts from the database that the session's settings name."""
+    names = takeover.SourceTables(*tables)
+    takeover.import_database(Warehouse(spark, warehouse), configured_database(spark), as_of, names)
 
 
 def import_forecasts(spark: SparkSession, source: str, warehouse: str) -> None:
@@ -44,18 +76,17 @@ def import_forecasts(spark: SparkSession, source: str, warehouse: str) -> None:
 
 
 def migrate(spark: SparkSession, source: str, warehouse: str, as_of: datetime) -> None:
-    """Add an untyped history to a warehouse, setting aside the rows that do not convert."""
+    """Add the batches of an untyped history that a warehouse lacks, setting aside the other rows."""
     history.migrate_history(spark, source, warehouse, as_of)
 
 
 def poll(spark: SparkSession, warehouse: str, station_url: str, forecast_url: str) -> None:
     """Poll the live feeds until stopped, landing their responses in the warehouse."""
     tables, one_row = Warehouse(spark, warehouse), spark.range(1, numPartitions=1)
-    feed = one_row.select(F.lit(1).alias("feed_id"), F.lit(feeds.DEFAULT_PAGE_SIZE).alias("page_size"))
     home = one_row.select(F.lit(HOME_CELL.nx).alias("nx"), F.lit(HOME_CELL.ny).alias("ny"))
     poller = FeedPoller(
         tables,
-        feed,
+        _one_feed(spark),
         lambda: station_cells(tables.dim_station.read()).drop("station_id").union(home),
         feeds.live_station_service(station_url, os.environ[STATION_KEY_VARIABLE]),
         feeds.live_forecast_service(forecast_url, os.environ[FORECAST_KEY_VARIABLE]),
@@ -63,19 +94,40 @@ def poll(spark: SparkSession, warehouse: str, station_url: str, forecast_url: st
     poller.start().awaitTermination()
 
 
-def load_stations(spark: SparkSession, source: str, warehouse: str) -> None:
-    """Load landed pages of the station feed."""
-    loads.load_station_feed(spark, source, warehouse)
+def fetch_once(spark: SparkSession, warehouse: str, station_url: str) -> None:
+    """Fetch the live station feed now, and append that snapshot to the history."""
+    service = feeds.live_station_service(station_url, os.environ[STATION_KEY_VARIABLE])
+    fetch_and_append(Warehouse(spark, warehouse), _one_feed(spark), service)
 
 
-def load_forecasts(spark: SparkSession, source: str, warehouse: str) -> None:
-    """Load landed responses of the forecast feed."""
-    loads.load_forecast_feed(spark, source, warehouse)
+def forecast_cycle(spark: SparkSession, warehouse: str, forecast_url: str, as_of: datetime) -> None:
+    """Fetch the live forecast issue that is due for every cell with a station, and load it."""
+    tables = Warehouse(spark, warehouse)
+    hours = spark.range(1, numPartitions=1).select(hour_start(moment(as_of)).alias("due_at"))
+    service = feeds.live_forecast_service(forecast_url, os.environ[FORECAST_KEY_VARIABLE])
+    run_forecast_cycle(tables, tables.dim_station.read(), hours, service)
+
 
+def load_stations(spark: SparkSession, source: str, warehouse: str, start: Time, end: Time) -> None:
+    """Load landed pages of the station feed: all, or those for one batch time or a range."""
+    loads.load_station_feed(spark, source, warehouse, _period(start, end))
 
-def append_snapshots(spark: SparkSession, source: str, warehouse: str) -> None:
+
+def load_forecasts(spark: SparkSession, source: str, warehouse: str, start: Time, end: Time) -> None:
+    """Load landed responses of the forecast feed: all, or those polled in one hour or a range."""
+    loads.load_forecast_feed(spark, source, warehouse, _period(start, end, HOUR))
+
+
+def append_snapshots(spark: SparkSession, source: str, warehouse: str, start: Time, end: Time) -> None:
     """Append the landed runs that have no logical time."""
-    loads.append_snapshot(spark, source, warehouse)
+    loads.append_snapshot(spark, source, warehouse, _period(start, end))
+
+
+def alerts(spark: SparkSession, warehouse: str, start: Time, end: Time) -> None:
+    """Write an alert for each landed fetch that failed twice: of all, or in one hour or a range of whole hours."""
+    tables, period = Warehouse(spark, warehouse), _period(start, end, HOUR)
+    pages = read_station_pages(spark, tables.station_landing, period)
+    write_feed_alerts(tables, pages, read_forecast_pages(spark, tables.forecast_landing, period))
 
 
 def merge_snapshots(spark: SparkSession, source: str, warehouse: str) -> None:
@@ -83,10 +135,10 @@ def merge_snapshots(spark: SparkSession, source: str, warehouse: str) -> None:
     history.replace_snapshot(Warehouse(spark, warehouse), scan_table(spark, source, schemas.HISTORY))
 
 
-def cycle(spark: SparkSession, source: str, warehouse: str, as_of: datetime) -> None:
+def cycle(spark: SparkSession, source: str, warehouse: str, as_of: datetime, start: Time, end: Time) -> None:
     """Load landed station pages, rebuild the marts and run the data checks."""
-    tables = Warehouse(spark, warehouse)
-    run_station_cycle(tables, scan_table(spark, source, schemas.STATION_PAGES), tables.forecasts.read(), as_of)
+    tables, pages = Warehouse(spark, warehouse), read_station_pages(spark, source, _period(start, end))
+    run_station_cycle(tables, pages, tables.forecasts.read(), as_of)
 
 
 def rebuild(spark: SparkSession, warehouse: str) -> None:
@@ -105,10 +157,19 @@ def check(spark: SparkSession, warehouse: str, as_of: datetime, strict: bool) ->
     """Run the data checks and show the report."""
     tables = Warehouse(spark, warehouse)
     marts.write_quality_report(tables, distinct_readings(tables.history.read()), as_of)
-    report = tables.quality_report.read()
-    if strict and (failed := report.where(~F.col("passed")).collect()):
-        raise SystemExit("Failed checks: " + ", ".join(f"{row.check_name}({row.column_name})" for row in failed))
-    return report
+    return _enforced(tables.quality_report.read(), strict)
+
+
+def check_declared(spark: SparkSession, warehouse: str, checks: str | None, as_of: datetime, strict: bool) -> DataFrame:
+    """Run the checks that a file declares on the staging views and marts, and show the report."""
+    tables = Warehouse(spark, warehouse)
+    write_check_report(tables, _relations(tables), read_declarations(checks), as_of)
+    return _enforced(tables.check_report.read(), strict)
+
+
+def failures(spark: SparkSession, warehouse: str, of: Sequence[str], as_of: datetime) -> DataFrame:
+    """Show the rows or values that fail one check."""
+    return Declaration(*of).failures(_relations(Warehouse(spark, warehouse)), as_of)
 
 
 def dashboard(spark: SparkSession, warehouse: str, as_of: datetime) -> DataFrame:
@@ -117,19 +178,21 @@ def dashboard(spark: SparkSession, warehouse: str, as_of: datetime) -> DataFrame
 
 
 def publish(spark: SparkSession, warehouse: str) -> None:
-    """Publish the status fact to the database that the session's settings name."""
-    publish_status_fact(Warehouse(spark, warehouse).status_fact.read(), configured_database(spark))
+    """Publish the marts and the forecasts to the database that the session's settings name."""
+    tables = Warehouse(spark, warehouse)
+    published = tables.dim_station, tables.status_fact, tables.hourly_mart, tables.forecasts
+    publish_dashboard_tables(configured_database(spark), *(table.read() for table in published))
 
 
-def follow_stations(spark: SparkSession, source: str, warehouse: str, every: str | None) -> None:
+def follow_stations(spark: SparkSession, source: str, warehouse: str, every: str | None, files: int | None) -> None:
     """Load station pages as they land, and keep the marts and the report current."""
-    pages = landed(spark, source, schemas.STATION_PAGES)
+    pages = landed(spark, source, schemas.STATION_PAGES, files)
     stream_marts(pages, Warehouse(spark, warehouse), every=every).awaitTermination()
 
 
-def follow_forecasts(spark: SparkSession, source: str, warehouse: str, every: str | None) -> None:
+def follow_forecasts(spark: SparkSession, source: str, warehouse: str, every: str | None, files: int | None) -> None:
     """Load forecast responses as they land."""
-    pages = landed(spark, source, schemas.FORECAST_PAGES)
+    pages = landed(spark, source, schemas.FORECAST_PAGES, files)
     stream_forecasts(pages, Warehouse(spark, warehouse), every).awaitTermination()
 
 
@@ -145,8 +208,11 @@ def query(spark: SparkSession, name: str, data: str, output: str | None) -> Data
 COMMANDS: Sequence[Callable[..., DataFrame | None]] = (
     import_history,
     import_forecasts,
+    import_database,
     migrate,
     poll,
+    fetch_once,
+    forecast_cycle,
     load_stations,
     load_forecasts,
     append_snapshots,
@@ -155,6 +221,9 @@ COMMANDS: Sequence[Callable[..., DataFrame | None]] = (
     rebuild,
     refresh,
     check,
+    check_declared,
+    failures,
+    alerts,
     dashboard,
     publish,
     follow_stations,
@@ -169,6 +238,13 @@ def _parser() -> argparse.ArgumentParser:
         "source": {"required": True, "help": "Parquet file or folder to read"},
         "warehouse": {"required": True, "help": "folder of the warehouse"},
         "as_of": {"type": datetime.fromisoformat, "default": utc_wall_time(), "help": "UTC time to take for now"},
+        "start": {"type": datetime.fromisoformat, "help": "first UTC time to take; without --end, one batch or hour"},
+        "end": {"type": datetime.fromisoformat, "help": "first UTC time not to take"},
+        "feed": {"type": int, "help": "id of the feed that the rows came from; without it, any feed replaces them"},
+        "tables": {"nargs": 3, "default": takeover.SourceTables(), "metavar": ("TYPED", "UNTYPED", "FORECASTS")},
+        "checks": {"help": "TOML file of checks by table and column; without it, the package's checks.toml"},
+        "of": {"required": True, "nargs": 3, "metavar": ("TABLE", "COLUMN", "CHECK")},
+        "files": {"type": int, "help": "most files per micro-batch, to work off a backlog in steps"},
         "strict": {"action": "store_true", "help": "exit with an error if a check fails"},
         "every": {"help": "interval such as '10 minutes'; without it, work off what has landed and stop"},
         "station_url": {"required": True, "help": f"base URL; the key is read from {STATION_KEY_VARIABLE}"},

@@ -6,6 +6,7 @@ which moves it around daylight-saving changes. The expressions here never consul
 
 import re
 from datetime import UTC, datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,6 +30,17 @@ def moment(value: datetime) -> Column:
     return F.lit(utc_wall_time(value).isoformat()).cast("timestamp_ntz")
 
 
+class Period(NamedTuple):
+    """The times from `start`, included, to `end`, excluded."""
+
+    start: datetime
+    end: datetime
+
+    def holds(self, time: Column) -> Column:
+        """Whether `time` lies in the period."""
+        return (time >= moment(self.start)) & (time < moment(self.end))
+
+
 def hour_start(time: Column) -> Column:
     """The start of the hour that holds `time`."""
     origin = moment(datetime.min)

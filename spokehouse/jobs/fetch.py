@@ -1,30 +1,86 @@
-"""Fetching from the feeds and landing every response, good or bad, for the loads to pick up."""
+"""Fetching from the feeds and landing every response, good or bad, and the jobs that fetch and load in one run."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spokehouse import schemas
-from spokehouse.operators.forecasts import CELL, ISSUE
-from spokehouse.operators.station_feed import RUN
-from spokehouse.sources.feeds import (
-    as_forecast_pages,
-    as_station_pages,
-    fetch_log,
-    forecast_source,
-    paged_source,
-)
+from spokehouse.functions.times import moment, utc_wall_time
+from spokehouse.jobs.loads import append_pages, replace_issue
+from spokehouse.operators.forecasts import CELL, with_due_issue
+from spokehouse.operators.geography import station_cells
+from spokehouse.operators.relational import without
+from spokehouse.operators.station_feed import RUN, stamp_batch
+from spokehouse.scratch import materialize, scratch_space, self_contained
+from spokehouse.session import run_together
+from spokehouse.sources import feeds
+from spokehouse.sources.catalog import Warehouse
+from spokehouse.sources.landing import forecast_landing, station_landing
 from spokehouse.sources.services import FeedService
-from spokehouse.sources.tables import Table
 
 
+@self_contained
 def fetch_station_pages(runs: DataFrame, service: FeedService, landing: str) -> DataFrame:
     """Fetch all pages of `runs` into the folder `landing`, and return one row per page with its outcome."""
-    attempts = paged_source(runs, service)
-    Table(runs.sparkSession, landing, schemas.STATION_PAGES).append(as_station_pages(attempts))
-    return fetch_log(attempts, *RUN, "start_index", "end_index")
+    return feeds.station_fetch_log(_land_station_pages(runs, service, landing))
+
+
+def _land_station_pages(runs: DataFrame, service: FeedService, landing: str) -> DataFrame:
+    attempts = feeds.paged_source(runs, service)
+    station_landing(runs.sparkSession, landing).append(attempts.where(F.col("attempt") > 0))
+    return attempts
+
+
+def fetch_and_append(
+    warehouse: Warehouse, station_feeds: DataFrame, service: FeedService, fetched_at: datetime | None = None
+) -> None:
+    """Fetch each `feed_id` once with its `page_size`, and append that snapshot at `fetched_at`, by default now.
+
+    A feed of which any page fails adds nothing and is filed as a dropped run. Nothing is deleted, so running this
+    twice for one time stores the snapshot twice.
+    """
+    stamps = {"logical_time": F.lit(None).cast("string"), "run_at": moment(utc_wall_time(fetched_at))}
+    with scratch_space(warehouse.spark):
+        attempts = _land_station_pages(station_feeds.withColumns(stamps), service, warehouse.station_landing)
+        failures = feeds.station_fetch_log(attempts).dropna(subset="reason").groupBy(*RUN)
+        failed = materialize(stamp_batch(failures.agg(F.min("reason").alias("reason"))))
+        warehouse.dropped_runs.replace(failed, failed.drop("reason"))
+        append_pages(warehouse, without(attempts.select(*schemas.STATION_PAGES.names), failed.select("feed_id")))
+
+
+@self_contained
+def fetch_forecasts(requests: DataFrame, service: FeedService, warehouse: Warehouse) -> DataFrame:
+    """Fetch the issue and cell of each request into the landing folder, and return its outcome."""
+    deliveries = _land_forecasts(requests, service, warehouse)
+    return deliveries.select(*requests.columns, "attempts", "outcome", "poll_id", "body_bytes", "reason")
+
+
+def _land_forecasts(requests: DataFrame, service: FeedService, warehouse: Warehouse) -> DataFrame:
+    """Land an issue of several pages as one response. Its single pages, and cut issues, land where no load looks."""
+    attempts = feeds.forecast_source(requests, service)
+    deliveries = materialize(feeds.forecast_deliveries(attempts, requests.columns))
+    responses = feeds.as_polls(attempts).where(F.col("attempt") > 0)
+    retried = responses.where((F.col("page_no") == 1) & ~F.col("is_last"))
+    whole = deliveries.where(~F.col("is_cut")).unionByName(retried, allowMissingColumns=True)
+    first_parts = responses.join(deliveries.where("is_cut OR is_joined"), "poll_id", "left_semi")
+    parts = first_parts.unionByName(responses.where(F.col("page_no") > 1))
+    run_together(
+        warehouse.spark,
+        lambda: forecast_landing(warehouse.spark, warehouse.forecast_landing).append(whole),
+        lambda: warehouse.forecast_parts.append(parts),
+    )
+    return deliveries
+
 
+def run_forecast_cycle(warehouse: Warehouse, dimension: DataFrame, hours: DataFrame, service: FeedService) -> None:
+    """For each `due_at` in `hours`, fetch the issue then due for every cell with a station, and load it.
 
-def fetch_forecasts(cells: DataFrame, issues: DataFrame, service: FeedService, landing: str) -> DataFrame:
-    """Fetch `issues` for `cells` into the folder `landing`, and return one row per request."""
-    attempts = forecast_source(cells, issues, service)
-    Table(cells.sparkSession, landing, schemas.FORECAST_PAGES).append(as_forecast_pages(attempts))
-    return fetch_log(attempts, *CELL, *ISSUE).withColumnRenamed("response_id", "poll_id")
+    Only a whole issue replaces its stored copy. Polls that failed, got no answer or were cut short are filed with
+    their reason, and a rerun replaces that record.
+    """
+    requests = feeds.forecast_requests(station_cells(dimension), with_due_issue(hours.select("due_at"), F.col("due_at")))
+    with scratch_space(warehouse.spark):
+        deliveries = _land_forecasts(requests, service, warehouse)
+        warehouse.failed_polls.replace(deliveries.dropna(subset="reason"), deliveries.select(*CELL, "due_at"))
+        replace_issue(warehouse, deliveries.where(F.isnull("reason")).select(*schemas.FORECAST_PAGES.names))

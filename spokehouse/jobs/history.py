@@ -1,35 +1,31 @@
 """Bringing existing tables into a warehouse, and merging typed batches into them."""
 
 from datetime import datetime
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse import schemas
-from spokehouse.functions.times import moment, month_label
+from spokehouse.functions.times import Period, moment, month_label
+from spokehouse.jobs.summaries import count_summary, entry_summary
 from spokehouse.operators.conversion import convert_or_quarantine, with_reason
 from spokehouse.operators.forecast_feed import as_delivered
-from spokehouse.operators.relational import union_batches
+from spokehouse.operators.relational import broadcast_if_small, matching, union_batches, without
 from spokehouse.operators.reloads import incoming_batches, winning_loads
 from spokehouse.operators.staging import stage_stations
-from spokehouse.scratch import scratch_space
+from spokehouse.scratch import materialize, scratch_space
 from spokehouse.sources.catalog import Warehouse
 from spokehouse.sources.files import Files
 from spokehouse.sources.tables import scan_table
 
 
-class Bounds(NamedTuple):
-    """The batch times that a table accepts: from `start`, included, to `end`, excluded."""
-
-    start: datetime
-    end: datetime
+class Bounds(Period):
+    """The batch times that a table accepts."""
 
     def fault(self) -> Column:
         """Why a row's `execution_date` is not accepted, or null if it is."""
         time = F.col("execution_date")
-        outside = (time < moment(self.start)) | (time >= moment(self.end))
-        return F.when(time.isNull(), "no_time").when(outside, "time_out_of_range")
+        return F.when(time.isNull(), "no_time").when(~self.holds(time), "time_out_of_range")
 
 
 # The months for which the history is laid out unless the caller says otherwise.
@@ -40,8 +36,9 @@ class RowCountMismatch(RuntimeError):
     """What was written does not add up to what was read."""
 
 
-def _from_no_feed(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("feed_id", F.lit(None).cast("bigint"))
+def of_feed(rows: DataFrame, feed_id: int | None = None) -> DataFrame:
+    """`rows` under a `feed_id`. Null stands for rows of unknown origin, which a load of any feed replaces."""
+    return rows.withColumn("feed_id", F.lit(feed_id).cast("bigint"))
 
 
 def note_changes(warehouse: Warehouse, batches: DataFrame) -> None:
@@ -59,15 +56,22 @@ def replace_batches(warehouse: Warehouse, rows: DataFrame, batches: DataFrame) -
     warehouse.history.replace(rows, batches)
 
 
-def write_monthly(warehouse: Warehouse, history: DataFrame, bounds: Bounds | None = None) -> None:
-    """Make `history` the warehouse's whole history. With `bounds`, rows outside them are set aside."""
+def replace_feed_batches(warehouse: Warehouse, rows: DataFrame, batches: DataFrame) -> None:
+    """Put `rows` in the place of their feeds' `batches`, and of the rows of unknown origin at their times."""
+    replace_batches(warehouse, rows, batches.unionByName(of_feed(rows.select("execution_date"))))
+
+
+def write_monthly(
+    warehouse: Warehouse, history: DataFrame, bounds: Bounds | None = None, feed_id: int | None = None
+) -> None:
+    """Make `history`, which came from `feed_id`, the whole history. With `bounds`, rows outside them are set aside."""
     if bounds:
         rejected = history.withColumn("reason", bounds.fault()).where(F.isnotnull("reason"))
         warehouse.rejected_history.overwrite(rejected)
         history = history.where(bounds.fault().isNull())
-    warehouse.day_entries.clear()
-    warehouse.day_spans.clear()
-    warehouse.history.overwrite(_from_no_feed(history))
+    entry_summary(warehouse).clear()
+    count_summary(warehouse).clear()
+    warehouse.history.overwrite(of_feed(history, feed_id))
 
 
 def write_forecasts(warehouse: Warehouse, forecasts: DataFrame) -> None:
@@ -94,7 +98,21 @@ def replace_snapshot(warehouse: Warehouse, incoming: DataFrame) -> None:
     """Let the last load of each batch time in `incoming` replace all stored rows of that time."""
     with scratch_space(warehouse.spark):
         batches = incoming_batches(incoming)
-        replace_batches(warehouse, _from_no_feed(winning_loads(incoming, batches)), batches.select("execution_date"))
+        replace_batches(warehouse, of_feed(winning_loads(incoming, batches)), batches.select("execution_date"))
+
+
+def add_missing_batches(warehouse: Warehouse, rows: DataFrame) -> None:
+    """Add the `rows` whose batch time is not stored, and set the others aside.
+
+    A day is added whole or not at all, so a rerun after a stop cannot take half a batch for a stored one.
+    """
+    history = warehouse.history
+    with scratch_space(warehouse.spark):
+        stored = broadcast_if_small(materialize(history.read_around(rows).select("execution_date").distinct()))
+        warehouse.skipped_history.overwrite(matching(rows, stored).withColumn("reason", F.lit("batch_is_stored")))
+        missing = without(rows, stored)
+        note_changes(warehouse, missing)
+        history.rewrite(history.partitions_of(missing), lambda kept: kept.unionByName(missing))
 
 
 def migrate_history(
@@ -103,8 +121,8 @@ def migrate_history(
     """Copy the untyped history at `source` into the warehouse at `target`, with types.
 
     Everything is first written to a staging folder and counted there, so a run that fails has published
-    nothing. A new history then appears by one rename. In an existing one, the migrated batches replace
-    their stored copies.
+    nothing. A new history then appears by one rename. An existing one gains only the batch times that it lacks.
+    Its own batches stay as they are, and the rows for those are set aside.
     """
     text = scan_table(spark, source, schemas.TEXT_HISTORY)
     typed, quarantined = convert_or_quarantine(with_reason(text, bounds.fault()))
@@ -121,7 +139,7 @@ def migrate_history(
 
         warehouse.quarantined_text.overwrite(set_aside)
         if warehouse.history.exists():
-            replace_batches(warehouse, accepted, accepted.select("execution_date"))
+            add_missing_batches(warehouse, accepted)
         else:
             files.rename(staging.history.path, warehouse.history.path)
     return warehouse

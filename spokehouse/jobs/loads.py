@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse import schemas
-from spokehouse.jobs.history import note_changes, replace_batches
+from spokehouse.functions.times import Period
+from spokehouse.jobs.history import note_changes, replace_feed_batches
 from spokehouse.operators.forecast_feed import counted_items, delivered_rows, not_outdated, rejected_polls
+from spokehouse.operators.forecasts import CELL, ISSUE
+from spokehouse.operators.relational import union_batches
 from spokehouse.operators.station_feed import (
     StationDelivery,
     counted_elements,
@@ -19,7 +22,8 @@ from spokehouse.operators.station_feed import (
 from spokehouse.scratch import materialize, scratch_space
 from spokehouse.session import cached, run_together
 from spokehouse.sources.catalog import Warehouse
-from spokehouse.sources.tables import scan_table, store
+from spokehouse.sources.landing import read_forecast_pages, read_station_pages
+from spokehouse.sources.tables import store
 
 
 def receive_station_pages(
@@ -38,26 +42,33 @@ def receive_station_pages(
         )
 
 
-def load_station_feed(spark: SparkSession, source: str, target: str) -> Warehouse:
-    """Load the pages in `source` into the warehouse at `target`. A run replaces its own feed's batch."""
-    warehouse, pages = Warehouse(spark, target), scan_table(spark, source, schemas.STATION_PAGES)
-    receive_station_pages(warehouse, pages, lambda sound: replace_batches(warehouse, sound.rows, sound.batches))
+def load_station_feed(spark: SparkSession, source: str, target: str, period: Period | None = None) -> Warehouse:
+    """Load the pages in `source`, or those for the batch times in `period`, into the warehouse at `target`.
+
+    A run replaces its own feed's batch, and imported rows of that time whose feed is not known.
+    """
+    warehouse, pages = Warehouse(spark, target), read_station_pages(spark, source, period)
+    receive_station_pages(warehouse, pages, lambda sound: replace_feed_batches(warehouse, sound.rows, sound.batches))
     return warehouse
 
 
-def append_snapshot(spark: SparkSession, source: str, target: str) -> Warehouse:
-    """Append the runs in `source` that were started by hand, without a logical time.
-
-    Nothing is deleted, so running this twice stores the snapshots twice.
-    """
-    warehouse = Warehouse(spark, target)
-    manual = scan_table(spark, source, schemas.STATION_PAGES).where(F.isnull("logical_time"))
+def append_pages(warehouse: Warehouse, pages: DataFrame) -> None:
+    """Append the rows of the sound runs in `pages` to the history, leaving the stored ones untouched."""
 
     def append_rows(delivery: StationDelivery) -> None:
         note_changes(warehouse, delivery.batches)
         warehouse.history.append(delivery.rows)
 
-    receive_station_pages(warehouse, manual, append_rows)
+    receive_station_pages(warehouse, pages, append_rows)
+
+
+def append_snapshot(spark: SparkSession, source: str, target: str, period: Period | None = None) -> Warehouse:
+    """Append the runs in `source` that were started by hand, without a logical time, or those begun in `period`.
+
+    Nothing is deleted, so running this twice stores the snapshots twice.
+    """
+    warehouse = Warehouse(spark, target)
+    append_pages(warehouse, read_station_pages(spark, source, period).where(F.isnull("logical_time")))
     return warehouse
 
 
@@ -85,8 +96,17 @@ def replace_issue(warehouse: Warehouse, pages: DataFrame, keep_newer: bool = Fal
         )
 
 
-def load_forecast_feed(spark: SparkSession, source: str, target: str) -> Warehouse:
-    """Load the responses in `source` into the warehouse at `target`."""
+def load_forecast_feed(spark: SparkSession, source: str, target: str, period: Period | None = None) -> Warehouse:
+    """Load the responses in `source`, or those polled in `period`, into the warehouse at `target`."""
     warehouse = Warehouse(spark, target)
-    replace_issue(warehouse, scan_table(spark, source, schemas.FORECAST_PAGES))
+    replace_issue(warehouse, read_forecast_pages(spark, source, period))
     return warehouse
+
+
+def stored_batches(warehouse: Warehouse) -> DataFrame:
+    """One row per stored station batch and per stored forecast issue and cell, with its size and last load time."""
+    size = F.count("*").alias("row_count"), F.max("created_at").alias("last_loaded")
+    snapshots = warehouse.history.read().groupBy(F.lit("bike_realtime").alias("table_name"), "execution_date")
+    issues = warehouse.forecasts.read().groupBy(F.lit("weather_realtime").alias("table_name"), *ISSUE, *CELL)
+    batches = union_batches(snapshots.agg(*size, F.sum("bike_cnt").alias("total_bikes")), issues.agg(*size))
+    return batches.select("table_name", "execution_date", *ISSUE, *CELL, "row_count", "last_loaded", "total_bikes")

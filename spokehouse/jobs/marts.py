@@ -19,10 +19,29 @@ STATIONS_VIEW = "stg_bike_realtime"
 WEATHER_VIEW = "stg_weather"
 
 
+def _staging(history: DataFrame, forecasts: DataFrame, cell: Cell) -> dict[str, DataFrame]:
+    return {STATIONS_VIEW: stage_stations(history), WEATHER_VIEW: latest_forecasts(in_cell(forecasts, cell))}
+
+
+def _marts(warehouse: Warehouse) -> dict[str, DataFrame]:
+    return {
+        "dim_station": warehouse.dim_station.read(),
+        "fct_bike_status": warehouse.status_fact.read(),
+        "fct_bike_weather_hourly": warehouse.hourly_mart.read(),
+    }
+
+
+def relations(
+    warehouse: Warehouse, history: DataFrame, forecasts: DataFrame, cell: Cell = HOME_CELL
+) -> dict[str, DataFrame]:
+    """The two staging views over the raw tables and the warehouse's three marts, by name."""
+    return _staging(history, forecasts, cell) | _marts(warehouse)
+
+
 def expose_staging(history: DataFrame, forecasts: DataFrame, cell: Cell = HOME_CELL) -> None:
     """Make the staged readings and one cell's staged forecasts available to SQL in this session."""
-    stage_stations(history).createOrReplaceTempView(STATIONS_VIEW)
-    latest_forecasts(in_cell(forecasts, cell)).createOrReplaceTempView(WEATHER_VIEW)
+    for name, rows in _staging(history, forecasts, cell).items():
+        rows.createOrReplaceTempView(name)
 
 
 def write_marts(
@@ -67,16 +86,11 @@ def materialize_marts(
 
 def relation_counts(warehouse: Warehouse) -> DataFrame:
     """The number of rows that a reader finds in each staging view and each mart."""
-    relations = {
-        (STATIONS_VIEW, "view"): warehouse.spark.table(STATIONS_VIEW),
-        (WEATHER_VIEW, "view"): warehouse.spark.table(WEATHER_VIEW),
-        ("dim_station", "table"): warehouse.dim_station.read(),
-        ("fct_bike_status", "table"): warehouse.status_fact.read(),
-        ("fct_bike_weather_hourly", "table"): warehouse.hourly_mart.read(),
-    }
+    counted = {(name, "view"): warehouse.spark.table(name) for name in (STATIONS_VIEW, WEATHER_VIEW)}
+    counted |= {(name, "table"): rows for name, rows in _marts(warehouse).items()}
     return union_batches(
         *(
             rows.agg(F.lit(name).alias("relation_name"), F.lit(kind).alias("kind"), F.count("*").alias("row_count"))
-            for (name, kind), rows in relations.items()
+            for (name, kind), rows in counted.items()
         )
     )

@@ -1,15 +1,24 @@
-"""Handing the status fact to the relational database behind the dashboard."""
+"""Handing the marts and the forecasts to the relational database behind the dashboard."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.scratch import materialize, scratch_space
+from spokehouse import schemas
+from spokehouse.network import HOME_CELL, Cell
+from spokehouse.operators import monitoring
+from spokehouse.operators.forecasts import current_weather, in_cell
+from spokehouse.operators.relational import union_batches
+from spokehouse.scratch import materialize
 from spokehouse.session import local_folder, runs_in_one_process
-from spokehouse.sources.database import Database, DatabaseError
+from spokehouse.sources.database import Database
 
-# Session settings under this prefix name the database: `url`, and any JDBC property such as `user`.
+# Session settings under this prefix name the database: `url`, `connections`, and any JDBC property such as `user`.
 SETTING_PREFIX = "spark.spokehouse.jdbc."
 
+DIMENSION, FACT, HOURLY, FORECASTS = "dim_station", "fct_bike_status", "fct_bike_weather_hourly", "weather_realtime"
+
 
 def configured_database(spark: SparkSession) -> Database:
     """The database that the session's settings name.
@@ -23,26 +32,40 @@ def configured_database(spark: SparkSession) -> Database:
         if name.startswith(SETTING_PREFIX)
     }
     if "url" in settings:
-        return Database(settings.pop("url"), settings)
+        return Database(settings.pop("url"), settings, int(settings.pop("connections", Database.connections)))
     if runs_in_one_process(spark):
         return Database(f"jdbc:derby:{local_folder()}/database;create=true")
     raise RuntimeError(f"Set {SETTING_PREFIX}url to a database that all executors can reach.")
 
 
-def publish_status_fact(
-    fact: DataFrame, database: Database, table: str = "fct_bike_status", attempts: int = 3
-) -> DataFrame:
-    """Replace the content of `table`, and return its rows as read from the database in parallel.
+def publish_status_fact(fact: DataFrame, database: Database, table: str = FACT) -> DataFrame:
+    """Replace the content of `table`, and return its rows as read from the database in parallel."""
+    database.publish({table: fact})
+    return database.read_in_slices(fact.sparkSession, table, "created_at")
 
-    Each task commits on its own. One that is lost just after its commit is run again and doubles its
-    rows, so the table is counted afterwards, and published again if the count is off.
-    """
-    spark = fact.sparkSession
-    with scratch_space(spark):
-        fact = materialize(fact)
-        rows, first, last = fact.agg(F.count("*"), F.min("created_at"), F.max("created_at")).first()
-        for _ in range(attempts):
-            database.publish(fact, table)
-            if database.count(spark, table) == rows:
-                return database.read(spark, table, database.time_slices("created_at", first, last))
-    raise DatabaseError(f"{table} did not hold the {rows} published rows after {attempts} attempts.")
+
+def publish_dashboard_tables(
+    database: Database, dimension: DataFrame, fact: DataFrame, hourly: DataFrame, forecasts: DataFrame
+) -> None:
+    """Replace all four tables that the dashboard reads, in one transaction."""
+    forecasts = forecasts.select(*schemas.FORECASTS.names)
+    database.publish({DIMENSION: dimension, FACT: fact, HOURLY: hourly, FORECASTS: forecasts})
+
+
+def published_panels(spark: SparkSession, database: Database, as_of: datetime, cell: Cell = HOME_CELL) -> DataFrame:
+    """What the dashboard would draw from the database alone: by `panel`, its tables' sizes, map, chart and weather."""
+    sizes = [
+        F.struct(F.lit(table).alias("table_name"), F.lit(database.count(spark, table)).cast("long").alias("row_count"))
+        for table in (DIMENSION, FACT, HOURLY, FORECASTS)
+    ]
+    snapshot = monitoring.latest_snapshot(database.read_newest(spark, FACT, "created_at"))
+    weather = current_weather(in_cell(database.read(spark, FORECASTS), cell))
+    panels = {
+        "table": spark.range(1, numPartitions=1).select(F.inline(F.array(*sizes))),
+        "map": monitoring.station_map(snapshot, database.read_in_slices(spark, DIMENSION, "latitude")),
+        "chart": monitoring.trailing_hours(database.read(spark, HOURLY), as_of),
+        "weather": weather.agg(*(F.max(name).alias(name) for name in weather.columns)),
+    }
+    labelled = (rows.select(F.lit(panel).alias("panel"), "*") for panel, rows in panels.items())
+    with database.redacted_errors():
+        return materialize(union_batches(*labelled))

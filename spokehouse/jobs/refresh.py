@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse import schemas
+from spokehouse.jobs.summaries import count_summary, entry_summary, newest_entries
 from spokehouse.network import HOME_CELL, Cell
 from spokehouse.operators import stations, usage
 from spokehouse.operators.forecasts import hourly_weather
@@ -20,9 +21,25 @@ from spokehouse.sources.catalog import Warehouse
 def upsert_stations(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
     """Bring the stored station entries up to date, and return them with what happened to each."""
     table = warehouse.station_entries
-    before = materialize(table.read())
-    table.merge(stations.incoming_entries(incoming), stations.upsert_entries)
-    return stations.entry_actions(before, table.read())
+    with scratch_space(warehouse.spark) as keep:
+        before = materialize(table.read())
+        table.merge(stations.incoming_entries(incoming), stations.upsert_entries)
+        return keep(stations.entry_actions(before, table.read()))
+
+
+def start_hourly_mart(
+    warehouse: Warehouse, forecasts: DataFrame, forecast_tz: str = "UTC", cell: Cell = HOME_CELL
+) -> None:
+    """Build the hourly mart from the whole history, together with the summary that later updates start from."""
+    history = warehouse.history.read()
+    mart = usage.hourly_usage_weather(distinct_readings(history), forecasts, forecast_tz, cell)
+    spans = usage.day_spans(usage.batch_spans(as_readings(history)))
+    with scratch_space(warehouse.spark):
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.hourly_mart.overwrite(mart),
+            lambda: count_summary(warehouse).replace_days(warehouse.history.partitions(), spans),
+        )
 
 
 def refresh_hourly_mart(
@@ -30,45 +47,45 @@ def refresh_hourly_mart(
 ) -> None:
     """Update the stored hourly mart after the history's batches at `changed.execution_date` were replaced.
 
-    Usage is recomputed only for the affected hours. Every hour takes the newest weather, which costs one
-    row per hour.
+    Usage is recomputed only for the affected hours. Every hour is compared with its newest weather, which costs one
+    row per hour, and only the months in which either changed are written.
     """
     mart = warehouse.hourly_mart
     with scratch_space(warehouse.spark):
-        hours, recomputed = _recomputed_hours(warehouse, changed)
+        (hours, recomputed), weather = run_together(
+            warehouse.spark,
+            lambda: _recomputed_hours(warehouse, changed),
+            lambda: materialize(hourly_weather(forecasts, cell)),
+        )
 
-        def revised(stored: DataFrame) -> DataFrame:
-            kept = without(stored, hours).select("datum_hour", *schemas.USAGE.names)
-            return usage.attach_weather(kept.unionByName(recomputed), hourly_weather(forecasts, cell), forecast_tz)
+        def with_newest_weather(rows: DataFrame) -> DataFrame:
+            return usage.attach_weather(rows.select("datum_hour", *schemas.USAGE.names), weather, forecast_tz)
 
-        mart.rewrite(mart.partitions() | mart.partitions_of(hours), revised)
+        other_weather = without(with_newest_weather(mart.read()), mart.read())
+        months = mart.partitions_of(hours.union(other_weather.select("datum_hour")))
+        mart.rewrite(months, lambda stored: with_newest_weather(union_batches(without(stored, hours), recomputed)))
 
 
 def _recomputed_hours(warehouse: Warehouse, changed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The affected hours, and the usage of those that still have readings.
 
     A station's neighbouring readings can lie any time away, so the rest of the history takes part as spans:
-    by hour on the days that have to be read, and from the stored day spans on all others.
+    by hour on the days that have to be read, and from the stored summary on all others.
     """
-    history, summaries = warehouse.history, warehouse.day_spans
+    history, summary = warehouse.history, count_summary(warehouse)
 
     def hour_spans_of(days: set[str]) -> DataFrame:
         return usage.hour_spans(as_readings(history.read(days)))
 
-    def day_spans_except(days: set[str]) -> DataFrame:
-        return summaries.read(summaries.partitions() - days)
-
-    outdated = history.partitions_of(changed) | (history.partitions() - summaries.partitions())
+    outdated = history.partitions_of(changed) | (history.partitions() - summary.days.partitions())
     by_hour = materialize(hour_spans_of(outdated))
-    summaries.rewrite(outdated, lambda _: usage.day_spans(by_hour))
-    hours = materialize(usage.affected_hours(by_hour.unionByName(day_spans_except(outdated)), changed))
+    summary.replace_days(outdated, usage.day_spans(by_hour))
+    hours = materialize(usage.affected_hours(by_hour.unionByName(summary.read(outdated)), changed))
 
     days = history.partitions_of(hours.toDF("execution_date"))
     rows = usage.in_hours(history.read_around(usage.hour_bounds(hours, "execution_date")), "execution_date", hours)
-    by_hour = by_hour.unionByName(hour_spans_of(days - outdated))
-    other_hours = usage.outside_hours(by_hour, "first_seen", hours)
-    spans = union_batches(usage.batch_spans(as_readings(rows)), other_hours, day_spans_except(outdated | days))
-    return hours, usage.hourly_usage(distinct_readings(rows), spans)
+    other_hours = usage.outside_hours(by_hour.unionByName(hour_spans_of(days - outdated)), "first_seen", hours)
+    return hours, usage.hourly_usage(distinct_readings(rows), other_hours, summary.read(outdated | days))
 
 
 def refresh_marts(
@@ -76,17 +93,19 @@ def refresh_marts(
 ) -> None:
     """Update all marts and the quality report for the batches that changed since the last refresh.
 
-    The history is read only on the days that this affects. The dimension and the report come from summaries
-    by day and by batch. Days that have no summary yet count as changed, so the first refresh of a warehouse
-    takes in its whole history.
+    The history is read only on the days that this affects. The dimension and the report come from summaries.
+    Days that have no summary yet count as changed, so the first refresh of a warehouse takes in its whole history.
+    It replaces what the marts held before without emptying them first.
     """
-    history, entries, faults = warehouse.history, warehouse.day_entries, warehouse.batch_faults
-    if not entries.partitions():
-        for table in (warehouse.status_fact, warehouse.hourly_mart, warehouse.day_spans, faults):
-            table.clear()
-    unseen = history.read(history.partitions() - entries.partitions()).select("execution_date")
+    history, entries, faults = warehouse.history, entry_summary(warehouse), warehouse.batch_faults
+    unseen = history.read(history.partitions() - entries.days.partitions())
+    changes = [warehouse.changed_batches.read(), unseen.select("execution_date")]
+    if not entries.days.partitions():
+        count_summary(warehouse).clear()
+        served = {"created_at": warehouse.status_fact, "datum_hour": warehouse.hourly_mart, "execution_date": faults}
+        changes += [table.read().select(time).toDF("execution_date") for time, table in served.items()]
     with scratch_space(warehouse.spark):
-        times = materialize(warehouse.changed_batches.read().union(unseen).distinct())
+        times = materialize(union_batches(*changes).distinct())
         days, staged = history.partitions_of(times), distinct_readings(history.lookup(times))
         run_together(
             warehouse.spark,
@@ -95,10 +114,12 @@ def refresh_marts(
             lambda: refresh_hourly_mart(warehouse, times, forecasts, forecast_tz, cell),
         )
 
-    # A day's entries mark it as taken in, so they are written after everything else that reads it.
-    readings = as_readings(history.read(days)).withColumn("day", F.col("created_at").cast("date"))
-    entries.rewrite(days, lambda _: stations.station_entries(readings, within=["day"]))
-    dimension = stations.station_dimension(entries.read().withColumnRenamed("last_seen", "created_at"))
-    warehouse.dim_station.overwrite(dimension)
-    warehouse.quality_report.overwrite(summarize_faults(faults.read(), as_of))
+        # A day's entries mark it as taken in, so they are written after everything else that reads it.
+        readings = as_readings(history.read(days)).withColumn("day", F.col("created_at").cast("date"))
+        entries.replace_days(days, stations.station_entries(readings, within=["day"]))
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.dim_station.overwrite(newest_entries(entries.read())),
+        lambda: warehouse.quality_report.overwrite(summarize_faults(faults.read(), as_of)),
+    )
     warehouse.changed_batches.clear()

@@ -1,20 +1,34 @@
 """Data checks. They report faults and never block a load."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, NumericType, TimestampNTZType
 
 from spokehouse.functions.times import moment
 from spokehouse.functions.weather import CATEGORIES
 from spokehouse.operators.forecasts import CELL, ISSUE, TARGET, numeric_value, target_time
+from spokehouse.operators.relational import union_batches
 
 # How far a batch time may run ahead of the clock.
 CLOCK_TOLERANCE = timedelta(minutes=10)
 
+# The checks, with the column types to which each applies.
+CHECKED_TYPES = {"unique": DataType, "not_null": DataType, "non_negative": NumericType, "not_future": TimestampNTZType}
 
-def _is_future(time: str, as_of: datetime, tolerance: timedelta = CLOCK_TOLERANCE) -> Column:
-    return F.coalesce(F.col(time) > moment(as_of + tolerance), F.lit(False))
+
+def _is_future(time: str, as_of: datetime) -> Column:
+    return F.coalesce(F.col(time) > moment(as_of + CLOCK_TOLERANCE), F.lit(False))
+
+
+def _fails(check: str, column: str, as_of: datetime | None = None) -> Column:
+    """Whether a row fails one of the checks that look at single rows."""
+    if check == "not_future":
+        return _is_future(column, as_of)
+    return {"not_null": F.isnull(column), "non_negative": F.col(column) < 0}[check]
 
 
 def _total(amount: Column | str) -> Column:
@@ -33,28 +47,57 @@ def check_unique(rows: DataFrame, column: str) -> DataFrame:
 
 def check_not_null(rows: DataFrame, column: str) -> DataFrame:
     """The rows in which `column` is null."""
-    return rows.where(F.col(column).isNull())
+    return rows.where(_fails("not_null", column))
 
 
 def check_non_negative(rows: DataFrame, column: str) -> DataFrame:
     """The rows in which `column` is below 0."""
-    return rows.where(F.col(column) < 0)
+    return rows.where(_fails("non_negative", column))
+
+
+def check_not_future(rows: DataFrame, column: str, as_of: datetime) -> DataFrame:
+    """The rows in which `column` is more than the `CLOCK_TOLERANCE` after `as_of`."""
+    return rows.where(_fails("not_future", column, as_of))
+
+
+def failing(rows: DataFrame, column: str, check: str, as_of: datetime) -> DataFrame:
+    """The result of the check that has the name `check`."""
+    checks = {
+        "unique": check_unique,
+        "not_null": check_not_null,
+        "non_negative": check_non_negative,
+        "not_future": partial(check_not_future, as_of=as_of),
+    }
+    return checks[check](rows, column)
+
+
+def count_failures(rows: DataFrame, checks: Sequence[tuple[str, str]], as_of: datetime) -> DataFrame:
+    """For each pair of check and column, the `checked_rows`, the number of `failing` ones and whether it `passed`.
+
+    All checks on single rows share one pass. Each `unique` check groups by its column in another.
+    """
 
+    def report(source: DataFrame, size: Column, failures: dict[tuple[str, str], Column]) -> DataFrame:
+        checked = _total(size).alias("checked_rows")
+        return _report(source, [([*_check(*check), checked], fails.cast("int")) for check, fails in failures.items()])
 
-def check_not_future(
-    rows: DataFrame, column: str, as_of: datetime, tolerance: timedelta = CLOCK_TOLERANCE
-) -> DataFrame:
-    """The rows in which `column` is more than `tolerance` after `as_of`."""
-    return rows.where(_is_future(column, as_of, tolerance))
+    reports, row_checks = [], {}
+    for check, column in checks:
+        if check == "unique":
+            is_repeated = F.isnotnull(column) & (F.col("count") > 1)
+            reports.append(report(rows.groupBy(column).count(), F.col("count"), {(check, column): is_repeated}))
+        else:
+            row_checks[check, column] = _fails(check, column, as_of)
+    return union_batches(*reports, *([report(rows, F.lit(1), row_checks)] if row_checks else []))
 
 
 def quality_violations(staged: DataFrame, as_of: datetime) -> DataFrame:
     """One row per reading and row-level check that it fails, found in a single pass."""
+    on_columns = [("not_null", "station_id"), ("non_negative", "rack_count"), ("not_future", "created_at")]
     checks = {
-        ("not_null", "bike_status_id"): F.isnull("station_id") | F.isnull("created_at"),
-        ("not_null", "station_id"): F.isnull("station_id"),
-        ("non_negative", "rack_count"): F.col("rack_count") < 0,
-        ("not_future", "created_at"): _is_future("created_at", as_of),
+        # Asking for the key's two parts lets the scan skip rows without building the key.
+        ("not_null", "bike_status_id"): _fails("not_null", "station_id") | _fails("not_null", "created_at"),
+        **{check: _fails(*check, as_of) for check in on_columns},
     }
     fails_any = F.lit(False)
     for fails in checks.values():
@@ -66,13 +109,13 @@ def quality_violations(staged: DataFrame, as_of: datetime) -> DataFrame:
 def batch_faults(staged: DataFrame) -> DataFrame:
     """The readings and faults of each batch time. No check looks across batches, so the counts add up."""
     keys = staged.groupBy("station_id", F.col("created_at").alias("execution_date")).agg(
-        F.count("*").alias("readings"), F.count_if(F.col("rack_count") < 0).alias("negative_racks")
+        F.count("*").alias("readings"), F.count_if(_fails("non_negative", "rack_count")).alias("negative_racks")
     )
     has_key = F.col("station_id").isNotNull() & F.col("execution_date").isNotNull()
     return keys.groupBy("execution_date").agg(
         F.sum("readings").alias("readings"),
         F.count_if(has_key & (F.col("readings") > 1)).alias("duplicate_keys"),
-        _total(F.when(F.isnull("station_id"), F.col("readings"))).alias("null_ids"),
+        _total(F.when(_fails("not_null", "station_id"), F.col("readings"))).alias("null_ids"),
         F.sum("negative_racks").alias("negative_racks"),
     )
 

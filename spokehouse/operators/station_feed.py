@@ -7,7 +7,7 @@ batch time, and is taken whole from its newest sound run.
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse import schemas
@@ -24,7 +24,7 @@ from spokehouse.functions.payloads import (
 from spokehouse.functions.times import parse_iso_time
 from spokehouse.operators.conversion import convert_or_quarantine, with_reason
 from spokehouse.operators.relational import first_per_key, without
-from spokehouse.scratch import materialize
+from spokehouse.scratch import materialize, self_contained
 
 RUN = ("feed_id", "logical_time", "run_at")
 BATCH = ("feed_id", "execution_date")
@@ -45,14 +45,15 @@ def read_responses(pages: DataFrame) -> DataFrame:
     )
 
 
-def _fault() -> Column:
+def page_fault() -> Column:
+    """Why a row of `read_responses` is unusable whatever it says, or null."""
     return delivery_fault(F.col("http_status"), F.col("is_json"))
 
 
 def classify_responses(pages: DataFrame) -> DataFrame:
     """One row per response with its `status`, so that failures which load nothing can be seen."""
     status = F.coalesce(
-        _fault(),
+        page_fault(),
         F.when(F.col("code") != STATION_SUCCESS_CODE, "api_error")
         .when(~F.col("has_envelope"), "no_envelope")
         .when(F.isnull("elements"), "no_rows")
@@ -98,6 +99,7 @@ def parse_station_pages(responses: DataFrame) -> DataFrame:
     )
 
 
+@self_contained
 def field_drift(responses: DataFrame) -> DataFrame:
     """Which fields each feed sends, how often and since when, from `distinct_responses`."""
     # Every element also counts under a null name, which gives each feed's total in the same pass.
@@ -127,9 +129,19 @@ def field_drift(responses: DataFrame) -> DataFrame:
     )
 
 
+def batch_time() -> Column:
+    """A page's logical time in UTC or, for a run without one, the start of the run."""
+    return F.coalesce(parse_iso_time(F.col("logical_time")), "run_at")
+
+
 def stamp_batch(pages: DataFrame) -> DataFrame:
-    """Add `execution_date`: the logical time in UTC or, for a run without one, the start of the run."""
-    return pages.withColumn("execution_date", F.coalesce(parse_iso_time(F.col("logical_time")), "run_at"))
+    """Add the `batch_time` as `execution_date`."""
+    return pages.withColumn("execution_date", batch_time())
+
+
+def counted_pages(pages: DataFrame) -> DataFrame:
+    """`read_responses` for the last response to each page of each run, with its `execution_date`."""
+    return read_responses(stamp_batch(first_per_key(pages, [*RUN, "start_index"], [F.desc("response_id")])))
 
 
 def counted_elements(pages: DataFrame) -> DataFrame:
@@ -137,9 +149,8 @@ def counted_elements(pages: DataFrame) -> DataFrame:
 
     Each row also says how its page fared. A page without elements has one row with a null `item_no`.
     """
-    last = stamp_batch(first_per_key(pages, [*RUN, "start_index"], [F.desc("response_id")]))
-    page = [*schemas.RUN_KEY.names, "response_id", "start_index", "has_envelope", _fault().alias("page_fault")]
-    elements = _elements(read_responses(last), *page, explode=F.posexplode_outer)
+    page = [*schemas.RUN_KEY.names, "response_id", "start_index", "has_envelope", page_fault().alias("page_fault")]
+    elements = _elements(counted_pages(pages), *page, explode=F.posexplode_outer)
     parsed = elements.withColumn("element", known_fields(F.col("element"), STATION_FIELDS.values()))
     return with_reason(normalize_stations(parsed.select("*", "element.*").drop("element")))
 
@@ -154,7 +165,7 @@ def judge_runs(elements: DataFrame) -> DataFrame:
         F.min("page_fault"),
         F.when(first_page_is_sound.isNull(), "no_first_page")
         .when(~first_page_is_sound, "no_envelope")
-        .when(F.count("item_no") == 0, "empty"),
+        .when(F.count("item_no") == 0, "no_rows"),
     )
     pages = elements.where(F.isnull("item_no") | (F.col("item_no") == 1))
     runs = pages.groupBy(*schemas.RUN_KEY.names).agg(
@@ -166,6 +177,31 @@ def judge_runs(elements: DataFrame) -> DataFrame:
     return winners.unionByName(losers).drop("response_id")
 
 
+@self_contained
+def run_outcomes(pages: DataFrame) -> DataFrame:
+    """One row per run: whether it `won`, `lost` or was `dropped`, why, what it loaded, and which run won its batch."""
+    run = schemas.RUN_KEY.names
+    page = [*run, "response_id", "start_index", "has_envelope", "page_fault"]
+    tallies = materialize(
+        counted_elements(pages)
+        .groupBy(*page)
+        .agg(F.min("item_no").alias("item_no"), F.count("item_no").alias("elements"), F.count("reason").alias("bad"))
+    )
+    verdicts = judge_runs(tallies).withColumn("has_won", F.isnull("reason"))
+    runs = tallies.unionByName(verdicts, allowMissingColumns=True).groupBy(*run)
+    reason, has_won, elements, bad = F.max("reason"), F.max("has_won"), F.sum("elements"), F.sum("bad")
+    outcomes = runs.agg(
+        F.when(has_won, "won").when(reason.isin("no_rows", "superseded"), "lost").otherwise("dropped").alias("outcome"),
+        F.coalesce(reason, F.lit("newest")).alias("reason"),
+        F.count("start_index").alias("pages"),
+        elements.alias("elements"),
+        F.when(has_won, elements - bad).otherwise(0).alias("loaded_rows"),
+        F.when(has_won, bad).otherwise(0).alias("quarantined_rows"),
+    )
+    winner = F.max(F.when(F.col("outcome") == "won", F.col("run_at"))).over(Window.partitionBy(*BATCH))
+    return outcomes.withColumn("winner_run_at", winner)
+
+
 @dataclass(frozen=True)
 class StationDelivery:
     """What a set of pages amounts to."""

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spokehouse.functions.occupancy import fall, is_empty, is_full, utilization
-from spokehouse.functions.times import HOUR, hour_start, local_time, moment
+from spokehouse.functions.times import HOUR, hour_start, local_time, moment, utc_wall_time
 from spokehouse.network import BATCH_INTERVAL, HOME_CELL, Cell
 from spokehouse.operators.forecasts import CELL, hourly_weather
 from spokehouse.operators.relational import broadcast_if_small, matching, repeat_rows, union_batches, without
@@ -51,34 +51,49 @@ def _spans_in_order() -> WindowSpec:
     return Window.partitionBy("station_id").orderBy(F.asc_nulls_last("first_seen"))
 
 
-def batch_spans(readings: DataFrame) -> DataFrame:
-    """One span per station and batch time. Repeated readings make no difference."""
+def batch_spans(readings: DataFrame, **totals: Column) -> DataFrame:
+    """One span per station and batch time, with any further `totals`. Repeats do not change a span."""
     spans = readings.groupBy("station_id", "created_at").agg(
         F.min("bike_count").alias("opening"),
         F.when(~F.max(F.isnull("bike_count")), F.max("bike_count")).alias("closing"),
+        *(total.alias(name) for name, total in totals.items()),
     )
-    time = F.col("created_at")
-    return spans.select("station_id", time.alias("first_seen"), time.alias("last_seen"), "opening", "closing")
+    ends = (F.col("created_at").alias(end) for end in ("first_seen", "last_seen"))
+    return spans.select("station_id", *ends, "opening", "closing", *totals)
+
+
+def _rated_spans(staged: DataFrame) -> DataFrame:
+    return batch_spans(staged, rate_sum=F.sum(_utilization()), rates=F.count(_utilization()))
+
+
+def _usage() -> list[Column]:
+    return [
+        F.try_divide(F.sum("rate_sum"), F.sum("rates")).alias("avg_utilization_rate"),
+        F.sum("rentals").alias("estimated_rentals"),
+    ]
 
 
 def hour_spans(readings: DataFrame) -> DataFrame:
     """One span per station and hour. It can stand in for that hour while other hours are recomputed."""
-    time, bikes = F.col("created_at"), F.col("bike_count")
-    single = readings.withColumns({"first_seen": time, "last_seen": time, "opening": bikes, "closing": bikes})
-    return _joined_spans(single, hour_start(time))
+    return joined_spans(batch_spans(readings), hour_start(F.col("first_seen")))
 
 
 def day_spans(spans: DataFrame) -> DataFrame:
     """One span per station and day, from shorter ones."""
-    return _joined_spans(spans, F.col("first_seen").cast("date"))
+    return joined_spans(spans, F.col("first_seen").cast("date"))
 
 
-def _joined_spans(spans: DataFrame, period: Column) -> DataFrame:
-    ends = spans.groupBy("station_id", period).agg(
-        F.min(F.struct("first_seen", F.isnull("opening"), "opening")).alias("first"),
-        F.max(F.struct("last_seen", F.isnull("closing"), "closing")).alias("last"),
-    )
-    return ends.select("station_id", "first.first_seen", "last.last_seen", "first.opening", "last.closing")
+def joined_spans(spans: DataFrame, period: Column | None = None) -> DataFrame:
+    """One span per station, or per station and `period`, from spans that do not overlap."""
+    order = F.coalesce("first_seen", moment(datetime.max))
+    ends = {
+        "first_seen": F.min("first_seen"),
+        "last_seen": F.max("last_seen"),
+        "opening": F.min_by("opening", order),
+        "closing": F.max_by("closing", order),
+    }
+    keys = ["station_id"] if period is None else ["station_id", period.alias("period")]
+    return spans.groupBy(*keys).agg(*(end.alias(name) for name, end in ends.items())).drop("period")
 
 
 def span_rentals(spans: DataFrame) -> DataFrame:
@@ -90,14 +105,23 @@ def previous_count(staged: DataFrame) -> DataFrame:
     """Every reading's station, time and count, with the count before it and the rentals in between.
 
     Readings that agree in all three are sorted as one row. The first of them follows another count; the
-    others follow their own, and are put back without passing through the window.
+    others follow their own, and are put back without passing through the window. Each month of a station is
+    sorted apart, and only its first and last row meet those of the other months.
     """
-    # The filter removes nothing. It keeps the count in both uses below, so that they share their shuffles.
+    # The filter removes nothing. It keeps the count in all uses below, so that they share their shuffles.
     tallies = staged.groupBy("station_id", "created_at", "bike_count").count().where(F.col("count") > 0)
-    in_order = Window.partitionBy("station_id").orderBy(
-        F.asc_nulls_last("created_at"), F.asc_nulls_last("bike_count")
+    order = F.asc_nulls_last("created_at"), F.asc_nulls_last("bike_count")
+    in_month = Window.partitionBy("station_id", "month").orderBy(*order)
+    months = tallies.withColumn("month", F.last_day("created_at")).withColumns(
+        {
+            "prev_bike_cnt": F.lag("bike_count").over(in_month),
+            "opens": F.lag("count").over(in_month).isNull(),
+            "closes": F.lead("count").over(in_month).isNull(),
+        }
     )
-    firsts = tallies.withColumn("prev_bike_cnt", F.lag("bike_count").over(in_order))
+    across_months = F.lag("bike_count").over(Window.partitionBy("station_id").orderBy(*order))
+    openers = months.where("opens OR closes").withColumn("prev_bike_cnt", across_months).where("opens")
+    firsts = months.where("NOT opens").union(openers).drop("month", "opens", "closes")
     others = repeat_rows(tallies, F.col("count") - 1, "copy").withColumn("prev_bike_cnt", F.col("bike_count"))
     readings = firsts.unionByName(others.drop("copy")).drop("count")
     return readings.withColumn("rentals", fall(F.col("prev_bike_cnt"), F.col("bike_count")))
@@ -116,15 +140,13 @@ def estimated_rentals(spans: DataFrame) -> DataFrame:
     return hours.agg(F.sum("rentals").alias("estimated_rentals"))
 
 
-def hourly_usage(staged: DataFrame, spans: DataFrame | None = None) -> DataFrame:
-    """Utilization and rentals for each hour of `staged`. Readings without a time form one hour.
+def hourly_usage(staged: DataFrame, *other_spans: DataFrame) -> DataFrame:
+    """Utilization and rentals for each hour of `staged`, in one scan. Readings without a time form one hour.
 
-    When `staged` is only a part of the history, `spans` has to cover the whole of it.
+    When `staged` is only some hours of the history, `other_spans` have to cover all the others.
     """
-    rentals = estimated_rentals(batch_spans(staged) if spans is None else spans)
-    same_hour = F.col("datum_hour").eqNullSafe(F.col("rental_hour"))
-    usage = hourly_utilization(staged).join(rentals.withColumnRenamed("datum_hour", "rental_hour"), same_hour)
-    return usage.select("datum_hour", "avg_utilization_rate", "estimated_rentals")
+    spans = span_rentals(union_batches(_rated_spans(staged), *other_spans))
+    return spans.where(F.isnotnull("rates")).groupBy(datum_hour("first_seen")).agg(*_usage())
 
 
 def attach_weather(hours: DataFrame, weather: DataFrame, forecast_tz: str) -> DataFrame:
@@ -149,29 +171,26 @@ def hourly_usage_weather(
     return attach_weather(hourly_usage(staged), hourly_weather(forecasts, cell), forecast_tz)
 
 
+def utilization_weather_since(
+    staged: DataFrame, forecasts: DataFrame, since: datetime, cell: Cell = HOME_CELL
+) -> DataFrame:
+    """The main mart without its rentals, from the hour of `since` on. Nothing older is read from either table."""
+    first_hour = utc_wall_time(since).replace(minute=0, second=0, microsecond=0)
+    hours = hourly_utilization(staged.where(F.col("created_at") >= moment(first_hour))).drop("readings")
+    weather = hourly_weather(forecasts.where(F.col("fcst_date") >= f"{first_hour:%Y%m%d}"), cell)
+    return attach_weather(hours, weather, "UTC")
+
+
 def cell_hourly_usage(staged: DataFrame, cells: DataFrame) -> DataFrame:
     """Usage for each grid cell and hour. `cells` gives the `nx` and `ny` of each `station_id`."""
     known = staged.where(F.col("station_id").isNotNull() & F.col("created_at").isNotNull())
-    spans = known.groupBy("station_id", F.col("created_at").alias("first_seen")).agg(
-        F.min("bike_count").alias("opening"),
-        F.when(~F.max(F.isnull("bike_count")), F.max("bike_count")).alias("closing"),
-        F.sum(_utilization()).alias("rate_sum"),
-        F.count(_utilization()).alias("rates"),
-    )
     station_hours = (
-        span_rentals(spans)
+        span_rentals(_rated_spans(known))
         .groupBy("station_id", datum_hour("first_seen"))
         .agg(*(F.sum(name).alias(name) for name in ("rate_sum", "rates", "rentals")))
     )
-    return (
-        station_hours.join(cells, "station_id")
-        .groupBy(*CELL, "datum_hour")
-        .agg(
-            F.count("*").alias("stations"),
-            F.try_divide(F.sum("rate_sum"), F.sum("rates")).alias("avg_utilization_rate"),
-            F.sum("rentals").alias("estimated_rentals"),
-        )
-    )
+    cell_hours = station_hours.join(cells, "station_id").groupBy(*CELL, "datum_hour")
+    return cell_hours.agg(F.count("*").alias("stations"), *_usage())
 
 
 def affected_hours(spans: DataFrame, changed: DataFrame) -> DataFrame:

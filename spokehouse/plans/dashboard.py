@@ -1,13 +1,13 @@
 """The panels of the monitoring dashboard."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.jobs.dashboard import refresh_dashboard
 from spokehouse.network import HOME_CELL, Cell
 from spokehouse.operators import forecasts, monitoring
-from spokehouse.operators.usage import hourly_usage_weather
+from spokehouse.operators.usage import hourly_usage_weather, utilization_weather_since
 from spokehouse.plans.inputs import DEFAULT_AS_OF, Inputs, warehouse_at
 
 
@@ -16,7 +16,7 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Write every panel, and return the header: freshness, fleet figures and weather."""
     inputs, folder = Inputs(spark, data_dir), warehouse_at(spark, target).path("dashboard")
-    hourly = hourly_usage_weather(inputs.staged, inputs.forecasts)
+    hourly = utilization_weather_since(inputs.staged, inputs.forecasts, as_of - timedelta(hours=monitoring.CHART_HOURS))
     return refresh_dashboard(inputs.fact, inputs.dimension, hourly, inputs.forecasts, folder, as_of)["header"]
 
 
@@ -66,11 +66,12 @@ def station_preview(spark: SparkSession, data_dir: str, n: int = 100) -> DataFra
 
 
 def trailing_day_chart(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, hours: int = 24
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, hours: int = monitoring.CHART_HOURS
 ) -> DataFrame:
     """Recent utilization against temperature, with the wet hours marked."""
     inputs = Inputs(spark, data_dir)
-    return monitoring.trailing_chart(hourly_usage_weather(inputs.staged, inputs.forecasts), as_of, hours)
+    hourly = utilization_weather_since(inputs.staged, inputs.forecasts, as_of - timedelta(hours=hours))
+    return monitoring.trailing_chart(hourly, as_of, hours)
 
 
 def ordered_series(spark: SparkSession, data_dir: str, descending: bool = True) -> DataFrame:

@@ -10,7 +10,7 @@ from spokehouse.plans.inputs_sql import (
     forecast_time,
     integer,
 )
-from spokehouse.plans.marts_sql import HOURLY_USAGE_WEATHER_SQL
+from spokehouse.plans.marts_sql import HOURLY_USAGE_WEATHER_SQL, RELATION_COUNTS_SQL
 
 FRESHNESS_SQL = f"""
 SELECT max(created_at) AS last_update, floor(epoch({AS_OF} - last_update))::BIGINT AS age_seconds,
@@ -107,3 +107,11 @@ SELECT nx, ny, base_date, base_time, fcst_timestamp, max(number) FILTER (categor
 FROM first_hours
 GROUP BY nx, ny, base_date, base_time, fcst_timestamp
 """
+
+PUBLISHED_PANELS_SQL = f"""
+SELECT 'table' AS panel, relation_name AS table_name, row_count FROM ({RELATION_COUNTS_SQL}) WHERE kind = 'table'
+UNION ALL BY NAME SELECT 'table' AS panel, 'weather_realtime' AS table_name, count(*) AS row_count FROM weather_realtime
+UNION ALL BY NAME SELECT 'map' AS panel, * FROM ({STATION_MAP_SQL})
+UNION ALL BY NAME SELECT 'chart' AS panel, * EXCLUDE (place, is_wet) FROM ({TRAILING_DAY_CHART_SQL})
+UNION ALL BY NAME SELECT 'weather' AS panel, max(COLUMNS(*)) FROM ({CURRENT_WEATHER_SQL})
+"""

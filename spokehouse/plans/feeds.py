@@ -6,29 +6,85 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse import schemas
+from spokehouse.functions.times import Period, hour_start
 from spokehouse.jobs import fetch, loads
+from spokehouse.jobs.alerts import write_feed_alerts
 from spokehouse.jobs.cycle import run_station_cycle
 from spokehouse.jobs.history import write_forecasts, write_monthly
 from spokehouse.operators import forecast_feed, station_feed
-from spokehouse.operators.forecasts import with_due_issue
+from spokehouse.operators.forecasts import ISSUE, with_due_issue
 from spokehouse.plans.inputs import DEFAULT_AS_OF, Inputs, warehouse_at
+from spokehouse.session import run_together
+from spokehouse.sources import feeds, landing
 from spokehouse.sources.catalog import raw_path
-from spokehouse.sources.feeds import recorded_forecast_service, recorded_runs, recorded_station_service
+from spokehouse.streaming.polling import FeedPoller
+
+# The hours around `DEFAULT_AS_OF` that a load of a range takes unless told otherwise.
+DEFAULT_PERIOD = Period(datetime(2024, 3, 2, 23, 30), datetime(2024, 3, 3, 2, 30))
 
 
 def paged_station_fetch(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Fetch every recorded run of the station feed page by page, land it, and report on each page."""
-    pages = Inputs(spark, data_dir).raw("station_pages")
-    landing = warehouse_at(spark, target).station_landing
-    return fetch.fetch_station_pages(recorded_runs(pages), recorded_station_service(pages), landing)
+    pages, folder = Inputs(spark, data_dir).raw("station_pages"), warehouse_at(spark, target).station_landing
+    log = fetch.fetch_station_pages(feeds.recorded_runs(pages), feeds.recorded_station_service(pages), folder)
+    return log.drop("reason")
 
 
 def forecast_fetch(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Fetch each recorded issue for every cell that has stations, land it, and report on each request."""
+    inputs, warehouse = Inputs(spark, data_dir), warehouse_at(spark, target)
+    pages = inputs.raw("forecast_pages")
+    requests = feeds.forecast_requests(inputs.cells, with_due_issue(pages, F.col("polled_at")).select(*ISSUE))
+    return fetch.fetch_forecasts(requests, feeds.recorded_forecast_service(pages), warehouse).drop("reason")
+
+
+def live_feed_polling(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Run the poller against the recorded feeds, at every time for which either was asked, and return its log.
+
+    The `poll` command runs the same poller on the clock against the live feeds.
+    """
     inputs = Inputs(spark, data_dir)
-    pages, landing = inputs.raw("forecast_pages"), warehouse_at(spark, target).forecast_landing
-    issues = with_due_issue(pages, F.col("polled_at"))
-    return fetch.fetch_forecasts(inputs.cells, issues, recorded_forecast_service(pages), landing)
+    pages, polls = inputs.raw("station_pages"), inputs.raw("forecast_pages")
+    services = feeds.recorded_schedule(pages), feeds.recorded_forecast_service(polls, hourly=True)
+    poller = FeedPoller(warehouse_at(spark, target), feeds.recorded_feeds(pages, pages), lambda: inputs.cells, *services)
+    scheduled = inputs.stream("station_pages").dropna(subset="logical_time").select(station_feed.batch_time())
+    ticks = scheduled.union(inputs.stream("forecast_pages").select("polled_at")).toDF("tick")
+    poller.start(ticks, every=None).awaitTermination()
+    return poller.log.read()
+
+
+def one_off_fetch_load(
+    spark: SparkSession, data_dir: str, target: str | None = None, fetched_at: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Store the history, fetch each recorded feed once as it stood at `fetched_at`, and return the longer history."""
+    inputs, warehouse = Inputs(spark, data_dir), warehouse_at(spark, target)
+    write_monthly(warehouse, inputs.history)
+    answering = feeds.recording_at(inputs.raw("station_pages"), fetched_at)
+    station_feeds = feeds.recorded_feeds(inputs.raw("station_pages"), answering)
+    fetch.fetch_and_append(warehouse, station_feeds, feeds.recorded_station_service(answering), fetched_at)
+    return warehouse.history.read().select(*schemas.HISTORY.names)
+
+
+def forecast_cycle(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store the forecasts, run the forecast cycle for every recorded hour, and return the table."""
+    inputs, warehouse = Inputs(spark, data_dir), warehouse_at(spark, target)
+    write_forecasts(warehouse, inputs.forecasts)
+    polls = inputs.raw("forecast_pages")
+    hours = polls.select(hour_start(F.col("polled_at")).alias("due_at"))
+    fetch.run_forecast_cycle(warehouse, inputs.dimension, hours, feeds.recorded_forecast_service(polls, hourly=True))
+    return warehouse.forecasts.read().select(*schemas.FORECASTS.names)
+
+
+def station_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each run of the station feed won, lost or was dropped, why, and what it loaded."""
+    return station_feed.run_outcomes(Inputs(spark, data_dir).raw("station_pages"))
+
+
+def feed_failure_alerts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write an alert for each scheduled fetch that failed and was not saved by its retry, and return the table."""
+    inputs, warehouse = Inputs(spark, data_dir), warehouse_at(spark, target)
+    write_feed_alerts(warehouse, inputs.raw("station_pages"), inputs.raw("forecast_pages"))
+    return warehouse.feed_alerts.read()
 
 
 def station_response_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,11 +146,36 @@ def manual_snapshot_append(spark: SparkSession, data_dir: str, target: str | Non
     )
 
 
+def landed_range_load(
+    spark: SparkSession, data_dir: str, target: str | None = None, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
+    """Store the raw tables, land all responses, load only those of `period`, and count each stored batch."""
+    inputs, warehouse = Inputs(spark, data_dir), warehouse_at(spark, target)
+    run_together(
+        spark,
+        lambda: write_monthly(warehouse, inputs.history),
+        lambda: write_forecasts(warehouse, inputs.forecasts),
+        lambda: landing.station_landing(spark, warehouse.station_landing).append(inputs.raw("station_pages")),
+        lambda: landing.forecast_landing(spark, warehouse.forecast_landing).append(inputs.raw("forecast_pages")),
+    )
+    run_together(
+        spark,
+        lambda: loads.load_station_feed(spark, warehouse.station_landing, warehouse.root, period),
+        lambda: loads.load_forecast_feed(spark, warehouse.forecast_landing, warehouse.root, period),
+    )
+    return loads.stored_batches(warehouse)
+
+
 def station_cycle(
-    spark: SparkSession, data_dir: str, target: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    period: Period | None = None,
 ) -> DataFrame:
-    """Store the history, run one cycle of load, rebuild and checks on it, and return the hourly mart."""
+    """Store the history, run one cycle on all pages or on those of `period`, and return the hourly mart."""
     inputs, warehouse = Inputs(spark, data_dir), warehouse_at(spark, target)
     write_monthly(warehouse, inputs.history)
-    run_station_cycle(warehouse, inputs.raw("station_pages"), inputs.forecasts, as_of)
+    pages = landing.read_station_pages(spark, raw_path(data_dir, "station_pages"), period)
+    run_station_cycle(warehouse, pages, inputs.forecasts, as_of)
     return warehouse.hourly_mart.read()

@@ -1,11 +1,12 @@
 """DuckDB SQL for fetching, inspecting and loading the feeds."""
 
 from spokehouse.functions.payloads import FORECAST_FIELDS, STATION_FIELDS
-from spokehouse.plans.inputs_sql import STATION_CELLS_SQL, integer
+from spokehouse.plans.inputs_sql import AS_OF, STATION_CELLS_SQL, integer
 from spokehouse.plans.marts_sql import hourly_mart
 from spokehouse.plans.storage_sql import typed
 
 _DOCUMENT = "CASE WHEN json_valid(body) THEN body END"
+_BATCH_TIME = "coalesce(make_timestamp(epoch_us(try_cast(logical_time AS TIMESTAMPTZ))), run_at)"
 _KNOWN_STATION_FIELDS = tuple(STATION_FIELDS.values())
 _IS_FINAL = "coalesce(http_status NOT IN (429, 500, 502, 503, 504), false)"
 _OUTCOME = """CASE WHEN attempts IS NULL THEN 'unanswered' WHEN http_status = 200 AND json_valid(body) THEN 'ok'
@@ -77,7 +78,7 @@ GROUP BY feed_id, field_name, total
 def _loaded_stations(condition: str) -> str:
     return f"""
     WITH counted AS (
-        SELECT *, coalesce(make_timestamp(epoch_us(try_cast(logical_time AS TIMESTAMPTZ))), run_at) AS batch
+        SELECT *, {_BATCH_TIME} AS batch
         FROM ({STATION_RESPONSES_SQL})
         WHERE {condition}
         QUALIFY response_id = max(response_id) OVER (PARTITION BY feed_id, logical_time, run_at, start_index)
@@ -147,29 +148,119 @@ FROM (
 )
 """
 
-WINNING_POLLS_SQL = f"""
-SELECT DISTINCT ON (issue) poll_id, issue
+
+def _winning_polls(condition: str) -> str:
+    return f"""
+    SELECT DISTINCT ON (issue) poll_id, issue
+    FROM (
+        SELECT poll_id, polled_at, (
+            items[1] ->> 'baseDate', items[1] ->> 'baseTime',
+            {integer("(items[1] ->> 'nx')")}, {integer("(items[1] ->> 'ny')")}
+        ) AS issue
+        FROM ({FORECAST_POLLS_SQL})
+        WHERE status = 'ok' AND {condition}
+    )
+    ORDER BY polled_at DESC, poll_id DESC
+    """
+
+
+def _loaded_forecasts(condition: str) -> str:
+    return f"""
+    SELECT * EXCLUDE (poll_id) FROM ({FORECAST_ITEMS_SQL}) SEMI JOIN ({_winning_polls(condition)}) USING (poll_id)
+    """
+
+
+def _replaced_forecasts(condition: str) -> str:
+    return f"""
+    SELECT * FROM weather_realtime
+    ANTI JOIN ({_winning_polls(condition)}) ON issue IS NOT DISTINCT FROM (base_date, base_time, nx, ny)
+    UNION ALL ({_loaded_forecasts(condition)})
+    """
+
+
+def _in_period(time: str) -> str:
+    return f"{time} >= TIMESTAMP '2024-03-02 23:30:00' AND {time} < TIMESTAMP '2024-03-03 02:30:00'"
+
+
+LOADED_FORECASTS_SQL = _loaded_forecasts("true")
+REPLACED_FORECASTS_SQL = _replaced_forecasts("true")
+
+BATCHES_AFTER_RANGE_LOAD_SQL = f"""
+WITH loaded AS (FROM ({LOADED_STATIONS_SQL}) WHERE {_in_period("execution_date")})
+SELECT table_name, execution_date, base_date, base_time, nx, ny, count(*) AS row_count,
+    max(created_at) AS last_loaded, sum(bike_cnt)::BIGINT AS total_bikes
 FROM (
-    SELECT poll_id, polled_at, (
-        items[1] ->> 'baseDate', items[1] ->> 'baseTime',
-        {integer("(items[1] ->> 'nx')")}, {integer("(items[1] ->> 'ny')")}
-    ) AS issue
-    FROM ({FORECAST_POLLS_SQL})
-    WHERE status = 'ok'
+    SELECT 'bike_realtime' AS table_name, * FROM bike_realtime ANTI JOIN loaded USING (execution_date)
+    UNION ALL BY NAME SELECT 'bike_realtime' AS table_name, * FROM loaded
+    UNION ALL BY NAME SELECT 'weather_realtime' AS table_name, * FROM ({_replaced_forecasts(_in_period("polled_at"))})
 )
-ORDER BY polled_at DESC, poll_id DESC
+GROUP BY ALL
 """
 
-LOADED_FORECASTS_SQL = f"""
-SELECT * EXCLUDE (poll_id) FROM ({FORECAST_ITEMS_SQL}) SEMI JOIN ({WINNING_POLLS_SQL}) USING (poll_id)
+RUN_OUTCOMES_SQL = f"""
+WITH counted AS (
+    SELECT *, {_BATCH_TIME} AS execution_date
+    FROM ({STATION_RESPONSES_SQL})
+    QUALIFY response_id = max(response_id) OVER (PARTITION BY feed_id, logical_time, run_at, start_index)
+), texts AS (
+    SELECT response_id, {_columns(STATION_FIELDS)} FROM ({STATION_ELEMENTS_SQL})
+), runs AS (
+    SELECT feed_id, logical_time, run_at, execution_date, max(response_id) AS last_response, count(*) AS pages,
+        coalesce(sum(len(elements)), 0)::BIGINT AS listed, coalesce(sum(sound), 0)::BIGINT AS converted,
+        CASE WHEN bool_or(http_status IS DISTINCT FROM 200) THEN 'http_error'
+            WHEN bool_or(document IS NULL) THEN 'invalid_json' WHEN NOT bool_or(start_index = 1) THEN 'no_first_page'
+            WHEN NOT bool_or(start_index = 1 AND has_envelope) THEN 'no_envelope' WHEN listed = 0 THEN 'no_rows'
+        END AS fault
+    FROM counted LEFT JOIN (SELECT response_id, count(*) AS sound FROM ({typed("texts")}) GROUP BY ALL) USING (response_id)
+    GROUP BY feed_id, logical_time, run_at, execution_date
+), judged AS (
+    SELECT *, coalesce(fault, if(row_number() OVER batch = 1, 'newest', 'superseded')) AS reason,
+        first(if(fault IS NULL, run_at, NULL)) OVER batch AS winner_run_at
+    FROM runs
+    WINDOW batch AS (PARTITION BY feed_id, execution_date ORDER BY fault NULLS FIRST, run_at DESC, last_response DESC)
+)
+SELECT feed_id, logical_time, run_at, execution_date,
+    CASE WHEN reason = 'newest' THEN 'won' WHEN reason IN ('no_rows', 'superseded') THEN 'lost' ELSE 'dropped' END
+        AS outcome,
+    reason, pages, listed AS elements, if(outcome = 'won', converted, 0) AS loaded_rows,
+    if(outcome = 'won', listed - converted, 0) AS quarantined_rows, winner_run_at
+FROM judged
 """
 
-REPLACED_FORECASTS_SQL = f"""
-SELECT * FROM weather_realtime
-ANTI JOIN ({WINNING_POLLS_SQL}) ON issue IS NOT DISTINCT FROM (base_date, base_time, nx, ny)
-UNION ALL ({LOADED_FORECASTS_SQL})
+FEED_ALERTS_SQL = f"""
+WITH tasks AS (
+    SELECT 'stations' AS feed, feed_id, NULL::INTEGER AS nx, NULL::INTEGER AS ny, execution_date AS task_time,
+        list(run_at ORDER BY run_at, logical_time)[:2] AS times,
+        list(if(reason IN ('http_error', 'invalid_json'), reason, NULL) ORDER BY run_at, logical_time)[:2] AS faults
+    FROM ({RUN_OUTCOMES_SQL})
+    WHERE logical_time IS NOT NULL
+    GROUP BY feed_id, task_time
+    UNION ALL
+    SELECT 'forecasts', NULL, nx, ny, time_bucket(INTERVAL 1 HOUR, polled_at) AS task_time,
+        list(polled_at ORDER BY polled_at, poll_id)[:2],
+        list(if(status IN ('ok', 'empty'), NULL, status) ORDER BY polled_at, poll_id)[:2]
+    FROM ({FORECAST_POLLS_SQL})
+    GROUP BY nx, ny, task_time
+)
+SELECT * EXCLUDE (times, faults), times[-1] AS failed_at, faults[-1] AS reason
+FROM tasks
+WHERE list_count(faults) = len(faults)
 """
 
+_HOURLY_DELIVERIES = f"""
+SELECT DISTINCT ON (nx, ny, due_at) poll_id
+FROM (
+    SELECT *, time_bucket(INTERVAL 1 HOUR, polled_at) AS due_at,
+        row_number() OVER (PARTITION BY nx, ny, due_at ORDER BY polled_at, poll_id) AS attempts
+    FROM forecast_pages SEMI JOIN ({STATION_CELLS_SQL}) USING (nx, ny)
+)
+WHERE attempts <= 4
+ORDER BY {_IS_FINAL} DESC, if({_IS_FINAL}, attempts, -attempts)
+"""
+
+CYCLE_FORECASTS_SQL = _replaced_forecasts(f"""poll_id IN ({_HOURLY_DELIVERIES})
+    AND poll_id IN (SELECT poll_id FROM ({FORECAST_RESPONSE_STATUS_SQL}) WHERE NOT is_truncated)""")
+
 STATION_FETCH_LOG_SQL = f"""
 WITH numbered AS (
     SELECT *, row_number() OVER (
@@ -184,7 +275,8 @@ WITH numbered AS (
 ), runs AS (
     SELECT opener.feed_id, opener.logical_time, opener.run_at,
         if(opener.end_index < 1, 1000, opener.end_index)::BIGINT AS size,
-        greatest(if(answers.http_status = 200, answers.total, 0), size) AS last_index
+        if(answers.http_status = 200, answers.total, 0) AS claimed,
+        if(claimed < 2147483648, greatest(claimed, size), size) AS last_index
     FROM numbered opener
     JOIN answers ON (opener.feed_id, opener.logical_time, opener.run_at, 1)
         IS NOT DISTINCT FROM (answers.feed_id, answers.logical_time, answers.run_at, answers.start_index)
@@ -194,12 +286,30 @@ WITH numbered AS (
 )
 SELECT planned.feed_id, planned.logical_time, planned.run_at, planned.start_index,
     least(planned.start_index + size - 1, last_index)::INTEGER AS end_index,
-    coalesce(answers.attempts, 0) AS attempts, {_OUTCOME} AS outcome, response_id, strlen(body) AS body_bytes
+    coalesce(answers.attempts, 0) AS attempts, if(claimed > last_index, 'failed', {_OUTCOME}) AS outcome,
+    response_id, strlen(body) AS body_bytes
 FROM planned
 LEFT JOIN answers ON (planned.feed_id, planned.logical_time, planned.run_at, planned.start_index)
     IS NOT DISTINCT FROM (answers.feed_id, answers.logical_time, answers.run_at, answers.start_index)
 """
 
+HISTORY_AFTER_ONE_FETCH_SQL = f"""
+WITH last_runs AS (
+    SELECT DISTINCT ON (feed_id) (feed_id, logical_time, run_at) AS run
+    FROM station_pages
+    WHERE start_index = 1 AND run_at <= {AS_OF}
+    ORDER BY run_at DESC, response_id DESC
+), used AS (
+    SELECT response_id
+    FROM ({STATION_FETCH_LOG_SQL}) SEMI JOIN last_runs ON run IS NOT DISTINCT FROM (feed_id, logical_time, run_at)
+    QUALIFY bool_and(outcome = 'ok') OVER (PARTITION BY feed_id)
+), texts AS (
+    SELECT {_columns(STATION_FIELDS)}, {AS_OF} AS execution_date, {AS_OF} AS created_at
+    FROM ({STATION_ELEMENTS_SQL}) SEMI JOIN used USING (response_id)
+)
+FROM bike_realtime UNION ALL BY NAME ({typed("texts")})
+"""
+
 FORECAST_FETCH_LOG_SQL = f"""
 WITH numbered AS (
     SELECT *, due_date AS base_date, due_time AS base_time,

@@ -4,7 +4,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.jobs.marts import write_quality_report
+from spokehouse.jobs.checks import read_declarations, write_check_report
+from spokehouse.jobs.marts import relations, write_marts, write_quality_report
 from spokehouse.operators import conversion, coverage, levels, quality, sketches
 from spokehouse.plans.inputs import DEFAULT_AS_OF, Inputs, warehouse_at
 from spokehouse.sources.tables import store
@@ -19,6 +20,20 @@ def quality_report(
     return warehouse.quality_report.read()
 
 
+def declared_checks(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    declarations: str | None = None,
+) -> DataFrame:
+    """Build the marts, run the checks in the file `declarations` or the package's own, and return the report."""
+    inputs, warehouse, declared = Inputs(spark, data_dir), warehouse_at(spark, target), read_declarations(declarations)
+    write_marts(warehouse, inputs.history, inputs.forecasts)
+    write_check_report(warehouse, relations(warehouse, inputs.history, inputs.forecasts), declared, as_of)
+    return warehouse.check_report.read()
+
+
 def quality_violations(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The readings that fail a row-level check, once for each check."""
     return quality.quality_violations(Inputs(spark, data_dir).staged, as_of)

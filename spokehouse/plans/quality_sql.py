@@ -2,12 +2,17 @@
 
 from spokehouse.plans.inputs_sql import (
     AS_OF,
+    IN_HOME_CELL,
+    LATEST_FORECASTS_SQL,
     LEVEL_STEPS_SQL,
     SIGHTINGS_SQL,
     STAGED_READINGS_SQL,
+    STATION_DIMENSION_SQL,
+    STATUS_FACT_SQL,
     decimal,
     forecast_time,
 )
+from spokehouse.plans.marts_sql import HOURLY_USAGE_WEATHER_SQL
 from spokehouse.plans.storage_sql import CONVERSIONS
 
 _ROW_CHECKS = {
@@ -149,3 +154,44 @@ FROM (
 GROUP BY station_id, moved, bike_count
 HAVING last_seen >= first_seen + INTERVAL 24 HOUR
 """
+
+_FAILURES = {
+    "unique": "count(DISTINCT value) FILTER (copies > 1)",
+    "not_null": "count(*) - count(value)",
+    "non_negative": "count(*) FILTER (value < 0)",
+    "not_future": f"count(*) FILTER (value > {AS_OF} + INTERVAL 10 MINUTE)",
+}
+
+
+def _checked(table: str, rows: str, **columns_by_check: list[str]) -> str:
+    return " UNION ALL ".join(
+        f"""SELECT '{table}' AS table_name, '{column}' AS column_name, '{check}' AS check_name,
+            count(*) AS checked_rows, {_FAILURES[check]} AS failures, failures = 0 AS passed
+        FROM (SELECT {column} AS value, count(*) OVER (PARTITION BY {column}) AS copies FROM ({rows}))"""
+        for check, columns in columns_by_check.items()
+        for column in columns
+    )
+
+
+DECLARED_CHECKS_SQL = " UNION ALL ".join(
+    [
+        _checked(
+            "stg_bike_realtime",
+            STAGED_READINGS_SQL,
+            unique=["bike_status_id"],
+            not_null=["bike_status_id", "station_id"],
+            non_negative=["rack_count", "bike_count"],
+            not_future=["created_at"],
+        ),
+        _checked("stg_weather", f"FROM ({LATEST_FORECASTS_SQL}) WHERE {IN_HOME_CELL}", not_null=["fcst_timestamp"]),
+        _checked("dim_station", STATION_DIMENSION_SQL, unique=["station_id", "station_name"], not_null=["station_id"]),
+        _checked("fct_bike_status", STATUS_FACT_SQL, non_negative=["load_rate"]),
+        _checked(
+            "fct_bike_weather_hourly",
+            HOURLY_USAGE_WEATHER_SQL,
+            unique=["datum_hour"],
+            not_future=["datum_hour"],
+            not_null=["temp"],
+        ),
+    ]
+)

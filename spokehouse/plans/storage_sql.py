@@ -94,3 +94,13 @@ SELECT final.* EXCLUDE (is_new),
 FROM (SELECT DISTINCT ON (station_id) * FROM entries ORDER BY last_seen DESC, is_new DESC) final
 LEFT JOIN (FROM entries WHERE NOT is_new) earlier ON earlier.station_id = final.station_id
 """
+
+IMPORTED_ROWS_SQL = f"""
+SELECT * EXCLUDE (created_at, batch_month), created_at
+FROM (
+    SELECT 'bike_realtime' AS table_name, * FROM bike_realtime
+    UNION ALL BY NAME
+    SELECT 'bike_realtime' AS table_name, * FROM ({MIGRATED_HISTORY_SQL}) ANTI JOIN bike_realtime USING (execution_date)
+    UNION ALL BY NAME SELECT 'weather_realtime' AS table_name, * FROM weather_realtime
+)
+"""

@@ -39,7 +39,7 @@ HISTORY = schema(
     created_at=TIME,
 )
 
-# The history as a warehouse stores it. feed_id is null for rows that came from no feed page.
+# The history as a warehouse stores it. feed_id is null for rows of unknown origin.
 FEED_HISTORY = schema(schema(feed_id=LONG), HISTORY)
 
 STATION_TEXT = schema(
@@ -91,6 +91,8 @@ DROPPED_RUNS = schema(RUN_KEY, reason=TEXT)
 QUARANTINED_ELEMENTS = schema(RUN_KEY, STATION_TEXT, response_id=LONG, item_no=INT, reason=TEXT)
 QUARANTINED_TEXT = schema(TEXT_HISTORY, reason=TEXT)
 REJECTED_POLLS = schema(poll_id=LONG, polled_at=TIME, nx=INT, ny=INT, http_status=INT, reason=TEXT)
+FAILED_POLLS = schema(nx=INT, ny=INT, due_at=TIME, attempts=INT, poll_id=LONG, reason=TEXT)
+FEED_ALERTS = schema(feed=TEXT, feed_id=LONG, nx=INT, ny=INT, task_time=TIME, failed_at=TIME, reason=TEXT)
 
 # From staging on, created_at is the batch time and the load time is gone.
 READINGS = schema(
@@ -130,6 +132,9 @@ CELL_HOURLY_MART = schema(schema(nx=INT, ny=INT, datum_hour=TIME, stations=LONG)
 COUNT_SPANS = schema(station_id=TEXT, first_seen=TIME, last_seen=TIME, opening=INT, closing=INT)
 
 QUALITY_REPORT = schema(check_name=TEXT, column_name=TEXT, failures=LONG, passed=BOOLEAN)
+CHECK_REPORT = schema(
+    table_name=TEXT, column_name=TEXT, check_name=TEXT, checked_rows=LONG, failures=LONG, passed=BOOLEAN
+)
 BATCH_FAULTS = schema(
     execution_date=TIME, readings=LONG, duplicate_keys=LONG, null_ids=LONG, negative_racks=LONG
 )

@@ -64,6 +64,12 @@ class Warehouse:
         """The folder in which forecast responses land."""
         return self.path("landing/forecast_pages")
 
+    @property
+    def forecast_parts(self) -> PartitionedTable:
+        """Landed forecast responses that hold only a part of their issue."""
+        parts = schemas.schema(schemas.FORECAST_PAGES, page_no=schemas.INT)
+        return self.daily("landing/forecast_parts", parts, "polled_at")
+
     @property
     def history(self) -> PartitionedTable:
         """Every stored station snapshot."""
@@ -90,6 +96,11 @@ class Warehouse:
         """Polls of the forecast feed that were unusable."""
         return self.monthly("rejects/rejected_polls", schemas.REJECTED_POLLS, "polled_at")
 
+    @property
+    def failed_polls(self) -> PartitionedTable:
+        """Due polls of the forecast cycle that delivered nothing."""
+        return self.monthly("rejects/failed_polls", schemas.FAILED_POLLS, "due_at")
+
     @property
     def quarantined_text(self) -> Table:
         """Rows of the untyped history that could not be taken over."""
@@ -100,6 +111,11 @@ class Warehouse:
         """Imported rows whose time lies in no accepted month."""
         return self.table("rejects/rejected_history", schemas.schema(schemas.HISTORY, reason=schemas.TEXT))
 
+    @property
+    def skipped_history(self) -> Table:
+        """Converted rows of the untyped history whose batch was stored already."""
+        return self.table("rejects/skipped_history", self.rejected_history.schema)
+
     @property
     def dim_station(self) -> Table:
         """Each station's newest name and position."""
@@ -130,6 +146,16 @@ class Warehouse:
         """The outcome of the data checks at the last refresh."""
         return self.table("reports/quality_report", schemas.QUALITY_REPORT)
 
+    @property
+    def check_report(self) -> Table:
+        """The outcome of the declared checks."""
+        return self.table("reports/declared_checks", schemas.CHECK_REPORT)
+
+    @property
+    def feed_alerts(self) -> PartitionedTable:
+        """Scheduled fetches that failed twice."""
+        return self.monthly("reports/feed_alerts", schemas.FEED_ALERTS, "task_time")
+
     @property
     def day_spans(self) -> PartitionedTable:
         """The bike counts with which each station opened and closed each day."""

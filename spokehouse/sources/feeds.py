@@ -1,13 +1,17 @@
 """The two feeds as sources: which requests to make, and what became of them."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse import schemas
-from spokehouse.functions.payloads import delivery_fault, read_document
+from spokehouse.functions.numbers import parse_number
+from spokehouse.functions.payloads import FORECAST_ENVELOPE, delivery_fault, read_document
+from spokehouse.functions.times import format_iso_time, hour_start, moment
 from spokehouse.operators.forecasts import CELL, ISSUE, with_due_issue
-from spokehouse.operators.relational import repeat_rows
-from spokehouse.operators.station_feed import RUN, read_responses
+from spokehouse.operators.relational import first_per_key, matching, repeat_rows
+from spokehouse.operators.station_feed import BATCH, RUN, page_fault, read_responses, stamp_batch
 from spokehouse.scratch import materialize
 from spokehouse.sources.http_client import HttpClient
 from spokehouse.sources.services import FeedService, HttpService, RecordedService
@@ -17,11 +21,15 @@ DEFAULT_PAGE_SIZE = 1000
 # How the two feeds want to be asked, after their base URL.
 STATION_REQUEST = "/{key}/json/bikeList/{start_index}/{end_index}/"
 FORECAST_REQUEST = (
-    "?serviceKey={key}&pageNo=1&numOfRows=1000&dataType=JSON"
+    "?serviceKey={key}&pageNo={page_no}&numOfRows={page_size}&dataType=JSON"
     "&base_date={base_date}&base_time={base_time}&nx={nx}&ny={ny}"
 )
 
-_GREATEST_INDEX = 2**31 - 1
+# Totals above these cannot be true: no page index reaches them, and no response could hold the issue.
+_GREATEST_STATION_TOTAL = 2**31 - 1
+_GREATEST_ISSUE_TOTAL = 10_000_000
+
+_JOINED_ISSUE = '{"response": {"body": {"totalCount": %d, "items": {"item": [%s]}}}}'
 
 
 def live_station_service(base_url: str, key: str, connections: int | None = None, **client_options) -> HttpService:
@@ -39,11 +47,39 @@ def recorded_station_service(pages: DataFrame) -> RecordedService:
     return RecordedService(pages.withColumn("responded_at", F.col("run_at")), [*RUN, "start_index"])
 
 
-def recorded_forecast_service(pages: DataFrame) -> RecordedService:
-    """The forecast feed as it answered. A poll stands for a request for the issue that was then due."""
-    asked = with_due_issue(pages, F.col("polled_at"))
+def recorded_schedule(pages: DataFrame) -> RecordedService:
+    """The station feed for a poller: a request for a batch time gets the first run that was recorded for it."""
+    scheduled = stamp_batch(pages.dropna(subset="logical_time"))
+    first_runs = first_per_key(scheduled, BATCH, ["run_at", "logical_time"]).select(*RUN)
+    answers = matching(scheduled, first_runs).withColumns(
+        {"logical_time": format_iso_time(F.col("execution_date")), "responded_at": F.col("run_at")}
+    )
+    return RecordedService(answers, ["feed_id", "logical_time", "start_index"])
+
+
+def recording_at(pages: DataFrame, time: datetime) -> DataFrame:
+    """The pages of each feed's last run begun by `time`, as those of a run started by hand at that time."""
+    begun = pages.where((F.col("start_index") == 1) & (F.col("run_at") <= moment(time)))
+    last_runs = first_per_key(begun, ["feed_id"], [F.desc("run_at"), F.desc("response_id")]).select(*RUN)
+    return matching(pages, last_runs).withColumns({"logical_time": F.lit(None).cast("string"), "run_at": moment(time)})
+
+
+def recorded_forecast_service(pages: DataFrame, hourly: bool = False) -> RecordedService:
+    """The forecast feed as it answered, which was with first pages only.
+
+    A recorded poll answers the requests for the issue that was then due or, if `hourly`, those of its own hour.
+    """
+    asked = with_due_issue(pages, F.col("polled_at")).withColumns(
+        {"due_at": hour_start(F.col("polled_at")), "page_no": F.lit(1)}
+    )
     named = asked.withColumnsRenamed({"poll_id": "response_id", "polled_at": "responded_at"})
-    return RecordedService(named, [*CELL, *ISSUE])
+    return RecordedService(named, [*CELL, *(["due_at"] if hourly else ISSUE), "page_no"])
+
+
+def recorded_feeds(pages: DataFrame, answering: DataFrame) -> DataFrame:
+    """Each `feed_id` in `pages`, with the `page_size` of its last run among the `answering` pages."""
+    sizes = recorded_runs(answering).groupBy("feed_id").agg(F.max_by("page_size", F.struct(*RUN[::-1])).alias("page_size"))
+    return pages.select("feed_id").distinct().join(sizes, "feed_id", "left").fillna(DEFAULT_PAGE_SIZE, "page_size")
 
 
 def recorded_runs(pages: DataFrame) -> DataFrame:
@@ -63,11 +99,10 @@ def paged_source(runs: DataFrame, service: FeedService) -> DataFrame:
     openers = runs.select(*RUN, F.lit(1).alias("start_index"), F.col("page_size").alias("end_index"))
     first_pages = materialize(service.exchange(openers))
 
-    total = F.least("total", F.lit(_GREATEST_INDEX))
+    total = F.col("total")
     answered = read_responses(first_pages.where(F.col("is_last") & (F.col("http_status") == 200)))
-    further = repeat_rows(
-        answered.where(total > size).select(*RUN, "end_index", "total"), F.floor((total - 1) / size), "page"
-    ).select(
+    continued = answered.where(total.between(size + 1, _GREATEST_STATION_TOTAL)).select(*RUN, "end_index", "total")
+    further = repeat_rows(continued, F.floor((total - 1) / size), "page").select(
         *RUN,
         (page * size + 1).cast("int").alias("start_index"),
         F.least((page + 1) * size, total).cast("int").alias("end_index"),
@@ -75,36 +110,81 @@ def paged_source(runs: DataFrame, service: FeedService) -> DataFrame:
     return first_pages.unionByName(materialize(service.exchange(further)))
 
 
-def forecast_source(cells: DataFrame, issues: DataFrame, service: FeedService) -> DataFrame:
-    """Request every issue for every cell, and return every attempt.
+def station_fetch_log(attempts: DataFrame) -> DataFrame:
+    """One row per page of `paged_source`, with its `outcome` and, unless that is `ok`, a `reason`."""
+    is_impossible = (F.col("start_index") == 1) & (F.col("total") > _GREATEST_STATION_TOTAL)
+    fault = F.coalesce(page_fault(), F.when(is_impossible, "impossible_total"))
+    judged = read_responses(attempts.where("is_last")).withColumns(_outcome(fault))
+    return judged.select(*RUN, "start_index", "end_index", "attempts", "outcome", "response_id", "body_bytes", "reason")
 
-    There are eight issues a day, so their list is small whatever the number of cells.
-    """
-    listed = issues.agg(F.collect_set(F.struct(*ISSUE))).scalar()
-    requests = cells.select(*CELL).distinct().withColumn("issues", listed).select(*CELL, F.inline("issues"))
-    return materialize(service.exchange(requests))
-
-
-def fetch_log(attempts: DataFrame, *request: str) -> DataFrame:
-    """One row per request, with its `outcome`: `ok`, `failed` or `unanswered`."""
-    last = attempts.where(F.col("is_last")).select("*", read_document(F.col("body"), "struct<>"))
-    fault = delivery_fault(F.col("http_status"), F.isnotnull("complete"))
-    outcome = F.when(F.col("attempt") == 0, "unanswered").when(fault.isNull(), "ok").otherwise("failed")
-    return last.select(
-        *request,
-        F.col("attempt").alias("attempts"),
-        outcome.alias("outcome"),
-        "response_id",
-        F.octet_length("body").cast("bigint").alias("body_bytes"),
-    )
+
+def _outcome(fault: Column) -> dict[str, Column]:
+    unanswered = F.when(F.col("attempt") == 0, "unanswered")
+    return {
+        "attempts": F.col("attempt"),
+        "outcome": unanswered.when(fault.isNull(), "ok").otherwise("failed"),
+        "reason": unanswered.otherwise(fault),
+        "body_bytes": F.octet_length("body").cast("bigint"),
+    }
+
+
+def at_each(rows: DataFrame, times: DataFrame) -> DataFrame:
+    """Each row with each distinct row of `times`. The calendar bounds those, whatever the size of the network."""
+    listed = times.agg(F.collect_set(F.struct("*"))).scalar()
+    return rows.withColumn("_times", listed).select(*rows.columns, F.inline("_times"))
+
+
+def forecast_requests(cells: DataFrame, issues: DataFrame) -> DataFrame:
+    """A request for every distinct cell and every distinct row of `issues`."""
+    return at_each(cells.select(*CELL).distinct(), issues)
 
 
-def as_station_pages(attempts: DataFrame) -> DataFrame:
-    """The responses of `paged_source`, in the form in which they are landed."""
-    return attempts.where(F.col("attempt") > 0).select(*schemas.STATION_PAGES.names)
+def forecast_source(requests: DataFrame, service: FeedService, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+    """Fetch all pages of the issue and cell of each request, as `paged_source` does, and return every attempt."""
+    sized = requests.withColumn("page_size", F.lit(page_size))
+    first_pages = materialize(service.exchange(sized.withColumn("page_no", F.lit(1))))
 
+    total = F.col("total")
+    continued = _read_forecast_pages(first_pages).where(total.between(F.array_size("items") + 1, _GREATEST_ISSUE_TOTAL))
+    further = repeat_rows(continued.select(*sized.columns, "total"), F.floor((total - 1) / page_size), "page")
+    further = further.select(*sized.columns, (F.col("page") + 1).cast("int").alias("page_no"))
+    return first_pages.unionByName(materialize(service.exchange(further)))
+
+
+def _read_forecast_pages(attempts: DataFrame) -> DataFrame:
+    """The last attempt for each page with its outcome, and if that is `ok`, its `items` and the `total` it claims."""
+    fault, content = delivery_fault(F.col("http_status"), F.isnotnull("complete")), F.col("content.response.body")
+    documents = attempts.where("is_last").select("*", read_document(F.col("body"), FORECAST_ENVELOPE))
+    said = {"items": content["items"]["item"], "total": parse_number(content["totalCount"], "bigint")}
+    sound = {name: F.when(fault.isNull(), value) for name, value in said.items()}
+    return documents.withColumns(_outcome(fault) | sound).drop("content", "complete")
 
-def as_forecast_pages(attempts: DataFrame) -> DataFrame:
-    """The responses of `forecast_source`, in the form in which they are landed."""
-    named = attempts.withColumnsRenamed({"response_id": "poll_id", "responded_at": "polled_at"})
-    return named.where(F.col("attempt") > 0).select(*schemas.FORECAST_PAGES.names)
+
+def forecast_deliveries(attempts: DataFrame, request: Sequence[str]) -> DataFrame:
+    """One poll per request of `forecast_source`, with the outcome of its first page.
+
+    If it `is_joined`, its `body` holds the items of all its pages. If they are fewer than the total, it `is_cut`.
+    `reason` is null only for a poll that is neither cut nor failed.
+    """
+    pages = _read_forecast_pages(attempts)
+    in_order = F.sort_array(F.collect_list(F.struct("page_no", "items")))["items"]
+    later = pages.where(F.col("page_no") > 1).groupBy(*request).agg(F.flatten(F.array_compact(in_order)).alias("later"))
+    polls = pages.where(F.col("page_no") == 1).join(materialize(later), list(request), "left")
+
+    items, total = F.concat("items", F.coalesce("later", F.array())), F.col("total")
+    objects = F.transform(items, lambda item: F.when(item.startswith("{"), item).otherwise("null"))
+    joined = F.format_string(_JOINED_ISSUE, total, F.array_join(objects, ", "))
+    is_cut = F.coalesce(total > F.array_size(items), F.lit(False))
+    shortfall = F.when(total > _GREATEST_ISSUE_TOTAL, "impossible_total").otherwise("cut_short")
+    verdict = {
+        "body": F.when(F.isnotnull("later"), joined).otherwise(F.col("body")),
+        "is_joined": F.isnotnull("later"),
+        "is_cut": is_cut,
+        "reason": F.when(is_cut, shortfall).otherwise(F.col("reason")),
+    }
+    return as_polls(polls.withColumns(verdict).drop("items", "later"))
+
+
+def as_polls(attempts: DataFrame) -> DataFrame:
+    """The rows of `forecast_source` under the names by which forecast responses land."""
+    return attempts.withColumnsRenamed({"response_id": "poll_id", "responded_at": "polled_at"})

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from spokehouse import schemas
-from spokehouse.functions.times import day_label, moment, month_label, utc_wall_time
+from spokehouse.functions.times import Period, day_label, month_label, utc_wall_time
 from spokehouse.operators.relational import broadcast_if_small, matching, without
 from spokehouse.session import cached
 from spokehouse.sources.files import Files
@@ -22,9 +22,9 @@ from spokehouse.sources.files import Files
 UNDATED = "undated"
 
 
-def scan_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The columns of `schema` from a Parquet file or folder, which has to exist."""
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+def scan_table(spark: SparkSession, path: str, schema: StructType, recursive: bool = False) -> DataFrame:
+    """The columns of `schema` from a Parquet file or folder, which has to exist. `recursive` takes any subfolders."""
+    return spark.read.schema(schema).parquet(path, recursiveFileLookup=recursive).select(*schema.names)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -131,6 +131,10 @@ class PartitionedTable(Table):
         """The stored partitions."""
         return set(self._folders())
 
+    def has_loose_files(self) -> bool:
+        """Whether another writer has left data files beside the partitions."""
+        return bool(self._files.find(self.path, "*.parquet"))
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions to which `rows` belong. The calendar or the bucket count bounds their number."""
         return {row[0] for row in rows.select(self.layout.partition).distinct().collect()}
@@ -267,12 +271,14 @@ class PartitionedTable(Table):
             Table(self.spark, f"{self.path}/{emptied}", self.schema).clear()
 
 
-def read_time_range(table: PartitionedTable, column: str, start: datetime, end: datetime = datetime.max) -> DataFrame:
+def read_time_range(
+    table: PartitionedTable, time: Column | str, start: datetime, end: datetime = datetime.max
+) -> DataFrame:
     """The rows of a table laid out `by_day` from `start`, included, to `end`, excluded."""
     first_day = utc_wall_time(start).date().isoformat()
     last_day = (utc_wall_time(end) - timedelta(microseconds=1)).date().isoformat()
     days = [partition for partition in table.partitions() if first_day <= day_of(partition) <= last_day]
-    return table.read(days).where((F.col(column) >= moment(start)) & (F.col(column) < moment(end)))
+    return table.read(days).where(Period(start, end).holds(F.col(time) if isinstance(time, str) else time))
 
 
 def read_newest_day(table: PartitionedTable) -> DataFrame:

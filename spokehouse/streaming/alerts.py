@@ -1,8 +1,8 @@
 """Alerts for stations that stand empty."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,7 +13,7 @@ from spokehouse.operators.relational import without
 from spokehouse.scratch import materialize
 from spokehouse.session import run_together
 from spokehouse.sources.catalog import Warehouse
-from spokehouse.sources.tables import PartitionedTable, read_time_range
+from spokehouse.sources.tables import PartitionedTable, by_day, day_of, read_time_range
 from spokehouse.streaming.runner import start_job
 
 SPELLS = schemas.schema(
@@ -21,10 +21,12 @@ SPELLS = schemas.schema(
 )
 _COUNTS = schemas.schema(station_id=schemas.TEXT, execution_date=schemas.TIME, bike_cnt=schemas.INT)
 
+_MAX_LISTED_STATIONS = 1000
+
 
 def alerts_table(warehouse: Warehouse) -> PartitionedTable:
-    """The empty spells that lasted long enough for an alert."""
-    return warehouse.daily("serving/empty_alerts", SPELLS, "empty_since")
+    """The empty spells that lasted long enough for an alert, by the day they ended. Open ones lie apart."""
+    return warehouse.daily("serving/empty_alerts", SPELLS, "cleared_at")
 
 
 def stream_empty_alerts(
@@ -37,26 +39,29 @@ def stream_empty_alerts(
 
     A late row can lengthen, split or remove a spell, so each station's spells are found again from its
     earliest new row, its `restart`. Nothing older is read: a spell that was under way then is carried on
-    from its stored row.
+    from its stored row. An ordinary micro-batch therefore opens only its own day and the open spells.
     """
-    counts = warehouse.daily("state/empty_alerts/counts", _COUNTS, "execution_date")
-    spells = warehouse.daily("state/empty_alerts/spells", SPELLS, "empty_since")
+    by_station = by_day(F.col("execution_date"), "station_id", "execution_date")
+    counts = warehouse.partitioned("state/empty_alerts/counts", _COUNTS, by_station)
+    spells = warehouse.daily("state/empty_alerts/spells", SPELLS, "cleared_at")
     alerts = alerts_table(warehouse)
 
     def update(rows: DataFrame) -> None:
         counts.append(rows)
         restarts = materialize(rows.groupBy("station_id").agg(F.min("execution_date").alias("restart")))
-        earliest = restarts.agg(F.min("restart")).first()[0]
+        earliest, latest = restarts.agg(F.min("restart"), F.max("restart")).first()
         if earliest is None:
             return
 
         def reopened(table: PartitionedTable) -> DataFrame:
             """The stored spells that were not over before their station's restart."""
-            is_open, end = F.isnull("cleared_at"), F.col("cleared_at")
-            recent = table.read().where(is_open | (end >= moment(earliest)))
-            return recent.join(restarts, "station_id").where(is_open | (end >= F.col("restart")))
+            # The partition of the open spells sorts after every day.
+            days = [day for day in table.partitions() if day_of(day) >= earliest.date().isoformat()]
+            was_under_way = F.isnull("cleared_at") | (F.col("cleared_at") >= F.col("restart"))
+            return table.read(days).join(restarts, "station_id").where(was_under_way)
 
-        recent_counts = read_time_range(counts, "execution_date", earliest).join(restarts, "station_id")
+        needed = read_time_range(counts, "execution_date", earliest).where(_is_needed(restarts, latest))
+        recent_counts = needed.join(restarts, "station_id")
         since_restart = recent_counts.where(F.col("execution_date") >= F.col("restart")).drop("restart")
         levels = station_levels(since_restart.unionByName(_carried_counts(reopened(spells))))
         found = materialize(empty_spells(levels, alert_after))
@@ -69,6 +74,13 @@ def stream_empty_alerts(
     return start_job("empty_alerts", history.select(*_COUNTS.names).dropna(), warehouse, update, every)
 
 
+def _is_needed(restarts: DataFrame, latest: datetime) -> Column:
+    """A filter for the scan, by which older counts are read only for the few stations that reach back to them."""
+    first = restarts.where(F.col("restart") < moment(latest)).orderBy("restart").take(_MAX_LISTED_STATIONS)
+    others_from = first[-1].restart if len(first) == _MAX_LISTED_STATIONS else latest
+    return (F.col("execution_date") >= moment(others_from)) | F.col("station_id").isin([row[0] for row in first])
+
+
 def _carried_counts(reopened: DataFrame) -> DataFrame:
     """Of a spell's levels before the restart, the two that matter: its first, and the one that raised its alert."""
     moments = reopened.withColumn("execution_date", F.explode(F.array("empty_since", "alert_at")))
@@ -81,4 +93,4 @@ def _revise(table: PartitionedTable, reopened: DataFrame, found: DataFrame) -> N
     stored = reopened.select(*SPELLS.names)
     new, gone = without(found, stored), without(stored, found)
     changes = materialize(new.withColumn("is_new", F.lit(True)).unionByName(gone, allowMissingColumns=True))
-    table.replace(changes.where(F.col("is_new")), changes.select("station_id", "empty_since"))
+    table.replace(changes.where(F.col("is_new")), changes.select("station_id", "empty_since", "cleared_at"))

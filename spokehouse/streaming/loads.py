@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse import schemas
 from spokehouse.functions.times import utc_wall_time
-from spokehouse.jobs.history import replace_batches
+from spokehouse.jobs.history import replace_feed_batches
 from spokehouse.jobs.loads import receive_station_pages, replace_issue
 from spokehouse.jobs.refresh import refresh_marts
 from spokehouse.operators.station_feed import BATCH, StationDelivery, stamp_batch
@@ -35,7 +35,7 @@ def absorb_station_pages(warehouse: Warehouse, pages: DataFrame) -> None:
     def store_rows(delivery: StationDelivery) -> None:
         dropped = delivery.dropped_runs.withColumnRenamed("run_at", "created_at").select(*BATCH, "created_at")
         withdrawn = warehouse.history.lookup(dropped).select(*BATCH)
-        replace_batches(warehouse, delivery.rows, materialize(delivery.batches.union(withdrawn).distinct()))
+        replace_feed_batches(warehouse, delivery.rows, materialize(delivery.batches.union(withdrawn).distinct()))
 
     receive_station_pages(warehouse, received.lookup(touched), store_rows)
 

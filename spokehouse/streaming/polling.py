@@ -10,10 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from spokehouse import schemas
 from spokehouse.functions.times import format_iso_time, hour_start, mark_at_or_before
 from spokehouse.jobs.fetch import fetch_forecasts, fetch_station_pages
-from spokehouse.operators.forecasts import ISSUE, with_due_issue
+from spokehouse.operators.forecasts import with_due_issue
 from spokehouse.operators.relational import without
-from spokehouse.scratch import materialize
+from spokehouse.scratch import materialize, scratch_space
 from spokehouse.sources.catalog import Warehouse
+from spokehouse.sources.feeds import at_each, forecast_requests
 from spokehouse.sources.services import FeedService
 from spokehouse.sources.tables import PartitionedTable
 from spokehouse.streaming.runner import start_job
@@ -67,31 +68,30 @@ class FeedPoller:
             "forecasts": (hour_start, self._poll_forecasts),
         }
         for feed, (due_at, poll_feed) in schedules.items():
-            due = self._not_yet_polled(ticks, feed, due_at(F.col("tick")))
-            if not due.isEmpty():
-                self.log.append(poll_feed(due))
+            with scratch_space(self.warehouse.spark):
+                due = self._not_yet_polled(ticks, feed, due_at(F.col("tick")))
+                if not due.isEmpty():
+                    self.log.append(_summarized(poll_feed(due)))
 
     def _not_yet_polled(self, ticks: DataFrame, feed: str, due_at: Column) -> DataFrame:
-        due = ticks.groupBy(due_at.alias("due_at")).agg(F.max("tick").alias("run_at")).withColumn("feed", F.lit(feed))
+        due = ticks.groupBy(due_at.alias("due_at")).agg(F.min("tick").alias("run_at")).withColumn("feed", F.lit(feed))
         return materialize(without(due, self.log.read(self.log.partitions_of(due)).select("feed", "due_at")))
 
     def _poll_stations(self, marks: DataFrame) -> DataFrame:
         marks = marks.withColumn("logical_time", format_iso_time(F.col("due_at")))
-        listed = marks.agg(F.collect_list(F.struct("logical_time", "run_at"))).scalar()
-        runs = self.feeds.withColumn("marks", listed).select("feed_id", "page_size", F.inline("marks"))
+        runs = at_each(self.feeds.select("feed_id", "page_size"), marks.select("logical_time", "run_at"))
         outcomes = fetch_station_pages(runs, self.station_service, self.warehouse.station_landing)
-        return _summarized(outcomes.join(marks, "logical_time"))
+        return marks.join(outcomes, "logical_time", "left")
 
     def _poll_forecasts(self, hours: DataFrame) -> DataFrame:
-        issues = with_due_issue(hours, F.col("due_at")).groupBy("feed", *ISSUE).agg(F.max("due_at").alias("due_at"))
-        outcomes = fetch_forecasts(self.read_cells(), issues, self.forecast_service, self.warehouse.forecast_landing)
-        return _summarized(outcomes.join(issues, list(ISSUE)))
+        requests = forecast_requests(self.read_cells(), with_due_issue(hours.select("due_at"), F.col("due_at")))
+        return hours.join(fetch_forecasts(requests, self.forecast_service, self.warehouse), "due_at", "left")
 
 
 def _summarized(outcomes: DataFrame) -> DataFrame:
     return outcomes.groupBy("feed", "due_at").agg(
-        F.count("*").alias("requests"),
-        F.count_if(F.col("outcome") == "ok").alias("succeeded"),
-        F.sum("attempts").alias("responses"),
-        F.sum("body_bytes").alias("body_bytes"),
+        F.count("outcome").alias("requests"),
+        (F.count("outcome") - F.count("reason")).alias("succeeded"),
+        F.coalesce(F.sum("attempts"), F.lit(0)).alias("responses"),
+        F.coalesce(F.sum("body_bytes"), F.lit(0)).alias("body_bytes"),
     )

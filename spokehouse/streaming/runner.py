@@ -12,8 +12,8 @@ from spokehouse.sources.files import Files, escape_glob
 
 
 def landed(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive in the folder `path`, or the one file of that name, as a stream."""
-    reader = spark.readStream.schema(schema)
+    """The Parquet files that arrive below the folder `path`, or the one file of that name, as a stream."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if Files(spark).is_file(path):

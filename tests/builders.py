@@ -141,3 +141,8 @@ def values(rows: DataFrame, *columns: str) -> list:
 def data_files(path: str) -> set[str]:
     """The Parquet files below `path`. Every write gives its files new names."""
     return {str(file) for file in Path(path).rglob("*.parquet")}
+
+
+def days_among(folders: set[str]) -> set[str]:
+    """The days whose partitions are among `folders`."""
+    return {folder.rpartition("batch_day=")[2] for folder in folders if "batch_day=" in folder}

@@ -6,6 +6,7 @@ import pytest
 
 from spokehouse.session import SHARED_FOLDER_SETTING, build_session
 from spokehouse.sources.catalog import Warehouse
+from spokehouse.sources.tables import Table
 from tests.builders import write_data_folder
 from tests.odd_tables import odd_tables
 
@@ -58,3 +59,11 @@ def empty_data(tmp_path_factory):
 def warehouse(spark, tmp_path):
     """A warehouse without tables."""
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def opened_folders(monkeypatch):
+    """The folders that stored tables have opened for reading. Clear it before the step of interest."""
+    opened, scan = set(), Table._scan
+    monkeypatch.setattr(Table, "_scan", lambda table, folders: opened.update(folders) or scan(table, folders))
+    return opened

@@ -6,6 +6,7 @@ from spokehouse import schemas
 from spokehouse.cli import main
 from spokehouse.plans import dashboard_sql, feeds_sql, quality_sql, storage_sql
 from spokehouse.sources.catalog import raw_path
+from tests.builders import at, values
 from tests.comparison import assert_matches_sql
 
 AS_OF = ["--as-of", "2024-03-03T09:00:00+09:00"]
@@ -71,6 +72,51 @@ def test_a_refresh_brings_merged_snapshots_into_the_hourly_mart(warehouse, sampl
     assert_matches_sql(warehouse.hourly_mart.read(), storage_sql.UPDATED_HOURLY_MART_SQL, sample_data)
 
 
+@pytest.mark.parametrize("command", ["migrate", "load-stations", "follow-stations"])
+def test_no_job_after_an_import_loses_a_batch_or_stores_one_twice(warehouse, sample_data, run, command):
+    run("import-history", "bike_realtime")
+    if command == "migrate":
+        run(command, "bike_realtime_text", *AS_OF)
+        winners, others = "bike_realtime", f"({storage_sql.MIGRATED_HISTORY_SQL})"
+    else:
+        run(command, "station_pages")
+        winners, others = f"({feeds_sql.LOADED_STATIONS_SQL})", "bike_realtime"
+    merged = f"FROM {winners} UNION ALL BY NAME FROM {others} ANTI JOIN {winners} USING (execution_date)"
+    columns = ", ".join(schemas.HISTORY.names)
+    assert_matches_sql(warehouse.history.read().drop("feed_id"), f"SELECT {columns} FROM ({merged})", sample_data)
+
+
+def test_a_cycle_for_one_time_loads_only_that_batch(warehouse, run):
+    run("cycle", "station_pages", "--start", "2024-03-03T08:50:00+09:00")
+    assert set(values(warehouse.history.read(), "execution_date")) == {at("2024-03-02 23:50")}
+
+
+def test_a_user_declares_a_check_and_lists_what_fails_it(warehouse, run, tmp_path, capsys):
+    run("import-history", "bike_realtime")
+    (tmp_path / "checks.toml").write_text('[stg_bike_realtime]\nlatitude = ["not_null", "not_null"]')
+    with pytest.raises(SystemExit, match=r"not_null\(latitude\)"):
+        run("check-declared", None, "--checks", str(tmp_path / "checks.toml"), "--strict")
+    assert warehouse.check_report.read().count() == 1
+    run("failures", None, "--of", "stg_bike_realtime", "latitude", "not_null")
+    assert "NULL" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    ("declaration", "message"),
+    [
+        ("nowhere.station_id = ['unique']", "Unknown table"),
+        ("dim_station.nothing = ['unique']", "Unknown column"),
+        ("dim_station.station_id = ['pretty']", "Unknown check"),
+        ("dim_station.station_id = ['non_negative']", "does not apply"),
+    ],
+)
+def test_a_faulty_declaration_is_refused(warehouse, run, tmp_path, declaration, message):
+    (tmp_path / "checks.toml").write_text(declaration)
+    with pytest.raises(ValueError, match=message):
+        run("check-declared", None, "--checks", str(tmp_path / "checks.toml"))
+    assert not warehouse.check_report.exists()
+
+
 def test_a_named_query_writes_its_result(spark, sample_data, tmp_path):
     output = str(tmp_path / "gaps")
     main(["query", "--name", "missing_batches", "--data", sample_data, "--output", output])

@@ -2,22 +2,30 @@
 
 import io
 import json
+import re
 import subprocess
 import sys
 import urllib.error
 import urllib.request
+from dataclasses import replace
 
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from spokehouse import schemas
-from spokehouse.jobs.fetch import fetch_station_pages
-from spokehouse.jobs.loads import load_station_feed
+from spokehouse.functions.times import HOUR, utc_wall_time
+from spokehouse.jobs.fetch import fetch_and_append, fetch_station_pages, run_forecast_cycle
+from spokehouse.jobs.history import write_forecasts
+from spokehouse.jobs.loads import load_forecast_feed, load_station_feed
+from spokehouse.plans.feeds import live_feed_polling
 from spokehouse.sources import feeds
+from spokehouse.sources.catalog import Warehouse
 from spokehouse.sources.http_client import HttpClient, http_get
+from spokehouse.sources.landing import station_landing
 from spokehouse.streaming.polling import FeedPoller
-from tests.builders import at, frame, station_body, station_page, values
+from tests.builders import at, forecast, forecast_item, frame, reading, station_body, station_page, values
+from tests.comparison import run_sql
 
 # A made-up key and address.
 KEY = "made-up/key"
@@ -136,6 +144,65 @@ def test_stations_are_polled_once_per_mark_and_forecasts_once_per_hour(spark, wa
     assert "base_time=0800&nx=60&ny=127" in values(spark.read.parquet(warehouse.forecast_landing), "body")[0]
 
 
+def test_the_log_is_the_same_whether_ticks_come_one_by_one_or_together(spark, poller, tmp_path):
+    ticks = [{"tick": at(tick)} for tick in ("08:00:01", "08:05", "09:00:02")]
+    together = replace(poller, warehouse=Warehouse(spark, str(tmp_path / "together")))
+    together.poll(frame(spark, ticks, TICKS))
+    for tick in ticks:
+        poller.poll(frame(spark, [tick], TICKS))
+    assert values(together.log.read()) == values(poller.log.read())
+    assert values(together.log.read().where("feed = 'forecasts'"), "due_at") == [at("08:00"), at("09:00")]
+
+
+@pytest.mark.parametrize("data", ["sample_data", "empty_data"])
+def test_the_recorded_feeds_are_polled_in_every_recorded_hour(spark, warehouse, request, data):
+    data_dir = request.getfixturevalue(data)
+    log = live_feed_polling(spark, data_dir, warehouse.root).toArrow().to_pandas().set_index("feed")
+    hours = run_sql("SELECT DISTINCT time_bucket(INTERVAL 1 HOUR, polled_at) FROM forecast_pages", data_dir)
+    forecasts, stations = (log[log.index == feed] for feed in ("forecasts", "stations"))
+    assert forecasts.due_at.is_unique and set(forecasts.due_at) >= set(hours[0].to_pylist())
+    landed = station_landing(spark, warehouse.station_landing).read().count()
+    assert landed == stations.responses.sum() and (landed > 0) == (data == "sample_data")
+
+
+def test_an_impossible_total_is_a_failure_and_plans_no_pages(warehouse):
+    assert values(fetch(warehouse, scripted_transport(2**31)), "outcome", "reason") == [("failed", "impossible_total")]
+
+
+def test_a_fetch_by_hand_appends_whole_feeds_and_files_the_others(spark, warehouse):
+    def transport(url, timeout):
+        return (404, "") if "/feed1/" in url and "/11/" in url else answer(url, timeout)
+
+    answer = scripted_transport(15)
+    service = feeds.live_station_service(URL + "/feed{feed_id}", KEY, transport=transport, connections=2)
+    fetch_and_append(warehouse, spark.range(2).toDF("feed_id").withColumn("page_size", F.lit(10)), service)
+    (first, second) = values(warehouse.history.read(), "feed_id", "execution_date", "created_at")
+    assert first == second and first[:2] == (0, first[2]) and utc_wall_time() - first[1] < HOUR
+    assert values(warehouse.dropped_runs.read(), "feed_id", "reason") == [(1, "http_error")]
+
+
+@pytest.mark.parametrize("failing_page", [None, 2])
+def test_an_issue_of_several_pages_is_stored_whole_or_not_at_all(spark, warehouse, failing_page):
+    items = [forecast_item(f"{number:04}") for number in range(2500)]
+
+    def transport(url, timeout):
+        page, size = map(int, re.search(r"pageNo=(\d+)&numOfRows=(\d+)", url).groups())
+        body = {"items": {"item": items[(page - 1) * size : page * size]}, "totalCount": len(items)}
+        return (404, "") if page == failing_page else (200, json.dumps({"response": {"body": body}}))
+
+    write_forecasts(warehouse, frame(spark, [forecast("0200", "0900", "TMP", "old")], schemas.FORECASTS))
+    hours = frame(spark, [{"tick": at("03:00")}], TICKS).toDF("due_at")
+    service = feeds.live_forecast_service(URL, KEY, transport=transport, connections=2)
+    run_forecast_cycle(warehouse, frame(spark, [reading("A", "01:00", 1)]), hours, service)
+    expected = ["old"] if failing_page else [item["fcstValue"] for item in items]
+    assert values(warehouse.forecasts.read(), "fcst_value") == expected
+    assert values(warehouse.failed_polls.read(), "reason") == (["cut_short"] if failing_page else [])
+    assert values(warehouse.forecast_parts.read(), "page_no") == [1, 2, 3]
+
+    load_forecast_feed(spark, warehouse.forecast_landing, warehouse.root)
+    assert values(warehouse.forecasts.read(), "fcst_value") == expected
+
+
 def test_the_clock_starts_a_poll(poller):
     job = poller.start()
     try:

@@ -14,7 +14,7 @@ from spokehouse.plans import storage
 from spokehouse.plans.inputs import DEFAULT_AS_OF, Inputs
 from spokehouse.plans.storage_sql import REPLACED_HISTORY_SQL
 from spokehouse.sources.tables import PartitionedTable
-from tests.builders import at, frame, reading, values, write_rows
+from tests.builders import at, data_files, days_among, forecast, frame, reading, values, write_rows
 from tests.comparison import assert_matches_sql, assert_same_rows
 
 
@@ -55,6 +55,13 @@ def test_migrating_twice_doubles_nothing_and_leaves_the_old_table(spark, warehou
     assert Path(text_table).read_bytes() == original
 
 
+def test_a_migration_keeps_the_stored_batches_and_adds_the_others(spark, warehouse, text_table):
+    history.write_monthly(warehouse, frame(spark, [reading("typed", "2025-01-01 00:00", 3)]))
+    history.migrate_history(spark, text_table, warehouse.root, DEFAULT_AS_OF)
+    assert values(warehouse.history.read(), "station_id", "bike_cnt") == [("typed", 3), (None, 7)]
+    assert values(warehouse.skipped_history.read(), "execution_date") == [at("2025-01-01 00:00")]
+
+
 def test_a_migration_that_loses_rows_publishes_nothing(spark, warehouse, text_table, monkeypatch):
     write_monthly = history.write_monthly
     monkeypatch.setattr(history, "write_monthly", lambda staging, rows: write_monthly(staging, rows.limit(1)))
@@ -146,3 +153,57 @@ def test_a_refresh_after_an_import_keeps_nothing_of_the_earlier_history(spark, w
         history.write_monthly(warehouse, frame(spark, [row]))
         refresh.refresh_marts(warehouse, forecasts, DEFAULT_AS_OF)
     assert_marts_equal_a_rebuild(warehouse, forecasts)
+
+
+@pytest.fixture
+def three_months(spark, warehouse):
+    """A stored history in which station B pauses from January on."""
+    days = [f"2024-{month:02}-{day:02} 10:00" for month in (1, 2, 3) for day in (1, 15)]
+    stored = [reading("B", days[0], 9), *(reading("A", day, 20 - number) for number, day in enumerate(days))]
+    history.write_monthly(warehouse, frame(spark, stored))
+
+
+def earlier_files(warehouse):
+    return {file for file in data_files(warehouse.root) if "batch_month=2024-01" in file or "=2024-02" in file}
+
+
+def test_one_new_batch_opens_only_its_day_of_the_history(spark, warehouse, three_months, opened_folders):
+    forecasts, incoming = frame(spark, [], schemas.FORECASTS), frame(spark, [reading("B", "2024-03-15 10:10", 2)])
+    refresh.start_hourly_mart(warehouse, forecasts)
+    before = earlier_files(warehouse)
+    opened_folders.clear()
+    history.replace_snapshot(warehouse, incoming)
+    refresh.refresh_hourly_mart(warehouse, incoming, forecasts)
+
+    assert days_among({folder for folder in opened_folders if "/raw/" in folder}) == {"2024-03-15"}
+    assert earlier_files(warehouse) == before
+    rebuilt = hourly_usage_weather(stage_stations(warehouse.history.read()), forecasts)
+    assert_same_rows(warehouse.hourly_mart.read(), rebuilt)
+
+
+def test_steady_refreshes_open_no_settled_day_and_late_batches_still_count(
+    spark, warehouse, three_months, opened_folders
+):
+    forecasts = frame(spark, [], schemas.FORECASTS)
+    refresh.refresh_marts(warehouse, forecasts, DEFAULT_AS_OF)
+    merge_and_refresh(warehouse, frame(spark, [reading("A", "2024-03-15 10:10", 7)]), forecasts)
+    before = earlier_files(warehouse)
+    for time, days in (("00:00", {"2024-03-15", "2024-03-16"}), ("00:10", {"2024-03-16"})):
+        opened_folders.clear()
+        merge_and_refresh(warehouse, frame(spark, [reading("B", f"2024-03-16 {time}", 2)]), forecasts)
+        assert days_among(opened_folders) == days
+    assert earlier_files(warehouse) == before
+    assert_marts_equal_a_rebuild(warehouse, forecasts)
+
+    forecasts = frame(spark, [forecast("0200", "1000", "TMP", "4")], schemas.FORECASTS)
+    merge_and_refresh(warehouse, frame(spark, [reading("B", "2024-02-15 10:00", 30)]), forecasts)
+    assert_marts_equal_a_rebuild(warehouse, forecasts)
+
+
+def test_a_first_refresh_that_fails_leaves_the_served_marts(spark, warehouse, three_months, monkeypatch):
+    forecasts = frame(spark, [], schemas.FORECASTS)
+    marts.write_marts(warehouse, warehouse.history.read(), forecasts)
+    monkeypatch.setattr(PartitionedTable, "_rewrite", lambda *arguments: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        refresh.refresh_marts(warehouse, forecasts, DEFAULT_AS_OF)
+    assert (warehouse.status_fact.read().count(), warehouse.hourly_mart.read().count()) == (7, 6)

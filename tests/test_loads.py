@@ -3,13 +3,20 @@
 import pytest
 
 from spokehouse import schemas
+from spokehouse.functions.times import Period
 from spokehouse.jobs import cycle, loads
+from spokehouse.jobs.alerts import write_feed_alerts
+from spokehouse.jobs.history import write_monthly
+from spokehouse.operators.forecast_feed import classify_polls
+from spokehouse.operators.station_feed import classify_responses, run_outcomes
+from spokehouse.sources.landing import read_station_pages, station_landing
 from tests.builders import (
     at,
     forecast_body,
     forecast_item,
     forecast_page,
     frame,
+    reading,
     station_body,
     station_element,
     station_page,
@@ -63,7 +70,7 @@ def test_empty_and_failed_runs_change_nothing_and_are_filed_once(load_stations,
     load_stations(*bad_runs)
     assert values(load_stations(*bad_runs), "station_id") == ["A"]
     reasons = [reason for _, reason in values(warehouse.dropped_runs.read(), "run_at", "reason")]
-    assert reasons == ["empty", "http_error", "invalid_json", "no_envelope", "no_first_page"]
+    assert reasons == ["no_rows", "http_error", "invalid_json", "no_envelope", "no_first_page"]
 
 
 def test_a_retry_heals_its_page_and_a_bad_number_costs_only_its_element(load_stations, warehouse):
@@ -129,3 +136,65 @@ def test_a_failed_step_stops_the_cycle_and_a_failed_check_does_not(spark, wareho
     assert values(warehouse.status_fact.read(), "bike_count") == [2, 5]
     assert values(warehouse.hourly_mart.read(), "estimated_rentals") == [3]
     assert values(warehouse.quality_report.read(), "failures") == [0, 0, 0, 1, 1]
+
+
+def test_nothing_may_follow_the_one_value_of_a_body(spark):
+    tails = [" \n", ',"x":1', ',"complete":true} <html>', "}", "]", '],"x":[1', ",{}", " {}"]
+    pages = [station_page(number, listing("A") + tail) for number, tail in enumerate(tails)]
+    polls = [forecast_page(number, forecast_body(forecast_item()) + tail) for number, tail in enumerate(tails)]
+    expected = list(enumerate(["ok"] + ["invalid_json"] * 7))
+    assert values(classify_responses(frame(spark, pages, schemas.STATION_PAGES)), "response_id", "status") == expected
+    assert values(classify_polls(frame(spark, polls, schemas.FORECAST_PAGES)), "poll_id", "status") == expected
+
+
+@pytest.mark.parametrize(("feed_id", "stations"), [(None, ["new"]), (1, ["new"]), (2, ["imported", "new"])])
+def test_a_load_replaces_imported_rows_unless_they_are_another_feeds(spark, warehouse, load_stations, feed_id, stations):
+    write_monthly(warehouse, frame(spark, [reading("imported", "10:00", 1)]), feed_id=feed_id)
+    assert values(load_stations(station_page(1, listing("new"))), "station_id") == stations
+
+
+def test_a_period_opens_only_its_days_of_the_landing_folder_and_finds_late_replays(spark, warehouse):
+    pages = [
+        station_page(1, None, time="2024-01-14 23:50"),
+        station_page(2, None, logical_time="2024-01-16T08:50:00+09:00"),
+        station_page(3, None, time="23:50", run_at="2024-01-20 12:00"),
+        station_page(4, None, time="23:40"),
+        station_page(5, None, time="2024-01-16 00:00"),
+    ]
+    station_landing(spark, warehouse.station_landing).append(frame(spark, pages, schemas.STATION_PAGES))
+    period = Period(at("23:50"), at("2024-01-16 00:00"))
+    found = read_station_pages(spark, warehouse.station_landing, period)
+    assert values(found, "response_id") == [2, 3]
+    assert all("batch_day=2024-01-15" in file for file in found.inputFiles())
+
+    write_rows(f"{warehouse.station_landing}/loose.parquet", [station_page(6, None, "23:50")], schemas.STATION_PAGES)
+    assert values(read_station_pages(spark, warehouse.station_landing, period), "response_id") == [2, 3, 6]
+
+
+def test_every_run_is_accounted_for(spark):
+    pages = [
+        station_page(1, listing("A"), run_at="10:10"),
+        station_page(2, station_body(station_element("A"), station_element("B", "x")), run_at="10:20"),
+        station_page(3, listing("C"), run_at="10:20", start_index=3),
+        station_page(4, listing("A"), run_at="10:30", http_status=500),
+        station_page(5, listing(), time="11:00", run_at="11:10"),
+    ]
+    found = run_outcomes(frame(spark, pages, schemas.STATION_PAGES)).drop(*schemas.RUN_KEY.names)
+    assert values(found) == [
+        ("dropped", "http_error", 1, 1, 0, 0, at("10:20")),
+        ("lost", "no_rows", 1, 0, 0, 0, None),
+        ("lost", "superseded", 1, 1, 0, 0, at("10:20")),
+        ("won", "newest", 2, 3, 2, 1, at("10:20")),
+    ]
+
+
+def test_only_the_first_retry_can_withdraw_an_alert(spark, warehouse):
+    def alerts_after(*statuses):
+        pages = [station_page(n, "{}", run_at=f"10:1{n}", http_status=status) for n, status in enumerate(statuses)]
+        polls = frame(spark, [forecast_page(1, "{}")], schemas.FORECAST_PAGES)
+        write_feed_alerts(warehouse, frame(spark, pages, schemas.STATION_PAGES), polls)
+        return values(warehouse.feed_alerts.read(), "failed_at", "reason")
+
+    forecast_alert = at("03:00"), "no_items"
+    assert alerts_after(500, 500, 200) == [forecast_alert, (at("10:11"), "http_error")]
+    assert alerts_after(500, 200) == [forecast_alert]

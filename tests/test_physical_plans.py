@@ -1,18 +1,21 @@
 """What makes the main queries scale, as it shows in their plans."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from spokehouse.jobs.history import write_monthly
+from spokehouse.operators import monitoring
 from spokehouse.operators.demand import level_steps
 from spokehouse.operators.levels import station_levels
 from spokehouse.operators.relational import broadcast_if_small, without
 from spokehouse.operators.staging import stage_stations
 from spokehouse.operators.usage import batch_spans, previous_count, span_rentals
-from spokehouse.plans import dashboard, demand, feeds, marts, weather
+from spokehouse.plans import dashboard, demand, feeds, marts, storage, weather
 from spokehouse.plans.inputs import Inputs
+from spokehouse.session import shared_folder
 from tests.builders import frame, reading, values
 
 
@@ -42,12 +45,49 @@ def test_queries_stay_in_the_jvm_and_join_on_keys(spark, sample_data, plan_of, q
     assert not re.search("Python|InArrow|Cartesian|NestedLoop", plan_of(query(spark, sample_data)))
 
 
-def test_the_hourly_mart_reads_three_columns_for_rentals_and_one_cell_for_weather(spark, sample_data, plan_of):
+def test_the_hourly_mart_scans_the_history_once_and_one_cell_for_weather(spark, sample_data, plan_of):
     plan = plan_of(marts.hourly_usage_weather_local(spark, sample_data))
-    assert "ReadSchema: struct<bike_cnt:int,station_id:string,execution_date:timestamp_ntz>" in plan
+    assert len(re.findall("ReadSchema: .*bike_cnt", plan)) == 1
     assert re.search(r"PushedFilters: .*EqualTo\(nx,60\), EqualTo\(ny,127\)", plan)
 
 
+def test_rentals_alone_read_three_columns(spark, sample_data, plan_of):
+    plan = plan_of(marts.estimated_rentals(spark, sample_data))
+    assert "ReadSchema: struct<bike_cnt:int,station_id:string,execution_date:timestamp_ntz>" in plan
+
+
+@pytest.mark.parametrize("query", [dashboard.trailing_day_chart, dashboard.dashboard_refresh])
+def test_the_chart_pushes_its_first_hour_into_both_scans(spark, sample_data, plan_of, monkeypatch, query):
+    chart, charted = monitoring.trailing_chart, []
+    monkeypatch.setattr(monitoring, "trailing_chart", lambda rows, *rest: charted.append(rows) or chart(rows, *rest))
+    query(spark, sample_data)
+    plan = plan_of(*charted)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(execution_date,2024-03-02T00:00\)", plan)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(fcst_date,20240302\)", plan)
+    assert len(re.findall("PushedFilters", plan)) == 2
+
+
+@pytest.mark.parametrize(
+    "query",
+    [demand.daily_top_stations, feeds.feed_field_drift, storage.reload_changes, weather.adjusted_weather_effect],
+)
+def test_a_query_leaves_only_its_result_in_the_shared_folder(spark, sample_data, query):
+    shared = Path(shared_folder(spark))
+    before = set(shared.glob("*"))
+    (result_folder,) = {Path(file).parent.name for file in query(spark, sample_data).inputFiles()}
+    assert set(shared.glob("*")) - before == {shared / result_folder}
+
+
+def test_the_months_of_one_station_are_sorted_by_several_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    time = F.timestamp_add("HOUR", F.col("id"), F.lit("2024-01-01").cast("timestamp_ntz")).alias("created_at")
+    staged = session.range(20_000).select(F.lit("flood").alias("station_id"), time, (-F.col("id")).alias("bike_count"))
+    tasks = previous_count(staged).groupBy(F.spark_partition_id()).agg(F.sum("rentals").alias("rentals"))
+    rentals = values(tasks, "rentals")
+    assert sum(rentals) == 19_999 and max(rentals) < 7000
+
+
 def test_older_forecasts_are_dropped_before_the_shuffle(spark, sample_data, plan_of):
     assert "row_number(), 1, Partial" in plan_of(marts.latest_forecasts(spark, sample_data))
 

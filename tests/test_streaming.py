@@ -7,11 +7,24 @@ import pytest
 
 from spokehouse import schemas
 from spokehouse.plans import streams
+from spokehouse.plans.inputs import Inputs
 from spokehouse.session import shared_folder
 from spokehouse.sources.catalog import RAW_SCHEMAS, raw_path
+from spokehouse.sources.tables import UNDATED
+from spokehouse.streaming.alerts import alerts_table, stream_empty_alerts
 from spokehouse.streaming.runner import landed
 from spokehouse.streaming.serving import staged_table, stream_staged_readings
-from tests.builders import at, forecast, reading, station_body, station_element, station_page, values, write_rows
+from tests.builders import (
+    at,
+    days_among,
+    forecast,
+    reading,
+    station_body,
+    station_element,
+    station_page,
+    values,
+    write_rows,
+)
 from tests.comparison import assert_matches_sql
 from tests.odd_tables import odd_tables
 from tests.statements import STATEMENTS
@@ -84,6 +97,17 @@ def test_late_rows_create_change_and_withdraw_alerts(spark, warehouse, landing):
     assert alerts_after((middle, 1)) == []
 
 
+def test_an_ordinary_alert_batch_opens_no_closed_day(spark, warehouse, landing, opened_folders):
+    day = [("08:00", 0), ("09:00", 0), ("10:00", 5), ("23:00", 0)]
+    landing.deliver(bike_realtime=[reading("A", f"2024-01-0{n} {time}", bikes) for n in (1, 2) for time, bikes in day])
+    streams.stream_empty_alerts(spark, landing.folder, warehouse.root)
+    landing.deliver(bike_realtime=[reading("A", "2024-01-03 00:00", 0)])
+    opened_folders.clear()
+    stream_empty_alerts(Inputs(spark, landing.folder).stream("bike_realtime"), warehouse).awaitTermination()
+    assert days_among(opened_folders) == {"2024-01-03", UNDATED}
+    assert alerts_table(warehouse).read().count() == 3
+
+
 def test_new_forecasts_reach_old_hours_with_the_next_load(spark, warehouse, landing):
     body = station_body(station_element("A"))
     landing.deliver(station_pages=[station_page(1, body)])
