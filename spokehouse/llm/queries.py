@@ -107,7 +107,8 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity score. It is `predicted` toxic from 0.5, and `rejected` by its language's threshold."""
-    flags = flag_toxic(read_table(spark, data_dir, "documents"), training_labels(spark, data_dir))
+    documents = read_table(spark, data_dir, "documents")
+    flags = flag_toxic(documents, documents, training_labels(spark, data_dir))
     predicted = (F.col("score") >= DEFAULT_THRESHOLD).cast("int").alias("predicted")
     return flags.select("doc_id", is_held_out().alias("held_out"), "score", predicted, "threshold", "rejected")
 

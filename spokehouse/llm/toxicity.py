@@ -26,32 +26,39 @@ _CHUNK_BYTES = 1 << 18
 _SCORE_BINS = 100
 
 
+def label_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The `text_hash`, `bytes` and `toxic` of each distinct text that `labels` (`doc_id`, `toxic`) cover.
+
+    Copies count once, with the label that most of them have, and as toxic on a tie. Null labels, and labels of
+    unknown or null ids, are ignored.
+    """
+    sizes = identified_texts(documents).select("doc_id", "text_hash", F.octet_length("text").alias("bytes"))
+    known = labels.select("doc_id", (F.col("toxic").cast("int") != 0).cast("int").alias("toxic")).dropna().distinct()
+    is_toxic = (F.avg("toxic") >= 0.5).cast("int").alias("toxic")
+    return sizes.join(known, "doc_id").groupBy("text_hash", "bytes").agg(is_toxic)
+
+
 def fit_classifier(
     documents: DataFrame,
-    labels: DataFrame,
+    text_labels: DataFrame,
     max_examples: int = 3_000,
     max_bytes: int = 12_000_000,
     training: Training = Training(),
 ) -> ConvClassifier:
-    """Fit a classifier to `labels` (`doc_id`, `toxic`), on at most `max_examples` texts and `max_bytes` per class.
+    """Fit a classifier to the `label_texts` of `documents`, on at most `max_examples` texts and `max_bytes` per class.
 
-    Texts are picked by their hash and taken whole or not at all. Copies count once, with the label that most of
-    them have, and as toxic on a tie. Null labels, and labels of unknown or null ids, are ignored.
+    Texts are picked by their hash and taken whole or not at all.
     """
-    texts = identified_texts(documents)
-    sizes = texts.select("doc_id", "text_hash", F.octet_length("text").alias("bytes"))
-    examples = sizes.join(_known(labels), "doc_id").where(F.col("bytes") <= max_bytes).groupBy("text_hash", "bytes")
-    with scratch_space(documents.sparkSession):
-        is_toxic = (F.avg("toxic") >= 0.5).cast("int").alias("toxic")
-        distinct = materialize(examples.agg(is_toxic))
-        classes = [distinct.where(F.col("toxic") == label).orderBy("text_hash").limit(max_examples) for label in (0, 1)]
-        sample = classes[0].union(classes[1]).toPandas().sort_values("text_hash")
+    eligible = text_labels.where(F.col("bytes") <= max_bytes)
+    classes = [eligible.where(F.col("toxic") == label).orderBy("text_hash").limit(max_examples) for label in (0, 1)]
+    sample = classes[0].union(classes[1]).toPandas().sort_values("text_hash")
     sample = sample[sample.groupby("toxic")["bytes"].cumsum() <= max_bytes]
 
     chosen = documents.sparkSession.createDataFrame(sample[["text_hash", "toxic"]], "text_hash bigint, toxic int")
-    picked = first_per_key(texts.drop("doc_id").join(F.broadcast(chosen), "text_hash"), ["text_hash"], ["toxic"])
-    table = picked.toArrow().sort_by("text_hash")
-    inputs = [text for chunk in chunks(table.to_batches(), "text", _CHUNK_BYTES) for text in hashed_words(chunk["text"])]
+    copies = identified_texts(documents).drop("doc_id").join(F.broadcast(chosen), "text_hash")
+    table = first_per_key(copies, ["text_hash"], ["toxic"]).toArrow().sort_by("text_hash")
+    parts = chunks(table.to_batches(), "text", _CHUNK_BYTES)
+    inputs = [text for part in parts for text in hashed_words(part["text"])]
     return train(inputs, table["toxic"].to_numpy(), training)
 
 
@@ -67,14 +74,17 @@ def score_documents(documents: DataFrame, classifier: ConvClassifier) -> DataFra
     return texts.mapInArrow(score, schema_replacing(texts, "text", "score double"))
 
 
-def calibrate_thresholds(scores: DataFrame, labels: DataFrame, miss_cost: float = 1, inertia: float = 5) -> DataFrame:
+def calibrate_thresholds(
+    scores: DataFrame, text_labels: DataFrame, miss_cost: float = 1, inertia: float = 5
+) -> DataFrame:
     """For each labelled `lang`, null included, the `threshold` in hundredths at which its errors cost least.
 
-    A clean document rejected costs 1, and a toxic one kept `miss_cost`. Moving the threshold costs `inertia` times
+    A clean text rejected costs 1, and a toxic one kept `miss_cost`. Moving the threshold costs `inertia` times
     the distance, so a language with few labels stays at the default. Of equal costs the lower threshold wins.
     """
     score_bin = F.floor(F.col("score") * _SCORE_BINS).alias("bin")
-    cells = scores.join(_known(labels), "doc_id").groupBy("lang", score_bin, "toxic").count()
+    texts = scores.select("text_hash", "lang", score_bin).distinct()
+    cells = texts.join(text_labels, "text_hash").groupBy("lang", "bin", "toxic").count()
     histograms = cells.groupBy("lang").agg(F.collect_list(F.struct("bin", "toxic", "count")).alias("cells"))
 
     def choice(cut: Column) -> Column:
@@ -91,27 +101,26 @@ def calibrate_thresholds(scores: DataFrame, labels: DataFrame, miss_cost: float
     return histograms.select("lang", best["threshold"].alias("threshold"))
 
 
-def flag_toxic(documents: DataFrame, labels: DataFrame, classifier: ConvClassifier | None = None) -> DataFrame:
+def flag_toxic(
+    documents: DataFrame, labelled: DataFrame, labels: DataFrame, classifier: ConvClassifier | None = None
+) -> DataFrame:
     """The result of `score_documents` with the language's `threshold`, and `rejected` where the score reaches it.
 
-    Without a `classifier`, one is fitted to `labels`; if they mark nothing as toxic, nothing is rejected. A language
-    without labels gets the default threshold. Every row has a result, also a repeated one. Other columns are ignored,
-    and an empty table gives an empty result.
+    `labels` describe the documents `labelled`, which may be the same table. Without a `classifier`, one is fitted to
+    them; if they mark nothing as toxic, nothing is rejected. A language of which `documents` hold no labelled text
+    gets the default threshold. Every row has a result, also a repeated one. Other columns are ignored, and an empty
+    table gives an empty result.
     """
-    scores = score_documents(documents, classifier or fit_classifier(documents, labels))
     with scratch_space(documents.sparkSession) as keep:
-        scores = materialize(scores)
-        thresholds = broadcast_if_small(materialize(calibrate_thresholds(scores, labels)))
+        text_labels = materialize(label_texts(labelled, labels))
+        scores = materialize(score_documents(documents, classifier or fit_classifier(labelled, text_labels)))
+        thresholds = broadcast_if_small(materialize(calibrate_thresholds(scores, text_labels)))
         judged = left_join(scores, thresholds, ["lang"]).fillna({"threshold": DEFAULT_THRESHOLD})
         return keep(judged.withColumn("rejected", F.col("score") >= F.col("threshold")))
 
 
-def drop_toxic(documents: DataFrame, labels: DataFrame, classifier: ConvClassifier | None = None) -> DataFrame:
+def drop_toxic(
+    documents: DataFrame, labelled: DataFrame, labels: DataFrame, classifier: ConvClassifier | None = None
+) -> DataFrame:
     """The documents, with all their columns, that `flag_toxic` does not reject."""
-    return without_documents(documents, flag_toxic(documents, labels, classifier).where("rejected"))
-
-
-def _known(labels: DataFrame) -> DataFrame:
-    """One label per id: 1 if any of its rows is toxic."""
-    is_toxic = (F.col("toxic").cast("int") != 0).cast("int")
-    return labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.max(is_toxic).alias("toxic"))
+    return without_documents(documents, flag_toxic(documents, labelled, labels, classifier).where("rejected"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from spokehouse.llm import toxicity
 from spokehouse.llm.convnet import Training, hashed_words, train
 from spokehouse.llm.queries import document_toxicity, training_labels
-from spokehouse.llm.toxicity import calibrate_thresholds, drop_toxic, fit_classifier, flag_toxic
+from spokehouse.llm.toxicity import calibrate_thresholds, drop_toxic, fit_classifier, flag_toxic, label_texts
 from spokehouse.llm.words import Words
 from tests.builders import values
 from tests.llm.builders import documents, given_rows, odd_documents, prose, table, with_clashing_columns
@@ -31,6 +31,10 @@ def label_table(spark, rows):
     return with_clashing_columns(table(spark, rows, "doc_id bigint, toxic int"))
 
 
+def fit(texts, labels, **options):
+    return fit_classifier(texts, label_texts(texts, labels), **options)
+
+
 @pytest.fixture(scope="module")
 def examples(spark):
     rows = [(n, prose(n, 80) if n % 4 else insulting(n), "xx") for n in range(1000, 1200)]
@@ -40,7 +44,7 @@ def examples(spark):
 
 @pytest.fixture(scope="module")
 def classifier(examples):
-    return fit_classifier(*examples, training=QUICK)
+    return fit(*examples, training=QUICK)
 
 
 def test_words_ignore_case_and_punctuation_and_hash_alike_anywhere():
@@ -67,15 +71,15 @@ def test_odd_rows_are_scored_whole_and_only_toxic_ones_go(spark, examples, class
     clean = odd_documents()
     toxic = [(6, insulting(1)), (None, insulting(2).upper()), (9, prose(3, 20_000) + f" {' '.join(INSULTS)}" * 10)]
     rows = documents(spark, clean + toxic)
-    scores = values(flag_toxic(rows, examples[1], classifier), "doc_id", "score")
+    scores = values(flag_toxic(rows, *examples, classifier), "doc_id", "score")
     assert len(scores) == len(clean + toxic) and all(0 <= score <= 1 for _, score in scores)
     assert dict(scores)[1] == dict(scores)[2]
-    assert values(drop_toxic(rows, examples[1], classifier)) == values(documents(spark, clean))
+    assert values(drop_toxic(rows, *examples, classifier)) == values(documents(spark, clean))
 
 
 def test_scores_depend_on_the_text_alone(examples, classifier):
     renumbered, labels = (rows.withColumn("doc_id", -F.col("doc_id")).repartition(5) for rows in examples)
-    other = fit_classifier(renumbered.withColumn("lang", F.lit("yy")), labels, training=QUICK)
+    other = fit(renumbered.withColumn("lang", F.lit("yy")), labels, training=QUICK)
     texts = hashed_words(pa.array([insulting(1), prose(2, 50), ""]))
     assert other.scores(texts[::-1]).tolist()[::-1] == classifier.scores(texts).tolist()
 
@@ -83,23 +87,24 @@ def test_scores_depend_on_the_text_alone(examples, classifier):
 def test_the_sample_keeps_its_bounds(examples, monkeypatch):
     samples = []
     monkeypatch.setattr(toxicity, "train", lambda texts, labels, training: samples.append(np.bincount(labels).tolist()))
-    fit_classifier(*examples, max_examples=60)
-    fit_classifier(*examples, max_bytes=1800)
+    fit(*examples, max_examples=60)
+    fit(*examples, max_bytes=1800)
     assert samples == [[60, 50], [3, 3]]
 
 
 def test_without_documents_or_toxic_labels_nothing_is_rejected(spark, examples):
     texts, labels = examples
-    assert flag_toxic(texts.limit(0), labels).isEmpty()
-    assert drop_toxic(texts, labels.where("toxic = 0")).count() == 200
+    assert flag_toxic(texts.limit(0), texts.limit(0), labels).isEmpty()
+    assert drop_toxic(texts, texts, labels.where("toxic = 0")).count() == 200
 
 
 def test_each_language_gets_the_threshold_that_separates_its_labels(spark):
     scored = {"high": (0.745, 0.9), "low": (0.1, 0.305), "clear": (0.1, 0.9), None: (0.595, 0.7)}
     rows = [(lang, score, toxic) for lang, pair in scored.items() for toxic, score in enumerate(pair) for _ in range(9)]
     rows += [("rare", 0.95, 0)]
-    scores = table(spark, [(n, *row[:2]) for n, row in enumerate(rows)], "doc_id bigint, lang string, score double")
-    thresholds = calibrate_thresholds(scores, label_table(spark, [(n, row[2]) for n, row in enumerate(rows)]))
+    copied = [(n, *row) for n, row in enumerate(rows)] + [(len(rows) - 1, *rows[-1])] * 50
+    scores = table(spark, copied, "text_hash bigint, lang string, score double, toxic int")
+    thresholds = calibrate_thresholds(scores, scores.select("text_hash", "toxic").distinct())
     assert dict(values(thresholds)) == {"high": 0.75, "low": 0.3, "clear": 0.5, "rare": 0.5, None: 0.6}
 
 
