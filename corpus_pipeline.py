@@ -16,7 +16,7 @@ from spokehouse.scratch import materialize, scratch_space
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that score below the toxicity threshold of their language."""
-    return drop_toxic(docs, training_labels(spark, sf_dir))
+    return drop_toxic(docs, read_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
