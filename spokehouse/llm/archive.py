@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.llm.batches import chunks, replacing, schema_replacing
+from spokehouse.llm.batches import chunks, replacing, schema_replacing, slices_by_weight
 from spokehouse.operators.relational import first_per_key
 from spokehouse.session import ship_with_tasks
 
@@ -33,7 +33,8 @@ def write_archive(records: DataFrame, folder: str) -> None:
     filled = records.select("record_no", *(F.coalesce(name, F.lit(b"")).alias(name) for name in ("header", "payload")))
     addressed = filled.withColumn("address", F.unhex(F.sha2("payload", 256)))
 
-    copies = addressed.select("address", F.col("record_no").alias("first_record"), "payload")
+    first_record, size = F.col("record_no").alias("first_record"), F.length("payload").alias("size")
+    copies = addressed.select("address", first_record, size, "payload")
     packed = copies.mapInArrow(_compress, schema_replacing(copies, "payload", "compressed binary"))
     payloads = first_per_key(packed, ["address"], [F.asc_nulls_last("first_record")])
     payloads.write.parquet(f"{folder}/payloads", compression="none")
@@ -61,10 +62,11 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
         "header",
         "address",
         "checksum",
+        "size",
         "compressed",
     )
     rebuilt = joined.mapInArrow(_restore, schema_replacing(joined, "compressed", "payload binary"))
-    return rebuilt.drop("address", "checksum")
+    return rebuilt.drop("address", "checksum", "size")
 
 
 def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,8 +77,10 @@ def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _restore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches, "compressed", _CHUNK_BYTES):
-        yield replacing(chunk, "compressed", payload=pa.array(map(_verified_payload, chunk.to_pylist()), pa.binary()))
+    for batch in batches:
+        for part in slices_by_weight(batch["size"].fill_null(0).to_numpy(), _CHUNK_BYTES):
+            payloads = pa.array(map(_verified_payload, batch[part].to_pylist()), pa.binary())
+            yield replacing(batch[part], "compressed", payload=payloads)
 
 
 def _verified_payload(record: dict) -> bytes:
