@@ -40,10 +40,10 @@ _ENDED_BY |= dict.fromkeys(("td", "th"), {"td", "th", "tr"}) | {"p": _BLOCKS - {
 _FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form menu nav select svg template video".split())
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies copyright disqus foot footer gdpr masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo recommended related replies reply respond share sharing sidebar signup social sponsor "
-    "sponsored subscribe toolbar topbar widget".split()
+    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist comments "
+    "consent cookie cookies copyright disqus feedback foot footer gdpr masthead menu modal nav navbar navigation "
+    "newsletter notice overlay pager pagination popup promo recommended related replies reply respond responses share "
+    "sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 # A class with one of these words tells something about an element, such as `has-sidebar`, rather than naming it.
@@ -72,6 +72,7 @@ class _Element:
     is_furniture: bool = False
     is_article: bool = False
     in_article: bool = False
+    in_code: bool = False
     in_link: bool = False
     has_blocks: bool = False
     has_title: bool = False
@@ -159,11 +160,13 @@ def _opened(tag: str, attribute_text: str, parent: _Element, place: int, trust_m
     element = _Element(tag, parent, place, place, (tag, attributes.get("class", "")), has_title=tag in ("h1", "main"))
     element.block = element if tag in _BLOCKS else parent.block
     element.in_link = parent.in_link or tag == "a" and "href" in attributes
+    element.in_code = parent.in_code or tag in ("pre", "code")
     parent.block.has_blocks |= tag in _BLOCKS
     if trust_markup:
         element.is_article = "article" in (tag, attributes.get("role")) or attributes.get("itemprop") == "articleBody"
         element.in_article = parent.in_article or element.is_article
-        element.is_furniture = _is_furniture(element, attributes)
+        # Highlighted source code has classes such as `comment` too.
+        element.is_furniture = not (element.in_code and tag == "span") and _is_furniture(element, attributes)
     return element
 
 

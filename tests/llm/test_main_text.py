@@ -85,6 +85,7 @@ def test_layouts_that_the_weights_never_saw(weights, layout):
         ("<article><p>un<b>bro</b>ken\n\t line<br>next</p><p>1 < 2</p></article>", "unbroken line next 1 < 2"),
         ("<p>a<script>x='</p><p>no'</script><!-- <p>no --><STYLE>p{}</STYLE> b<img alt='x > y'></p>", "a b"),
         ("<article><a href=x>All link</a><ul><li>one<li>two</ul><p hidden>no</p></article>", "All link one two"),
+        ("<pre>x = 1 <span class='comment'># one</span><button>Copy</button></pre>", "x = 1 # one"),
         ("<title>no</title>plain text <a href='x", "plain text"),
         ("<nav>menu</nav><article></article><footer>end</footer>", ""),
     ],
