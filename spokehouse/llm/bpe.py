@@ -102,7 +102,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, packed: bool = False) -
             yield replacing(chunk, "text", ids=column)
 
     texts = documents.select("doc_id", readable("text"))
-    return texts.mapInArrow(encode_batches, schema_replacing(texts, "text", "ids binary" if packed else "ids array<int>"))
+    schema = schema_replacing(texts, "text", "ids binary" if packed else "ids array<int>")
+    return texts.mapInArrow(encode_batches, schema)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -80,7 +80,8 @@ def find_leaks(
             for chunk in chunks(batches, "text", _CHUNK_BYTES):
                 if found := index.find(Words.of(chunk["text"])):
                     rows, *columns = zip(*found)
-                    yield pa.record_batch([*chunk.drop_columns("text").take(list(rows)).columns, *columns], arrow_schema)
+                    leaking = chunk.drop_columns("text").take(list(rows))
+                    yield pa.record_batch([*leaking.columns, *columns], schema=arrow_schema)
 
         return texts.mapInArrow(scan, schema)
 
@@ -100,7 +101,7 @@ def _shingles(words: list[str], width: int) -> set[str]:
 
 
 def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
-    """Each item's word `hashes`, and the `weights` of its shingles: their inverse frequency among all distinct items."""
+    """Each item's word `hashes`, and the `weights` of its shingles: their inverse frequency among distinct items."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text", _CHUNK_BYTES):
@@ -124,7 +125,8 @@ def _blocks(items: DataFrame, block_words: int) -> Iterator[list[_Item]]:
     """The items in blocks that exceed `block_words` by at most one item. Only one block is held at a time."""
     block, words = [], 0
     for row in items.toLocalIterator():
-        block.append(_Item(row.item_id, np.array(row.hashes, np.int64).view(np.uint64), dict(sorted(row.weights.items()))))
+        hashes = np.array(row.hashes, np.int64).view(np.uint64)
+        block.append(_Item(row.item_id, hashes, dict(sorted(row.weights.items()))))
         words += len(row.hashes) + _ITEM_OVERHEAD_WORDS
         if words >= block_words:
             yield block
@@ -205,4 +207,5 @@ class _ItemIndex:
         first = max(start - length // 4, words.offsets[text])
         end = min(start + length + length // 4, words.offsets[text + 1])
         present = _shingles(words.spelled(first, end), min(self._matching.shingle_words, length))
-        return sum(weight for shingle, weight in item.weights.items() if shingle in present) / sum(item.weights.values())
+        found = sum(weight for shingle, weight in item.weights.items() if shingle in present)
+        return found / sum(item.weights.values())

@@ -122,9 +122,9 @@ def _aligned(bands: DataFrame) -> DataFrame:
 
     first = F.get("votes", 0)
     walked = bands.withColumn("end", F.aggregate("votes", position(first, F.col("width")), advance))
-    spans = walked.withColumns({"first_word": first["place"], "last_word": F.col("end.vote.place") + F.col("width") - 1})
-    longer = F.greatest("length", F.col("last_word") - F.col("first_word") + 1)
-    return spans.withColumn("score", F.col("end.matched") / longer)
+    first_word, last_word = first["place"], F.col("end.vote.place") + F.col("width") - 1
+    score = F.col("end.matched") / F.greatest("length", last_word - first_word + 1)
+    return walked.withColumns({"first_word": first_word, "last_word": last_word, "score": score})
 
 
 def _best_of_overlapping(spans: DataFrame) -> DataFrame:

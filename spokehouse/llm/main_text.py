@@ -115,7 +115,8 @@ def fit_weights(labelled: DataFrame) -> Weights:
 
     pages = labelled.select(readable("html"), readable("main_text"))
     counts = pages.mapInArrow(count, "zone string, kind string, seen bigint, inside bigint")
-    totals = {(zone, kind): sums for zone, kind, *sums in counts.groupBy("zone", "kind").sum("seen", "inside").collect()}
+    by_class = counts.groupBy("zone", "kind").sum("seen", "inside")
+    totals = {(zone, kind): sums for zone, kind, *sums in by_class.collect()}
     weights = {}
     for kind, priors in _PRIOR_SHARES.items():
         for zone, prior in zip(_ZONES, priors):

@@ -43,10 +43,12 @@ def merkle_tree(text: Column | str) -> Column:
 
 
 def _paragraph(text: Column) -> Column:
+    def node(leaves: Column) -> Column:
+        return F.struct(_node_hash("paragraph", leaves).alias("hash"), leaves.alias("sentences"))
+
     hashes = F.transform(F.regexp_extract_all(text, F.lit(_SENTENCE), 0), lambda piece: _node_hash("leaf", piece))
-    node = let(hashes, lambda leaves: F.struct(_node_hash("paragraph", leaves).alias("hash"), leaves.alias("sentences")))
     return F.struct(
-        node.alias("node"),
+        let(hashes, node).alias("node"),
         (text.startswith("#") & text.rlike(_HEADING)).alias("is_heading"),
         (text.endswith("\n\n\n") | text.endswith("\n\r\n\r\n")).alias("has_gap"),
     )

@@ -92,8 +92,8 @@ def build_conversations(messages: DataFrame) -> DataFrame:
         places = keep(left_join(nodes, reply_order(nodes), _MESSAGE))
     cleaned = messages.withColumn("text", without_quotes("text"))
     placed = left_join(cleaned, places, _MESSAGE).fillna(0, ["position", "depth"])
-    quoted_turns = F.coalesce("quoted_turns", F.array()).alias("quoted_turns")
-    return placed.select("conv_id", "root_turn", "position", "turn", "parent_turn", "depth", "role", "text", quoted_turns)
+    quoted = F.coalesce("quoted_turns", F.array()).alias("quoted_turns")
+    return placed.select("conv_id", "root_turn", "position", "turn", "parent_turn", "depth", "role", "text", quoted)
 
 
 def _sentences(messages: DataFrame) -> DataFrame:

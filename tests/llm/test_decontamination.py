@@ -78,7 +78,7 @@ def test_odd_rows_and_empty_tables(spark):
     items = benchmark(spark, [(1, item), (1, item), (None, other), (2, None), (3, ""), (4, "?!")])
     halves = [" ".join(part) for part in (words_of(item)[:15], words_of(item)[15:])]
     clean = [*odd_documents(), *enumerate(halves, 30)]
-    leaking = [(6, f"{item} {item}"), (None, other), (8, f"{prose(3, 50_000)} {item}"), (8, f"{prose(3, 50_000)} {item}")]
+    leaking = [(6, f"{item} {item}"), (None, other), *[(8, f"{prose(3, 50_000)} {item}")] * 2]
     texts = documents(spark, clean + leaking).coalesce(1)
     assert values(find_leaks(texts, items), "doc_id", "item_id", "first_word") == [
         (6, 1, 0),

@@ -32,10 +32,9 @@ def test_every_place_of_a_name_is_found_in_odd_rows(spark):
         (11, "permit license, MİT license, mit licenses, general public, mit license, public license"),
         (12, "general public license " * 300),
     ]
-    found = scan_licenses(documents(spark, rows), COMMON_NAMES).collect()
-    assert in_order((row.doc_id, row.n_words, [(s.first_word, s.label) for s in row.spans]) for row in found) == in_order(
-        (doc_id, len(words_of(text)), places_of_names(text)) for doc_id, text in rows
-    )
+    scanned = scan_licenses(documents(spark, rows), COMMON_NAMES).collect()
+    found = [(row.doc_id, row.n_words, [(span.first_word, span.label) for span in row.spans]) for row in scanned]
+    assert in_order(found) == in_order((doc_id, len(words_of(text)), places_of_names(text)) for doc_id, text in rows)
     assert scan_licenses(documents(spark, [])).isEmpty()
 
 
@@ -50,7 +49,7 @@ def test_each_notice_is_found_whole_and_not_taken_for_a_related_one(spark):
 def test_neighbouring_diagonals_bridge_edits_and_verification_rejects_fragments(spark):
     edited = NOTICE["mit"].replace("any person", "any person or firm").replace("and associated ", "and ")
     words = words_of(NOTICE["mit"])
-    shuffled = [word for start in range(0, 28, 8) for word in (*words[start + 4 : start + 8], *words[start : start + 4])]
+    shuffled = [word for at in range(0, 28, 8) for word in (*words[at + 4 : at + 8], *words[at : at + 4])]
     rows = [(1, edited), (2, " ".join(words[:12])), (3, " ".join(shuffled)), (4, f"{NOTICE['bsd']}. {NOTICE['bsd']}")]
     texts = documents(spark, rows)
     assert values(license_spans(texts, NOTICES), "doc_id", "first_word", "score") == [

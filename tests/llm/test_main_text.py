@@ -40,8 +40,10 @@ LAYOUTS = {
     "<div class='post tag-social'>{title}{interrupted}<div class='comment-list'><p>{longer}</p></div></div>"
     "<div class='sidebar'><p>{longer}</p></div>",
     "nameless boxes": "<div class='a1'>{links}</div><div class='a2'>{short}</div><div class='a3'>{title}{paragraphs}"
-    "</div><div class='a4'><div class='c'><p>{long}</p></div><div class='c'><p>{long}</p></div></div><div>{short}</div>",
-    "classless boxes": "<div>{links}</div><div><p>{short}</p></div><div>{title}{unclosed}</div><div><p>{long}</p></div>",
+    "</div><div class='a4'><div class='c'><p>{long}</p></div><div class='c'><p>{long}</p></div></div>"
+    "<div>{short}</div>",
+    "classless boxes": "<div>{links}</div><div><p>{short}</p></div><div>{title}{unclosed}</div>"
+    "<div><p>{long}</p></div>",
     "title apart": "<div class='a'>{links}</div><div class='b'>{title}</div><div class='c'>{paragraphs}</div>"
     "<div class='d'>{long}</div>",
     "table": "<table><tr><td colspan=2>{short}<tr><td>{links}<td>{title}{breaks}<tr><td>{long}</table>",
@@ -94,7 +96,9 @@ def test_markup_references_and_spacing(weights, page, text):
     assert main_text(page, weights) == text
 
 
-@pytest.mark.parametrize("piece", ["<", "<a ", "<a b='", "<!--", "<script>", "<div>x", "</b>", "<p><b>x", "<b><div></b>"])
+@pytest.mark.parametrize(
+    "piece", ["<", "<a ", "<a b='", "<!--", "<script>", "<div>x", "</b>", "<p><b>x", "<b><div></b>"]
+)
 def test_malformed_pages_take_linear_time(weights, piece):
     start = time.process_time()
     main_text(piece * 50_000, weights)

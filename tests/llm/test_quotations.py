@@ -78,7 +78,8 @@ def test_odd_rows_and_an_empty_table(spark):
         (None, 5000, ">" * 9000 + " Yes."),
         (None, 5000, ">" * 9000 + " Yes."),
     ]
-    assert values(build_conversations(messages(spark, rows)), "turn", "parent_turn", "root_turn", "position", "text") == [
+    found = build_conversations(messages(spark, rows))
+    assert values(found, "turn", "parent_turn", "root_turn", "position", "text") == [
         (0, None, 0, 0, long),
         (1, 0, 0, 1, ""),
         (1, 0, 0, 1, "Yes."),
@@ -97,8 +98,8 @@ def test_reply_order_equals_a_depth_first_walk(spark):
         parent = random.choices(choices, [1, 5, 60, 10])[0] if number else None
         paths[turn] = [*paths.get(parent, []), turn]
     rows = [(1, turn, path[-2] if len(path) > 1 else None) for turn, path in paths.items()]
-    walk = sorted(paths.values())
-    expected = [(1, turn, path[0], len(path) - 1, walk.index(path) - walk.index(path[:1])) for turn, path in paths.items()]
+    place = {turn: number for number, turn in enumerate(sorted(paths, key=paths.get))}
+    expected = [(1, turn, path[0], len(path) - 1, place[turn] - place[path[0]]) for turn, path in paths.items()]
     assert values(reply_order(table(spark, rows, "conv_id int, turn bigint, parent_turn bigint"))) == expected
 
 
@@ -108,5 +109,6 @@ def test_a_sentence_that_everyone_writes_is_traced_by_many_tasks(spark):
     rows = session.range(60_000).select(F.lit("same").alias("hash"), F.col("id").alias("turn"))
     traced = with_latest_before(rows, ["hash"], F.col("turn") % 5000 == 7, "origin")
     found = values(traced.select("turn", "origin", F.spark_partition_id()))
-    assert [origin for _, origin, _ in found] == [None] * 8 + [(turn - 8) // 5000 * 5000 + 7 for turn in range(8, 60_000)]
+    expected = [None] * 8 + [(turn - 8) // 5000 * 5000 + 7 for turn in range(8, 60_000)]
+    assert [origin for _, origin, _ in found] == expected
     assert max(Counter(task for *_, task in found).values()) < 20_000

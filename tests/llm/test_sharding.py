@@ -31,7 +31,8 @@ def assert_gapless(places):
 def test_the_hash_equals_the_published_algorithm(spark):
     random, counts = Random(1), [1, 2, 40, 41, 1000, 2**31 - 1]
     keys = sorted([0, -1, 2**63 - 1, -(2**63), 2**32 - 1, *(random.getrandbits(64) - 2**63 for _ in range(500))])
-    found = table(spark, [(key,) for key in keys], "key bigint").select("key", *(jump_hash(F.col("key"), n) for n in counts))
+    shards = [jump_hash(F.col("key"), count) for count in counts]
+    found = table(spark, [(key,) for key in keys], "key bigint").select("key", *shards)
     assert values(found) == [(key, *(plain_jump_hash(key, count) for count in counts)) for key in keys]
 
 

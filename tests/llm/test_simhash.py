@@ -56,7 +56,8 @@ def all_close_pairs(points, radius):
 def test_the_tree_finds_exactly_the_close_pairs_each_once(spark, radius, shard_size):
     points = clustered_fingerprints()
     found = close_pairs(table(spark, list(zip(points.tolist())), "fingerprint bigint"), radius, shard_size)
-    assert sorted(tuple(sorted(pair)) for pair in zip(*found.toArrow().to_pydict().values())) == all_close_pairs(points, radius)
+    pairs = zip(*found.toArrow().to_pydict().values())
+    assert sorted(tuple(sorted(pair)) for pair in pairs) == all_close_pairs(points, radius)
 
 
 def test_spanning_links_are_few_and_connect_the_same_points(spark):
@@ -83,7 +84,8 @@ def test_odd_rows_get_their_fingerprint_and_one_document_of_each_group_stays(spa
     assert in_order((doc_id, value % 2**64) for doc_id, value, _ in found) == in_order(
         (doc_id, plain_simhash(text)) for doc_id, text in rows
     )
-    assert {(doc_id, first) for doc_id, _, first in found if doc_id != first} == {(2, 1), (3, 1), (5, 0), (21, 20), (None, 6)}
+    followers = {(doc_id, first) for doc_id, _, first in found if doc_id != first}
+    assert followers == {(2, 1), (3, 1), (5, 0), (21, 20), (None, 6)}
     kept = drop_near_duplicates(texts)
     assert kept.columns == texts.columns
     assert values(kept, "doc_id") == [-(2**63), 0, 1, 4, 6, 6, 20, None, None]
