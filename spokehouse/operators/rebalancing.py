@@ -67,10 +67,10 @@ def rebalancing_moves(
     with scratch_space(spark) as keep:
         waiting = materialize(in_space(balances.where(F.col("balance") != 0)))
         radius = _next_radius(waiting, -1, max_distance_m, pairs_per_box)
-        tilings, is_crowded = count(), True
+        tilings, crowded = count(), list(range(_TILINGS + 1))
         while True:
-            is_crowded = is_crowded and _has_long_queues(waiting, queue_head)
-            if is_crowded and not (facing := materialize(_facing_crowds(waiting, radius, queue_head))).isEmpty():
+            crowded = crowded and _crowded_tilings(waiting, queue_head)
+            if crowded and not (facing := materialize(_facing_crowds(waiting, crowded, radius, queue_head))).isEmpty():
                 made.append(materialize(_serve_crowds(waiting, facing)))
                 waiting = materialize(_after_moves(waiting, made[-1]))
             elif not (pairs := materialize(_open_pairs(waiting, radius, queue_head))).isEmpty():
@@ -112,21 +112,26 @@ def _in_crowds(waiting: DataFrame) -> DataFrame:
     return placed.withColumn("crowd", F.struct("tiling", "place", (F.col("balance") > 0).alias("gives")))
 
 
-def _has_long_queues(waiting: DataFrame, queue_head: int) -> bool:
+def _crowded_tilings(waiting: DataFrame, queue_head: int) -> list[int]:
+    """The tilings that have long crowds of both givers and takers."""
     long = _in_crowds(waiting).groupBy("crowd").count().where(F.col("count") > queue_head)
-    return bool(long.agg(F.max("crowd.gives") & ~F.min("crowd.gives")).first()[0])
+    sides = long.groupBy("crowd.tiling").agg(F.count_distinct("crowd.gives"))
+    return [tiling for tiling, found in sides.collect() if found == 2]
 
 
-def _facing_crowds(waiting: DataFrame, radius: int, queue_head: int) -> DataFrame:
-    """In one tiling, the long crowds of `givers` and `takers` at one `distance_m` that have no other partner as near."""
-    members = _in_crowds(waiting)
+def _facing_crowds(waiting: DataFrame, tilings: list[int], radius: int, queue_head: int) -> DataFrame:
+    """In one tiling, the long crowds of `givers` and `takers` at one `distance_m` with no other partner as near."""
+    members = _in_crowds(waiting).where(F.col("tiling").isin(tilings))
     middle = F.struct(*(((F.min(axis) + F.max(axis)) / 2).alias(axis) for axis in AXES))
     centred = members.join(members.groupBy("crowd").agg(middle.alias("centre")), "crowd").groupBy("crowd", "centre")
     spread = F.max(_straight_line(F.struct(*AXES), F.col("centre"))).alias("spread")
     crowds = materialize(centred.agg(spread, (F.count("*") > queue_head).alias("is_long")).select("*", "centre.*"))
 
     here, there = F.col("here"), F.col("there")
-    near = pairs_within(crowds.where("crowd.gives"), crowds.where("NOT crowd.gives"), AXES, radius + 2 * _CROWD_BOX_M)
+    givers, takers, reach = crowds.where("crowd.gives"), crowds.where("NOT crowd.gives"), radius + 2 * _CROWD_BOX_M
+    near = pairs_within(givers.where("is_long"), takers, AXES, reach).union(
+        pairs_within(givers.where("NOT is_long"), takers.where("is_long"), AXES, reach)
+    )
     apart, leeway = _straight_line(here, there), here["spread"] + there["spread"] + _ROUNDING_SLACK_M
     least, most = (_whole_metres_over(line) for line in (apart - leeway, apart + leeway))
     bounded = near.where((F.col("here.crowd.tiling") == F.col("there.crowd.tiling")) & (least <= radius)).select(
