@@ -1,13 +1,19 @@
 """Where the tables are: the raw inputs in a data folder, and everything that a warehouse keeps."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokehouse import schemas
 from spokehouse.functions.weather import forecast_day
+from spokehouse.sources.files import Files
 from spokehouse.sources.tables import Layout, PartitionedTable, Table, by_bucket, by_day, by_month, scan_table
 
+# Into how many buckets a new table with one row per station is cut. One per million stations is about right.
+BUCKETS_SETTING = "spark.spokehouse.stationBuckets"
+
 RAW_SCHEMAS = {
     "bike_realtime": schemas.HISTORY,
     "bike_incoming": schemas.HISTORY,
@@ -54,6 +60,12 @@ class Warehouse:
         """A table partitioned by the month of the column `time`, and sorted by it."""
         return self.partitioned(name, schema, by_month(F.col(time), time))
 
+    def per_station(self, name: str, schema: StructType) -> PartitionedTable:
+        """A table in buckets by station. It keeps the number that the `BUCKETS_SETTING` gave at its first write."""
+        stored = Files(self.spark).find(self.path(name), "bucket_of_*")
+        buckets = re.search(r"\d+", stored[0])[0] if stored else self.spark.conf.get(BUCKETS_SETTING, "8")
+        return self.partitioned(name, schema, by_bucket("station_id", int(buckets)))
+
     @property
     def station_landing(self) -> str:
         """The folder in which station pages land."""
@@ -124,7 +136,7 @@ class Warehouse:
     @property
     def station_entries(self) -> PartitionedTable:
         """The dimension in the form that is upserted instead of rebuilt."""
-        return self.partitioned("marts/station_entries", schemas.STATION_ENTRIES, by_bucket("station_id"))
+        return self.per_station("marts/station_entries", schemas.STATION_ENTRIES)
 
     @property
     def status_fact(self) -> PartitionedTable:

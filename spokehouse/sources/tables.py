@@ -107,9 +107,9 @@ def by_day(time: Column, *sort_by: str) -> Layout:
     return Layout({**by_month(time).levels, "batch_day": day}, sort_by)
 
 
-def by_bucket(key: str, buckets: int = 8) -> Layout:
-    """A fixed number of folders by the hash of `key`, for tables that have no time."""
-    return Layout({"bucket": F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string")}, (key,))
+def by_bucket(key: str, buckets: int) -> Layout:
+    """A fixed number of folders by the hash of `key`, for tables that have no time. Their names state the number."""
+    return Layout({f"bucket_of_{buckets}": F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string")}, (key,))
 
 
 class PartitionedTable(Table):

@@ -13,7 +13,7 @@ from spokehouse.operators.staging import distinct_readings, status_key
 from spokehouse.operators.stations import identified
 from spokehouse.scratch import materialize
 from spokehouse.sources.catalog import Warehouse
-from spokehouse.sources.tables import PartitionedTable, by_bucket, by_day
+from spokehouse.sources.tables import PartitionedTable, by_day
 from spokehouse.streaming.runner import start_job
 
 STATION_STATE = schemas.schema(
@@ -38,7 +38,7 @@ def latest_forecasts_table(warehouse: Warehouse, name: str = "serving/latest_for
 
 def station_state_table(warehouse: Warehouse) -> PartitionedTable:
     """Each station's latest reading."""
-    return warehouse.partitioned("serving/station_state", STATION_STATE, by_bucket("station_id"))
+    return warehouse.per_station("serving/station_state", STATION_STATE)
 
 
 def append_new_readings(table: PartitionedTable, history: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokehouse import schemas
+from spokehouse.sources.catalog import BUCKETS_SETTING, Warehouse
 from spokehouse.sources.tables import PartitionedTable, read_newest_day, read_time_range
 from tests.builders import at, data_files, frame, reading, values
 
@@ -105,3 +106,13 @@ def test_adjacent_ranges_share_no_row_and_open_only_their_days(table):
     february = read_time_range(table, "execution_date", at("2024-02-01"), at("2024-03-01"))
     assert (values(january, "bike_cnt"), values(february, "bike_cnt")) == ([3], [4])
     assert all(JANUARY_31 in file for file in january.inputFiles())
+
+
+def test_a_station_table_keeps_the_number_of_buckets_that_it_was_made_with(spark, warehouse):
+    session = spark.newSession()
+    session.conf.set(BUCKETS_SETTING, "20")
+    entries = frame(session, [{"station_id": str(number)} for number in range(300)], schemas.STATION_ENTRIES)
+    Warehouse(session, warehouse.root).station_entries.overwrite(entries)
+    again = frame(spark, [{"station_id": "7"}], schemas.STATION_ENTRIES)
+    warehouse.station_entries.replace(again, again.select("station_id"))
+    assert (len(warehouse.station_entries.partitions()), warehouse.station_entries.read().count()) == (20, 300)
