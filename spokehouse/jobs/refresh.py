@@ -16,6 +16,7 @@ from spokehouse.operators.staging import as_readings, distinct_readings
 from spokehouse.scratch import materialize, scratch_space
 from spokehouse.session import run_together
 from spokehouse.sources.catalog import Warehouse
+from spokehouse.sources.tables import PartitionedTable
 
 
 def upsert_stations(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
@@ -47,23 +48,31 @@ def refresh_hourly_mart(
 ) -> None:
     """Update the stored hourly mart after the history's batches at `changed.execution_date` were replaced.
 
-    Usage is recomputed only for the affected hours. Every hour is compared with its newest weather, which costs one
-    row per hour, and only the months in which either changed are written.
+    Usage is recomputed only for the affected hours, and every hour takes its newest weather.
     """
-    mart = warehouse.hourly_mart
     with scratch_space(warehouse.spark):
         (hours, recomputed), weather = run_together(
             warehouse.spark,
             lambda: _recomputed_hours(warehouse, changed),
             lambda: materialize(hourly_weather(forecasts, cell)),
         )
+        revise_hours(warehouse.hourly_mart, hours, recomputed, weather, forecast_tz)
 
-        def with_newest_weather(rows: DataFrame) -> DataFrame:
-            return usage.attach_weather(rows.select("datum_hour", *schemas.USAGE.names), weather, forecast_tz)
 
-        other_weather = without(with_newest_weather(mart.read()), mart.read())
-        months = mart.partitions_of(hours.union(other_weather.select("datum_hour")))
-        mart.rewrite(months, lambda stored: with_newest_weather(union_batches(without(stored, hours), recomputed)))
+def revise_hours(
+    table: PartitionedTable, hours: DataFrame, recomputed: DataFrame, weather: DataFrame, forecast_tz: str
+) -> None:
+    """In a table of hours with weather, put `recomputed` in the place of `hours` and bring in the newest `weather`.
+
+    Comparing the weather costs one row per hour. Only the months in which something changed are written.
+    """
+
+    def with_weather(rows: DataFrame) -> DataFrame:
+        return usage.attach_weather(rows.drop(*schemas.WEATHER.names), weather, forecast_tz)
+
+    other_weather = without(with_weather(table.read()), table.read())
+    months = table.partitions_of(hours.union(other_weather.select("datum_hour")))
+    table.rewrite(months, lambda stored: with_weather(union_batches(without(stored, hours), recomputed)))
 
 
 def _recomputed_hours(warehouse: Warehouse, changed: DataFrame) -> tuple[DataFrame, DataFrame]:

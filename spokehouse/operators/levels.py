@@ -56,12 +56,10 @@ def stuck_stations(levels: DataFrame, at_least: timedelta = timedelta(days=1)) -
 
 def empty_full_spells(history: DataFrame, max_gap: timedelta = STALE_AFTER) -> DataFrame:
     """The periods in which a station stood `empty` or `full`. A gap of `max_gap` or more ends one."""
-    fullest = (
-        _counted(history)
-        .groupBy("station_id", "execution_date")
-        .agg(F.max(F.struct("bike_cnt", "rack_cnt")).alias("fullest"))
-    )
-    bikes, racks = F.col("fullest.bike_cnt"), F.col("fullest.rack_cnt")
+    # Both counts in one integer keep this a hash aggregation. Unknown and negative racks are as good as none.
+    counts = F.shiftleft(F.col("bike_cnt").cast("bigint"), 32) + F.greatest("rack_cnt", F.lit(0))
+    fullest = _counted(history).groupBy("station_id", "execution_date").agg(F.max(counts).alias("counts"))
+    bikes, racks = F.shiftright("counts", 32), F.col("counts").bitwiseAND(2**32 - 1)
     state = F.when(is_empty(bikes), "empty").when(is_full(bikes, racks), "full")
     states = fullest.select("station_id", "execution_date", state.alias("state"))
     return _runs(states, "state", time_since_previous() < F.lit(max_gap)).where(F.col("state").isNotNull())

@@ -13,12 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse import schemas
 from spokehouse.functions.times import utc_wall_time
+from spokehouse.jobs.refresh import revise_hours
 from spokehouse.network import HOME_CELL, LOCAL_ZONE, Cell
 from spokehouse.operators.forecasts import in_cell, pivot_forecasts
 from spokehouse.operators.quality import batch_faults, judge_batches
-from spokehouse.operators.relational import matching, union_batches, without
+from spokehouse.operators.relational import matching, union_batches
 from spokehouse.operators.usage import (
-    attach_weather,
     batch_availability,
     datum_hour,
     hour_bounds,
@@ -112,13 +112,7 @@ def stream_utilization_weather(
         times = append_new_readings(seen, rows.where(F.isnotnull("reading")).select("reading.*"))
         hours = times.select(datum_hour("created_at"))
         readings = in_hours(seen.read_around(hour_bounds(hours, "created_at")), "created_at", hours)
-
-        def revised(stored: DataFrame) -> DataFrame:
-            kept = without(stored, hours).select(*_UTILIZATION.names)
-            usage = kept.unionByName(hourly_utilization(readings))
-            return attach_weather(usage, pivot_forecasts(latest.read()), forecast_tz)
-
-        table.rewrite(table.partitions() | table.partitions_of(hours), revised)
+        revise_hours(table, hours, hourly_utilization(readings), pivot_forecasts(latest.read()), forecast_tz)
 
     both = union_batches(
         history.where(F.isnotnull("execution_date")).select(F.struct("*").alias("reading")),
