@@ -79,7 +79,8 @@ def run_forecast_cycle(warehouse: Warehouse, dimension: DataFrame, hours: DataFr
     Only a whole issue replaces its stored copy. Polls that failed, got no answer or were cut short are filed with
     their reason, and a rerun replaces that record.
     """
-    requests = feeds.forecast_requests(station_cells(dimension), with_due_issue(hours.select("due_at"), F.col("due_at")))
+    issues = with_due_issue(hours.select("due_at"), F.col("due_at"))
+    requests = feeds.forecast_requests(station_cells(dimension), issues)
     with scratch_space(warehouse.spark):
         deliveries = _land_forecasts(requests, service, warehouse)
         warehouse.failed_polls.replace(deliveries.dropna(subset="reason"), deliveries.select(*CELL, "due_at"))

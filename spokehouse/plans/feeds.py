@@ -43,10 +43,10 @@ def live_feed_polling(spark: SparkSession, data_dir: str, target: str | None = N
 
     The `poll` command runs the same poller on the clock against the live feeds.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs, warehouse = Inputs(spark, data_dir), warehouse_at(spark, target)
     pages, polls = inputs.raw("station_pages"), inputs.raw("forecast_pages")
     services = feeds.recorded_schedule(pages), feeds.recorded_forecast_service(polls, hourly=True)
-    poller = FeedPoller(warehouse_at(spark, target), feeds.recorded_feeds(pages, pages), lambda: inputs.cells, *services)
+    poller = FeedPoller(warehouse, feeds.recorded_feeds(pages, pages), lambda: inputs.cells, *services)
     scheduled = inputs.stream("station_pages").dropna(subset="logical_time").select(station_feed.batch_time())
     ticks = scheduled.union(inputs.stream("forecast_pages").select("polled_at")).toDF("tick")
     poller.start(ticks, every=None).awaitTermination()

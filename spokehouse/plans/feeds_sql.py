@@ -211,7 +211,8 @@ WITH counted AS (
             WHEN bool_or(document IS NULL) THEN 'invalid_json' WHEN NOT bool_or(start_index = 1) THEN 'no_first_page'
             WHEN NOT bool_or(start_index = 1 AND has_envelope) THEN 'no_envelope' WHEN listed = 0 THEN 'no_rows'
         END AS fault
-    FROM counted LEFT JOIN (SELECT response_id, count(*) AS sound FROM ({typed("texts")}) GROUP BY ALL) USING (response_id)
+    FROM counted
+    LEFT JOIN (SELECT response_id, count(*) AS sound FROM ({typed("texts")}) GROUP BY ALL) USING (response_id)
     GROUP BY feed_id, logical_time, run_at, execution_date
 ), judged AS (
     SELECT *, coalesce(fault, if(row_number() OVER batch = 1, 'newest', 'superseded')) AS reason,

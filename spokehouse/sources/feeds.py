@@ -78,7 +78,8 @@ def recorded_forecast_service(pages: DataFrame, hourly: bool = False) -> Recorde
 
 def recorded_feeds(pages: DataFrame, answering: DataFrame) -> DataFrame:
     """Each `feed_id` in `pages`, with the `page_size` of its last run among the `answering` pages."""
-    sizes = recorded_runs(answering).groupBy("feed_id").agg(F.max_by("page_size", F.struct(*RUN[::-1])).alias("page_size"))
+    last_runs = first_per_key(recorded_runs(answering), ["feed_id"], [F.desc("run_at"), "page_size"])
+    sizes = last_runs.select("feed_id", "page_size")
     return pages.select("feed_id").distinct().join(sizes, "feed_id", "left").fillna(DEFAULT_PAGE_SIZE, "page_size")
 
 

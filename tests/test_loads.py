@@ -148,7 +148,7 @@ def test_nothing_may_follow_the_one_value_of_a_body(spark):
 
 
 @pytest.mark.parametrize(("feed_id", "stations"), [(None, ["new"]), (1, ["new"]), (2, ["imported", "new"])])
-def test_a_load_replaces_imported_rows_unless_they_are_another_feeds(spark, warehouse, load_stations, feed_id, stations):
+def test_a_load_replaces_imported_rows_but_not_another_feeds(spark, warehouse, load_stations, feed_id, stations):
     write_monthly(warehouse, frame(spark, [reading("imported", "10:00", 1)]), feed_id=feed_id)
     assert values(load_stations(station_page(1, listing("new"))), "station_id") == stations
 

@@ -74,7 +74,8 @@ def test_the_correlation_uses_all_hours_only_at_the_true_shift(spark, folder):
 def test_revisions_are_measured_against_the_last_issue(spark, folder):
     versions = [("0200", "7", 60), ("0500", "4", 60), ("0800", "5", 60), ("0200", "-3", 61), ("0800", "1", 61)]
     data = folder(weather_realtime=[forecast(issue, "1000", "TMP", value, nx=nx) for issue, value, nx in versions])
-    assert values(weather.forecast_revision_by_lead(spark, data)) == [("TMP", 5, 1, -1.0, 1.0), ("TMP", 8, 2, -1.0, 3.0)]
+    revisions = values(weather.forecast_revision_by_lead(spark, data))
+    assert revisions == [("TMP", 5, 1, -1.0, 1.0), ("TMP", 8, 2, -1.0, 3.0)]
 
 
 def test_readings_before_two_need_the_last_issue_of_the_day_before(spark, folder):
