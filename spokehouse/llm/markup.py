@@ -1,13 +1,15 @@
 """Reading HTML as a sequence of tags and text, each with a class that a weight can be learned for.
 
 A class is a kind of token in a zone of the page. The `declared` zone is the element that the page marks as its
-article. A page without one has a `likely` zone, the box whose paragraphs hold the most words. All else is
-`elsewhere`. An element that the markup gives away as furniture, such as a menu or a script, is a single token.
-Malformed HTML is read as far as it goes, in linear time.
+article. A page without one has a `likely` zone, the box whose paragraphs hold the most words, and other boxes inside
+that are `nested`. All else is `elsewhere`. An element that the markup gives away as furniture, such as a menu or an
+advert, is a single token. Scripts, styles and comments are none. Malformed HTML is read as far as it goes, in
+linear time.
 """
 
 import re
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
@@ -50,6 +52,7 @@ _ARTICLE_WORDS = frozenset("article entry post story".split())
 _QUALIFIERS = frozenset("category has no tag with without".split())
 
 _MAX_WORDS_AFTER_TITLE = 30
+_TITLE_ADVANTAGE = 4
 
 
 class Token(NamedTuple):
@@ -80,6 +83,10 @@ class _Element:
     link_excess: int = 0  # for a block, above 0 if over two thirds of its own words are links
 
 
+# A text with its element and its number of words, or for a tag the element, None and 0.
+_Piece = tuple[_Element, str | None, int]
+
+
 def read_tokens(html: str, trust_markup: bool = True) -> list[Token]:
     """The tokens of a page in order. Without `trust_markup`, no element is known to be the article or furniture."""
     elements, pieces = _parse(html, trust_markup)
@@ -87,15 +94,13 @@ def read_tokens(html: str, trust_markup: bool = True) -> list[Token]:
     visible = [element for element in elements if not element.is_furniture]
     alike = Counter((element.parent, element.style) for element in visible if element.words)
     articles = [one for one in visible if one.is_article and (one.has_title or 3 * one.words >= elements[0].words)]
-    if articles:
-        article = max(articles, key=lambda element: (element.has_title, element.words))
-        name, zone = "declared", range(article.start + 1, article.end)
-    else:
-        name, zone = "likely", _likely_zone(visible, pieces, alike)
+    zones = ["elsewhere"] * len(pieces)
+    for zone, start, end in _declared_zone(articles) if articles else _likely_zones(visible, pieces, alike):
+        zones[start:end] = [zone] * (end - start)
 
     tokens = []
     for place, (element, text, words) in enumerate(pieces):
-        where, is_link = name if place in zone else "elsewhere", element.block.link_excess > 0
+        where, is_link = zones[place], element.block.link_excess > 0
         gap = " " if element.tag in _BLOCKS else ""
         if element.is_furniture:
             if place == element.start and not element.parent.is_furniture:
@@ -105,13 +110,13 @@ def read_tokens(html: str, trust_markup: bool = True) -> list[Token]:
         elif is_link or not gap:
             tokens.append(Token(where, "link tag" if is_link else "inline tag", 1, gap))
         else:
-            is_box = element.tag in _BOXES and alike[element.parent, element.style] < 2
+            is_box = element.tag in _BOXES and not _is_one_of_a_series(element, alike)
             tokens.append(Token(where, "box tag" if is_box else "paragraph tag", 1, gap))
     return tokens
 
 
-def _parse(html: str, trust_markup: bool) -> tuple[list[_Element], list[tuple[_Element, str | None, int]]]:
-    """All elements, and all pieces: the element, text and number of words of each text, or None and 0 for a tag."""
+def _parse(html: str, trust_markup: bool) -> tuple[list[_Element], list[_Piece]]:
+    """All elements and all pieces, in the order of the page."""
     root = current = _Element("html", None, -1, has_blocks=True)
     root.block = root
     elements, pieces, open_by_tag, read = [root], [], defaultdict(list), 0
@@ -208,21 +213,37 @@ def _settle_furniture(elements: list[_Element]) -> None:
         element.parent.words += 0 if element.is_furniture else element.words
 
 
-def _likely_zone(visible: list[_Element], pieces: list[tuple[_Element, str | None, int]], alike: Counter) -> range:
-    """The box whose own paragraphs hold the most words, with any siblings like it and a title just before."""
+def _declared_zone(articles: list[_Element]) -> Iterator[tuple[str, int, int]]:
+    article = max(articles, key=lambda element: (element.has_title, element.words))
+    yield "declared", article.start + 1, article.end
+
+
+def _is_one_of_a_series(box: _Element, alike: Counter) -> bool:
+    """Whether a box serves as a paragraph or section among others like it. Plain boxes of a layout do not."""
+    is_layout = box.has_blocks and box.style in (("div", ""), ("td", ""))
+    return alike[box.parent, box.style] > 1 and not is_layout
+
+
+def _likely_zones(visible: list[_Element], pieces: list[_Piece], alike: Counter) -> Iterator[tuple[str, int, int]]:
+    """The box whose own paragraphs hold the most words, with its series and a title just before; then what it nests."""
     holder, held = {}, Counter({visible[0]: 0})
     for element in visible:
         holder[element] = element if element.tag in _BOXES and element.has_blocks else holder[element.parent]
     for element, _, words in pieces:
-        if not (element.is_furniture or element.in_link):
+        if not (element.is_furniture or element.in_link or element.block.tag == "h1"):
             held[holder[element]] += words
     # Reader comments and teasers can be longer than a short article, but they have no title.
-    box = max(held, key=lambda element: held[element] * (3 if element.has_title and element.tag != "body" else 1))
-    if not box.has_title and alike[box.parent, box.style] > 1:
-        box = box.parent
-    start = box.start + 1
-    titles = [element for element in visible if element.tag == "h1" and element.end < start]
-    if titles and not box.has_title:
-        between = sum(words for element, _, words in pieces[titles[-1].end : start] if not element.is_furniture)
-        start = titles[-1].start if between <= _MAX_WORDS_AFTER_TITLE else start
-    return range(start, box.end)
+    titles = [element for element in visible if element.tag == "h1"]
+    titled = {holder[title] for title in titles}
+    best = max(held, key=lambda element: held[element] * (_TITLE_ADVANTAGE if element in titled else 1))
+    box = best.parent if best not in titled and _is_one_of_a_series(best, alike) else best
+
+    start, before = box.start + 1, [title for title in titles if title.end <= box.start]
+    if before and not box.has_title:
+        between = sum(words for element, _, words in pieces[before[-1].end : start] if not element.is_furniture)
+        start = before[-1].start if between <= _MAX_WORDS_AFTER_TITLE else start
+    yield "likely", start, box.end
+    for inner in visible[1:]:
+        is_section = (inner.tag == "section" or inner.style == best.style) and _is_one_of_a_series(inner, alike)
+        if holder[inner] is inner and holder[inner.parent] is box and not (is_section or inner.has_title):
+            yield "nested", inner.start + 1, inner.end

@@ -53,6 +53,10 @@ LAYOUTS = {
     "<div class='sidebar'>{long}</div></div></form>",
     "teaser articles": "<div>{title}{paragraphs}</div><div id='x'><article>{short}</article>"
     "<article>{short}</article></div>",
+    "comments inside the box": "<div>{links}</div><div>{title}{paragraphs}<div class='k'><h3>Two voices</h3>"
+    "<div class='c'><p>{long}</p></div><div class='c'><p>{long}</p></div></div></div>",
+    "title above plain boxes": "<div><div>{links}</div>{title}<div>{paragraphs}</div><div><p>{long}</p></div></div>",
+    "site name as a title": "<div class='a'><h1>Site</h1><p>{short}</p></div><div class='b'>{title}{breaks}</div>",
     "flat": "{links}<hr>{title}{paragraphs}<hr>{links}",
 }
 
