@@ -43,13 +43,23 @@ _GNU_NOTICE = (
     "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
 )
 
-# The opening sentences of the notices that the licenses ask authors to attach to a work.
+# Characteristic sentences of the notices that the licenses ask authors to attach to a work.
 NOTICES = (
     Template(
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction',
     ),
+    Template(
+        "mit",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial "
+        "portions of the Software.",
+    ),
+    Template(
+        "apache",
+        "Unless required by applicable law or agreed to in writing, software distributed under the License is "
+        'distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.',
+    ),
     Template(
         "apache",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '

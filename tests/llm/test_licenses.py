@@ -10,7 +10,8 @@ from spokehouse.llm.queries import document_licenses
 from tests.builders import values
 from tests.llm.builders import documents, given_rows, in_order, odd_documents, prose
 
-NOTICE = {template.label: template.text for template in NOTICES}
+# The first notice of each license.
+NOTICE = {template.label: template.text for template in reversed(NOTICES)}
 
 
 def words_of(text):
