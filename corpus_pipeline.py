@@ -2,6 +2,10 @@
 
 Each stage works on all that the one before it kept. Its result is written as Parquet to the shared folder and read
 again, so a lost executor repeats a part of one stage at most.
+
+Every stage reads texts whole, takes a null text as empty, and turns an empty table into an empty one. Rows are told
+apart by id and text together, so a null or repeated id takes no other text with it. The filters return their input's
+columns unchanged, whatever those are called.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,22 +19,25 @@ from spokehouse.scratch import materialize, scratch_space
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that score below the toxicity threshold of their language."""
+    """The documents that score below the threshold of their language, null included. Repeats stay or go together."""
     return drop_toxic(docs, read_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group whose fingerprints are linked."""
+    """One row of each group whose fingerprints are linked: that with the smallest id, then the smallest text hash.
+
+    A null id counts as the greatest. All texts without words form one group.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that contain no item of the benchmark."""
+    """The documents that contain no item of the benchmark, empty ones included. Repeats stay or go together."""
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, with their number and digests of the ids and of the text they decode to."""
+    """Each row's id and token ids, with their number and digests of the ids and of the text they decode to."""
     return token_round_trip(docs, default_vocabulary())
 
 
