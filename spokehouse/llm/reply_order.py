@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.llm.corpus import left_join
+from spokehouse.operators.relational import union_batches
 from spokehouse.scratch import materialize
 
 _BLOCK_BITS = 10
@@ -35,14 +36,16 @@ def reply_order(messages: DataFrame) -> DataFrame:
 
     A walk through a tree enters and leaves each message once, and every step knows the one before it. Pointer jumping
     sums along that list in a logarithmic number of passes (Tarjan and Vishkin's Euler tour technique, 1985).
+    A step that has reached its root takes no further part, so one long conversation does not prolong the others.
     """
-    tour = materialize(_tour(messages))
-    while not tour.where(F.col("step.enters") & F.col("before").isNotNull()).isEmpty():
-        steps = tour
+    finished, moving = [], materialize(_tour(messages))
+    while not moving.where(F.col("step.enters") & F.isnotnull("before")).isEmpty():
+        tour, steps = union_batches(*finished, moving), moving.where(F.isnotnull("before"))
         for _ in range(_HOPS_PER_PASS):
             steps = _reaching_further(steps, tour)
-        tour = materialize(steps)
-    return tour.where("step.enters").select(
+        finished.append(moving.where(F.isnull("before")))
+        moving = materialize(steps)
+    return union_batches(*finished, moving).where("step.enters").select(
         "step.conv_id",
         "step.turn",
         "root_turn",
