@@ -44,7 +44,8 @@ def _first_within_two_steps(edges: DataFrame, seed: int) -> DataFrame:
         F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("name"))
         for end in ("node", "neighbour")
     )
-    one_step = edges.groupBy("neighbour").agg(F.min(F.least(own, other)).alias("first"))
+    # Joining a stored table, unlike a fresh aggregate, lets adaptive execution split the edges of a hub.
+    one_step = materialize(edges.groupBy("neighbour").agg(F.min(F.least(own, other)).alias("first")))
     return edges.join(one_step, "neighbour").groupBy("node").agg(F.min("first")["name"].alias("name"))
 
 
