@@ -81,7 +81,9 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, max_dist
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """The first document of each group, with all its columns. If that row is repeated, one of the repeats stays."""
-    groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    firsts = groups.where("is_first").select(F.struct("doc_id", "text_hash").alias("key")).distinct()
-    keyed = documents.select(F.struct("doc_id", text_hash()).alias("key"), F.struct("*").alias("row"))
-    return first_per_key(keyed, ["key"], ["key"]).join(firsts, "key", "left_semi").select("row.*")
+    # Keys that are never null let the join reuse the shuffle that removes repeats, so the texts move only once.
+    id_hash, keys = F.xxhash64("doc_id").alias("id_hash"), ["id_hash", "text_hash"]
+    firsts = near_duplicate_groups(documents, shingle_words, max_distance).where("is_first")
+    keyed = documents.select(id_hash, text_hash(), F.struct("*").alias("row"))
+    kept = first_per_key(keyed, keys, keys).join(firsts.select(id_hash, "text_hash").distinct(), keys, "left_semi")
+    return kept.select("row.*")
