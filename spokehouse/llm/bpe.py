@@ -91,19 +91,9 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, packed: bool = False) -
     Texts are encoded whole, however long. Null and empty texts have no ids. Repeated rows and null ids pass through,
     other columns are left out, and an empty table gives an empty result.
     """
-
-    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "text", _CHUNK_BYTES):
-            ids, offsets = _encode_texts(chunk["text"].to_pylist(), vocabulary)
-            if packed:
-                column = pa.array([row.tobytes() for row in np.split(ids.astype("<u4"), offsets[1:-1])], pa.binary())
-            else:
-                column = pa.ListArray.from_arrays(offsets, ids)
-            yield replacing(chunk, "text", ids=column)
-
     texts = documents.select("doc_id", readable("text"))
     schema = schema_replacing(texts, "text", "ids binary" if packed else "ids array<int>")
-    return texts.mapInArrow(encode_batches, schema)
+    return texts.mapInArrow(lambda batches: _encoded(batches, vocabulary, packed), schema)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -112,14 +102,31 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Special tokens are spelled out. Null lists, null ids and unknown ids give no text, and bytes that are not UTF-8
     become U+FFFD. Other columns are left out.
     """
+    rows = encoded.select("doc_id", "ids")
+    return rows.mapInArrow(lambda batches: _decoded(batches, vocabulary), schema_replacing(rows, "text", "text string"))
 
-    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "ids", _CHUNK_BYTES):
-            texts = [_decode_row(row, vocabulary) if row.is_valid else "" for row in chunk["ids"]]
-            yield chunk.append_column("text", pa.array(texts, pa.string()))
 
-    rows = encoded.select("doc_id", "ids")
-    return rows.mapInArrow(decode_batches, schema_replacing(rows, "text", "text string"))
+def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """`decode` applied to the packed result of `encode`, in one Python worker per task instead of two."""
+    texts = documents.select("doc_id", readable("text"))
+    schema = schema_replacing(texts, "text", "ids binary, text string")
+    return texts.mapInArrow(lambda batches: _decoded(_encoded(batches, vocabulary, packed=True), vocabulary), schema)
+
+
+def _encoded(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, packed: bool) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(batches, "text", _CHUNK_BYTES):
+        ids, offsets = _encode_texts(chunk["text"].to_pylist(), vocabulary)
+        if packed:
+            column = pa.array([row.tobytes() for row in np.split(ids.astype("<u4"), offsets[1:-1])], pa.binary())
+        else:
+            column = pa.ListArray.from_arrays(offsets, ids)
+        yield replacing(chunk, "text", ids=column)
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(batches, "ids", _CHUNK_BYTES):
+        texts = [_decode_row(row, vocabulary) if row.is_valid else "" for row in chunk["ids"]]
+        yield chunk.append_column("text", pa.array(texts, pa.string()))
 
 
 def _decode_row(row: pa.Scalar, vocabulary: Vocabulary) -> str:

@@ -68,8 +68,7 @@ def default_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
 
 def token_round_trip(documents: DataFrame, vocabulary: bpe.Vocabulary) -> DataFrame:
     """Each document's packed token `ids`, with their number and digests of them and of the text they decode to."""
-    decoded = bpe.decode(bpe.encode(spread(documents), vocabulary, packed=True), vocabulary)
-    return decoded.select(
+    return bpe.round_trip(spread(documents), vocabulary).select(
         "doc_id",
         (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
