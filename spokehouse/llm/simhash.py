@@ -1,7 +1,7 @@
 """Near-duplicate detection by SimHash (Charikar, "Similarity estimation techniques from rounding algorithms", 2002).
 
 Texts are read once and reduced to 64 bits each. Equal fingerprints are merged before any search, so a large group
-of copies costs as much as one document. Close fingerprints are found exactly with a vantage-point tree, and a group
+of copies costs as much as one document. Close fingerprints are found exactly with vantage-point trees, and a group
 is all that such links connect.
 """
 

@@ -1,4 +1,4 @@
-"""Exact search for close pairs among 64-bit fingerprints, with a vantage-point tree.
+"""Exact search for close pairs among 64-bit fingerprints, with vantage-point trees.
 
 A node splits its fingerprints into shells by their Hamming distance to a vantage point (Yianilos, "Data structures
 and algorithms for nearest neighbor search in general metric spaces", 1993). By the triangle inequality, fingerprints
@@ -8,7 +8,12 @@ Over all 64 bits, distances crowd around 32 and that bound would prune almost no
 distance on four bits of its own. The bounds of the levels then add up, and a search stops as soon as their sum
 exceeds the radius. Its cost grows with a power of the depth instead of a power of the number of fingerprints.
 
-The top of the tree cuts the fingerprints into shards. Each is sent to its own shard and, as a guest, to those whose
+One tree would have to allow the whole radius from its first level on. So there is one more tree than the radius has
+bits, each starting at another place in the ring of levels. From one of these places, the differences of a close pair
+come no faster than evenly (Qin and Xiao, "Pigeonring: a principle for faster thresholded similarity search", 2018).
+A tree therefore releases the radius bit by bit on the way down, and prunes far more near its root.
+
+The top of a tree cuts the fingerprints into shards. Each is sent to its own shard and, as a guest, to those whose
 boundaries its radius overlaps. A task builds the rest of the tree on a shard and streams the guests through it.
 """
 
@@ -19,7 +24,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.llm.batches import expand_ranges, slices_by_weight
@@ -34,7 +39,7 @@ _LEVEL_BITS = 4
 _LEVELS = 64 // _LEVEL_BITS
 _SHELLS = _LEVEL_BITS + 1
 
-_MIN_SHARD_DEPTH = 3
+_MIN_SHARD_DEPTH = 4
 _LEAF_SIZE = 16
 _STEP_SIZE = 1 << 15
 _ROUTED_PER_BATCH = 1 << 21
@@ -53,7 +58,7 @@ class _Tree:
         A point leaves its own path only outwards, so of two points in different leaves just one reaches the other.
         """
         distances, is_leaf, slack_after = _distances(points), (self.children < 0).all(axis=1), _slack_table(radius)
-        everyone = np.arange(len(points), dtype=np.int32)
+        everyone, withheld = np.arange(len(points), dtype=np.int32), radius - _allowances(radius)
         pending = [(0, everyone, np.zeros_like(everyone), np.full(len(points), radius, np.int8))]
         while pending:
             level, point, node, slack = pending.pop()
@@ -64,15 +69,43 @@ class _Tree:
                 part = slice(start, start + _STEP_SIZE)
                 case = slack[part].astype(np.intp) * _SHELLS + distances[level].take(point[part])
                 left, below = slack_after.take(case, axis=0), self.children.take(node[part], axis=0)
-                taken = np.flatnonzero((left >= 0) & (below >= 0))
+                taken = np.flatnonzero((left >= withheld[level]) & (below >= 0))
                 pending.append((level + 1, point[part].take(taken // _SHELLS), below.take(taken), left.take(taken)))
 
 
+def _turns(radius: int) -> list[int]:
+    """For each tree, the bits by which it rotates the fingerprints. Rotation changes no distance."""
+    trees = min(radius + 1, _LEVELS)
+    return [tree * (_LEVELS // trees) * _LEVEL_BITS for tree in range(trees)]
+
+
+def _allowances(radius: int) -> np.ndarray:
+    """For each level, how much of the radius a search may have used once it has passed that level."""
+    turns = _turns(radius)
+    return np.searchsorted(turns, np.arange(_LEVELS) * _LEVEL_BITS, "right") * radius // len(turns)
+
+
+def _rotated(points: np.ndarray, bits: int) -> np.ndarray:
+    """The points rotated to the right, or for negative `bits` to the left."""
+    unsigned = points.view(np.uint64)
+    return (unsigned >> np.uint64(bits % 64) | unsigned << np.uint64(-bits % 64)).view(np.int64)
+
+
+def _bits_by_level(values: np.ndarray) -> np.ndarray:
+    masks = np.array([((1 << _LEVEL_BITS) - 1) << (_LEVEL_BITS * level) for level in range(_LEVELS)], np.uint64)
+    return np.stack([np.bitwise_count(values.view(np.uint64) & mask) for mask in masks])
+
+
 def _distances(points: np.ndarray) -> np.ndarray:
     """For each level, each point's distance to the vantage point."""
-    masks = np.array([((1 << _LEVEL_BITS) - 1) << (_LEVEL_BITS * level) for level in range(_LEVELS)], np.uint64)
-    differing = points.view(np.uint64) ^ np.uint64(_VANTAGE_POINT)
-    return np.stack([np.bitwise_count(differing & mask) for mask in masks])
+    return _bits_by_level(points ^ _VANTAGE_POINT)
+
+
+def _reporting_turn(differing: np.ndarray, radius: int) -> np.ndarray:
+    """For the differing bits of each close pair, the turn of the first tree that is certain to find it."""
+    turns, allowances = _turns(radius), _allowances(radius)[:, None]
+    used = (_bits_by_level(_rotated(differing, turn)).cumsum(axis=0, dtype=np.uint8) for turn in turns)
+    return np.take(turns, np.argmax([(bits <= allowances).all(axis=0) for bits in used], axis=0))
 
 
 def _slack_table(radius: int) -> np.ndarray:
@@ -88,7 +121,8 @@ class _Shard:
     def __init__(self, points: np.ndarray):
         node, children = np.zeros(len(points), np.int64), np.full((1, _SHELLS), -1, np.int32)
         for distances in _distances(points):
-            crowded = np.bincount(node)[node] > _LEAF_SIZE
+            if not (crowded := np.bincount(node)[node] > _LEAF_SIZE).any():
+                break
             slots, child = np.unique(node[crowded] * _SHELLS + distances[crowded], return_inverse=True)
             node[crowded] = len(children) + child
             children.flat[slots] = len(children) + np.arange(len(slots))
@@ -123,33 +157,43 @@ def close_pairs(fingerprints: DataFrame, radius: int, shard_size: int = 500_000,
     """
     if not 0 <= radius <= 64:
         raise ValueError("The radius must be between 0 and 64 bits.")
-    top = _shard_tree(fingerprints, shard_size)
+    rotations = _in_every_tree(fingerprints, radius)
+    top = _shard_tree(rotations, shard_size)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         visits = (
-            np.stack([2 * shard + ~at_home, points[point]], axis=1)
-            for points in (batch["fingerprint"].to_numpy() for batch in batches)
+            np.stack([2 * (64 * shard.astype(np.int64) + turns[point]) + ~at_home, points[point]], axis=1)
+            for turns, points in ((batch["turn"].to_numpy(), batch["point"].to_numpy()) for batch in batches)
             for point, shard, at_home in top.reachable_leaves(points, radius)
         )
         return map(_parcels, _gathered(visits, _ROUTED_PER_BATCH))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, queries in _shards_and_queries(batches):
-            for node, neighbour in (_spanning_links if spanning else _all_links)(shard, queries, radius):
-                yield pa.record_batch({"node": node, "neighbour": neighbour})
+        for links in _gathered(_links(batches, radius, spanning), _STEP_SIZE):
+            yield pa.record_batch({"node": links[:, 0].copy(), "neighbour": links[:, 1].copy()})
 
-    routed = fingerprints.select("fingerprint").mapInArrow(route, "shard bigint, guest boolean, points array<bigint>")
+    routed = rotations.mapInArrow(route, "shard bigint, guest boolean, points array<bigint>")
     by_shard = routed.repartition(shuffle_width(routed), "shard").sortWithinPartitions("shard", "guest")
     return by_shard.mapInArrow(search, "node bigint, neighbour bigint")
 
 
-def _shard_tree(fingerprints: DataFrame, shard_size: int) -> _Tree:
-    """The top of the tree, from counts. Only the paths of the nodes that are too large for a shard are collected."""
+def _in_every_tree(fingerprints: DataFrame, radius: int) -> DataFrame:
+    """Each fingerprint once for each tree's `turn`, as the `point` that this rotation makes of it."""
+
+    def rotated(turn: int) -> Column:
+        point = F.shiftrightunsigned("fingerprint", turn).bitwiseOR(F.shiftleft("fingerprint", -turn % 64))
+        return F.struct(F.lit(turn).alias("turn"), point.alias("point"))
+
+    return fingerprints.select(F.inline(F.array(*map(rotated, _turns(radius)))))
+
+
+def _shard_tree(rotations: DataFrame, shard_size: int) -> _Tree:
+    """The top that all trees share. Only the paths of the nodes that are too large for a shard are collected."""
     children, nodes, path = [[-1] * _SHELLS], {0: 0}, F.lit(0).cast("bigint")
-    differing = F.col("fingerprint").bitwiseXOR(_VANTAGE_POINT)
+    differing = F.col("point").bitwiseXOR(_VANTAGE_POINT)
     for level in range(_LEVELS):
         if level >= _MIN_SHARD_DEPTH:
-            crowded = fingerprints.groupBy(path.alias("path")).count().where(F.col("count") > shard_size)
+            crowded = rotations.groupBy("turn", path.alias("path")).count().where(F.col("count") > shard_size)
             nodes = {row.path: nodes[row.path] for row in crowded.collect()}
         if not nodes:
             break
@@ -184,20 +228,28 @@ def _parcels(visits: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"shard": distinct // 2, "guest": distinct % 2 == 1, "points": lists})
 
 
-def _shards_and_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Shard, _Queries]]:
-    """Each shard of a sorted stream of parcels, with its own points and then its guests in bounded parts."""
+def _links(batches: Iterator[pa.RecordBatch], radius: int, spanning: bool) -> Iterator[np.ndarray]:
+    """Rows of two linked fingerprints. Several trees can find a pair, but in a full listing only one reports it."""
+    for turn, shard, queries in _shards_and_queries(batches):
+        for ends in (_spanning_links if spanning else _all_links)(shard, queries, radius):
+            links = _rotated(np.stack(ends, axis=1), -turn)
+            yield links if spanning else links[_reporting_turn(links[:, 0] ^ links[:, 1], radius) == turn]
+
+
+def _shards_and_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, _Shard, _Queries]]:
+    """From sorted parcels: the turn of each shard's tree, the shard, and its own points and then guests in parts."""
     parcels = (
         (shard, guest, points.values.to_numpy())
         for batch in batches
         for shard, guest, points in zip(batch["shard"].to_pylist(), batch["guest"].to_pylist(), batch["points"])
     )
-    for _, arriving in groupby(parcels, key=itemgetter(0)):
+    for number, arriving in groupby(parcels, key=itemgetter(0)):
         roles = groupby(arriving, key=itemgetter(1))
         has_only_guests, own = next(roles)
         if not has_only_guests:
             shard = _Shard(np.concatenate([points for *_, points in own]))
             guests = _gathered((points for _, role in roles for *_, points in role), _STEP_SIZE)
-            yield shard, chain([(shard.points, False)], ((points, True) for points in guests))
+            yield number % 64, shard, chain([(shard.points, False)], ((points, True) for points in guests))
 
 
 def _all_links(shard: _Shard, queries: _Queries, radius: int) -> Iterator[_Pairs]:

@@ -7,6 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from spokehouse.llm import vantage
 from spokehouse.llm.queries import document_groups
@@ -52,7 +53,7 @@ def all_close_pairs(points, radius):
     return sorted(zip(points[one].tolist(), points[other].tolist()))
 
 
-@pytest.mark.parametrize(("radius", "shard_size"), [(4, 10**6), (4, 200), (0, 10**6), (7, 10**6)])
+@pytest.mark.parametrize(("radius", "shard_size"), [(4, 10**6), (4, 200), (0, 10**6), (2, 200), (7, 10**6)])
 def test_the_tree_finds_exactly_the_close_pairs_each_once(spark, radius, shard_size):
     points = clustered_fingerprints()
     found = close_pairs(table(spark, list(zip(points.tolist())), "fingerprint bigint"), radius, shard_size)
@@ -60,6 +61,25 @@ def test_the_tree_finds_exactly_the_close_pairs_each_once(spark, radius, shard_s
     assert sorted(tuple(sorted(pair)) for pair in pairs) == all_close_pairs(points, radius)
 
 
+@pytest.mark.parametrize("radius", [0, 1, 2, 3, 4, 5, 6, 8, 15, 16, 40, 64])
+def test_some_tree_allows_every_difference_within_the_radius(radius):
+    random = Random(radius)
+    places = combinations(range(64), radius) if radius <= 4 else (random.sample(range(64), radius) for _ in range(9999))
+    differing = np.array([sum(1 << bit for bit in bits) for bits in places], np.uint64).view(np.int64)
+    turns = vantage._reporting_turn(differing, radius)
+    for turn in vantage._turns(radius):
+        used = vantage._bits_by_level(vantage._rotated(differing[turns == turn], turn)).cumsum(axis=0)
+        assert (used.T <= vantage._allowances(radius)).all()
+
+
+def test_a_fingerprint_visits_few_shards_beside_its_own(spark):
+    fingerprints = spark.range(2000).select(F.xxhash64("id").alias("fingerprint"))
+    rotations = vantage._in_every_tree(fingerprints, 4)
+    points = rotations.toArrow()["point"].to_numpy()
+    visits = sum(len(point) for point, *_ in vantage._shard_tree(rotations, 10**6).reachable_leaves(points, 4))
+    assert len(points) < visits < 12 * 2000
+
+
 def test_spanning_links_are_few_and_connect_the_same_points(spark):
     points = clustered_fingerprints()
     pairs = all_close_pairs(points, 4)
@@ -73,7 +93,7 @@ def test_the_triangle_bounds_spare_most_comparisons(monkeypatch):
     expand = vantage.expand_ranges
     monkeypatch.setattr(vantage, "expand_ranges", lambda at, sizes: compared.append(sizes.sum()) or expand(at, sizes))
     assert list(vantage._Shard(points).neighbours(points ^ 0x00FF00FF00FF00FF, True, 4)) == []
-    assert sum(compared) < 0.2 * len(points) ** 2 / 2
+    assert len(vantage._turns(4)) * sum(compared) < 0.05 * len(points) ** 2 / 2
 
 
 def test_odd_rows_get_their_fingerprint_and_one_document_of_each_group_stays(spark):
