@@ -9,7 +9,7 @@ Both directions are one pass over the rows, without a shuffle.
 
 import heapq
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +28,19 @@ ship_with_tasks(__name__)
 # How byte-level tokenizers cut a text into contractions, words, numbers, punctuation and white space.
 _SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# Letters and digits that are newer than the Unicode tables of the `tokenizers` library, which takes them for symbols.
+_RECENT_CHARACTERS = (
+    "\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4\uA7DD\uA7E2\uA7F1"
+    "\uAB6C-\uAB6D\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7\U00010ED9-\U00010EEE\U00011B0A"
+    "\U00011DB0-\U00011DDB\U00011DE0-\U00011DE9\U00011DF1\U0001246F\U00012475-\U0001247F\U00012550-\U00012686"
+    "\U00016EA0-\U00016EB8\U00016EBB-\U00016ED3\U00016FF2-\U00016FF6\U000187F8-\U000187FF\U00018CD6-\U00018CDA"
+    "\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191\U000191A0-\U000191D2\U0001B123-\U0001B128"
+    "\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DF81\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF"
+    "\U0001E6C0-\U0001E6DE\U0001E6E0-\U0001E6E2\U0001E6E4-\U0001E6E5\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4"
+    "\U0001E6FE-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD\U000323B0-\U00033479"
+    "\U0003D000-\U0003FC3F"
+)
+
 _CHUNK_BYTES = 2 << 20
 _MAX_MATRIX_WIDTH = 48
 _NO_MERGE = np.iinfo(np.uint32).max
@@ -115,7 +128,7 @@ def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def _encoded(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, packed: bool) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, "text", _CHUNK_BYTES):
-        ids, offsets = _encode_texts(chunk["text"].to_pylist(), vocabulary)
+        ids, offsets = _encode_texts(chunk["text"], vocabulary)
         if packed:
             column = pa.array([row.tobytes() for row in np.split(ids.astype("<u4"), offsets[1:-1])], pa.binary())
         else:
@@ -136,12 +149,19 @@ def _decode_row(row: pa.Scalar, vocabulary: Vocabulary) -> str:
     return data.tobytes().decode(errors="replace")
 
 
-def _encode_texts(texts: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+def _splitters(texts: pa.Array) -> list[Callable[[str], list[str]]]:
+    """How to cut each text. Leaving recent characters out of the classes is slow, so it is done only at need."""
+    recent = f"[{_RECENT_CHARACTERS}]"
+    narrowed = regex.sub(r"\\p\{[LN]\}", lambda group: f"[{group[0]}--{recent}]", _SPLIT_PATTERN)
+    patterns = {False: regex.compile(_SPLIT_PATTERN), True: regex.compile(narrowed, regex.VERSION1)}
+    return [patterns[has_recent].findall for has_recent in pc.match_substring_regex(texts, recent).to_pylist()]
+
+
+def _encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts, and the offsets between the texts. A piece that recurs is encoded once."""
-    split = regex.compile(_SPLIT_PATTERN).findall
     special = "|".join(map(regex.escape, sorted(vocabulary.added, key=len, reverse=True)))
     pieces, text_ends = [], [0]
-    for text in texts:
+    for text, split in zip(texts.to_pylist(), _splitters(texts)):
         parts = regex.split(f"({special})", text) if any(token in text for token in vocabulary.added) else [text]
         for number, part in enumerate(parts):
             pieces += [part] if number % 2 else split(part)

@@ -3,10 +3,13 @@
 import hashlib
 import os
 import string
+import sys
+from itertools import batched
 from random import Random
 
 import numpy as np
 import pytest
+import regex
 from tokenizers import Tokenizer
 
 from spokehouse.llm import bpe
@@ -46,6 +49,16 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, vocabulary, librar
     assert in_order(unpacked) == in_order(expected)
 
 
+def test_every_code_point_is_split_as_in_the_library(spark, vocabulary, library):
+    # A contraction is one token only after a letter or a digit, so the ids show how each character was classed.
+    characters = (chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code < 0xE000)
+    in_use = regex.findall(r"[^\p{Cn}\p{Co}]", "".join(characters))
+    texts = ["'s".join(part) + "'s" for part in batched(in_use, 200)]
+    expected = [encoding.ids for encoding in library.encode_batch(texts, add_special_tokens=False)]
+    found = bpe.encode(documents(spark, list(enumerate(texts))), vocabulary).toArrow().sort_by("doc_id")
+    assert found["ids"].to_pylist() == expected
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_tables_without_text(spark, vocabulary, rows):
     assert values(bpe.decode(bpe.encode(documents(spark, rows), vocabulary), vocabulary)) == [
