@@ -5,21 +5,22 @@ slides over every document, one word at a time, and its SimHash over word pairs
 multi-index lookup finds every item window within the radius. Each of these candidates is then verified on the words
 themselves, by the weighted share of the item's shingles that stand there.
 
-Documents are never shuffled. The items travel to them, in blocks of a bounded size.
+The search never shuffles documents. The items travel to them, in blocks of a bounded size.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import islice, pairwise
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from spokehouse.llm.batches import chunks, replacing, schema_replacing
+from spokehouse.llm.batches import chunks, replacing, schema_replacing, slices_by_weight
 from spokehouse.llm.corpus import identified_texts, readable, spread, without_documents
 from spokehouse.llm.hamming_index import HammingIndex
 from spokehouse.llm.words import Words, mix
@@ -31,6 +32,7 @@ ship_with_tasks(__name__)
 
 _MIN_WINDOW_SHARE = 0.75
 _CHUNK_BYTES = 1 << 17
+_BLOCK_WORDS = 400_000
 
 # An item costs the index about as much as this many words, however short it is.
 _ITEM_OVERHEAD_WORDS = 32
@@ -56,7 +58,7 @@ class _Item(NamedTuple):
 
 
 def find_leaks(
-    documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), block_words: int = 400_000
+    documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), block_words: int = _BLOCK_WORDS
 ) -> DataFrame:
     """One row for each document and each item of `benchmark` (`item_id`, `text`) that it contains.
 
@@ -91,9 +93,30 @@ def find_leaks(
         return keep(union_batches(*parts)) if parts else documents.sparkSession.createDataFrame([], schema)
 
 
-def decontaminate(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The documents, with all their columns, in which `find_leaks` finds no item."""
-    return without_documents(documents, find_leaks(documents, benchmark, matching))
+def decontaminate(
+    documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), block_words: int = _BLOCK_WORDS
+) -> DataFrame:
+    """The documents, with all their columns, in which `find_leaks` finds no item.
+
+    A benchmark that fits in one block is applied as a filter, so the corpus is read once and joined to nothing,
+    however many documents leak. With a larger one, the leaks are listed block by block and then removed by a join.
+    """
+    with scratch_space(documents.sparkSession):
+        blocks = list(islice(_blocks(_weighted_items(benchmark, matching.shingle_words), block_words), 2))
+    if len(blocks) != 1:
+        return without_documents(documents, find_leaks(documents, benchmark, matching, block_words))
+
+    @F.arrow_udf("boolean")
+    def is_clean(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        index = _ItemIndex(blocks[0], matching)
+        for texts in batches:
+            clean = np.ones(len(texts), bool)
+            for part in slices_by_weight(pc.binary_length(texts).to_numpy() + 1, _CHUNK_BYTES):
+                clean[[part.start + text for text, *_ in index.find(Words.of(texts[part]))]] = False
+            yield pa.array(clean)
+
+    # Without the mark, Spark would move the search in front of the shuffle that deals a single file out to all cores.
+    return spread(documents).where(is_clean.asNondeterministic()(readable("text")))
 
 
 def _shingles(words: list[str], width: int) -> set[str]:

@@ -92,6 +92,17 @@ def test_odd_rows_and_empty_tables(spark):
     assert find_leaks(documents(spark, [(1, None)]), items).isEmpty()
 
 
+@pytest.mark.parametrize(("block_words", "needs_join"), [(10**6, False), (100, True)])
+def test_only_a_benchmark_of_several_blocks_is_joined_to_the_corpus(spark, capsys, block_words, needs_join):
+    items = [(n, prose(n, 30)) for n in range(4)]
+    clean = [(n, prose(n, 10_000)) for n in range(10, 14)]
+    rows = [row for (n, item), other in zip(items, clean) for row in (other, (n, f"{other[1]} {item}"))]
+    kept = decontaminate(documents(spark, rows).coalesce(1), benchmark(spark, items), block_words=block_words)
+    kept.explain()
+    assert ("Join" in capsys.readouterr().out) == needs_join
+    assert values(kept, "doc_id", "text") == clean
+
+
 def test_the_query_equals_a_plain_search_for_shingles(spark, larger_data):
     items = {item_id: shingles_of(text) for item_id, text in given_rows(larger_data, "benchmark", "item_id", "text")}
     texts = {doc_id: shingles_of(text) for doc_id, text in given_rows(larger_data, "documents", "doc_id", "text")}
