@@ -115,6 +115,15 @@ def test_a_table_is_broadcast_only_up_to_its_limit(spark, plan_of, rows, join):
     assert join in plan_of(session.range(1000).join(broadcast_if_small(session.range(rows), max_rows=10), "id"))
 
 
+@pytest.mark.parametrize("value", ["repeat('é', {})", "array(repeat('é', {}))"])
+@pytest.mark.parametrize(("letters", "join"), [(40, "BroadcastHashJoin"), (60, "SortMergeJoin")])
+def test_a_few_long_rows_are_not_broadcast(spark, plan_of, value, letters, join):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    wide = session.range(10).selectExpr("id", f"{value.format(letters)} AS name", "CAST(NULL AS string) AS note")
+    assert join in plan_of(session.range(1000).join(broadcast_if_small(wide, max_bytes=1000), "id"))
+
+
 @pytest.mark.parametrize(
     "steps",
     [
