@@ -3,15 +3,17 @@
 A class is a kind of token in a zone of the page. The `declared` zone is the element that the page marks as its
 article. A page without one has a `likely` zone, the box whose paragraphs hold the most words, and other boxes inside
 that are `nested`. All else is `elsewhere`. An element that the markup gives away as furniture, such as a menu or an
-advert, is a single token. Scripts, styles and comments are none. Malformed HTML is read as far as it goes, in
-linear time.
+advert, is a single token, and so is a box within the article that is just one link. A box of several links there
+gives no text either, but all its tags count against a run. Scripts, styles and comments are no tokens. Malformed
+HTML is read as far as it goes, in linear time.
 """
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from dataclasses import dataclass
 from html import unescape
+from itertools import pairwise
 from typing import NamedTuple
 
 from spokehouse.session import ship_with_tasks
@@ -25,6 +27,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_PAGE_TITLE = re.compile(r"<title>([^<]{1,300}+)<", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # HTML elements by how they lay out text.
@@ -34,6 +37,7 @@ _PARAGRAPHS = frozenset(
     "li menu ol p pre summary table tbody tfoot th thead tr ul".split()
 )
 _BLOCKS = _BOXES | _PARAGRAPHS
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base br col embed head hr img input link meta param source track wbr".split())
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr"}}
 _ENDED_BY |= dict.fromkeys(("td", "th"), {"td", "th", "tr"}) | {"p": _BLOCKS - {"br"}}
@@ -77,14 +81,20 @@ class _Element:
     in_article: bool = False
     in_code: bool = False
     in_link: bool = False
+    in_link_box: bool = False
     has_blocks: bool = False
     has_title: bool = False
+    has_own_link: bool = False
     words: int = 0  # outside links, in all that it holds
+    links: int = 0
+    link_words: int = 0
     link_excess: int = 0  # for a block, above 0 if over two thirds of its own words are links
 
 
 # A text with its element and its number of words, or for a tag the element, None and 0.
 _Piece = tuple[_Element, str | None, int]
+# The name of a zone, its first piece, and the piece after its last.
+_Zone = tuple[str, int, int]
 
 
 def read_tokens(html: str, trust_markup: bool = True) -> list[Token]:
@@ -95,8 +105,9 @@ def read_tokens(html: str, trust_markup: bool = True) -> list[Token]:
     alike = Counter((element.parent, element.style) for element in visible if element.words)
     articles = [one for one in visible if one.is_article and (one.has_title or 3 * one.words >= elements[0].words)]
     zones = ["elsewhere"] * len(pieces)
-    for zone, start, end in _declared_zone(articles) if articles else _likely_zones(visible, pieces, alike):
+    for zone, start, end in _declared_zone(articles) if articles else _likely_zones(html, visible, pieces, alike):
         zones[start:end] = [zone] * (end - start)
+    _mark_link_boxes(visible, zones, alike)
 
     tokens = []
     for place, (element, text, words) in enumerate(pieces):
@@ -106,7 +117,7 @@ def read_tokens(html: str, trust_markup: bool = True) -> list[Token]:
             if place == element.start and not element.parent.is_furniture:
                 tokens.append(Token(where, "furniture", 1, gap))
         elif text is not None:
-            tokens.append(Token(where, "link word" if is_link else "word", words, text))
+            tokens.append(Token(where, "link word" if is_link else "word", words, " " if element.in_link_box else text))
         elif is_link or not gap:
             tokens.append(Token(where, "link tag" if is_link else "inline tag", 1, gap))
         else:
@@ -124,7 +135,11 @@ def _parse(html: str, trust_markup: bool) -> tuple[list[_Element], list[_Piece]]
     def add_text(raw: str) -> None:
         text = unescape(raw)
         words = len(text.split())
-        current.words += 0 if current.in_link else words
+        if current.in_link:
+            current.link_words += words
+            current.block.has_own_link = True
+        else:
+            current.words += words
         current.block.link_excess += words if current.in_link else -2 * words
         pieces.append((current, text, words))
 
@@ -180,7 +195,7 @@ def _is_furniture(element: _Element, attributes: dict[str, str]) -> bool:
     for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
         parts = {part.lower() for part in _NAME_PART.findall(name)}
         words |= set() if parts & _QUALIFIERS else parts
-    if element.tag in ("html", "body", "main", "h1", "h2", "h3", "h4", "h5", "h6"):
+    if element.tag in ("html", "body", "main") or element.tag in _HEADINGS:
         return False
     if element.tag == "header" or "header" in words:
         return not (element.in_article or element.parent.tag == "main" or words & _ARTICLE_WORDS)
@@ -210,10 +225,13 @@ def _settle_furniture(elements: list[_Element]) -> None:
         is_named = element.is_furniture and not (wraps_page and element.tag in ("div", "form", "section", "article"))
         element.is_furniture = element.parent.is_furniture or is_named
     for element in reversed(elements[1:]):
-        element.parent.words += 0 if element.is_furniture else element.words
+        if not element.is_furniture:
+            element.parent.words += element.words
+            element.parent.links += element.links + (element.tag == "a")
+            element.parent.link_words += element.link_words
 
 
-def _declared_zone(articles: list[_Element]) -> Iterator[tuple[str, int, int]]:
+def _declared_zone(articles: list[_Element]) -> Iterator[_Zone]:
     article = max(articles, key=lambda element: (element.has_title, element.words))
     yield "declared", article.start + 1, article.end
 
@@ -224,22 +242,73 @@ def _is_one_of_a_series(box: _Element, alike: Counter) -> bool:
     return alike[box.parent, box.style] > 1 and not is_layout
 
 
-def _likely_zones(visible: list[_Element], pieces: list[_Piece], alike: Counter) -> Iterator[tuple[str, int, int]]:
-    """The box whose own paragraphs hold the most words, with its series and a title just before; then what it nests."""
-    holder, held = {}, Counter({visible[0]: 0})
+def _is_link_box(element: _Element, alike: Counter) -> bool:
+    """Whether over two thirds of a box's words are links. A linked title, cell or styled paragraph is not one."""
+    is_paragraph = element.style[1] != "" and alike[element.parent, element.style] > 1
+    is_box = element.tag in ("div", "section", "center") and not (element.has_title or is_paragraph)
+    return is_box and not element.in_link and element.link_words > 2 * element.words
+
+
+def _mark_link_boxes(visible: list[_Element], zones: list[str], alike: Counter) -> None:
+    """Mark all that lies in a box of links within the article, and as furniture if it has only one link."""
+    for element in visible[1:]:
+        if element.parent.in_link_box:
+            element.in_link_box, element.is_furniture = True, element.parent.is_furniture
+        elif zones[element.start] != "elsewhere" and _is_link_box(element, alike):
+            element.in_link_box, element.is_furniture = True, element.links == 1
+
+
+def _titles(html: str, visible: list[_Element], pieces: list[_Piece]) -> list[_Element]:
+    """The top headings, and the first heading of any rank that repeats at least half of the page's title."""
+    found = _PAGE_TITLE.search(html)
+    name = unescape(found[1]).strip() if found else ""
+    headings = ((one.block, text.strip()) for one, text, words in pieces if words and one.block.tag in _HEADINGS)
+    echo = next((block for block, text in headings if text in name and 2 * len(text) >= len(name)), None)
+    return [element for element in visible if element.tag == "h1" or element is echo]
+
+
+def _holders(visible: list[_Element], parts: Container[_Element] = ()) -> dict[_Element, _Element]:
+    """For each element, the nearest box with blocks in it that is not one of `parts`.
+
+    A list item counts as a box if it has a link beside its blocks, as a signed comment does.
+    """
+    holder = {}
     for element in visible:
-        holder[element] = element if element.tag in _BOXES and element.has_blocks else holder[element.parent]
+        is_box = element.tag in _BOXES or element.tag == "li" and element.has_own_link
+        holder[element] = element if is_box and element.has_blocks and element not in parts else holder[element.parent]
+    return holder
+
+
+def _parts_below(titles: list[_Element], visible: list[_Element], pieces: list[_Piece]) -> set[_Element]:
+    """The boxes into which an article is cut: that right after its title, and those like it that nest no others.
+
+    A title whose own box runs to the end of the page has none, since that box also holds the footer.
+    """
+    holder, headings = _holders(visible), set(titles)
+    last_words = max((place for place, (_, _, words) in enumerate(pieces) if words), default=0)
+    kinds = {
+        (holder[before], holder[after].style)
+        for before, after in pairwise(element for element, _, words in pieces if words and not element.is_furniture)
+        if before.block in headings and not after.in_link and holder[after].parent is holder[before]
+    }
+    nesting = {holder[box.parent] for box in holder.values() if box.parent}
+    return {box for box in visible if (box.parent, box.style) in kinds and box.parent.end < last_words} - nesting
+
+
+def _likely_zones(html: str, visible: list[_Element], pieces: list[_Piece], alike: Counter) -> Iterator[_Zone]:
+    """The box whose own paragraphs hold the most words, with its series and a title just before; then what it nests."""
+    titles = _titles(html, visible, pieces)
+    holder, held = _holders(visible, _parts_below(titles, visible, pieces)), Counter({visible[0]: 0})
     for element, _, words in pieces:
         if not (element.is_furniture or element.in_link or element.block.tag == "h1"):
             held[holder[element]] += words
     # Reader comments and teasers can be longer than a short article, but they have no title.
-    titles = [element for element in visible if element.tag == "h1"]
     titled = {holder[title] for title in titles}
     best = max(held, key=lambda element: held[element] * (_TITLE_ADVANTAGE if element in titled else 1))
     box = best.parent if best not in titled and _is_one_of_a_series(best, alike) else best
 
     start, before = box.start + 1, [title for title in titles if title.end <= box.start]
-    if before and not box.has_title:
+    if before and not (box.has_title or box in titled):
         between = sum(words for element, _, words in pieces[before[-1].end : start] if not element.is_furniture)
         start = before[-1].start if between <= _MAX_WORDS_AFTER_TITLE else start
     yield "likely", start, box.end

@@ -27,6 +27,10 @@ PARTS = {
     "boxes": "".join(f'<div class="t">{block}</div>' for block in BLOCKS),
     "sections": "".join(f"<section><p>{'</p><p>'.join(part)}</p></section>" for part in (BLOCKS[:2], BLOCKS[2:])),
     "interrupted": f'<div class="inline-ad">{line(10, 20)}</div>'.join(f"<p>{block}</p>" for block in BLOCKS),
+    "linked_ads": f'<div><a href="/buy">{line(10, 9)}</a></div>'.join(f"<p>{block}</p>" for block in BLOCKS),
+    "parts": "".join(f"<div><p>{'</p><p>'.join(part)}</p></div>" for part in (BLOCKS[:2], BLOCKS[2:])),
+    "signed": f'<li><a href="/who">Someone</a> today<p>{line(11, 300)}</p></li>' * 4,
+    "name": TITLE,
     "links": "<ul>" + "".join(f'<li><a href="/{n}">{line(n, 3)}</a>' for n in range(20, 28)) + "</ul>",
     "short": line(30, 12),
     "long": line(31, 50),
@@ -58,6 +62,13 @@ LAYOUTS = {
     "title above plain boxes": "<div><div>{links}</div>{title}<div>{paragraphs}</div><div><p>{long}</p></div></div>",
     "site name as a title": "<div class='a'><h1>Site</h1><p>{short}</p></div><div class='b'>{title}{breaks}</div>",
     "flat": "{links}<hr>{title}{paragraphs}<hr>{links}",
+    "flat between menus": "<p>{short}</p><div>{links}</div>{title}{paragraphs}<div>{links}</div><p>{short}</p>",
+    "nameless adverts in a box": "<div>{links}</div><div>{title}{linked_ads}</div><div>{short}</div>",
+    "nameless adverts in an article": "<article>{title}{linked_ads}<div><h3>More</h3>{links}</div></article>",
+    "article in parts": "<div>{links}</div><div>{title}{parts}<div><ol>{signed}</ol></div></div><div>{short}</div>",
+    "comments as a list": "<div>{title}{paragraphs}</div><div><h3>Four voices</h3><ol>{signed}</ol></div>",
+    "title in a lower heading": "<title>{name} | Site</title><div class='a'><h2>{name}</h2>{paragraphs}</div>"
+    "<div class='b'><h2>Site</h2><p>{longer}</p></div>",
 }
 
 
@@ -92,6 +103,8 @@ def test_layouts_that_the_weights_never_saw(weights, layout):
         ("<p>a<script>x='</p><p>no'</script><!-- <p>no --><STYLE>p{}</STYLE> b<img alt='x > y'></p>", "a b"),
         ("<article><a href=x>All link</a><ul><li>one<li>two</ul><p hidden>no</p></article>", "All link one two"),
         ("<pre>x = 1 <span class='comment'># one</span><button>Copy</button></pre>", "x = 1 # one"),
+        ("<article><div><h1><a href=x>Name</a></h1></div><table><td><a href=x>a</a><td>b</table>", "Name a b"),
+        ("<article><div class=p>a</div><div class=p><a href=x>b</a></div><div class=p>c</div></article>", "a b c"),
         ("<title>no</title>plain text <a href='x", "plain text"),
         ("<nav>menu</nav><article></article><footer>end</footer>", ""),
     ],
@@ -101,7 +114,7 @@ def test_markup_references_and_spacing(weights, page, text):
 
 
 @pytest.mark.parametrize(
-    "piece", ["<", "<a ", "<a b='", "<!--", "<script>", "<div>x", "</b>", "<p><b>x", "<b><div></b>"]
+    "piece", ["<", "<a ", "<a b='", "<!--", "<script>", "<div>x", "</b>", "<p><b>x", "<b><div></b>", "<h1>x<div><p>y"]
 )
 def test_malformed_pages_take_linear_time(weights, piece):
     start = time.process_time()
