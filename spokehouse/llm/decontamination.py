@@ -2,8 +2,9 @@
 
 Items of similar length share a window size, which is at least three quarters of each. A window of every such size
 slides over every document, one word at a time, and its SimHash over word pairs is read off running bit counts. A
-multi-index lookup finds every item window within the radius. Each of these candidates is then verified on the words
-themselves, by the weighted share of the item's shingles that stand there.
+document too short for a window is taken whole. A multi-index lookup finds every item window within the radius. Each
+of these candidates is then verified on the words themselves, by the weighted share of the item's shingles that stand
+there.
 
 The search never shuffles documents. The items travel to them, in blocks of a bounded size.
 """
@@ -67,9 +68,9 @@ def find_leaks(
     punctuation and spacing do not count. A shingle weighs less the more items have it, so shared instructions
     convict no document. The corpus is read once for every `block_words` words of the benchmark.
 
-    Null and empty texts match nothing, on either side, and neither does a document shorter than the item's window.
-    An item shorter than a shingle must appear whole. A repeated item counts once, and a repeated document is repeated
-    here. Ids may be null, other columns are ignored, and an empty table gives an empty result.
+    Null and empty texts match nothing, on either side. An item shorter than a shingle must appear whole. A repeated
+    item counts once, and a repeated document is repeated here. Ids may be null, other columns are ignored, and an
+    empty table gives an empty result.
     """
     texts = spread(identified_texts(documents))
     item_type = benchmark.schema["item_id"].dataType.simpleString()
@@ -178,6 +179,11 @@ class _WindowHashes:
         counts = (self._sums[size - 1 :] - self._sums[: 1 - size]).view(self._counter)
         return np.packbits(counts > (size - 1) // 2).view(np.uint64)
 
+    def of_spans(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The fingerprint of the words from each start on. Sizes run from two words to the longest window."""
+        counts = (self._sums[starts + sizes - 1] - self._sums[starts]).view(self._counter)
+        return np.packbits(counts > (sizes[:, None] - 1) // 2).view(np.uint64)
+
 
 def _window_sizes(lengths: Iterable[int]) -> dict[int, int]:
     """The window size for each length of item, using as few sizes as possible."""
@@ -216,12 +222,17 @@ class _ItemIndex:
     def _candidates(self, words: Words) -> set[tuple[int, int, int, int]]:
         """The distance, text and item of every close window, and the word at which the item would begin."""
         found, windows = set(), _WindowHashes(words.hashes().ravel(), max(self._indexes))
+        lengths = np.diff(words.offsets)
         for size, index in self._indexes.items():
             numbers, offsets, _ = self._windows[size]
             for place, member, distance in index.search(windows.of_size(size)):
                 text = np.searchsorted(words.offsets, place, "right") - 1
                 columns = np.stack([distance, text, numbers[member], place - offsets[member]])
                 found.update(zip(*columns[:, place + size <= words.offsets[text + 1]].tolist()))
+            short = np.flatnonzero((lengths > 1) & (lengths < size))
+            for query, member, distance in index.search(windows.of_spans(words.offsets[short], lengths[short])):
+                text = short[query]
+                found.update(zip(*np.stack([distance, text, numbers[member], words.offsets[text]]).tolist()))
         return found
 
     def _similarity(self, words: Words, text: int, item: _Item, start: int) -> float:

@@ -66,6 +66,16 @@ def test_reformatted_and_lightly_edited_copies_are_found_but_fragments_are_not(s
     assert min(counts.values()) >= 57
 
 
+def test_a_document_that_is_only_most_of_an_item_is_found(spark):
+    items = [(n, prose(n, 50)) for n in range(60)]
+    cuts = [slice(0, -3), slice(3, None), slice(1, -1), slice(0, 35), slice(0, 2)]
+    rows = [(kind, " ".join(words_of(text)[cut])) for _, text in items for kind, cut in enumerate(cuts)]
+    found = values(find_leaks(documents(spark, rows), benchmark(spark, items)), "doc_id", "first_word")
+    assert set(found) == {(0, 0), (1, 0), (2, 0)}
+    # As with any edit, a cut now and then moves the fingerprint beyond the radius.
+    assert min(map(found.count, set(found))) >= 57
+
+
 def test_instructions_that_all_items_share_convict_no_document(spark):
     instruction = prose(1, 60)
     items = [(n, f"{instruction} {prose(n, 8)}") for n in range(2, 42)]
