@@ -8,6 +8,10 @@ apart by id and text together, so a null or repeated id takes no other text with
 columns unchanged, whatever those are called.
 """
 
+import argparse
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.llm.corpus import read_table
@@ -16,6 +20,8 @@ from spokehouse.llm.queries import default_vocabulary, token_round_trip, trainin
 from spokehouse.llm.simhash import drop_near_duplicates
 from spokehouse.llm.toxicity import drop_toxic
 from spokehouse.scratch import materialize, scratch_space
+from spokehouse.session import build_session
+from spokehouse.sources.files import Files
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +63,37 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = materialize(stage(spark, docs, sf_dir))
         return keep(last(spark, docs, sf_dir))
+
+
+def write_stages(spark: SparkSession, data_dir: str, target: str) -> dict[str, str]:
+    """Apply all stages as `run` does, keep each result below `target`, and return their folders by stage.
+
+    A stage is finished once the file `<stage>.done` names its folder. A rerun skips such stages, so it carries on
+    where a stopped run left off, and never reads what that one half wrote. Other input needs another target.
+    """
+    files, docs, folders = Files(spark), read_table(spark, data_dir, "documents"), {}
+    for name, stage in STAGES:
+        marker = f"{target}/{name}.done"
+        if not files.exists(marker):
+            attempt = f"{name}-{uuid.uuid4().hex}"
+            with scratch_space(spark):
+                stage(spark, docs, data_dir).write.parquet(f"{target}/{attempt}")
+            files.write_text(marker, attempt)
+        folders[name] = f"{target}/{files.read_text(marker)}"
+        docs = spark.read.parquet(folders[name])
+    return folders
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many documents each stage kept and where."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("--target", required=True, help="folder for the result of each stage")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    for name, folder in write_stages(spark, options.data, options.target).items():
+        print(name, spark.read.parquet(folder).count(), folder, sep="\t")
+
+
+if __name__ == "__main__":
+    main()

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from spokehouse.llm import archive, bpe, convnet, decontamination, main_text, simhash, vantage
@@ -72,6 +73,28 @@ def test_a_run_leaves_only_its_result_behind(spark, corpus):
     assert values(dropped) == sorted(doc_id for ids in DROPPED.values() for doc_id in ids)
 
 
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, corpus, tmp_path, monkeypatch, capsys):
+    calls, fault = [], F.raise_error("The cluster went away.")
+
+    def planted_only(spark, docs, data_dir):
+        calls.append("first")
+        return docs.where("doc_id BETWEEN 10 AND 14")
+
+    def fails_once(spark, docs, data_dir):
+        calls.append("second")
+        return docs.where("doc_id > 11").withColumn("lang", fault.cast("string") if len(calls) == 2 else F.lit("xx"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", planted_only), ("second", fails_once)])
+    arguments = ["--data", corpus, "--target", str(tmp_path)]
+    with pytest.raises(Exception, match="went away"):
+        corpus_pipeline.main(arguments)
+    corpus_pipeline.main(arguments)
+    folders = corpus_pipeline.write_stages(spark, corpus, str(tmp_path))
+    assert calls == ["first", "second", "second"]
+    assert capsys.readouterr().out.endswith("first\t5\t{first}\nsecond\t3\t{second}\n".format(**folders))
+    assert values(spark.read.parquet(folders["second"]), "doc_id") == [12, 13, 14]
+
+
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_every_stage_takes_an_empty_table(spark, corpus, stage):
     assert stage(spark, documents(spark, []), corpus).isEmpty()
