@@ -28,8 +28,8 @@ Weights = Mapping[tuple[str, str], float]
 # The share of each class of tokens that is assumed to be main text before any page is seen.
 _ZONES = ("declared", "likely", "nested", "elsewhere")
 _PRIOR_SHARES = {
-    "word": (0.99, 0.9, 0.01, 0.2),
-    "link word": (0.99, 0.05, 0.01, 0.01),
+    "word": (0.99, 0.9, 0.001, 0.2),
+    "link word": (0.99, 0.05, 0.001, 0.01),
     "inline tag": (0.999, 0.99, 0.99, 0.5),
     "paragraph tag": (0.999, 0.95, 0.8, 0.1),
     "link tag": (0.99, 0.3, 0.3, 0.01),
