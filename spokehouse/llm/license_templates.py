@@ -1,5 +1,6 @@
 """The wording by which licenses are recognised."""
 
+from pathlib import Path
 from typing import NamedTuple
 
 
@@ -11,6 +12,12 @@ class Template(NamedTuple):
     exact: bool = False
 
 
+def read_templates(folder: str) -> tuple[Template, ...]:
+    """A template for each `.txt` file in a local folder of license texts, labelled by the file's name in lower case."""
+    files = sorted(file for file in Path(folder).iterdir() if file.suffix == ".txt")
+    return tuple(Template(file.stem.lower(), file.read_text(encoding="utf-8")) for file in files)
+
+
 # The names of the three most common licenses.
 COMMON_NAMES = (
     Template("mit", "MIT License", exact=True),

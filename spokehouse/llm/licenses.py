@@ -3,7 +3,8 @@
 Every run of k words in a document is hashed and joined to the places where the templates have it. A hit votes for
 its diagonal: the place in the document minus the place in the template. A copy of a template puts all its votes on
 one diagonal, and an inserted or deleted word moves the rest to a neighbouring one. So neighbouring diagonals are
-merged into a span, which is then verified by aligning its words with the template's.
+merged into a span, which is then verified by aligning its words with the template's. A whole license text repeats
+its own phrases, which puts stray votes on most diagonals, so those with too few votes are left out before merging.
 
 Texts are never shuffled. Only the votes are, after each task has counted its own.
 """
@@ -26,6 +27,9 @@ _DOCUMENT = ["doc_id", "text_hash"]
 _TEMPLATE = ["template", "label", "exact", "length", "width"]
 _MAX_BROADCAST_GRAMS = 500_000
 
+# A diagonal needs one vote for this many words of its template.
+_WORDS_PER_VOTE = 100
+
 
 def license_spans(
     documents: DataFrame,
@@ -52,7 +56,8 @@ def license_spans(
     diagonals = votes.groupBy(*_DOCUMENT, *_TEMPLATE, diagonal).agg(
         F.collect_set(F.struct("place", "template_place")).alias("votes")
     )
-    spans = _aligned(_merge_neighbours(diagonals, max_drift))
+    supported = diagonals.where(F.size("votes") * _WORDS_PER_VOTE >= F.col("length"))
+    spans = _aligned(_merge_neighbours(supported, max_drift))
     verified = spans.where(F.col("score") >= F.when(F.col("exact"), 1.0).otherwise(min_score))
     return _best_of_overlapping(verified).select(*_DOCUMENT, "template", "label", "first_word", "last_word", "score")
 
@@ -82,7 +87,8 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template], gram_wor
         width = min(gram_words, len(words))
         widths.add(width)
         for place in range(len(words) - width + 1):
-            rows.append((number, template.label, template.exact, len(words), width, place, words[place:][:width]))
+            gram = words[place : place + width]
+            rows.append((number, template.label, template.exact, len(words), width, place, gram))
     grams = spark.createDataFrame(
         rows, "template int, label string, exact boolean, length int, width int, template_place int, gram array<string>"
     ).withColumn("hash", F.xxhash64("width", "gram"))

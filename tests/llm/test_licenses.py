@@ -1,10 +1,11 @@
 """License scans, against a plain search for names and on edited notices."""
 
 import re
+from random import Random
 
 import pytest
 
-from spokehouse.llm.license_templates import COMMON_NAMES, NOTICES, Template
+from spokehouse.llm.license_templates import COMMON_NAMES, NOTICES, Template, read_templates
 from spokehouse.llm.licenses import WORD, license_spans, scan_licenses
 from spokehouse.llm.queries import document_licenses
 from tests.builders import values
@@ -61,6 +62,22 @@ def test_neighbouring_diagonals_bridge_edits_and_verification_rejects_fragments(
     assert values(license_spans(texts, NOTICES, max_drift=0), "doc_id") == [4, 4]
 
 
+def test_a_whole_license_that_repeats_its_phrases_is_found_beside_stray_ones(spark, tmp_path):
+    # A made-up license of 3,000 words, in which every other clause is one of ten stock phrases.
+    random, stock = Random(1), [prose(n, 4) for n in range(10)]
+    words = words_of(" ".join(f"{prose(100 + n, 6)} {random.choice(stock)}" for n in range(300)))
+    (tmp_path / "Long-1.0.txt").write_text(" ".join(words))
+    versions = [words[2000:2005] + words, words + words, words[:900] + words[2500:2504] + words[900:], words[:1500]]
+    texts = documents(spark, list(enumerate(map(" ".join, versions))))
+    spans = license_spans(texts, read_templates(str(tmp_path)))
+    assert values(spans, "doc_id", "label", "first_word", "last_word", "score") == [
+        (0, "long-1.0", 5, 3004, 1.0),
+        (1, "long-1.0", 0, 2999, 1.0),
+        (1, "long-1.0", 3000, 5999, 1.0),
+        (2, "long-1.0", 0, 3003, pytest.approx(3000 / 3004)),
+    ]
+
+
 def test_templates_can_be_a_single_word_but_not_empty(spark):
     texts = documents(spark, [(1, "under WTFPL")])
     assert values(license_spans(texts, [Template("wtfpl", "WTFPL", exact=True)]), "first_word") == [1]
