@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.occupancy import load_rate
-from spokehouse.operators.relational import first_per_key
+from spokehouse.operators.relational import broadcast_if_small, first_per_key
 from spokehouse.operators.staging import as_readings
+from spokehouse.scratch import materialize, self_contained
 
 IDENTITY = ("station_name", "latitude", "longitude")
 
@@ -81,17 +82,30 @@ def entry_actions(before: DataFrame, after: DataFrame) -> DataFrame:
     return after.join(earlier, "station_id", "left").withColumn("action", action).drop("earlier")
 
 
-def station_versions(history: DataFrame) -> DataFrame:
-    """One row per period in which a station kept one name and position. The last has no `valid_to`."""
-    complete = identified(history)
+def _identity_sightings(history: DataFrame) -> DataFrame:
+    """A station's least `identity` at each time `valid_from`, but only at its first on a day when it had just one."""
+    complete = identified(history).withColumn("day", F.col("execution_date").cast("date"))
     for name in IDENTITY:
         complete = complete.where(F.col(name).isNotNull())
-    per_batch = complete.groupBy("station_id", F.col("execution_date").alias("valid_from")).agg(
-        F.min(F.struct(*IDENTITY)).alias("identity")
-    )
+    station_day, least = ["station_id", "day"], F.min(F.struct(*IDENTITY)).alias("identity")
+    seen = complete.groupBy(*station_day, *IDENTITY).agg(F.min("execution_date").alias("first_seen"))
+    days = seen.groupBy(*station_day).agg(F.min("first_seen").alias("valid_from"), least, F.count("*").alias("count"))
+    days = materialize(days)
+    mixed_days = broadcast_if_small(days.where(F.col("count") > 1).select(*station_day))
+    mixed = complete.join(mixed_days, station_day, "left_semi")
+    per_batch = mixed.groupBy("station_id", F.col("execution_date").alias("valid_from")).agg(least)
+    return per_batch.union(days.where(F.col("count") == 1).select(*per_batch.columns))
+
+
+@self_contained
+def station_versions(history: DataFrame) -> DataFrame:
+    """One row per period in which a station kept one name and position. The last has no `valid_to`.
+
+    Changes are rare, so a hash aggregation reduces most days of a station to one row before anything is sorted.
+    """
     in_order = Window.partitionBy("station_id").orderBy("valid_from")
     unchanged = F.lag("identity").over(in_order).eqNullSafe(F.col("identity"))
-    changes = per_batch.withColumn("unchanged", unchanged).where(~F.col("unchanged"))
+    changes = _identity_sightings(history).withColumn("unchanged", unchanged).where(~F.col("unchanged"))
     return changes.select(
         "station_id",
         F.row_number().over(in_order).alias("version_no"),
