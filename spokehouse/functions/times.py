@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from spokehouse.network import BATCH_INTERVAL
 
 HOUR = timedelta(hours=1)
+MICROSECOND = timedelta(microseconds=1)
 
 _ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?"
 _ISO_OFFSET = r"(Z|[+-](0[0-9]|1[0-7])(:?[0-5][0-9])?)?\z"
@@ -59,6 +60,16 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(20, 6)")
 
 
+def microseconds_between(start: Column, end: Column) -> Column:
+    """The microseconds from `start` to `end`, which have to be less than a day apart."""
+    return F.unix_micros(F.timestamp_micros(F.lit(0)) + (end - start))
+
+
+def microseconds_after(start: Column, microseconds: Column) -> Column:
+    """The time that lies `microseconds` after `start`."""
+    return start + F.lit(MICROSECOND) * microseconds
+
+
 def local_time(time: Column, zone: str) -> Column:
     """A UTC timestamp on the clock of `zone`, which is a region name or an offset such as `+09:00`."""
     if re.fullmatch(r"[+-]\d\d:\d\d", zone):

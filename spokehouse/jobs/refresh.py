@@ -34,7 +34,7 @@ def start_hourly_mart(
     """Build the hourly mart from the whole history, together with the summary that later updates start from."""
     history = warehouse.history.read()
     mart = usage.hourly_usage_weather(distinct_readings(history), forecasts, forecast_tz, cell)
-    spans = usage.day_spans(usage.batch_spans(as_readings(history)))
+    spans = usage.day_spans(usage.hour_spans(as_readings(history)))
     with scratch_space(warehouse.spark):
         run_together(
             warehouse.spark,

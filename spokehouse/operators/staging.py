@@ -2,11 +2,23 @@
 
 A reading is what one station reported in one snapshot. The same reading can be stored many times,
 because whole batches get loaded again; two different readings of one station and time are both real.
+
+Most of a reading's bytes say who and where its station is, and that seldom changes. So repeats are removed
+from *packs*: one row for a station's description and a day, with each of its readings as a single number.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse import schemas
+from spokehouse.functions.times import microseconds_after, microseconds_between
+
+# A number holds the microsecond of the day in 37 bits, and so many of each count's lowest bits. The higher bits
+# and the nulls belong to the key of the pack, so no value is lost.
+_LOW_BITS = 13
+_LOW_MASK = 2**_LOW_BITS - 1
+_PACKED_COUNTS = ("bike_count", "shared_count")
+
 
 def as_readings(history: DataFrame) -> DataFrame:
     """The history under its staged names and types, repeats included.
@@ -26,9 +38,38 @@ def as_readings(history: DataFrame) -> DataFrame:
     )
 
 
-def distinct_readings(history: DataFrame) -> DataFrame:
-    """Each reading once. Copies collapse in the tasks that read them, so they cannot skew the shuffle."""
-    return as_readings(history).distinct()
+def distinct_readings(history: DataFrame, packed: bool = True) -> DataFrame:
+    """Each reading once. Copies collapse in the tasks that read them, so they cannot skew the shuffle.
+
+    Spark cannot see into a pack. Turn `packed` off if a later filter on the time is to reach the scan, or if
+    Spark should be free to skip this step where repeats make no difference.
+    """
+    readings = as_readings(history)
+    if not packed:
+        return readings.distinct()
+    packs = _split(readings).groupBy(*schemas.READINGS.names).agg(F.collect_set("number").alias("numbers"))
+    return _unpacked(packs)
+
+
+def _split(readings: DataFrame) -> DataFrame:
+    """Cut the columns of each reading down to the key of its pack, and put the rest into `number`."""
+    time = F.col("created_at")
+    key = {"created_at": time.cast("date").cast(schemas.TIME)}
+    number = F.coalesce(microseconds_between(key["created_at"], time.cast(schemas.TIME)), F.lit(0))
+    for name in _PACKED_COUNTS:
+        key[name] = F.col(name).bitwiseAND(~_LOW_MASK)
+        number = F.shiftleft(number, _LOW_BITS) + F.coalesce(name, F.lit(0)).bitwiseAND(_LOW_MASK)
+    return readings.withColumn("number", number).withColumns(key)
+
+
+def _unpacked(packs: DataFrame) -> DataFrame:
+    """One reading for each of a pack's `numbers`."""
+    number, whole = F.col("number"), {}
+    for name in reversed(_PACKED_COUNTS):
+        whole[name] = F.col(name) + number.bitwiseAND(_LOW_MASK).cast("int")
+        number = F.shiftright(number, _LOW_BITS)
+    whole["created_at"] = microseconds_after(F.col("created_at"), number)
+    return packs.withColumn("number", F.explode("numbers")).withColumns(whole).select(*schemas.READINGS.names)
 
 
 def status_key(readings: DataFrame) -> DataFrame:
@@ -37,6 +78,6 @@ def status_key(readings: DataFrame) -> DataFrame:
     return readings.select(key.alias("bike_status_id"), "*")
 
 
-def stage_stations(history: DataFrame) -> DataFrame:
+def stage_stations(history: DataFrame, packed: bool = True) -> DataFrame:
     """The staged readings, on which the marts and the data checks are built."""
-    return status_key(distinct_readings(history))
+    return status_key(distinct_readings(history, packed))

@@ -7,20 +7,35 @@ form one station.
 In that order the count never falls among the readings of one time. Only the count with which a time
 opens and the one with which it closes matter, and the history is reduced to such spans before it is
 sorted. An id that floods the table therefore sorts one row per snapshot, like any other station.
+The hourly tables go further and reduce a station's whole hour to one span, with the falls inside it.
 """
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spokehouse.functions.occupancy import fall, is_empty, is_full, utilization
-from spokehouse.functions.times import HOUR, hour_start, local_time, moment, utc_wall_time
+from spokehouse.functions.times import (
+    HOUR,
+    hour_start,
+    local_time,
+    microseconds_after,
+    microseconds_between,
+    moment,
+    utc_wall_time,
+)
 from spokehouse.network import BATCH_INTERVAL, HOME_CELL, Cell
 from spokehouse.operators.forecasts import CELL, hourly_weather
 from spokehouse.operators.relational import broadcast_if_small, matching, repeat_rows, union_batches, without
 from spokehouse.operators.timeline import running_max
 
+# A count is any 32-bit integer or null. With time measured from the middle of the hour, both fit into 64 bits.
+_LEAST_COUNT = -(2**31)
+_NULL_RANK = 2**32
+_RANKS = _NULL_RANK + 1
+_HALF_HOUR_MICROSECONDS = 1_800_000_000
+
 
 def datum_hour(time: str) -> Column:
     """The hour of the column `time`, under the name that the hourly tables give it."""
@@ -51,19 +66,58 @@ def _spans_in_order() -> WindowSpec:
     return Window.partitionBy("station_id").orderBy(F.asc_nulls_last("first_seen"))
 
 
-def batch_spans(readings: DataFrame, **totals: Column) -> DataFrame:
-    """One span per station and batch time, with any further `totals`. Repeats do not change a span."""
+def batch_spans(readings: DataFrame) -> DataFrame:
+    """One span per station and batch time. Repeats do not change a span."""
     spans = readings.groupBy("station_id", "created_at").agg(
         F.min("bike_count").alias("opening"),
         F.when(~F.max(F.isnull("bike_count")), F.max("bike_count")).alias("closing"),
-        *(total.alias(name) for name, total in totals.items()),
     )
     ends = (F.col("created_at").alias(end) for end in ("first_seen", "last_seen"))
-    return spans.select("station_id", *ends, "opening", "closing", *totals)
+    return spans.select("station_id", *ends, "opening", "closing")
+
+
+def _by_station_hour(readings: DataFrame) -> GroupedData:
+    """Each reading gets a `place`: its time in the hour and its count, as one number that sorts like the readings."""
+    since = F.coalesce(microseconds_between(F.col("datum_hour"), F.col("created_at")), F.lit(0))
+    rank = F.coalesce(F.col("bike_count").cast("bigint") - _LEAST_COUNT, F.lit(_NULL_RANK))
+    place = (since - _HALF_HOUR_MICROSECONDS) * _RANKS + rank
+    return readings.select("*", datum_hour("created_at")).withColumn("place", place).groupBy("station_id", "datum_hour")
+
 
+def _count_at(place: Column) -> Column:
+    rank = F.pmod(place, F.lit(_RANKS))
+    return F.when(rank < _NULL_RANK, rank + _LEAST_COUNT).cast("int")
 
-def _rated_spans(staged: DataFrame) -> DataFrame:
-    return batch_spans(staged, rate_sum=F.sum(_utilization()), rates=F.count(_utilization()))
+
+def _time_at(place: Column) -> Column:
+    since = F.call_function("div", place - F.pmod(place, F.lit(_RANKS)), F.lit(_RANKS))
+    return microseconds_after(F.col("datum_hour"), since + _HALF_HOUR_MICROSECONDS)
+
+
+def _hour_span(first: Column, last: Column) -> list[Column]:
+    """The columns of the span between two places in a `datum_hour`."""
+    return [
+        F.col("station_id"),
+        _time_at(first).alias("first_seen"),
+        _time_at(last).alias("last_seen"),
+        _count_at(first).alias("opening"),
+        _count_at(last).alias("closing"),
+    ]
+
+
+def _station_hours(staged: DataFrame, *other_spans: DataFrame) -> DataFrame:
+    """One span per station and hour of `staged`, with its summed rates and the `rentals` into and inside it."""
+    hours = _by_station_hour(staged).agg(
+        F.sort_array(F.collect_set("place")).alias("places"),
+        F.sum(_utilization()).alias("rate_sum"),
+        F.count(_utilization()).alias("rates"),
+    )
+    places = F.col("places")
+    falls = F.transform(places, lambda place, index: fall(_count_at(F.get(places, index - 1)), _count_at(place)))
+    inside = F.aggregate(falls, F.lit(0).cast("bigint"), lambda total, one: total + one).alias("inside")
+    rated = hours.select(*_hour_span(F.array_min(places), F.array_max(places)), inside, "rate_sum", "rates")
+    spans = span_rentals(union_batches(rated, *other_spans)).where(F.isnotnull("rates"))
+    return spans.withColumn("rentals", F.col("rentals") + F.col("inside")).drop("inside")
 
 
 def _usage() -> list[Column]:
@@ -75,7 +129,8 @@ def _usage() -> list[Column]:
 
 def hour_spans(readings: DataFrame) -> DataFrame:
     """One span per station and hour. It can stand in for that hour while other hours are recomputed."""
-    return joined_spans(batch_spans(readings), hour_start(F.col("first_seen")))
+    ends = _by_station_hour(readings).agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    return ends.select(_hour_span(F.col("first"), F.col("last")))
 
 
 def day_spans(spans: DataFrame) -> DataFrame:
@@ -145,8 +200,7 @@ def hourly_usage(staged: DataFrame, *other_spans: DataFrame) -> DataFrame:
 
     When `staged` is only some hours of the history, `other_spans` have to cover all the others.
     """
-    spans = span_rentals(union_batches(_rated_spans(staged), *other_spans))
-    return spans.where(F.isnotnull("rates")).groupBy(datum_hour("first_seen")).agg(*_usage())
+    return _station_hours(staged, *other_spans).groupBy(datum_hour("first_seen")).agg(*_usage())
 
 
 def attach_weather(hours: DataFrame, weather: DataFrame, forecast_tz: str) -> DataFrame:
@@ -184,11 +238,7 @@ def utilization_weather_since(
 def cell_hourly_usage(staged: DataFrame, cells: DataFrame) -> DataFrame:
     """Usage for each grid cell and hour. `cells` gives the `nx` and `ny` of each `station_id`."""
     known = staged.where(F.col("station_id").isNotNull() & F.col("created_at").isNotNull())
-    station_hours = (
-        span_rentals(_rated_spans(known))
-        .groupBy("station_id", datum_hour("first_seen"))
-        .agg(*(F.sum(name).alias(name) for name in ("rate_sum", "rates", "rentals")))
-    )
+    station_hours = _station_hours(known).select("station_id", datum_hour("first_seen"), "rate_sum", "rates", "rentals")
     cell_hours = station_hours.join(cells, "station_id").groupBy(*CELL, "datum_hour")
     return cell_hours.agg(F.count("*").alias("stations"), *_usage())
 

@@ -15,24 +15,24 @@ def dashboard_refresh(
     spark: SparkSession, data_dir: str, target: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Write every panel, and return the header: freshness, fleet figures and weather."""
-    inputs, folder = Inputs(spark, data_dir), warehouse_at(spark, target).path("dashboard")
+    inputs, folder = Inputs(spark, data_dir, packed=False), warehouse_at(spark, target).path("dashboard")
     hourly = utilization_weather_since(inputs.staged, inputs.forecasts, as_of - timedelta(hours=monitoring.CHART_HOURS))
     return refresh_dashboard(inputs.fact, inputs.dimension, hourly, inputs.forecasts, folder, as_of)["header"]
 
 
 def last_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time of the newest snapshot."""
-    return monitoring.last_update(Inputs(spark, data_dir).fact)
+    return monitoring.last_update(Inputs(spark, data_dir, packed=False).fact)
 
 
 def freshness(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The time and the age of the newest snapshot."""
-    return monitoring.freshness(Inputs(spark, data_dir).fact, as_of)
+    return monitoring.freshness(Inputs(spark, data_dir, packed=False).fact, as_of)
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the status fact at its newest time."""
-    return monitoring.latest_snapshot(Inputs(spark, data_dir).fact)
+    return monitoring.latest_snapshot(Inputs(spark, data_dir, packed=False).fact)
 
 
 def snapshot_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def trailing_day_chart(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, hours: int = monitoring.CHART_HOURS
 ) -> DataFrame:
     """Recent utilization against temperature, with the wet hours marked."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, packed=False)
     hourly = utilization_weather_since(inputs.staged, inputs.forecasts, as_of - timedelta(hours=hours))
     return monitoring.trailing_chart(hourly, as_of, hours)
 

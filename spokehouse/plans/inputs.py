@@ -29,10 +29,14 @@ def warehouse_at(spark: SparkSession, target: str | None) -> Warehouse:
 
 @dataclass(frozen=True)
 class Inputs:
-    """The raw tables of a data folder, and the relations that many queries derive from them."""
+    """The raw tables of a data folder, and the relations that many queries derive from them.
+
+    Queries that need only a few times or columns of the readings turn `packed` off; see `distinct_readings`.
+    """
 
     spark: SparkSession
     data_dir: str
+    packed: bool = True
 
     def raw(self, name: str) -> DataFrame:
         """A raw table."""
@@ -55,7 +59,7 @@ class Inputs:
     @property
     def staged(self) -> DataFrame:
         """Each reading once."""
-        return stage_stations(self.history)
+        return stage_stations(self.history, self.packed)
 
     @property
     def dimension(self) -> DataFrame:

@@ -55,7 +55,7 @@ def hourly_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimated_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bikes were taken in each hour."""
-    return usage.estimated_rentals(usage.batch_spans(Inputs(spark, data_dir).staged))
+    return usage.estimated_rentals(usage.batch_spans(Inputs(spark, data_dir, packed=False).staged))
 
 
 def hourly_usage_weather(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -36,7 +36,7 @@ def declared_checks(
 
 def quality_violations(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The readings that fail a row-level check, once for each check."""
-    return quality.quality_violations(Inputs(spark, data_dir).staged, as_of)
+    return quality.quality_violations(Inputs(spark, data_dir, packed=False).staged, as_of)
 
 
 def duplicate_status_keys(spark: SparkSession, data_dir: str) -> DataFrame:
