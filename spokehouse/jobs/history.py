@@ -71,7 +71,8 @@ def write_monthly(
         history = history.where(bounds.fault().isNull())
     entry_summary(warehouse).clear()
     count_summary(warehouse).clear()
-    warehouse.history.overwrite(of_feed(history, feed_id))
+    gathered = warehouse.history.are_gathered(history.select("execution_date"))
+    warehouse.history.overwrite(of_feed(history, feed_id), gathered)
 
 
 def write_forecasts(warehouse: Warehouse, forecasts: DataFrame) -> None:

@@ -22,6 +22,13 @@ _STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+# Snapshots and responses take some forty times more room in memory than in a file, and shrink well in a shuffle too.
+# At Spark's default sizes a task gets more of them than it can sort without spilling.
+_TASK_SIZES = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+}
+
 _DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Snapshots compress to a few bytes a row, so a file holds far more work than its size suggests.
@@ -48,6 +55,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
+def size_tasks(spark: SparkSession) -> None:
+    """Make the session's tasks small enough for the warehouse's tables, where it has no setting of its own."""
+    for name, size in _TASK_SIZES.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, size)
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session has no executors of its own."""
     return spark.sparkContext.master.partition("[")[0] == "local"

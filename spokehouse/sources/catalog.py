@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from spokehouse import schemas
 from spokehouse.functions.weather import forecast_day
+from spokehouse.session import size_tasks
 from spokehouse.sources.files import Files
 from spokehouse.sources.tables import Layout, PartitionedTable, Table, by_bucket, by_day, by_month, scan_table
 
@@ -39,6 +40,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
+        size_tasks(spark)
 
     def path(self, name: str) -> str:
         """The folder of a table."""

@@ -21,6 +21,10 @@ from spokehouse.sources.files import Files
 # The partition of the rows that have no time.
 UNDATED = "undated"
 
+# Rows are written without a shuffle only if the average file gets at least, and any task at most, so many.
+_LEAST_FILE_ROWS = 10_000
+_MOST_TASK_ROWS = 5_000_000
+
 
 def scan_table(spark: SparkSession, path: str, schema: StructType, recursive: bool = False) -> DataFrame:
     """The columns of `schema` from a Parquet file or folder, which has to exist. `recursive` takes any subfolders."""
@@ -34,7 +38,10 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 class Table:
-    """A folder of Parquet files. Until its first write it reads as empty."""
+    """A folder of Parquet files. Until its first write it reads as empty.
+
+    Rows are `gathered` if each task holds those of only a few partitions, so that writing them needs no shuffle.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
@@ -48,16 +55,16 @@ class Table:
         """All rows."""
         return self._scan([self.path] if self.exists() else [])
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, gathered: bool = False) -> None:
         """Add `rows`, leaving the stored ones untouched."""
         # Hadoop commits all finished tasks under a job's attempt number, and Spark always uses 0. With a
         # number of its own, this write cannot publish what a killed one left behind.
-        writer = self._writer(rows).option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer = self._writer(rows, gathered).option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.mode("append").parquet(self.path)
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, gathered: bool = False) -> None:
         """Make `rows` the whole content. This is for tables that can be built again if the write fails."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+        self._writer(rows, gathered).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
 
     def clear(self) -> None:
         """Leave the table without rows."""
@@ -72,7 +79,7 @@ class Table:
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, gathered: bool) -> DataFrameWriter:
         return self._conformed(rows).write
 
 
@@ -139,6 +146,15 @@ class PartitionedTable(Table):
         """The partitions to which `rows` belong. The calendar or the bucket count bounds their number."""
         return {row[0] for row in rows.select(self.layout.partition).distinct().collect()}
 
+    def are_gathered(self, keys: DataFrame) -> bool:
+        """Whether the tasks that read `keys`, one for each row, would write files that are neither tiny nor huge."""
+        counts = keys.withColumn("task", F.spark_partition_id()).groupBy("task", *keys.columns).count()
+        tasks = counts.groupBy("task").agg(
+            F.size(F.collect_set(self.layout.partition)).alias("files"), F.sum("count").alias("rows")
+        )
+        fits = (F.sum("rows") >= F.sum("files") * _LEAST_FILE_ROWS) & (F.max("rows") <= _MOST_TASK_ROWS)
+        return bool(tasks.agg(fits).first()[0])
+
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows of `partitions`, or all rows. Files of other partitions are not even listed."""
         folders = self._folders()
@@ -159,9 +175,9 @@ class PartitionedTable(Table):
         """The stored rows that match `keys`."""
         return matching(self.read_around(keys), broadcast_if_small(keys)) if self.partitions() else self.read()
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, gathered: bool = False) -> None:
         self._finish_pending()
-        super().append(rows)
+        super().append(rows, gathered)
 
     def replace(self, rows: DataFrame, keys: DataFrame) -> None:
         """Remove the stored rows that match `keys`, and add `rows`, which must all match them too.
@@ -213,8 +229,8 @@ class PartitionedTable(Table):
         """Rebalancing gives each partition few files, and spreads a large one over many tasks."""
         return self._placed(rows).hint("rebalance", *self.layout.levels)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return self._sorted_writer(self._balanced(rows))
+    def _writer(self, rows: DataFrame, gathered: bool) -> DataFrameWriter:
+        return self._sorted_writer(self._placed(rows) if gathered else self._balanced(rows))
 
     def _sorted_writer(self, placed: DataFrame) -> DataFrameWriter:
         levels = list(self.layout.levels)

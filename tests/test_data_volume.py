@@ -8,16 +8,21 @@ from itertools import product
 
 import pytest
 
+from spokehouse import schemas
+from spokehouse.jobs.history import write_monthly
 from spokehouse.operators import usage
 from spokehouse.operators.staging import as_readings, distinct_readings
 from spokehouse.plans import storage
-from tests.builders import at, forecast, frame, reading, write_data_folder
+from spokehouse.plans.inputs import Inputs
+from spokehouse.sources.catalog import Warehouse
+from tests.builders import at, data_files, forecast, frame, reading, write_data_folder
 
 STATIONS, SNAPSHOTS = 100, 288
 
 # Each query with the rows that it may shuffle for one reading.
 SHUFFLE_LIMITS = [
-    (storage.hourly_usage_incremental, 2),
+    (storage.hourly_usage_incremental, 1),
+    (storage.snapshot_replace, 0.1),
 ]
 
 
@@ -94,3 +99,18 @@ def test_whole_hours_give_the_spans_and_rentals_of_single_batches(spark):
     batches = usage.batch_spans(readings)
     assert tally(usage.hour_spans(readings)) == tally(usage.joined_spans(batches, usage.datum_hour("first_seen")))
     assert tally(usage.hourly_usage(readings).drop("avg_utilization_rate")) == tally(usage.estimated_rentals(batches))
+
+
+def test_a_scattered_history_is_still_written_to_few_files(spark, two_days, warehouse):
+    history = Inputs(spark, two_days).history
+    write_monthly(warehouse, history.repartition(20))
+    assert len(data_files(warehouse.history.path)) == 2
+    assert tally(warehouse.history.read().select(*schemas.HISTORY.names)) == tally(history)
+
+
+def test_a_session_keeps_its_own_task_size(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1g")
+    Warehouse(session, str(tmp_path))
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
+    assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "8m"
