@@ -44,13 +44,18 @@ def expose_staging(history: DataFrame, forecasts: DataFrame, cell: Cell = HOME_C
         rows.createOrReplaceTempView(name)
 
 
+def write_status_fact(warehouse: Warehouse, history: DataFrame) -> None:
+    """Replace the status fact by that of `history`."""
+    warehouse.status_fact.overwrite(status_fact(stage_stations(history, by_day=True)), gathered=True)
+
+
 def write_marts(
     warehouse: Warehouse, history: DataFrame, forecasts: DataFrame, forecast_tz: str = "UTC", cell: Cell = HOME_CELL
 ) -> None:
     """Replace the dimension, the status fact and the hourly mart by those of `history`."""
 
     def write_fact_and_hours() -> None:
-        warehouse.status_fact.overwrite(status_fact(distinct_readings(history)))
+        write_status_fact(warehouse, history)
         staged = readings_from_fact(warehouse, history)
         warehouse.hourly_mart.overwrite(hourly_usage_weather(staged, forecasts, forecast_tz, cell))
 

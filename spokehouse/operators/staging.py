@@ -38,17 +38,24 @@ def as_readings(history: DataFrame) -> DataFrame:
     )
 
 
-def distinct_readings(history: DataFrame, packed: bool = True) -> DataFrame:
+def distinct_readings(history: DataFrame, packed: bool = True, by_day: bool = False) -> DataFrame:
     """Each reading once. Copies collapse in the tasks that read them, so they cannot skew the shuffle.
 
     Spark cannot see into a pack. Turn `packed` off if a later filter on the time is to reach the scan, or if
     Spark should be free to skip this step where repeats make no difference.
+
+    `by_day` gathers the result for a table that is laid out by day.
     """
     readings = as_readings(history)
     if not packed:
-        return readings.distinct()
+        return _by_day(readings.distinct()) if by_day else readings.distinct()
     packs = _split(readings).groupBy(*schemas.READINGS.names).agg(F.collect_set("number").alias("numbers"))
-    return _unpacked(packs)
+    return _unpacked(_by_day(packs) if by_day else packs)
+
+
+def _by_day(rows: DataFrame) -> DataFrame:
+    """Rebalancing gives each task few days, and spreads a large day over many tasks."""
+    return rows.withColumn("day", F.col("created_at").cast("date")).hint("rebalance", "day").drop("day")
 
 
 def _split(readings: DataFrame) -> DataFrame:
@@ -78,6 +85,6 @@ def status_key(readings: DataFrame) -> DataFrame:
     return readings.select(key.alias("bike_status_id"), "*")
 
 
-def stage_stations(history: DataFrame, packed: bool = True) -> DataFrame:
+def stage_stations(history: DataFrame, packed: bool = True, by_day: bool = False) -> DataFrame:
     """The staged readings, on which the marts and the data checks are built."""
-    return status_key(distinct_readings(history, packed))
+    return status_key(distinct_readings(history, packed, by_day))

@@ -12,7 +12,7 @@ from spokehouse import schemas
 from spokehouse.jobs.history import write_monthly
 from spokehouse.operators import usage
 from spokehouse.operators.staging import as_readings, distinct_readings
-from spokehouse.plans import storage
+from spokehouse.plans import feeds, storage
 from spokehouse.plans.inputs import Inputs
 from spokehouse.sources.catalog import Warehouse
 from tests.builders import at, data_files, forecast, frame, reading, write_data_folder
@@ -23,6 +23,7 @@ STATIONS, SNAPSHOTS = 100, 288
 SHUFFLE_LIMITS = [
     (storage.hourly_usage_incremental, 1),
     (storage.snapshot_replace, 0.1),
+    (feeds.station_cycle, 1.5),
 ]
 
 
