@@ -53,6 +53,15 @@ def distinct_readings(history: DataFrame, packed: bool = True, by_day: bool = Fa
     return _unpacked(_by_day(packs) if by_day else packs)
 
 
+def unseen_readings(history: DataFrame, seen: DataFrame) -> DataFrame:
+    """The `distinct_readings` of `history` that are not among the readings `seen`, gathered by day."""
+    old = seen.select(*schemas.READINGS.names).withColumn("is_new", F.lit(False))
+    both = as_readings(history).withColumn("is_new", F.lit(True)).unionByName(old)
+    is_new, number = F.col("is_new"), F.col("number")
+    unseen = F.array_except(F.collect_set(F.when(is_new, number)), F.collect_set(F.when(~is_new, number)))
+    return _unpacked(_by_day(_split(both).groupBy(*schemas.READINGS.names).agg(unseen.alias("numbers"))))
+
+
 def _by_day(rows: DataFrame) -> DataFrame:
     """Rebalancing gives each task few days, and spreads a large day over many tasks."""
     return rows.withColumn("day", F.col("created_at").cast("date")).hint("rebalance", "day").drop("day")

@@ -8,8 +8,7 @@ from spokehouse import schemas
 from spokehouse.functions.occupancy import load_rate
 from spokehouse.functions.weather import forecast_day
 from spokehouse.operators.forecasts import latest_forecasts
-from spokehouse.operators.relational import without
-from spokehouse.operators.staging import distinct_readings, status_key
+from spokehouse.operators.staging import status_key, unseen_readings
 from spokehouse.operators.stations import identified
 from spokehouse.scratch import materialize
 from spokehouse.sources.catalog import Warehouse
@@ -48,8 +47,7 @@ def append_new_readings(table: PartitionedTable, history: DataFrame) -> DataFram
     streaming `dropDuplicates`, this needs no state that grows with the history.
     """
     times = materialize(history.select(F.col("execution_date").alias("created_at")).distinct())
-    stored = table.lookup(times).drop("bike_status_id")
-    table.append(status_key(without(distinct_readings(history), stored)))
+    table.append(status_key(unseen_readings(history, table.lookup(times))), gathered=True)
     return times
 
 

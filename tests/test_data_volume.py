@@ -11,8 +11,8 @@ import pytest
 from spokehouse import schemas
 from spokehouse.jobs.history import write_monthly
 from spokehouse.operators import usage
-from spokehouse.operators.staging import as_readings, distinct_readings
-from spokehouse.plans import feeds, storage
+from spokehouse.operators.staging import as_readings, distinct_readings, unseen_readings
+from spokehouse.plans import feeds, storage, streams
 from spokehouse.plans.inputs import Inputs
 from spokehouse.sources.catalog import Warehouse
 from tests.builders import at, data_files, forecast, frame, reading, write_data_folder
@@ -24,6 +24,7 @@ SHUFFLE_LIMITS = [
     (storage.hourly_usage_incremental, 1),
     (storage.snapshot_replace, 0.1),
     (feeds.station_cycle, 1.5),
+    (streams.stream_stage_readings, 0.1),
 ]
 
 
@@ -115,3 +116,9 @@ def test_a_session_keeps_its_own_task_size(spark, tmp_path):
     Warehouse(session, str(tmp_path))
     assert session.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
     assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "8m"
+
+
+def test_only_equal_readings_count_as_seen(spark):
+    rows = extreme_readings()
+    history, seen = frame(spark, rows[:300] * 2), as_readings(frame(spark, rows[150:]))
+    assert tally(unseen_readings(history, seen)) == tally(as_readings(history).subtract(seen))
