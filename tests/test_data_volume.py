@@ -12,7 +12,7 @@ from spokehouse import schemas
 from spokehouse.jobs.history import write_monthly
 from spokehouse.operators import usage
 from spokehouse.operators.staging import as_readings, distinct_readings, unseen_readings
-from spokehouse.plans import feeds, storage, streams
+from spokehouse.plans import feeds, marts, storage, streams
 from spokehouse.plans.inputs import Inputs
 from spokehouse.sources.catalog import Warehouse
 from tests.builders import at, data_files, forecast, frame, reading, write_data_folder
@@ -25,6 +25,7 @@ SHUFFLE_LIMITS = [
     (storage.snapshot_replace, 0.1),
     (feeds.station_cycle, 1.5),
     (streams.stream_stage_readings, 0.1),
+    (marts.warehouse_rebuild, 0.5),
 ]
 
 
