@@ -27,6 +27,7 @@ SHUFFLE_LIMITS = [
     (streams.stream_stage_readings, 0.1),
     (marts.warehouse_rebuild, 0.5),
     (quality.declared_checks, 1.5),
+    (streams.stream_batch_checks, 1.2),
 ]
 
 
