@@ -28,6 +28,7 @@ SHUFFLE_LIMITS = [
     (marts.warehouse_rebuild, 0.5),
     (quality.declared_checks, 1.5),
     (streams.stream_batch_checks, 1.2),
+    (streams.stream_rolling_availability, 0.3),
 ]
 
 
