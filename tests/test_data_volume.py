@@ -29,6 +29,7 @@ SHUFFLE_LIMITS = [
     (quality.declared_checks, 1.5),
     (streams.stream_batch_checks, 1.2),
     (streams.stream_rolling_availability, 0.3),
+    (marts.reading_changes, 2.2),
 ]
 
 
