@@ -12,7 +12,7 @@ from spokehouse import schemas
 from spokehouse.jobs.history import write_monthly
 from spokehouse.operators import usage
 from spokehouse.operators.staging import as_readings, distinct_readings, unseen_readings
-from spokehouse.plans import feeds, marts, quality, storage, streams
+from spokehouse.plans import demand, feeds, marts, quality, storage, streams
 from spokehouse.plans.inputs import Inputs
 from spokehouse.sources.catalog import Warehouse
 from tests.builders import at, data_files, forecast, frame, reading, write_data_folder
@@ -30,6 +30,7 @@ SHUFFLE_LIMITS = [
     (streams.stream_batch_checks, 1.2),
     (streams.stream_rolling_availability, 0.3),
     (marts.reading_changes, 2.2),
+    (demand.approx_load_rate_quantiles, 0.1),
 ]
 
 
