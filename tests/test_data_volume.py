@@ -31,6 +31,7 @@ SHUFFLE_LIMITS = [
     (streams.stream_rolling_availability, 0.3),
     (marts.reading_changes, 2.2),
     (demand.approx_load_rate_quantiles, 0.1),
+    (marts.stage_readings, 0.1),
 ]
 
 
