@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse import schemas
-from spokehouse.jobs.marts import materialize_marts, relation_counts
+from spokehouse.jobs.marts import materialize_marts, relation_counts, write_status_fact
 from spokehouse.network import HOME_CELL, LOCAL_ZONE, Cell
 from spokehouse.operators import forecasts, stations, usage
 from spokehouse.plans.inputs import Inputs, warehouse_at
@@ -38,9 +38,9 @@ def station_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_fact(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write every reading of a known station with its load rate, and return the table."""
-    table = warehouse_at(spark, target).status_fact
-    table.overwrite(Inputs(spark, data_dir).fact)
-    return table.read()
+    warehouse = warehouse_at(spark, target)
+    write_status_fact(warehouse, Inputs(spark, data_dir).history)
+    return warehouse.status_fact.read()
 
 
 def reading_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,7 @@ SHUFFLE_LIMITS = [
     (marts.reading_changes, 2.2),
     (demand.approx_load_rate_quantiles, 0.1),
     (marts.stage_readings, 0.1),
+    (marts.status_fact, 0.1),
 ]
 
 
