@@ -33,6 +33,7 @@ SHUFFLE_LIMITS = [
     (demand.approx_load_rate_quantiles, 0.1),
     (marts.stage_readings, 0.1),
     (marts.status_fact, 0.1),
+    (marts.hourly_utilization, 0.1),
 ]
 
 
