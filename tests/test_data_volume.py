@@ -34,6 +34,7 @@ SHUFFLE_LIMITS = [
     (marts.stage_readings, 0.1),
     (marts.status_fact, 0.1),
     (marts.hourly_utilization, 0.1),
+    (quality.duplicate_status_keys, 1.1),
 ]
 
 
