@@ -35,6 +35,7 @@ SHUFFLE_LIMITS = [
     (marts.status_fact, 0.1),
     (marts.hourly_utilization, 0.1),
     (quality.duplicate_status_keys, 1.1),
+    (streams.stream_usage_weather_join, 0.1),
 ]
 
 
