@@ -32,6 +32,7 @@ def raw_path(data_dir: str, name: str) -> str:
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the `RAW_SCHEMAS` tables of a data folder."""
+    size_tasks(spark)
     return scan_table(spark, raw_path(data_dir, name), RAW_SCHEMAS[name])
 
 

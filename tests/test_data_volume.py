@@ -7,6 +7,7 @@ from datetime import timedelta
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from spokehouse import schemas
 from spokehouse.jobs.history import write_monthly
@@ -15,7 +16,7 @@ from spokehouse.operators.staging import as_readings, distinct_readings, unseen_
 from spokehouse.plans import demand, feeds, marts, quality, storage, streams
 from spokehouse.plans.inputs import Inputs
 from spokehouse.sources.catalog import Warehouse
-from tests.builders import at, data_files, forecast, frame, reading, write_data_folder
+from tests.builders import at, data_files, forecast, forecast_page, frame, reading, write_data_folder, write_rows
 
 STATIONS, SNAPSHOTS = 100, 288
 
@@ -133,3 +134,13 @@ def test_only_equal_readings_count_as_seen(spark):
     rows = extreme_readings()
     history, seen = frame(spark, rows[:300] * 2), as_readings(frame(spark, rows[150:]))
     assert tally(unseen_readings(history, seen)) == tally(as_readings(history).subtract(seen))
+
+
+def test_more_files_of_polls_make_more_tasks_and_not_larger_ones(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "2")
+    for poll in range(40):
+        file = tmp_path / "forecast_pages.parquet" / f"{poll}.parquet"
+        write_rows(file, [forecast_page(poll, "{}")], schemas.FORECAST_PAGES)
+    tasks = Inputs(session, str(tmp_path)).raw("forecast_pages").groupBy(F.spark_partition_id()).count()
+    assert tasks.agg(F.max("count")).first()[0] <= 4
