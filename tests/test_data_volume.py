@@ -38,6 +38,7 @@ SHUFFLE_LIMITS = [
     (quality.duplicate_status_keys, 1.1),
     (streams.stream_usage_weather_join, 0.1),
     (feeds.one_off_fetch_load, 0.1),
+    (feeds.landed_range_load, 0.1),
 ]
 
 
