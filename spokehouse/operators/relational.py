@@ -17,16 +17,20 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = 200_000, max_bytes: int = 32 << 20) -> DataFrame:
+def broadcast_if_small(
+    rows: DataFrame, max_rows: int = 200_000, max_bytes: int = 32 << 20, otherwise: str | None = None
+) -> DataFrame:
     """Measure a table that is cheap to read, and mark it for broadcast if it is small.
 
     This is for joins on keys with few values, such as batch times, where a shuffle would be uneven. It does
     not rely on the session's own threshold. `max_bytes` bounds the values that have no fixed size, measured as
-    text. A larger table is left to an ordinary join.
+    text. A larger table gets the join hint `otherwise`, or is left to an ordinary join.
     """
     unbounded = [rows[field.name] for field in rows.schema if isinstance(field.dataType, _UNBOUNDED_TYPES)]
     count, *sizes = rows.agg(F.count("*"), *(F.sum(F.octet_length(one.cast("string"))) for one in unbounded)).first()
-    return F.broadcast(rows) if count <= max_rows and sum(filter(None, sizes)) <= max_bytes else rows
+    if count <= max_rows and sum(filter(None, sizes)) <= max_bytes:
+        return F.broadcast(rows)
+    return rows.hint(otherwise) if otherwise else rows
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from spokehouse.functions.times import HOUR, hour_start, local_time
 from spokehouse.functions.weather import is_wet, precip_label
 from spokehouse.network import LOCAL_ZONE
 from spokehouse.operators.forecasts import CELL, known_forecast_periods
-from spokehouse.operators.relational import number_runs, union_batches
+from spokehouse.operators.relational import broadcast_if_small, number_runs, union_batches
 from spokehouse.operators.usage import attach_weather
 from spokehouse.scratch import materialize
 
@@ -92,21 +92,19 @@ def levels_with_known_forecast(
     joined on its cell and hour and matches at most one row.
     """
     time = F.col("execution_date")
-    located = levels.join(cells, "station_id", "left").select(
-        *levels.columns,
-        F.col("nx").alias("level_nx"),
-        F.col("ny").alias("level_ny"),
-        hour_start(local_time(time, zone)).alias("level_hour"),
-    )
+    places = materialize(cells.select("station_id", F.col("nx").alias("level_nx"), F.col("ny").alias("level_ny")))
+    located = levels.join(broadcast_if_small(places), "station_id", "left")
     known_then = [
         F.col("level_nx") == F.col("nx"),
         F.col("level_ny") == F.col("ny"),
-        F.col("level_hour") == F.col("fcst_timestamp"),
+        hour_start(local_time(time, zone)) == F.col("fcst_timestamp"),
         time >= F.col("known_from"),
         F.col("known_until").isNull() | (time < F.col("known_until")),
     ]
-    joined = located.join(materialize(known_forecast_periods(forecasts, zone)), known_then, "left")
-    return joined.select(*levels.columns, "temp", "rain_type")
+    # Periods compress so well that Spark could take millions for few enough to broadcast. Hashing them by
+    # partition also spares the levels a sort.
+    periods = broadcast_if_small(materialize(known_forecast_periods(forecasts, zone)), otherwise="shuffle_hash")
+    return located.join(periods, known_then, "left").select(*levels.columns, "temp", "rain_type")
 
 
 def rain_episodes(weather: DataFrame, cell_usage: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:

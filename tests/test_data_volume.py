@@ -13,7 +13,7 @@ from spokehouse import schemas
 from spokehouse.jobs.history import write_monthly
 from spokehouse.operators import usage
 from spokehouse.operators.staging import as_readings, distinct_readings, unseen_readings
-from spokehouse.plans import demand, feeds, marts, quality, storage, streams
+from spokehouse.plans import demand, feeds, marts, quality, storage, streams, weather
 from spokehouse.plans.inputs import Inputs
 from spokehouse.sources.catalog import Warehouse
 from tests.builders import at, data_files, forecast, forecast_page, frame, reading, write_data_folder, write_rows
@@ -146,3 +146,9 @@ def test_more_files_of_polls_make_more_tasks_and_not_larger_ones(spark, tmp_path
         write_rows(file, [forecast_page(poll, "{}")], schemas.FORECAST_PAGES)
     tasks = Inputs(session, str(tmp_path)).raw("forecast_pages").groupBy(F.spark_partition_id()).count()
     assert tasks.agg(F.max("count")).first()[0] <= 4
+
+
+def test_levels_are_not_shuffled_to_find_their_cell(spark, two_days, task_metrics):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert 0 < shuffled_per_reading(task_metrics(weather.levels_with_known_forecast, session, two_days)) < 2.1
