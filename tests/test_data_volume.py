@@ -39,6 +39,7 @@ SHUFFLE_LIMITS = [
     (streams.stream_usage_weather_join, 0.1),
     (feeds.one_off_fetch_load, 0.1),
     (feeds.landed_range_load, 0.1),
+    (storage.stage_mixed_history, 0.1),
 ]
 
 
