@@ -29,6 +29,7 @@ from spokehouse.network import BATCH_INTERVAL, HOME_CELL, Cell
 from spokehouse.operators.forecasts import CELL, hourly_weather
 from spokehouse.operators.relational import broadcast_if_small, matching, repeat_rows, union_batches, without
 from spokehouse.operators.timeline import running_max
+from spokehouse.scratch import materialize
 
 # A count is any 32-bit integer or null. With time measured from the middle of the hour, both fit into 64 bits.
 _LEAST_COUNT = -(2**31)
@@ -163,8 +164,7 @@ def previous_count(staged: DataFrame) -> DataFrame:
     others follow their own, and are put back without passing through the window. Each month of a station is
     sorted apart, and only its first and last row meet those of the other months.
     """
-    # The filter removes nothing. It keeps the count in all uses below, so that they share their shuffles.
-    tallies = staged.groupBy("station_id", "created_at", "bike_count").count().where(F.col("count") > 0)
+    tallies = materialize(staged.groupBy("station_id", "created_at", "bike_count").count())
     order = F.asc_nulls_last("created_at"), F.asc_nulls_last("bike_count")
     in_month = Window.partitionBy("station_id", "month").orderBy(*order)
     months = tallies.withColumn("month", F.last_day("created_at")).withColumns(
