@@ -49,7 +49,8 @@ def distinct_readings(history: DataFrame, packed: bool = True, by_day: bool = Fa
     readings = as_readings(history)
     if not packed:
         return _by_day(readings.distinct()) if by_day else readings.distinct()
-    packs = _split(readings).groupBy(*schemas.READINGS.names).agg(F.collect_set("number").alias("numbers"))
+    numbers = F.sort_array(F.collect_set("number"))
+    packs = _split(readings).groupBy(*schemas.READINGS.names).agg(numbers.alias("numbers"))
     return _unpacked(_by_day(packs) if by_day else packs)
 
 
@@ -63,8 +64,12 @@ def unseen_readings(history: DataFrame, seen: DataFrame) -> DataFrame:
 
 
 def _by_day(rows: DataFrame) -> DataFrame:
-    """Rebalancing gives each task few days, and spreads a large day over many tasks."""
-    return rows.withColumn("day", F.col("created_at").cast("date")).hint("rebalance", "day").drop("day")
+    """Rebalancing gives each task few days, and spreads a large day over many tasks.
+
+    Packs are put in order while they are few, which leaves the writer next to nothing to sort.
+    """
+    days = rows.withColumn("day", F.col("created_at").cast("date")).hint("rebalance", "day")
+    return days.sortWithinPartitions("day", "station_id", "station_name").drop("day")
 
 
 def _split(readings: DataFrame) -> DataFrame:

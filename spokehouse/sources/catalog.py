@@ -55,9 +55,9 @@ class Warehouse:
         """A table that is updated in parts."""
         return PartitionedTable(self.spark, self.path(name), schema, layout)
 
-    def daily(self, name: str, schema: StructType, time: str) -> PartitionedTable:
-        """A table partitioned by the month and day of the column `time`, and sorted by it."""
-        return self.partitioned(name, schema, by_day(F.col(time), time))
+    def daily(self, name: str, schema: StructType, time: str, together: tuple[str, ...] = ()) -> PartitionedTable:
+        """A table partitioned by the month and day of the column `time`, and sorted by it after those `together`."""
+        return self.partitioned(name, schema, by_day(F.col(time), time, together=together))
 
     def monthly(self, name: str, schema: StructType, time: str) -> PartitionedTable:
         """A table partitioned by the month of the column `time`, and sorted by it."""
@@ -144,7 +144,7 @@ class Warehouse:
     @property
     def status_fact(self) -> PartitionedTable:
         """Every reading of a known station, with its load rate."""
-        return self.daily("marts/fct_bike_status", schemas.STATUS_FACT, "created_at")
+        return self.daily("marts/fct_bike_status", schemas.STATUS_FACT, "created_at", together=("station_id",))
 
     @property
     def hourly_mart(self) -> PartitionedTable:

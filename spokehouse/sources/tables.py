@@ -92,10 +92,14 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Layout:
-    """The folder levels of a table, each computed from the row, and the order of the rows in a file."""
+    """The folder levels of a table, each computed from the row, and the order of the rows in a file.
+
+    Rows that agree in the columns `together` lie side by side in their file, and are sorted among themselves.
+    """
 
     levels: Mapping[str, Column]
     sort_by: tuple[str, ...]
+    together: tuple[str, ...] = ()
 
     @property
     def partition(self) -> Column:
@@ -108,10 +112,10 @@ def by_month(time: Column, *sort_by: str) -> Layout:
     return Layout({"batch_month": F.coalesce(month_label(time), F.lit(UNDATED))}, sort_by)
 
 
-def by_day(time: Column, *sort_by: str) -> Layout:
+def by_day(time: Column, *sort_by: str, together: tuple[str, ...] = ()) -> Layout:
     """One folder per calendar month, and in it one per day, so that a correction rewrites only its day."""
     day = F.coalesce(day_label(time), F.lit(UNDATED))
-    return Layout({**by_month(time).levels, "batch_day": day}, sort_by)
+    return Layout({**by_month(time).levels, "batch_day": day}, sort_by, together)
 
 
 def by_bucket(key: str, buckets: int) -> Layout:
@@ -164,7 +168,7 @@ class PartitionedTable(Table):
     def read_around(self, keys: DataFrame) -> DataFrame:
         """The rows in the partitions of `keys` that lie within their range in the first sort column.
 
-        Files are sorted by that column, so the reader skips most of a day when `keys` are one snapshot.
+        The reader skips the files outside that range, such as those that other snapshots of the day have added.
         """
         if not self.partitions():
             return self.read()
@@ -234,7 +238,8 @@ class PartitionedTable(Table):
 
     def _sorted_writer(self, placed: DataFrame) -> DataFrameWriter:
         levels = list(self.layout.levels)
-        return placed.sortWithinPartitions(*levels, *self.layout.sort_by).write.partitionBy(*levels)
+        order = [*levels, *self.layout.together, *self.layout.sort_by]
+        return placed.sortWithinPartitions(*order).write.partitionBy(*levels)
 
     def _rewrite(self, partitions: set[str], placed_rows: Callable[[DataFrame], DataFrame]) -> None:
         self._finish_pending()

@@ -4,8 +4,10 @@ import json
 import random
 from collections import Counter
 from datetime import timedelta
-from itertools import product
+from itertools import groupby, product
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -99,6 +101,12 @@ def tally(rows):
     return Counter(tuple(row) for row in rows.select(*(rows[name].cast("string") for name in rows.columns)).collect())
 
 
+def station_runs(folder):
+    """For each data file below `folder`, into how many unbroken runs of one station its rows fall."""
+    ids = (pq.ParquetFile(file).read()["station_id"].to_pylist() for file in Path(folder).rglob("*.parquet"))
+    return [len(list(groupby(in_file))) for in_file in ids]
+
+
 @pytest.mark.parametrize(("query", "limit"), SHUFFLE_LIMITS, ids=[query.__name__ for query, _ in SHUFFLE_LIMITS])
 def test_a_job_shuffles_few_rows_for_each_reading(spark, two_days, task_metrics, query, limit):
     tasks = task_metrics(query, spark, two_days)
@@ -153,3 +161,8 @@ def test_levels_are_not_shuffled_to_find_their_cell(spark, two_days, task_metric
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert 0 < shuffled_per_reading(task_metrics(weather.levels_with_known_forecast, session, two_days)) < 2.1
+
+
+def test_a_rebuild_leaves_the_readings_of_a_station_together(spark, two_days, warehouse):
+    marts.warehouse_rebuild(spark, two_days, warehouse.root)
+    assert station_runs(warehouse.status_fact.path) == [STATIONS, STATIONS]
