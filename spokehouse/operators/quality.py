@@ -6,12 +6,13 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, TimestampNTZType
+from pyspark.sql.types import DataType, NumericType, StringType, TimestampNTZType
 
-from spokehouse.functions.times import moment
+from spokehouse.functions.times import HOUR, moment
 from spokehouse.functions.weather import CATEGORIES
+from spokehouse.network import BATCH_INTERVAL
 from spokehouse.operators.forecasts import CELL, ISSUE, TARGET, numeric_value, target_time
-from spokehouse.operators.relational import union_batches
+from spokehouse.operators.relational import count_in_slots, union_batches
 
 # How far a batch time may run ahead of the clock.
 CLOCK_TOLERANCE = timedelta(minutes=10)
@@ -19,6 +20,9 @@ CLOCK_TOLERANCE = timedelta(minutes=10)
 # The checks, with the column types to which each applies.
 CHECKED_TYPES = {"unique": DataType, "not_null": DataType, "non_negative": NumericType, "not_future": TimestampNTZType}
 
+# The minutes and seconds of an hour's scheduled batches, with which their status keys end.
+_MARKS = [f"{datetime.min + step * BATCH_INTERVAL:%M:%S}" for step in range(HOUR // BATCH_INTERVAL)]
+
 
 def _is_future(time: str, as_of: datetime) -> Column:
     return F.coalesce(F.col(time) > moment(as_of + CLOCK_TOLERANCE), F.lit(False))
@@ -39,6 +43,18 @@ def _check(name: str, column: str) -> list[Column]:
     return [F.lit(name).alias("check_name"), F.lit(column).alias("column_name")]
 
 
+def _occurrences(rows: DataFrame, column: str) -> DataFrame:
+    """Each value of `column`, null too, with its `count`. Texts that differ only in a last mark travel as one row."""
+    values, value, slot = rows.select(F.col(column).alias("value")), F.col("value"), F.col("slot")
+    if values.schema["value"].dataType != StringType():
+        return rows.groupBy(column).count()
+    width = F.lit(len(_MARKS[0]))
+    mark = F.coalesce(F.array_position(F.lit(_MARKS), F.right(value, width)), F.lit(0))
+    stem = F.when(slot > 0, F.left(value, F.length(value) - width)).otherwise(value)
+    tallies = count_in_slots(values.withColumn("slot", mark).withColumn("stem", stem), ["stem"], len(_MARKS) + 1)
+    return tallies.select(F.concat("stem", F.lit(["", *_MARKS])[slot]).alias(column), "count")
+
+
 def check_unique(rows: DataFrame, column: str) -> DataFrame:
     """The non-null values of `column` that occur more than once, with their number of `readings`."""
     tallies = rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("readings"))
@@ -85,7 +101,7 @@ def count_failures(rows: DataFrame, checks: Sequence[tuple[str, str]], as_of: da
     for check, column in checks:
         if check == "unique":
             is_repeated = F.isnotnull(column) & (F.col("count") > 1)
-            reports.append(report(rows.groupBy(column).count(), F.col("count"), {(check, column): is_repeated}))
+            reports.append(report(_occurrences(rows, column), F.col("count"), {(check, column): is_repeated}))
         else:
             row_checks[check, column] = _fails(check, column, as_of)
     return union_batches(*reports, *([report(rows, F.lit(1), row_checks)] if row_checks else []))

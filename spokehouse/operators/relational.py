@@ -17,6 +17,21 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
+def count_in_slots(rows: DataFrame, keys: Sequence[str], slots: int, **conditions: Column) -> DataFrame:
+    """Per key and `slot`, a column of numbers below `slots`, the `count` of rows and of those that meet `conditions`.
+
+    All slots of a key are held and shuffled as one row.
+    """
+
+    def counts(slot: int) -> Column:
+        in_slot = F.col("slot") == slot
+        meeting = (F.count_if(in_slot & condition).alias(name) for name, condition in conditions.items())
+        return F.struct(F.lit(slot).alias("slot"), F.count_if(in_slot).alias("count"), *meeting)
+
+    tallies = rows.groupBy(*keys).agg(F.array(*map(counts, range(slots))).alias("_slots"))
+    return tallies.select(*keys, F.inline("_slots")).where(F.col("count") > 0)
+
+
 def broadcast_if_small(
     rows: DataFrame, max_rows: int = 200_000, max_bytes: int = 32 << 20, otherwise: str | None = None
 ) -> DataFrame:

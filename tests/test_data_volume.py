@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from spokehouse import schemas
 from spokehouse.jobs.history import write_monthly
 from spokehouse.operators import usage
+from spokehouse.operators.quality import count_failures
 from spokehouse.operators.staging import as_readings, distinct_readings, unseen_readings
 from spokehouse.plans import demand, feeds, marts, quality, storage, streams, weather
 from spokehouse.plans.inputs import Inputs
@@ -166,3 +167,21 @@ def test_levels_are_not_shuffled_to_find_their_cell(spark, two_days, task_metric
 def test_a_rebuild_leaves_the_readings_of_a_station_together(spark, two_days, warehouse):
     marts.warehouse_rebuild(spark, two_days, warehouse.root)
     assert station_runs(warehouse.status_fact.path) == [STATIONS, STATIONS]
+
+
+def test_declared_checks_do_not_shuffle_each_status_key(spark, two_days, task_metrics):
+    assert 0 < shuffled_per_reading(task_metrics(quality.declared_checks, spark, two_days)) < 0.7
+
+
+def similar_keys():
+    """Texts with and without a mark of the schedule at their end, each one to three times."""
+    endings = ["", "00:00", "10:00", "50:00", "60:00", "10:00.25", "10:0010:00", "0:00", "10:00 "]
+    texts = sorted({stem + ending for stem, ending in product(["", "A-2024-01-15 09:", "a", "역🚲"], endings)})
+    return [text for place, text in enumerate(texts) for _ in range(1 + place % 3)]
+
+
+def test_only_equal_texts_fail_a_declared_unique_check(spark):
+    keys = similar_keys()
+    rows = spark.createDataFrame([(key,) for key in [*keys, None, None]], "key string")
+    (report,) = count_failures(rows, [("unique", "key")], at("00:00")).collect()
+    assert (report.checked_rows, report.failures) == (len(keys) + 2, sum(count > 1 for count in Counter(keys).values()))
