@@ -124,9 +124,13 @@ def quality_violations(staged: DataFrame, as_of: datetime) -> DataFrame:
 
 def batch_faults(staged: DataFrame) -> DataFrame:
     """The readings and faults of each batch time. No check looks across batches, so the counts add up."""
-    keys = staged.groupBy("station_id", F.col("created_at").alias("execution_date")).agg(
-        F.count("*").alias("readings"), F.count_if(_fails("non_negative", "rack_count")).alias("negative_racks")
+    slot = F.floor(F.minute("created_at") / (BATCH_INTERVAL // timedelta(minutes=1)))
+    into_hour = F.lit(BATCH_INTERVAL) * F.col("slot")
+    slotted = staged.withColumn("slot", F.coalesce(slot, F.lit(0))).withColumn("start", F.col("created_at") - into_hour)
+    tallies = count_in_slots(
+        slotted, ["station_id", "start"], len(_MARKS), negative_racks=_fails("non_negative", "rack_count")
     )
+    keys = tallies.withColumn("execution_date", F.col("start") + into_hour).withColumnRenamed("count", "readings")
     has_key = F.col("station_id").isNotNull() & F.col("execution_date").isNotNull()
     return keys.groupBy("execution_date").agg(
         F.sum("readings").alias("readings"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from spokehouse import schemas
 from spokehouse.jobs.history import write_monthly
 from spokehouse.operators import usage
-from spokehouse.operators.quality import count_failures
+from spokehouse.operators.quality import batch_faults, count_failures
 from spokehouse.operators.staging import as_readings, distinct_readings, unseen_readings
 from spokehouse.plans import demand, feeds, marts, quality, storage, streams, weather
 from spokehouse.plans.inputs import Inputs
@@ -185,3 +185,21 @@ def test_only_equal_texts_fail_a_declared_unique_check(spark):
     rows = spark.createDataFrame([(key,) for key in [*keys, None, None]], "key string")
     (report,) = count_failures(rows, [("unique", "key")], at("00:00")).collect()
     assert (report.checked_rows, report.failures) == (len(keys) + 2, sum(count > 1 for count in Counter(keys).values()))
+
+
+def test_batch_checks_do_not_shuffle_each_status_key(spark, two_days, task_metrics):
+    assert 0 < shuffled_per_reading(task_metrics(streams.stream_batch_checks, spark, two_days)) < 0.4
+
+
+def test_faults_are_counted_for_each_exact_batch_time(spark):
+    readings = as_readings(frame(spark, extreme_readings())).withColumn("rack_count", F.col("shared_count"))
+    keys = readings.groupBy("created_at", "station_id").agg(
+        F.count("*").alias("rows"), F.count_if(F.col("rack_count") < 0).alias("negative")
+    )
+    expected = keys.groupBy("created_at").agg(
+        F.sum("rows"),
+        F.count_if(F.isnotnull("created_at") & F.isnotnull("station_id") & (F.col("rows") > 1)),
+        F.sum(F.when(F.isnull("station_id"), F.col("rows")).otherwise(0)),
+        F.sum("negative"),
+    )
+    assert tally(batch_faults(readings)) == tally(expected)
