@@ -60,7 +60,8 @@ def unseen_readings(history: DataFrame, seen: DataFrame) -> DataFrame:
     both = as_readings(history).withColumn("is_new", F.lit(True)).unionByName(old)
     is_new, number = F.col("is_new"), F.col("number")
     unseen = F.array_except(F.collect_set(F.when(is_new, number)), F.collect_set(F.when(~is_new, number)))
-    return _unpacked(_by_day(_split(both).groupBy(*schemas.READINGS.names).agg(unseen.alias("numbers"))))
+    packs = _split(both).groupBy(*schemas.READINGS.names).agg(F.sort_array(unseen).alias("numbers"))
+    return _unpacked(_by_day(packs))
 
 
 def _by_day(rows: DataFrame) -> DataFrame:

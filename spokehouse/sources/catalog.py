@@ -15,6 +15,10 @@ from spokehouse.sources.tables import Layout, PartitionedTable, Table, by_bucket
 # Into how many buckets a new table with one row per station is cut. One per million stations is about right.
 BUCKETS_SETTING = "spark.spokehouse.stationBuckets"
 
+# Parquet stores a name and position once only if they repeat within a few thousand rows. In a large network they do
+# not when a file is sorted by time, so tables of whole readings keep these columns together.
+BY_STATION = ("station_id", "station_name")
+
 RAW_SCHEMAS = {
     "bike_realtime": schemas.HISTORY,
     "bike_incoming": schemas.HISTORY,

@@ -27,7 +27,7 @@ from spokehouse.operators.usage import (
     rolling_availability,
     window_start,
 )
-from spokehouse.sources.catalog import Warehouse
+from spokehouse.sources.catalog import BY_STATION, Warehouse
 from spokehouse.sources.tables import PartitionedTable
 from spokehouse.streaming.runner import start_job
 from spokehouse.streaming.serving import append_new_readings, latest_forecasts_table, upsert_forecasts
@@ -58,7 +58,7 @@ def utilization_weather_table(warehouse: Warehouse) -> PartitionedTable:
 
 
 def _seen_by(warehouse: Warehouse, job: str) -> PartitionedTable:
-    return warehouse.daily(f"state/{job}/readings", schemas.READINGS, "created_at")
+    return warehouse.daily(f"state/{job}/readings", schemas.READINGS, "created_at", BY_STATION)
 
 
 def stream_batch_checks(

@@ -203,3 +203,8 @@ def test_faults_are_counted_for_each_exact_batch_time(spark):
         F.sum("negative"),
     )
     assert tally(batch_faults(readings)) == tally(expected)
+
+
+def test_a_stream_stores_the_seen_readings_of_a_station_together(spark, two_days, warehouse):
+    streams.stream_rolling_availability(spark, two_days, warehouse.root)
+    assert station_runs(warehouse.path("state/rolling_availability/readings")) == [STATIONS, STATIONS]
