@@ -7,15 +7,20 @@ Most of a reading's bytes say who and where its station is, and that seldom chan
 from *packs*: one row for a station's description and a day, with each of its readings as a single number.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse import schemas
 from spokehouse.functions.times import microseconds_after, microseconds_between
 
-# A number holds the microsecond of the day in 37 bits, and so many of each count's lowest bits. The higher bits
-# and the nulls belong to the key of the pack, so no value is lost.
-_LOW_BITS = 13
+# From the top, a number holds the microsecond of the minute, the minute of the day, and so many of each count's lowest
+# bits. The higher bits and the nulls belong to the key of the pack, so no value is lost. On a whole minute the number
+# fits into four bytes, and such `short` numbers are listed apart from the `long` ones.
+_MINUTE_MICROSECONDS = 60_000_000
+_MINUTE_BITS = 11
+_LOW_BITS = 10
 _LOW_MASK = 2**_LOW_BITS - 1
 _PACKED_COUNTS = ("bike_count", "shared_count")
 
@@ -49,8 +54,7 @@ def distinct_readings(history: DataFrame, packed: bool = True, by_day: bool = Fa
     readings = as_readings(history)
     if not packed:
         return _by_day(readings.distinct()) if by_day else readings.distinct()
-    numbers = F.sort_array(F.collect_set("number"))
-    packs = _split(readings).groupBy(*schemas.READINGS.names).agg(numbers.alias("numbers"))
+    packs = _packed(readings, F.collect_set)
     return _unpacked(_by_day(packs) if by_day else packs)
 
 
@@ -58,10 +62,12 @@ def unseen_readings(history: DataFrame, seen: DataFrame) -> DataFrame:
     """The `distinct_readings` of `history` that are not among the readings `seen`, gathered by day."""
     old = seen.select(*schemas.READINGS.names).withColumn("is_new", F.lit(False))
     both = as_readings(history).withColumn("is_new", F.lit(True)).unionByName(old)
-    is_new, number = F.col("is_new"), F.col("number")
-    unseen = F.array_except(F.collect_set(F.when(is_new, number)), F.collect_set(F.when(~is_new, number)))
-    packs = _split(both).groupBy(*schemas.READINGS.names).agg(F.sort_array(unseen).alias("numbers"))
-    return _unpacked(_by_day(packs))
+    is_new = F.col("is_new")
+
+    def unseen(number: Column) -> Column:
+        return F.array_except(F.collect_set(F.when(is_new, number)), F.collect_set(F.when(~is_new, number)))
+
+    return _unpacked(_by_day(_packed(both, unseen)))
 
 
 def _by_day(rows: DataFrame) -> DataFrame:
@@ -77,21 +83,33 @@ def _split(readings: DataFrame) -> DataFrame:
     """Cut the columns of each reading down to the key of its pack, and put the rest into `number`."""
     time = F.col("created_at")
     key = {"created_at": time.cast("date").cast(schemas.TIME)}
-    number = F.coalesce(microseconds_between(key["created_at"], time.cast(schemas.TIME)), F.lit(0))
+    of_day = F.coalesce(microseconds_between(key["created_at"], time.cast(schemas.TIME)), F.lit(0))
+    minute = F.call_function("div", of_day, F.lit(_MINUTE_MICROSECONDS))
+    number = F.shiftleft(of_day % _MINUTE_MICROSECONDS, _MINUTE_BITS) + minute
     for name in _PACKED_COUNTS:
         key[name] = F.col(name).bitwiseAND(~_LOW_MASK)
         number = F.shiftleft(number, _LOW_BITS) + F.coalesce(name, F.lit(0)).bitwiseAND(_LOW_MASK)
     return readings.withColumn("number", number).withColumns(key)
 
 
+def _packed(readings: DataFrame, collect: Callable[[Column], Column]) -> DataFrame:
+    """The packs of `readings`, each with the numbers that the aggregate `collect` keeps, in order."""
+    number = F.col("number")
+    kinds = {"short": F.when(number < 2**31, number).cast("int"), "long": F.when(number >= 2**31, number)}
+    lists = (F.sort_array(collect(kind)).alias(name) for name, kind in kinds.items())
+    return _split(readings).groupBy(*schemas.READINGS.names).agg(*lists)
+
+
 def _unpacked(packs: DataFrame) -> DataFrame:
-    """One reading for each of a pack's `numbers`."""
+    """One reading for each of a pack's numbers."""
     number, whole = F.col("number"), {}
     for name in reversed(_PACKED_COUNTS):
         whole[name] = F.col(name) + number.bitwiseAND(_LOW_MASK).cast("int")
         number = F.shiftright(number, _LOW_BITS)
-    whole["created_at"] = microseconds_after(F.col("created_at"), number)
-    return packs.withColumn("number", F.explode("numbers")).withColumns(whole).select(*schemas.READINGS.names)
+    of_day = number.bitwiseAND(2**_MINUTE_BITS - 1) * _MINUTE_MICROSECONDS + F.shiftright(number, _MINUTE_BITS)
+    whole["created_at"] = microseconds_after(F.col("created_at"), of_day)
+    numbers = F.concat(F.col("short").cast("array<bigint>"), "long")
+    return packs.withColumn("number", F.explode(numbers)).withColumns(whole).select(*schemas.READINGS.names)
 
 
 def status_key(readings: DataFrame) -> DataFrame:

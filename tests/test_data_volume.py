@@ -208,3 +208,12 @@ def test_faults_are_counted_for_each_exact_batch_time(spark):
 def test_a_stream_stores_the_seen_readings_of_a_station_together(spark, two_days, warehouse):
     streams.stream_rolling_availability(spark, two_days, warehouse.root)
     assert station_runs(warehouse.path("state/rolling_availability/readings")) == [STATIONS, STATIONS]
+
+
+def test_a_stream_shuffles_few_bytes_for_a_reading_on_the_minute(spark, tmp_path_factory, task_metrics):
+    count = random.Random(1).randrange
+    times = [at("00:00") + timedelta(minutes=10 * step) for step in range(SNAPSHOTS)]
+    rows = [reading(f"S{number}", time, count(100), shared=count(500)) for time in times for number in range(STATIONS)]
+    folder = write_data_folder(tmp_path_factory.mktemp("varied"), bike_realtime=rows)
+    tasks = task_metrics(streams.stream_usage_weather_join, spark, folder)
+    assert 0 < sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks) / len(rows) < 10.5
