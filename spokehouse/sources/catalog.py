@@ -92,7 +92,7 @@ class Warehouse:
     @property
     def history(self) -> PartitionedTable:
         """Every stored station snapshot."""
-        return self.daily("raw/bike_realtime", schemas.FEED_HISTORY, "execution_date")
+        return self.daily("raw/bike_realtime", schemas.FEED_HISTORY, "execution_date", BY_STATION)
 
     @property
     def forecasts(self) -> PartitionedTable:

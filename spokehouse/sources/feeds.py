@@ -10,7 +10,7 @@ from spokehouse.functions.numbers import parse_number
 from spokehouse.functions.payloads import FORECAST_ENVELOPE, delivery_fault, read_document
 from spokehouse.functions.times import format_iso_time, hour_start, moment
 from spokehouse.operators.forecasts import CELL, ISSUE, with_due_issue
-from spokehouse.operators.relational import first_per_key, matching, repeat_rows
+from spokehouse.operators.relational import broadcast_if_small, first_per_key, matching, repeat_rows
 from spokehouse.operators.station_feed import BATCH, RUN, page_fault, read_responses, stamp_batch
 from spokehouse.scratch import materialize
 from spokehouse.sources.http_client import HttpClient
@@ -61,7 +61,8 @@ def recording_at(pages: DataFrame, time: datetime) -> DataFrame:
     """The pages of each feed's last run begun by `time`, as those of a run started by hand at that time."""
     begun = pages.where((F.col("start_index") == 1) & (F.col("run_at") <= moment(time)))
     last_runs = first_per_key(begun, ["feed_id"], [F.desc("run_at"), F.desc("response_id")]).select(*RUN)
-    return matching(pages, last_runs).withColumns({"logical_time": F.lit(None).cast("string"), "run_at": moment(time)})
+    answering = matching(pages, broadcast_if_small(last_runs))
+    return answering.withColumns({"logical_time": F.lit(None).cast("string"), "run_at": moment(time)})
 
 
 def recorded_forecast_service(pages: DataFrame, hourly: bool = False) -> RecordedService:

@@ -217,3 +217,8 @@ def test_a_stream_shuffles_few_bytes_for_a_reading_on_the_minute(spark, tmp_path
     folder = write_data_folder(tmp_path_factory.mktemp("varied"), bike_realtime=rows)
     tasks = task_metrics(streams.stream_usage_weather_join, spark, folder)
     assert 0 < sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks) / len(rows) < 10.5
+
+
+def test_a_fetch_by_hand_stores_the_history_of_a_station_together(spark, two_days, warehouse):
+    feeds.one_off_fetch_load(spark, two_days, warehouse.root)
+    assert station_runs(warehouse.history.path) == [STATIONS, STATIONS]
