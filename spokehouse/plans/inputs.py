@@ -15,7 +15,7 @@ from spokehouse.operators.stations import station_dimension, status_fact
 from spokehouse.operators.usage import attach_weather, cell_hourly_usage
 from spokehouse.operators.weather_effects import flow_with_weather
 from spokehouse.session import work_folder
-from spokehouse.sources.catalog import RAW_SCHEMAS, Warehouse, raw_path, read_raw
+from spokehouse.sources.catalog import RAW_SCHEMAS, Warehouse, raw_path, read_raw, size_tasks_for
 from spokehouse.streaming.runner import landed
 
 # The time that the queries take for "now" unless told otherwise. It is fixed so that results repeat.
@@ -44,6 +44,7 @@ class Inputs:
 
     def stream(self, name: str) -> DataFrame:
         """A raw table as a stream of its files."""
+        size_tasks_for(self.spark, raw_path(self.data_dir, name))
         return landed(self.spark, raw_path(self.data_dir, name), RAW_SCHEMAS[name])
 
     @property

@@ -29,6 +29,12 @@ _TASK_SIZES = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
 }
 
+# Spark merges the small partitions of an aggregation but never splits a large one. So a shuffle starts with one
+# partition for so many bytes of a raw table. The library notes the width that it set, to tell it from a user's.
+_BYTES_PER_PARTITION = 8 << 20
+_START_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_OWN_START_WIDTH = "spark.spokehouse.initialPartitionNum"
+
 _DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Snapshots compress to a few bytes a row, so a file holds far more work than its size suggests.
@@ -62,6 +68,17 @@ def size_tasks(spark: SparkSession) -> None:
             spark.conf.set(name, size)
 
 
+def widen_shuffles(spark: SparkSession, table_bytes: int) -> None:
+    """Give a larger table more tasks after a shuffle, not larger ones, unless the session has its own setting."""
+    current = spark.conf.get(_START_WIDTH, None)
+    if current != spark.conf.get(_OWN_START_WIDTH, None):
+        return
+    width = table_bytes // _BYTES_PER_PARTITION
+    if width > int(current or spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set(_START_WIDTH, width)
+        spark.conf.set(_OWN_START_WIDTH, width)
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session has no executors of its own."""
     return spark.sparkContext.master.partition("[")[0] == "local"

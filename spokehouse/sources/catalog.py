@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from spokehouse import schemas
 from spokehouse.functions.weather import forecast_day
-from spokehouse.session import size_tasks
+from spokehouse.session import size_tasks, widen_shuffles
 from spokehouse.sources.files import Files
 from spokehouse.sources.tables import Layout, PartitionedTable, Table, by_bucket, by_day, by_month, scan_table
 
@@ -34,9 +34,15 @@ def raw_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def size_tasks_for(spark: SparkSession, path: str) -> None:
+    """Size the session's tasks, before and after a shuffle, for the raw table at `path`."""
+    size_tasks(spark)
+    widen_shuffles(spark, Files(spark).size(path))
+
+
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the `RAW_SCHEMAS` tables of a data folder."""
-    size_tasks(spark)
+    size_tasks_for(spark, raw_path(data_dir, name))
     return scan_table(spark, raw_path(data_dir, name), RAW_SCHEMAS[name])
 
 

@@ -26,6 +26,11 @@ class Files:
         system, location = self._open(path)
         return system.exists(location)
 
+    def size(self, path: str) -> int:
+        """The bytes of the file `path`, or of all files below the folder."""
+        system, location = self._open(path)
+        return sum(system.getContentSummary(found.getPath()).getLength() for found in system.globStatus(location) or [])
+
     def is_file(self, path: str) -> bool:
         """Whether there is a file at `path`."""
         system, location = self._open(path)

@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 from collections import Counter
 from datetime import timedelta
 from itertools import groupby, product
@@ -19,6 +20,7 @@ from spokehouse.operators.staging import as_readings, distinct_readings, unseen_
 from spokehouse.plans import demand, feeds, marts, quality, storage, streams, weather
 from spokehouse.plans.inputs import Inputs
 from spokehouse.sources.catalog import Warehouse
+from spokehouse.sources.files import Files
 from tests.builders import at, data_files, forecast, forecast_page, frame, reading, write_data_folder, write_rows
 
 STATIONS, SNAPSHOTS = 100, 288
@@ -222,3 +224,26 @@ def test_a_stream_shuffles_few_bytes_for_a_reading_on_the_minute(spark, tmp_path
 def test_a_fetch_by_hand_stores_the_history_of_a_station_together(spark, two_days, warehouse):
     feeds.one_off_fetch_load(spark, two_days, warehouse.root)
     assert station_runs(warehouse.history.path) == [STATIONS, STATIONS]
+
+
+@pytest.fixture
+def shuffle_widths(spark, two_days, monkeypatch, capsys):
+    """Plans a query as if each raw table had so many megabytes, and returns the widths of its shuffles."""
+
+    def planned(query, megabytes, session=None):
+        monkeypatch.setattr(Files, "size", lambda files, path: megabytes << 20, raising=False)
+        query(session or spark.newSession(), two_days).explain()
+        return set(map(int, re.findall(r"hashpartitioning\(.*, (\d+)\), ENSURE", capsys.readouterr().out)))
+
+    return planned
+
+
+def test_quantiles_of_a_larger_history_take_more_tasks(shuffle_widths):
+    assert [shuffle_widths(demand.approx_load_rate_quantiles, size) for size in (1, 400, 4000)] == [{8}, {50}, {500}]
+
+
+def test_a_table_is_measured_with_all_its_files(spark, tmp_path):
+    (tmp_path / "day").mkdir()
+    (tmp_path / "one").write_bytes(bytes(3))
+    (tmp_path / "day" / "two").write_bytes(bytes(4))
+    assert [Files(spark).size(str(tmp_path / name)) for name in ("", "one", "d*", "absent")] == [7, 3, 4, 0]
