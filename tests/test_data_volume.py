@@ -247,3 +247,13 @@ def test_a_table_is_measured_with_all_its_files(spark, tmp_path):
     (tmp_path / "one").write_bytes(bytes(3))
     (tmp_path / "day" / "two").write_bytes(bytes(4))
     assert [Files(spark).size(str(tmp_path / name)) for name in ("", "one", "d*", "absent")] == [7, 3, 4, 0]
+
+
+def test_staging_a_larger_history_takes_more_tasks(shuffle_widths):
+    assert [shuffle_widths(marts.stage_readings, size) for size in (1, 400, 4000)] == [{8}, {50}, {500}]
+
+
+def test_a_session_keeps_its_own_shuffle_width(spark, shuffle_widths):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "20")
+    assert shuffle_widths(marts.stage_readings, 4000, session) == {20}
