@@ -257,3 +257,8 @@ def test_a_session_keeps_its_own_shuffle_width(spark, shuffle_widths):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "20")
     assert shuffle_widths(marts.stage_readings, 4000, session) == {20}
+
+
+def test_utilization_keeps_the_width_of_the_largest_table_read(spark, shuffle_widths):
+    session = spark.newSession()
+    assert [shuffle_widths(marts.hourly_utilization, size, session) for size in (400, 4000, 1)] == [{50}, {500}, {500}]
