@@ -21,6 +21,9 @@ from spokehouse.sources.files import Files
 # The partition of the rows that have no time.
 UNDATED = "undated"
 
+# Snappy leaves response bodies and station names much larger.
+_COMPRESSION = "zstd"
+
 # Rows are written without a shuffle only if the average file gets at least, and any task at most, so many.
 _LEAST_FILE_ROWS = 10_000
 _MOST_TASK_ROWS = 5_000_000
@@ -239,7 +242,7 @@ class PartitionedTable(Table):
     def _sorted_writer(self, placed: DataFrame) -> DataFrameWriter:
         levels = list(self.layout.levels)
         order = [*levels, *self.layout.together, *self.layout.sort_by]
-        return placed.sortWithinPartitions(*order).write.partitionBy(*levels)
+        return placed.sortWithinPartitions(*order).write.option("compression", _COMPRESSION).partitionBy(*levels)
 
     def _rewrite(self, partitions: set[str], placed_rows: Callable[[DataFrame], DataFrame]) -> None:
         self._finish_pending()

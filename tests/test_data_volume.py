@@ -262,3 +262,9 @@ def test_a_session_keeps_its_own_shuffle_width(spark, shuffle_widths):
 def test_utilization_keeps_the_width_of_the_largest_table_read(spark, shuffle_widths):
     session = spark.newSession()
     assert [shuffle_widths(marts.hourly_utilization, size, session) for size in (400, 4000, 1)] == [{50}, {500}, {500}]
+
+
+def test_a_range_load_stores_its_tables_with_zstandard(spark, two_days, warehouse):
+    feeds.landed_range_load(spark, two_days, warehouse.root)
+    files = Path(warehouse.path("raw")).rglob("*.parquet")
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
