@@ -268,3 +268,9 @@ def test_a_range_load_stores_its_tables_with_zstandard(spark, two_days, warehous
     feeds.landed_range_load(spark, two_days, warehouse.root)
     files = Path(warehouse.path("raw")).rglob("*.parquet")
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_a_mixed_history_lists_a_day_of_a_station_in_order_so_that_its_keys_compress(spark, two_days):
+    rows = storage.stage_mixed_history(spark, two_days).select("station_id", "created_at").collect()
+    days = [list(day) for _, day in groupby(rows, lambda row: (row.station_id, row.created_at.date()))]
+    assert len(days) == 2 * STATIONS and all(day == sorted(day) for day in days)
