@@ -57,8 +57,8 @@ def _occurrences(rows: DataFrame, column: str) -> DataFrame:
 
 def check_unique(rows: DataFrame, column: str) -> DataFrame:
     """The non-null values of `column` that occur more than once, with their number of `readings`."""
-    tallies = rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("readings"))
-    return tallies.where(F.col("readings") > 1)
+    tallies = _occurrences(rows, column).toDF(column, "readings")
+    return tallies.where(F.col(column).isNotNull() & (F.col("readings") > 1))
 
 
 def check_not_null(rows: DataFrame, column: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from spokehouse import schemas
 from spokehouse.jobs.history import write_monthly
 from spokehouse.operators import usage
-from spokehouse.operators.quality import batch_faults, count_failures
+from spokehouse.operators.quality import batch_faults, check_unique, count_failures
 from spokehouse.operators.staging import as_readings, distinct_readings, unseen_readings
 from spokehouse.plans import demand, feeds, marts, quality, storage, streams, weather
 from spokehouse.plans.inputs import Inputs
@@ -274,3 +274,14 @@ def test_a_mixed_history_lists_a_day_of_a_station_in_order_so_that_its_keys_comp
     rows = storage.stage_mixed_history(spark, two_days).select("station_id", "created_at").collect()
     days = [list(day) for _, day in groupby(rows, lambda row: (row.station_id, row.created_at.date()))]
     assert len(days) == 2 * STATIONS and all(day == sorted(day) for day in days)
+
+
+def test_the_search_for_duplicates_does_not_shuffle_each_status_key(spark, two_days, task_metrics):
+    assert 0 < shuffled_per_reading(task_metrics(quality.duplicate_status_keys, spark, two_days)) < 0.3
+
+
+def test_repeated_texts_are_listed_whole(spark):
+    keys = similar_keys()
+    rows = spark.createDataFrame([(key,) for key in [*keys, None, None]], "key string")
+    repeated = [(key, count) for key, count in Counter(keys).items() if count > 1]
+    assert sorted(map(tuple, check_unique(rows, "key").collect())) == repeated
