@@ -24,6 +24,9 @@ UNDATED = "undated"
 # Snappy leaves response bodies and station names much larger.
 _COMPRESSION = "zstd"
 
+# Spark sizes its reading tasks by bytes and files. A row can take a single byte, so the rows of a file are limited.
+_MOST_FILE_ROWS = 500_000
+
 # Rows are written without a shuffle only if the average file gets at least, and any task at most, so many.
 _LEAST_FILE_ROWS = 10_000
 _MOST_TASK_ROWS = 5_000_000
@@ -242,7 +245,8 @@ class PartitionedTable(Table):
     def _sorted_writer(self, placed: DataFrame) -> DataFrameWriter:
         levels = list(self.layout.levels)
         order = [*levels, *self.layout.together, *self.layout.sort_by]
-        return placed.sortWithinPartitions(*order).write.option("compression", _COMPRESSION).partitionBy(*levels)
+        writer = placed.sortWithinPartitions(*order).write.partitionBy(*levels)
+        return writer.options(compression=_COMPRESSION, maxRecordsPerFile=_MOST_FILE_ROWS)
 
     def _rewrite(self, partitions: set[str], placed_rows: Callable[[DataFrame], DataFrame]) -> None:
         self._finish_pending()

@@ -285,3 +285,10 @@ def test_repeated_texts_are_listed_whole(spark):
     rows = spark.createDataFrame([(key,) for key in [*keys, None, None]], "key string")
     repeated = [(key, count) for key, count in Counter(keys).items() if count > 1]
     assert sorted(map(tuple, check_unique(rows, "key").collect())) == repeated
+
+
+def test_a_large_day_is_written_to_several_files(spark, warehouse):
+    table = warehouse.daily("times", schemas.schema(time=schemas.TIME), "time")
+    rows = spark.range(0, 600_000, numPartitions=1).select(F.lit("2024-01-15").alias("time"))
+    table.overwrite(rows, gathered=True)
+    assert sorted(pq.read_metadata(file).num_rows for file in Path(table.path).rglob("*.parquet")) == [100_000, 500_000]
