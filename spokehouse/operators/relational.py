@@ -10,6 +10,11 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 _COPIES_PER_CHUNK = 10_000
 _UNBOUNDED_TYPES = (StringType, BinaryType, ArrayType, MapType, StructType)
 
+# A code has so many bits beside its sign, which leaves six bits of a bigint free for the caller.
+_CODE_BITS = 57
+_CODE_BUCKETS = 2**20
+_LEAST_DICTIONARY_TASKS = 16
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key. Every task keeps only its own first row before the shuffle."""
@@ -64,6 +69,34 @@ def _join_on_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return rows.join(keys.toDF(*(f"_key_{name}" for name in names)), condition, how)
 
 
+def encoded(rows: DataFrame, names: Sequence[str], summary: Column) -> tuple[DataFrame, DataFrame]:
+    """`rows` with a number `code` in the place of the columns `names`, and a dictionary of the codes.
+
+    The dictionary holds each code's values, and the aggregate `summary` of its rows.
+
+    A code is a hash of the values, so `rows` are not shuffled and the dictionary is not broadcast. The rare values
+    whose hash is taken get a negative code instead, and only these are looked up. Rows therefore share a code exactly
+    if their values are equal, nulls included. `rows` are read twice, and have to be the same both times.
+    """
+    # Any task can meet all the values, so with a task for each split the shuffle would grow with splits times values.
+    tasks = max(2 * rows.sparkSession.sparkContext.defaultParallelism, _LEAST_DICTIONARY_TASKS)
+    entries = rows.coalesce(tasks).groupBy(*names).agg(summary).select(_hash(names).alias("code"), "*")
+    code = F.col("code")
+    # Sorting by every column keeps both uses of the dictionary alike, so that Spark reads `rows` only once for them.
+    in_bucket = Window.partitionBy(code % _CODE_BUCKETS).orderBy(*entries.columns)
+    spare = code % _CODE_BUCKETS - F.row_number().over(in_bucket).cast("bigint") * _CODE_BUCKETS
+    dictionary = entries.withColumn("code", F.when(F.lag(code).over(in_bucket) == code, spare).otherwise(code))
+
+    spares = dictionary.where(code < 0).select(F.struct(*names).alias("_values"), code)
+    coded = rows.join(F.broadcast(spares), F.struct(*names) == F.col("_values"), "left")
+    return coded.withColumn("code", F.coalesce(code, _hash(names))).drop("_values", *names), dictionary
+
+
+def _hash(names: Sequence[str]) -> Column:
+    """Spark's hashes skip nulls, so their places are hashed too."""
+    return F.shiftrightunsigned(F.xxhash64(*names, *map(F.isnull, names)), 64 - _CODE_BITS)
+
+
 def union_batches(*batches: DataFrame) -> DataFrame:
     """All rows of all batches, matched by column name. A column that a batch lacks is null there."""
     return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), batches)

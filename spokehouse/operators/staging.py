@@ -5,6 +5,8 @@ because whole batches get loaded again; two different readings of one station an
 
 Most of a reading's bytes say who and where its station is, and that seldom changes. So repeats are removed
 from *packs*: one row for a station's description and a day, with each of its readings as a single number.
+Until a pack is complete, a code stands for its description. A task therefore sorts two numbers for a reading
+however long the names are, and the many small packs of a large network do not each carry a name through the shuffle.
 """
 
 from collections.abc import Callable
@@ -14,14 +16,18 @@ from pyspark.sql import functions as F
 
 from spokehouse import schemas
 from spokehouse.functions.times import microseconds_after, microseconds_between
+from spokehouse.operators.relational import encoded
 
 # From the top, a number holds the microsecond of the minute, the minute of the day, and so many of each count's lowest
-# bits. The higher bits and the nulls belong to the key of the pack, so no value is lost. On a whole minute the number
-# fits into four bytes, and such `short` numbers are listed apart from the `long` ones.
+# bits. The key of a pack holds the code and the lowest bits of the day. All higher bits and the nulls belong to the
+# description, so no value is lost. On a whole minute the number fits into four bytes, and such `short` numbers are
+# listed apart from the `long` ones.
 _MINUTE_MICROSECONDS = 60_000_000
 _MINUTE_BITS = 11
 _LOW_BITS = 10
 _LOW_MASK = 2**_LOW_BITS - 1
+_DAY_BITS = 6
+_DAY_MASK = 2**_DAY_BITS - 1
 _PACKED_COUNTS = ("bike_count", "shared_count")
 
 
@@ -46,7 +52,7 @@ def as_readings(history: DataFrame) -> DataFrame:
 def distinct_readings(history: DataFrame, packed: bool = True, by_day: bool = False) -> DataFrame:
     """Each reading once. Copies collapse in the tasks that read them, so they cannot skew the shuffle.
 
-    Spark cannot see into a pack. Turn `packed` off if a later filter on the time is to reach the scan, or if
+    Spark cannot see into a pack. Turn `packed` off if a later filter is to reach the scan, or if
     Spark should be free to skip this step where repeats make no difference.
 
     `by_day` gathers the result for a table that is laid out by day.
@@ -80,24 +86,38 @@ def _by_day(rows: DataFrame) -> DataFrame:
 
 
 def _split(readings: DataFrame) -> DataFrame:
-    """Cut the columns of each reading down to the key of its pack, and put the rest into `number`."""
+    """Cut the columns of each reading down to its description, and put the rest into `day` and `number`."""
     time = F.col("created_at")
-    key = {"created_at": time.cast("date").cast(schemas.TIME)}
-    of_day = F.coalesce(microseconds_between(key["created_at"], time.cast(schemas.TIME)), F.lit(0))
+    date = time.cast("date")
+    description = {"created_at": F.unix_date(date).bitwiseAND(~_DAY_MASK)}
+    day = F.coalesce(F.unix_date(date), F.lit(0)).bitwiseAND(_DAY_MASK)
+    of_day = F.coalesce(microseconds_between(date.cast(schemas.TIME), time.cast(schemas.TIME)), F.lit(0))
     minute = F.call_function("div", of_day, F.lit(_MINUTE_MICROSECONDS))
     number = F.shiftleft(of_day % _MINUTE_MICROSECONDS, _MINUTE_BITS) + minute
     for name in _PACKED_COUNTS:
-        key[name] = F.col(name).bitwiseAND(~_LOW_MASK)
+        description[name] = F.col(name).bitwiseAND(~_LOW_MASK)
         number = F.shiftleft(number, _LOW_BITS) + F.coalesce(name, F.lit(0)).bitwiseAND(_LOW_MASK)
-    return readings.withColumn("number", number).withColumns(key)
+    return readings.withColumns({"day": day, "number": number}).withColumns(description)
 
 
 def _packed(readings: DataFrame, collect: Callable[[Column], Column]) -> DataFrame:
-    """The packs of `readings`, each with the numbers that the aggregate `collect` keeps, in order."""
-    number = F.col("number")
+    """The packs of `readings`, each with the numbers that the aggregate `collect` keeps, in order.
+
+    A description notes its days in a bit mask and is sent to the pack of each, so the packs are shuffled only once.
+    """
+    number, day = F.col("number"), F.col("day")
+    days = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), day)).alias("days")
+    coded, descriptions = encoded(_split(readings), schemas.READINGS.names, days)
+    key = F.shiftleft("code", _DAY_BITS) + day
+
     kinds = {"short": F.when(number < 2**31, number).cast("int"), "long": F.when(number >= 2**31, number)}
     lists = (F.sort_array(collect(kind)).alias(name) for name, kind in kinds.items())
-    return _split(readings).groupBy(*schemas.READINGS.names).agg(*lists)
+    packs = coded.withColumn("key", key).groupBy("key").agg(*lists)
+
+    every_day = descriptions.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(_DAY_MASK))))
+    midnight = F.date_from_unix_date(F.col("created_at") + day).cast(schemas.TIME)
+    heads = every_day.where(F.bit_get("days", day) == 1).withColumns({"key": key, "created_at": midnight})
+    return packs.join(heads, "key", "left").select(*schemas.READINGS.names, *kinds)
 
 
 def _unpacked(packs: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spokehouse import schemas
 from spokehouse.jobs.history import write_monthly
-from spokehouse.operators import usage
+from spokehouse.operators import relational, usage
 from spokehouse.operators.quality import batch_faults, check_unique, count_failures
 from spokehouse.operators.staging import as_readings, distinct_readings, unseen_readings
 from spokehouse.plans import demand, feeds, marts, quality, storage, streams, weather
@@ -24,6 +24,7 @@ from spokehouse.sources.files import Files
 from tests.builders import at, data_files, forecast, forecast_page, frame, reading, write_data_folder, write_rows
 
 STATIONS, SNAPSHOTS = 100, 288
+LONG_NAME = 8000
 
 # Each query with the rows that it may shuffle for one reading.
 SHUFFLE_LIMITS = [
@@ -292,3 +293,45 @@ def test_a_large_day_is_written_to_several_files(spark, warehouse):
     rows = spark.range(0, 600_000, numPartitions=1).select(F.lit("2024-01-15").alias("time"))
     table.overwrite(rows, gathered=True)
     assert sorted(pq.read_metadata(file).num_rows for file in Path(table.path).rglob("*.parquet")) == [100_000, 500_000]
+
+
+@pytest.fixture(scope="module")
+def long_names(tmp_path_factory):
+    """A data folder with two days of snapshots, in which each station has a name of `LONG_NAME` letters."""
+    times = [at("00:00") + timedelta(minutes=10 * step) for step in range(SNAPSHOTS)]
+    names = {f"S{number}": str(number).ljust(LONG_NAME, "x") for number in range(STATIONS)}
+    history = [reading(station, time, time.hour, station_name=names[station]) for time in times for station in names]
+    return write_data_folder(tmp_path_factory.mktemp("long_names"), bike_realtime=history)
+
+
+def held_per_reading(tasks):
+    """The most bytes of memory that a task which scans the history holds for one reading."""
+    scans = [task for task in tasks if task["Input Metrics"]["Records Read"]]
+    return max(task["Peak On Heap Execution Memory"] / task["Input Metrics"]["Records Read"] for task in scans)
+
+
+def test_staging_does_not_hold_a_name_for_each_reading(spark, long_names, task_metrics):
+    assert 0 < held_per_reading(task_metrics(marts.stage_readings, spark, long_names)) < LONG_NAME
+
+
+def similar_stations():
+    """Readings whose descriptions differ only slightly, or only in the place of a null."""
+    texts, degrees = [None, "", "A", "a", "A "], [None, 0.0, -0.0, float("nan"), 37.5]
+    times = [None, "2024-01-15 10:00", "2024-01-16 10:00", "2024-03-19 10:00"]
+    return [
+        reading(station, time, 1, station_name=name, latitude=latitude, longitude=longitude)
+        for station, name, latitude, longitude, time in product(texts, texts, degrees, degrees, times)
+    ]
+
+
+@pytest.mark.parametrize("hashes", [1, 500, 2**57])
+def test_descriptions_stay_apart_even_if_their_hashes_are_equal(spark, monkeypatch, hashes):
+    whole_hash = relational._hash
+    monkeypatch.setattr(relational, "_hash", lambda names: whole_hash(names) % hashes)
+    history = frame(spark, random.Random(1).choices(similar_stations(), k=2000) + extreme_readings())
+    assert tally(distinct_readings(history)) == tally(as_readings(history).distinct())
+
+
+def test_staging_reads_the_history_once_for_descriptions_and_once_for_readings(spark, two_days, task_metrics):
+    tasks = task_metrics(marts.stage_readings, spark, two_days)
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) == 2 * STATIONS * SNAPSHOTS
