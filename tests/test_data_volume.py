@@ -335,3 +335,7 @@ def test_descriptions_stay_apart_even_if_their_hashes_are_equal(spark, monkeypat
 def test_staging_reads_the_history_once_for_descriptions_and_once_for_readings(spark, two_days, task_metrics):
     tasks = task_metrics(marts.stage_readings, spark, two_days)
     assert sum(task["Input Metrics"]["Records Read"] for task in tasks) == 2 * STATIONS * SNAPSHOTS
+
+
+def test_utilization_does_not_hold_a_name_for_each_reading(spark, long_names, task_metrics):
+    assert 0 < held_per_reading(task_metrics(marts.hourly_utilization, spark, long_names)) < LONG_NAME
