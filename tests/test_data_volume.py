@@ -339,3 +339,18 @@ def test_staging_reads_the_history_once_for_descriptions_and_once_for_readings(s
 
 def test_utilization_does_not_hold_a_name_for_each_reading(spark, long_names, task_metrics):
     assert 0 < held_per_reading(task_metrics(marts.hourly_utilization, spark, long_names)) < LONG_NAME
+
+
+def test_a_mixed_history_does_not_shuffle_a_name_for_each_file(spark, tmp_path, task_metrics):
+    session, folder = spark.newSession(), tmp_path / "data"
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    session.conf.set("spark.sql.files.openCostInBytes", "1m")
+    files = 10 * max(spark.sparkContext.defaultParallelism, 8)
+    names = {f"S{number}": random.Random(number).randbytes(500).hex() for number in range(STATIONS)}
+    for step in range(files):
+        time = at("00:00") + timedelta(minutes=10 * step)
+        snapshot = [reading(station, time, step, station_name=name) for station, name in names.items()]
+        write_rows(folder / "bike_realtime.parquet" / f"{step}.parquet", snapshot, schemas.HISTORY)
+    write_rows(folder / "bike_realtime_text.parquet", [], schemas.TEXT_HISTORY)
+    tasks = task_metrics(storage.stage_mixed_history, session, str(folder))
+    assert 0 < sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks) / (files * STATIONS) < 500
