@@ -49,18 +49,20 @@ def as_readings(history: DataFrame) -> DataFrame:
     )
 
 
-def distinct_readings(history: DataFrame, packed: bool = True, by_day: bool = False) -> DataFrame:
+def distinct_readings(history: DataFrame, packed: bool = True, by_day: bool = False, coded: bool = True) -> DataFrame:
     """Each reading once. Copies collapse in the tasks that read them, so they cannot skew the shuffle.
 
     Spark cannot see into a pack. Turn `packed` off if a later filter is to reach the scan, or if
     Spark should be free to skip this step where repeats make no difference.
 
     `by_day` gathers the result for a table that is laid out by day.
+
+    Codes take a second scan of `history`. With `coded` off there is only one, but its tasks sort whole descriptions.
     """
     readings = as_readings(history)
     if not packed:
         return _by_day(readings.distinct()) if by_day else readings.distinct()
-    packs = _packed(readings, F.collect_set)
+    packs = _packed(readings, F.collect_set, coded)
     return _unpacked(_by_day(packs) if by_day else packs)
 
 
@@ -100,22 +102,24 @@ def _split(readings: DataFrame) -> DataFrame:
     return readings.withColumns({"day": day, "number": number}).withColumns(description)
 
 
-def _packed(readings: DataFrame, collect: Callable[[Column], Column]) -> DataFrame:
+def _packed(readings: DataFrame, collect: Callable[[Column], Column], coded: bool = True) -> DataFrame:
     """The packs of `readings`, each with the numbers that the aggregate `collect` keeps, in order.
 
     A description notes its days in a bit mask and is sent to the pack of each, so the packs are shuffled only once.
     """
     number, day = F.col("number"), F.col("day")
-    days = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), day)).alias("days")
-    coded, descriptions = encoded(_split(readings), schemas.READINGS.names, days)
-    key = F.shiftleft("code", _DAY_BITS) + day
-
     kinds = {"short": F.when(number < 2**31, number).cast("int"), "long": F.when(number >= 2**31, number)}
     lists = (F.sort_array(collect(kind)).alias(name) for name, kind in kinds.items())
-    packs = coded.withColumn("key", key).groupBy("key").agg(*lists)
+    midnight = F.date_from_unix_date(F.col("created_at") + day).cast(schemas.TIME)
+    if not coded:
+        return _split(readings).withColumn("created_at", midnight).groupBy(*schemas.READINGS.names).agg(*lists)
+
+    days = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), day)).alias("days")
+    numbers, descriptions = encoded(_split(readings), schemas.READINGS.names, days)
+    key = F.shiftleft("code", _DAY_BITS) + day
+    packs = numbers.withColumn("key", key).groupBy("key").agg(*lists)
 
     every_day = descriptions.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(_DAY_MASK))))
-    midnight = F.date_from_unix_date(F.col("created_at") + day).cast(schemas.TIME)
     heads = every_day.where(F.bit_get("days", day) == 1).withColumns({"key": key, "created_at": midnight})
     return packs.join(heads, "key", "left").select(*schemas.READINGS.names, *kinds)
 
@@ -138,6 +142,6 @@ def status_key(readings: DataFrame) -> DataFrame:
     return readings.select(key.alias("bike_status_id"), "*")
 
 
-def stage_stations(history: DataFrame, packed: bool = True, by_day: bool = False) -> DataFrame:
+def stage_stations(history: DataFrame, packed: bool = True, by_day: bool = False, coded: bool = True) -> DataFrame:
     """The staged readings, on which the marts and the data checks are built."""
-    return status_key(distinct_readings(history, packed, by_day))
+    return status_key(distinct_readings(history, packed, by_day, coded))

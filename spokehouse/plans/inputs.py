@@ -31,12 +31,14 @@ def warehouse_at(spark: SparkSession, target: str | None) -> Warehouse:
 class Inputs:
     """The raw tables of a data folder, and the relations that many queries derive from them.
 
-    Queries that need only a few times or columns of the readings turn `packed` off; see `distinct_readings`.
+    Queries that need only a few times or columns of the readings turn `packed` off, and the hourly mart, which
+    scans the history only once, turns `coded` off; see `distinct_readings`.
     """
 
     spark: SparkSession
     data_dir: str
     packed: bool = True
+    coded: bool = True
 
     def raw(self, name: str) -> DataFrame:
         """A raw table."""
@@ -60,7 +62,7 @@ class Inputs:
     @property
     def staged(self) -> DataFrame:
         """Each reading once."""
-        return stage_stations(self.history, self.packed)
+        return stage_stations(self.history, self.packed, coded=self.coded)
 
     @property
     def dimension(self) -> DataFrame:

@@ -60,7 +60,7 @@ def estimated_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_usage_weather(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the main mart of usage and weather by hour, with no zone shift, and return the table."""
-    inputs, table = Inputs(spark, data_dir), warehouse_at(spark, target).hourly_mart
+    inputs, table = Inputs(spark, data_dir, coded=False), warehouse_at(spark, target).hourly_mart
     table.overwrite(usage.hourly_usage_weather(inputs.staged, inputs.forecasts))
     return table.read()
 
@@ -69,7 +69,7 @@ def hourly_usage_weather_local(
     spark: SparkSession, data_dir: str, forecast_tz: str = LOCAL_ZONE, cell: Cell = HOME_CELL
 ) -> DataFrame:
     """The main mart with the forecast's zone applied, so that usage meets the weather of the same moment."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, coded=False)
     return usage.hourly_usage_weather(inputs.staged, inputs.forecasts, forecast_tz, cell)
 
 
