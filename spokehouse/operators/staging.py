@@ -18,11 +18,12 @@ from spokehouse import schemas
 from spokehouse.functions.times import microseconds_after, microseconds_between
 from spokehouse.operators.relational import encoded
 
-# From the top, a number holds the microsecond of the minute, the minute of the day, and so many of each count's lowest
-# bits. The key of a pack holds the code and the lowest bits of the day. All higher bits and the nulls belong to the
-# description, so no value is lost. On a whole minute the number fits into four bytes, and such `short` numbers are
-# listed apart from the `long` ones.
+# From the top, a number holds whether each count is negative or null, the microsecond of the minute, the minute of the
+# day, and so many of each count's lowest bits. The key of a pack holds the lowest bits of the day and the code. All
+# higher bits and all other nulls belong to the description, so no value is lost. With plain counts on a whole minute
+# the number fits into four bytes, and such `short` numbers are listed apart from the `long` ones.
 _MINUTE_MICROSECONDS = 60_000_000
+_MICROSECOND_BITS = 26
 _MINUTE_BITS = 11
 _LOW_BITS = 10
 _LOW_MASK = 2**_LOW_BITS - 1
@@ -30,6 +31,12 @@ _DAY_BITS = 6
 _DAY_MASK = 2**_DAY_BITS - 1
 _PACKED_COUNTS = ("bike_count", "shared_count")
 
+# A negative count is packed with its bits inverted and a null one as zero, so both join the pack of the plain ones.
+# Two bits, at each count's own place in the number, tell these forms apart.
+_PLAIN, _NEGATIVE, _NULL = range(3)
+_FORM_MASK = 0b11
+_FORM_PLACES = dict(zip(_PACKED_COUNTS, (57, 59)))
+
 
 def as_readings(history: DataFrame) -> DataFrame:
     """The history under its staged names and types, repeats included.
@@ -96,16 +103,22 @@ def _split(readings: DataFrame) -> DataFrame:
     of_day = F.coalesce(microseconds_between(date.cast(schemas.TIME), time.cast(schemas.TIME)), F.lit(0))
     minute = F.call_function("div", of_day, F.lit(_MINUTE_MICROSECONDS))
     number = F.shiftleft(of_day % _MINUTE_MICROSECONDS, _MINUTE_BITS) + minute
+    forms = F.lit(0)
     for name in _PACKED_COUNTS:
-        description[name] = F.col(name).bitwiseAND(~_LOW_MASK)
-        number = F.shiftleft(number, _LOW_BITS) + F.coalesce(name, F.lit(0)).bitwiseAND(_LOW_MASK)
-    return readings.withColumns({"day": day, "number": number}).withColumns(description)
+        count = F.col(name)
+        bits = F.greatest(count, F.bitwise_not(count), F.lit(0))
+        form = F.when(count >= 0, _PLAIN).when(count < 0, _NEGATIVE).otherwise(_NULL)
+        description[name] = bits.bitwiseAND(~_LOW_MASK)
+        number = F.shiftleft(number, _LOW_BITS) + bits.bitwiseAND(_LOW_MASK)
+        forms += F.shiftleft(form.cast("bigint"), _FORM_PLACES[name])
+    return readings.withColumns({"day": day, "number": forms + number}).withColumns(description)
 
 
 def _packed(readings: DataFrame, collect: Callable[[Column], Column], coded: bool = True) -> DataFrame:
     """The packs of `readings`, each with the numbers that the aggregate `collect` keeps, in order.
 
     A description notes its days in a bit mask and is sent to the pack of each, so the packs are shuffled only once.
+    Keys sort by day first. Packs with the same times thus follow each other, and take less room once they are written.
     """
     number, day = F.col("number"), F.col("day")
     kinds = {"short": F.when(number < 2**31, number).cast("int"), "long": F.when(number >= 2**31, number)}
@@ -116,7 +129,7 @@ def _packed(readings: DataFrame, collect: Callable[[Column], Column], coded: boo
 
     days = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), day)).alias("days")
     numbers, descriptions = encoded(_split(readings), schemas.READINGS.names, days)
-    key = F.shiftleft("code", _DAY_BITS) + day
+    key = F.shiftleft(day.cast("bigint"), 64 - _DAY_BITS) + F.col("code").bitwiseAND(2 ** (64 - _DAY_BITS) - 1)
     packs = numbers.withColumn("key", key).groupBy("key").agg(*lists)
 
     every_day = descriptions.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(_DAY_MASK))))
@@ -128,9 +141,12 @@ def _unpacked(packs: DataFrame) -> DataFrame:
     """One reading for each of a pack's numbers."""
     number, whole = F.col("number"), {}
     for name in reversed(_PACKED_COUNTS):
-        whole[name] = F.col(name) + number.bitwiseAND(_LOW_MASK).cast("int")
+        bits = F.col(name) + number.bitwiseAND(_LOW_MASK).cast("int")
+        form = F.shiftright("number", _FORM_PLACES[name]).bitwiseAND(_FORM_MASK)
+        whole[name] = F.when(form == _PLAIN, bits).when(form == _NEGATIVE, F.bitwise_not(bits))
         number = F.shiftright(number, _LOW_BITS)
-    of_day = number.bitwiseAND(2**_MINUTE_BITS - 1) * _MINUTE_MICROSECONDS + F.shiftright(number, _MINUTE_BITS)
+    microsecond = F.shiftright(number, _MINUTE_BITS).bitwiseAND(2**_MICROSECOND_BITS - 1)
+    of_day = number.bitwiseAND(2**_MINUTE_BITS - 1) * _MINUTE_MICROSECONDS + microsecond
     whole["created_at"] = microseconds_after(F.col("created_at"), of_day)
     numbers = F.concat(F.col("short").cast("array<bigint>"), "long")
     return packs.withColumn("number", F.explode(numbers)).withColumns(whole).select(*schemas.READINGS.names)

@@ -354,3 +354,17 @@ def test_a_mixed_history_does_not_shuffle_a_name_for_each_file(spark, tmp_path,
     write_rows(folder / "bike_realtime_text.parquet", [], schemas.TEXT_HISTORY)
     tasks = task_metrics(storage.stage_mixed_history, session, str(folder))
     assert 0 < sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks) / (files * STATIONS) < 500
+
+
+def test_a_mixed_history_shuffles_no_extra_packs_for_missing_and_negative_counts(spark, tmp_path_factory, task_metrics):
+    counts = list(product([None, -1, 5], repeat=2))
+    rows = [reading(f"S{number}", "10:00", one, shared=other) for number in range(STATIONS) for one, other in counts]
+    folder = write_data_folder(tmp_path_factory.mktemp("odd_counts"), bike_realtime=rows)
+    tasks = task_metrics(storage.stage_mixed_history, spark, folder)
+    assert max(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) == STATIONS
+
+
+def test_a_mixed_history_lists_the_stations_of_a_day_together_so_that_its_times_compress(spark, two_days):
+    rows = storage.stage_mixed_history(spark, two_days).select(F.spark_partition_id(), F.col("created_at").cast("date"))
+    runs = [task_and_day for task_and_day, _ in groupby(rows.collect())]
+    assert len(runs) == len(set(runs)) >= 2
