@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from spokehouse.session import start_width
+
 _COPIES_PER_CHUNK = 10_000
 _UNBOUNDED_TYPES = (StringType, BinaryType, ArrayType, MapType, StructType)
 
@@ -14,6 +16,7 @@ _UNBOUNDED_TYPES = (StringType, BinaryType, ArrayType, MapType, StructType)
 _CODE_BITS = 57
 _CODE_BUCKETS = 2**20
 _LEAST_DICTIONARY_TASKS = 16
+_PARTITIONS_PER_DICTIONARY_TASK = 8
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -79,7 +82,10 @@ def encoded(rows: DataFrame, names: Sequence[str], summary: Column) -> tuple[Dat
     if their values are equal, nulls included. `rows` are read twice, and have to be the same both times.
     """
     # Any task can meet all the values, so with a task for each split the shuffle would grow with splits times values.
-    tasks = max(2 * rows.sparkSession.sparkContext.defaultParallelism, _LEAST_DICTIONARY_TASKS)
+    # But a task holds all that it meets, so its share of the rows is bounded: the tasks multiply as shuffles widen.
+    spark = rows.sparkSession
+    shares = start_width(spark) // _PARTITIONS_PER_DICTIONARY_TASK
+    tasks = max(shares, 2 * spark.sparkContext.defaultParallelism, _LEAST_DICTIONARY_TASKS)
     entries = rows.coalesce(tasks).groupBy(*names).agg(summary).select(_hash(names).alias("code"), "*")
     code = F.col("code")
     # Sorting by every column keeps both uses of the dictionary alike, so that Spark reads `rows` only once for them.

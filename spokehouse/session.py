@@ -74,11 +74,16 @@ def widen_shuffles(spark: SparkSession, table_bytes: int) -> None:
     if current != spark.conf.get(_OWN_START_WIDTH, None):
         return
     width = table_bytes // _BYTES_PER_PARTITION
-    if width > int(current or spark.conf.get("spark.sql.shuffle.partitions")):
+    if width > start_width(spark):
         spark.conf.set(_START_WIDTH, width)
         spark.conf.set(_OWN_START_WIDTH, width)
 
 
+def start_width(spark: SparkSession) -> int:
+    """The number of partitions with which a shuffle starts, before Spark merges the small ones."""
+    return int(spark.conf.get(_START_WIDTH, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session has no executors of its own."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -368,3 +368,19 @@ def test_a_mixed_history_lists_the_stations_of_a_day_together_so_that_its_times_
     rows = storage.stage_mixed_history(spark, two_days).select(F.spark_partition_id(), F.col("created_at").cast("date"))
     runs = [task_and_day for task_and_day, _ in groupby(rows.collect())]
     assert len(runs) == len(set(runs)) >= 2
+
+
+def test_utilization_spreads_the_descriptions_of_a_larger_history_over_more_tasks(
+    spark, tmp_path, task_metrics, monkeypatch
+):
+    session, folder = spark.newSession(), tmp_path / "data"
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    session.conf.set("spark.sql.files.openCostInBytes", "1m")
+    files = 6 * max(spark.sparkContext.defaultParallelism, 8)
+    monkeypatch.setattr(Files, "size", lambda _, path: files * (64 << 20))
+    for file in range(files):
+        rows = [reading(f"S{file}-{number}", "10:00", 5) for number in range(STATIONS)]
+        write_rows(folder / "bike_realtime.parquet" / f"{file}.parquet", rows, schemas.HISTORY)
+    tasks = task_metrics(marts.hourly_utilization, session, str(folder))
+    scans = [task for task in tasks if task["Input Metrics"]["Records Read"]]
+    assert max(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in scans) == STATIONS
