@@ -2,14 +2,15 @@
 
 import logging
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from spokehouse.jobs.history import replace_batches
 from spokehouse.jobs.loads import receive_station_pages
-from spokehouse.jobs.marts import readings_from_fact, write_marts, write_quality_report
+from spokehouse.jobs.marts import write_marts, write_quality_report
+from spokehouse.operators.staging import packed_history, stage_stations
 from spokehouse.operators.station_feed import StationDelivery
 from spokehouse.sources.catalog import Warehouse
 
@@ -35,7 +36,7 @@ def run_station_cycle(
 
     The pages of all feeds together replace each batch time that they bring. A failed data check is only
     written to the report. A failed step is passed to `on_failure`, for example to send an alert, and then
-    raised, so that no later step runs.
+    raised, so that no later step runs. The history is staged once, for both the marts and the checks.
     """
 
     @contextmanager
@@ -56,7 +57,9 @@ def run_station_cycle(
 
     with step("load"):
         receive_station_pages(warehouse, pages, store_rows)
-    with step("rebuild"):
-        write_marts(warehouse, warehouse.history.read(), forecasts)
-    with step("check"):
-        write_quality_report(warehouse, readings_from_fact(warehouse, warehouse.history.read()), as_of)
+    with ExitStack() as cleanup:
+        with step("rebuild"):
+            history = cleanup.enter_context(packed_history(warehouse.history.read()))
+            write_marts(warehouse, history, forecasts)
+        with step("check"):
+            write_quality_report(warehouse, stage_stations(history), as_of)

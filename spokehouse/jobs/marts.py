@@ -9,7 +9,14 @@ from spokehouse.network import HOME_CELL, Cell
 from spokehouse.operators.forecasts import in_cell, latest_forecasts
 from spokehouse.operators.quality import quality_report
 from spokehouse.operators.relational import union_batches
-from spokehouse.operators.staging import as_readings, distinct_readings, stage_stations
+from spokehouse.operators.staging import (
+    History,
+    PackedHistory,
+    distinct_readings,
+    last_readings,
+    packed_history,
+    stage_stations,
+)
 from spokehouse.operators.stations import station_dimension, status_fact
 from spokehouse.operators.usage import hourly_usage_weather
 from spokehouse.session import run_together
@@ -44,33 +51,33 @@ def expose_staging(history: DataFrame, forecasts: DataFrame, cell: Cell = HOME_C
         rows.createOrReplaceTempView(name)
 
 
-def write_status_fact(warehouse: Warehouse, history: DataFrame) -> None:
+def write_status_fact(warehouse: Warehouse, history: History) -> None:
     """Replace the status fact by that of `history`."""
     warehouse.status_fact.overwrite(status_fact(stage_stations(history, by_day=True)), gathered=True)
 
 
 def write_marts(
-    warehouse: Warehouse, history: DataFrame, forecasts: DataFrame, forecast_tz: str = "UTC", cell: Cell = HOME_CELL
+    warehouse: Warehouse, history: History, forecasts: DataFrame, forecast_tz: str = "UTC", cell: Cell = HOME_CELL
 ) -> None:
-    """Replace the dimension, the status fact and the hourly mart by those of `history`."""
+    """Replace the dimension, the status fact and the hourly mart by those of `history`, which is staged only once."""
+    with packed_history(history) as packed:
 
-    def write_fact_and_hours() -> None:
-        write_status_fact(warehouse, history)
-        staged = readings_from_fact(warehouse, history)
-        warehouse.hourly_mart.overwrite(hourly_usage_weather(staged, forecasts, forecast_tz, cell))
+        def write_fact_and_hours() -> None:
+            write_status_fact(warehouse, packed)
+            staged = readings_from_fact(warehouse, packed)
+            warehouse.hourly_mart.overwrite(hourly_usage_weather(staged, forecasts, forecast_tz, cell))
 
-    dimension = station_dimension(as_readings(history))
-    run_together(warehouse.spark, write_fact_and_hours, lambda: warehouse.dim_station.overwrite(dimension))
+        dimension = station_dimension(last_readings(packed))
+        run_together(warehouse.spark, write_fact_and_hours, lambda: warehouse.dim_station.overwrite(dimension))
 
 
-def readings_from_fact(warehouse: Warehouse, history: DataFrame) -> DataFrame:
+def readings_from_fact(warehouse: Warehouse, history: PackedHistory) -> DataFrame:
     """The station, time and counts of each reading of `history`, once its status fact is written.
 
-    Removing repeated readings is the costliest step of a rebuild. The fact holds its result for all
-    readings that have an id, so only those without one go through it again.
+    The fact holds all readings that have an id, sorted by station and time. Only those without one are unpacked.
     """
     columns = ["station_id", "created_at", "rack_count", "bike_count"]
-    without_id = distinct_readings(history.where(F.isnull("station_id")))
+    without_id = distinct_readings(history).where(F.isnull("station_id"))
     return warehouse.status_fact.read().select(*columns).union(without_id.select(*columns))
 
 

@@ -9,7 +9,9 @@ Until a pack is complete, a code stands for its description. A task therefore so
 however long the names are, and the many small packs of a large network do not each carry a name through the shuffle.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,8 @@ from pyspark.sql import functions as F
 from spokehouse import schemas
 from spokehouse.functions.times import microseconds_after, microseconds_between
 from spokehouse.operators.relational import encoded
+from spokehouse.session import shared_folder
+from spokehouse.sources.files import Files
 
 # From the top, a number holds whether each count is negative or null, the microsecond of the minute, the minute of the
 # day, and so many of each count's lowest bits. The key of a pack holds the lowest bits of the day and the code. All
@@ -37,6 +41,20 @@ _PLAIN, _NEGATIVE, _NULL = range(3)
 _FORM_MASK = 0b11
 _FORM_PLACES = dict(zip(_PACKED_COUNTS, (57, 59)))
 
+# Spark sizes its reading tasks by bytes and files, and a pack holds a whole day of readings, so a file gets few packs.
+# Their numbers seldom repeat: a Parquet dictionary would take time to build and save no room.
+_PACK_FILE_OPTIONS = {"maxRecordsPerFile": 2_500, "parquet.enable.dictionary": False, "compression": "zstd"}
+
+
+@dataclass(frozen=True)
+class PackedHistory:
+    """A history whose repeats are removed already. Staging it only reads its stored `packs`."""
+
+    packs: DataFrame
+
+
+type History = DataFrame | PackedHistory
+
 
 def as_readings(history: DataFrame) -> DataFrame:
     """The history under its staged names and types, repeats included.
@@ -56,7 +74,28 @@ def as_readings(history: DataFrame) -> DataFrame:
     )
 
 
-def distinct_readings(history: DataFrame, packed: bool = True, by_day: bool = False, coded: bool = True) -> DataFrame:
+@contextmanager
+def packed_history(history: History) -> Iterator[PackedHistory]:
+    """Remove the repeats now, and keep the packs in the shared folder for a block that needs them several times."""
+    if isinstance(history, PackedHistory):
+        yield history
+        return
+    spark, packs = history.sparkSession, _packed(as_readings(history), F.collect_set)
+    with Files(spark).new_folder(shared_folder(spark), "scratch") as folder:
+        path = f"{folder.path}/packs"
+        packs.write.options(**_PACK_FILE_OPTIONS).parquet(path)
+        yield PackedHistory(spark.read.schema(packs.schema).parquet(path))
+
+
+def last_readings(history: PackedHistory) -> DataFrame:
+    """A few of the readings, among them the last of every pack. They tell when each description was last seen.
+
+    Only the `short` numbers are in order of time, so all `long` ones stay.
+    """
+    return _unpacked(history.packs.withColumn("short", F.slice("short", -1, 1)))
+
+
+def distinct_readings(history: History, packed: bool = True, by_day: bool = False, coded: bool = True) -> DataFrame:
     """Each reading once. Copies collapse in the tasks that read them, so they cannot skew the shuffle.
 
     Spark cannot see into a pack. Turn `packed` off if a later filter is to reach the scan, or if
@@ -66,10 +105,13 @@ def distinct_readings(history: DataFrame, packed: bool = True, by_day: bool = Fa
 
     Codes take a second scan of `history`. With `coded` off there is only one, but its tasks sort whole descriptions.
     """
-    readings = as_readings(history)
-    if not packed:
-        return _by_day(readings.distinct()) if by_day else readings.distinct()
-    packs = _packed(readings, F.collect_set, coded)
+    if isinstance(history, PackedHistory):
+        packs = history.packs
+    elif packed:
+        packs = _packed(as_readings(history), F.collect_set, coded)
+    else:
+        readings = as_readings(history).distinct()
+        return _by_day(readings) if by_day else readings
     return _unpacked(_by_day(packs) if by_day else packs)
 
 
@@ -158,6 +200,6 @@ def status_key(readings: DataFrame) -> DataFrame:
     return readings.select(key.alias("bike_status_id"), "*")
 
 
-def stage_stations(history: DataFrame, packed: bool = True, by_day: bool = False, coded: bool = True) -> DataFrame:
+def stage_stations(history: History, packed: bool = True, by_day: bool = False, coded: bool = True) -> DataFrame:
     """The staged readings, on which the marts and the data checks are built."""
     return status_key(distinct_readings(history, packed, by_day, coded))

@@ -13,15 +13,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokehouse import schemas
+from spokehouse.jobs import cycle
 from spokehouse.jobs.history import write_monthly
-from spokehouse.operators import relational, usage
-from spokehouse.operators.quality import batch_faults, check_unique, count_failures
+from spokehouse.operators import relational, stations, usage
+from spokehouse.operators.quality import batch_faults, check_unique, count_failures, quality_report
 from spokehouse.operators.staging import as_readings, distinct_readings, unseen_readings
 from spokehouse.plans import demand, feeds, marts, quality, storage, streams, weather
-from spokehouse.plans.inputs import Inputs
+from spokehouse.plans.inputs import DEFAULT_AS_OF, Inputs
+from spokehouse.session import shared_folder
 from spokehouse.sources.catalog import Warehouse
 from spokehouse.sources.files import Files
 from tests.builders import at, data_files, forecast, forecast_page, frame, reading, write_data_folder, write_rows
+from tests.comparison import assert_same_rows
 
 STATIONS, SNAPSHOTS = 100, 288
 LONG_NAME = 8000
@@ -384,3 +387,54 @@ def test_utilization_spreads_the_descriptions_of_a_larger_history_over_more_task
     tasks = task_metrics(marts.hourly_utilization, session, str(folder))
     scans = [task for task in tasks if task["Input Metrics"]["Records Read"]]
     assert max(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in scans) == STATIONS
+
+
+@pytest.fixture(scope="module")
+def missing_ids(tmp_path_factory):
+    """A data folder with two days of snapshots, in each of which one station has no id."""
+    times = [at("00:00") + timedelta(minutes=10 * step) for step in range(SNAPSHOTS)]
+    ids = [None, *(f"S{number}" for number in range(1, STATIONS))]
+    history = [reading(station, time, time.hour) for time in times for station in ids]
+    return write_data_folder(tmp_path_factory.mktemp("missing_ids"), bike_realtime=history)
+
+
+@pytest.fixture(scope="module")
+def odd_readings(tmp_path_factory):
+    """A data folder with nulls in every column of its history, and each row twice."""
+    renamed = [
+        reading(f"renamed {bikes} {time}", *row, station_name=name)
+        for bikes, time in product([None, -1, 0, 5000], ["12:00", "12:00:30"])
+        for *row, name in [("09:00", None, "new"), ("10:00", 900, "new"), ("11:00", 1, "between"), (time, bikes, "new")]
+    ]
+    racks = [reading(station, "10:00", 1, count) for station, count in product(["B", None], [None, -1, 0])]
+    history = (extreme_readings() + similar_stations() + renamed + racks) * 2
+    return write_data_folder(tmp_path_factory.mktemp("odd_readings"), bike_realtime=history)
+
+
+def read_per_reading(tasks):
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks) / (STATIONS * SNAPSHOTS)
+
+
+def test_a_cycle_stages_the_history_once(spark, missing_ids, task_metrics):
+    """Storing and staging the history take two passes each, and the hourly mart reads the fact."""
+    assert 0 < read_per_reading(task_metrics(feeds.station_cycle, spark, missing_ids)) < 5.1
+
+
+def test_a_cycle_gives_the_tables_of_the_plain_distinct_readings(spark, odd_readings, warehouse):
+    inputs = Inputs(spark, odd_readings)
+    readings = as_readings(inputs.history).distinct()
+    hours = feeds.station_cycle(spark, odd_readings, warehouse.root)
+    assert_same_rows(hours, usage.hourly_usage_weather(readings, inputs.forecasts))
+    assert tally(warehouse.dim_station.read()) == tally(inputs.dimension)
+    assert tally(warehouse.status_fact.read()) == tally(stations.status_fact(readings))
+    assert tally(warehouse.quality_report.read()) == tally(quality_report(readings, DEFAULT_AS_OF))
+
+
+@pytest.mark.parametrize(("step", "action"), [("rebuild", "packed_history"), ("check", "write_quality_report")])
+def test_a_failed_cycle_names_its_step_and_leaves_no_packs(spark, empty_data, warehouse, monkeypatch, step, action):
+    shared = Path(shared_folder(spark))
+    before = set(shared.glob("*"))
+    monkeypatch.setattr(cycle, action, lambda *arguments: 1 / 0)
+    with pytest.raises(cycle.CycleError, match=step):
+        feeds.station_cycle(spark, empty_data, warehouse.root)
+    assert set(shared.glob("*")) == before
