Count the views of warehouse_rebuild without staging again

Symptom: Once the marts were written, warehouse_rebuild deduplicated the whole history and ranked the forecasts a second time, only to count the rows of the two views.
Evidence: On 12.1 million readings it scanned the history seven times and the forecasts twice, and read 120,514,327 rows. The 54 MB shuffle that removes repeats ran twice.
Fix: The raw tables are staged once for the marts and the counts. The stored staging is then removed, and the views that stay in the session read the raw tables as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1684 -> 1507 s, shuffle 3.04 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 2.91 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 303 -> 303 MB; at 6 GB of input CPU 8421 -> 6466 s, shuffle 19.46 -> 15.26 GB, spill 0.00 -> 0.00 GB, read 21.55 -> 17.47 GB, longest task 23 -> 31 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1981 -> 1608 s, shuffle 4.14 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 4.48 -> 3.42 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -1,5 +1,7 @@
 """Building the staging views and the marts from the raw tables, in full."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -19,6 +21,7 @@ from spokehouse.operators.staging import (
 )
 from spokehouse.operators.stations import station_dimension, status_fact
 from spokehouse.operators.usage import hourly_usage_weather
+from spokehouse.scratch import materialize, scratch_space
 from spokehouse.session import run_together
 from spokehouse.sources.catalog import Warehouse
 
@@ -26,7 +29,7 @@ STATIONS_VIEW = "stg_bike_realtime"
 WEATHER_VIEW = "stg_weather"
 
 
-def _staging(history: DataFrame, forecasts: DataFrame, cell: Cell) -> dict[str, DataFrame]:
+def _staging(history: History, forecasts: DataFrame, cell: Cell) -> dict[str, DataFrame]:
     return {STATIONS_VIEW: stage_stations(history), WEATHER_VIEW: latest_forecasts(in_cell(forecasts, cell))}
 
 
@@ -45,12 +48,24 @@ def relations(
     return _staging(history, forecasts, cell) | _marts(warehouse)
 
 
-def expose_staging(history: DataFrame, forecasts: DataFrame, cell: Cell = HOME_CELL) -> None:
+def expose_staging(history: History, forecasts: DataFrame, cell: Cell = HOME_CELL) -> None:
     """Make the staged readings and one cell's staged forecasts available to SQL in this session."""
     for name, rows in _staging(history, forecasts, cell).items():
         rows.createOrReplaceTempView(name)
 
 
+@contextmanager
+def staged_once(
+    history: DataFrame, forecasts: DataFrame, cell: Cell = HOME_CELL
+) -> Iterator[tuple[PackedHistory, DataFrame]]:
+    """The packed history and the newest forecasts of `cell`, stored for the length of a block.
+
+    They give the same staging views and marts as the raw tables, without reading those again.
+    """
+    with scratch_space(history.sparkSession), packed_history(history) as packed:
+        yield packed, materialize(latest_forecasts(in_cell(forecasts, cell), by_cell=True))
+
+
 def write_status_fact(warehouse: Warehouse, history: History) -> None:
     """Replace the status fact by that of `history`."""
     warehouse.status_fact.overwrite(status_fact(stage_stations(history, by_day=True)), gathered=True)
@@ -87,10 +102,10 @@ def write_quality_report(warehouse: Warehouse, staged: DataFrame, as_of: datetim
 
 
 def materialize_marts(
-    history: DataFrame, forecasts: DataFrame, target: str, forecast_tz: str = "UTC", cell: Cell = HOME_CELL
+    history: History, forecasts: DataFrame, target: str, forecast_tz: str = "UTC", cell: Cell = HOME_CELL
 ) -> Warehouse:
     """Expose the staging views and rebuild all three marts in the warehouse at `target`."""
-    warehouse = Warehouse(history.sparkSession, target)
+    warehouse = Warehouse(forecasts.sparkSession, target)
     expose_staging(history, forecasts, cell)
     write_marts(warehouse, history, forecasts, forecast_tz, cell)
     return warehouse
@@ -106,3 +121,13 @@ def relation_counts(warehouse: Warehouse) -> DataFrame:
             for (name, kind), rows in counted.items()
         )
     )
+
+
+def rebuild_and_count(history: DataFrame, forecasts: DataFrame, target: str) -> DataFrame:
+    """Run `materialize_marts` and return the `relation_counts`, staging the raw tables once for both."""
+    try:
+        with scratch_space(history.sparkSession) as keep, staged_once(history, forecasts) as (packed, newest):
+            return keep(relation_counts(materialize_marts(packed, newest, target)))
+    finally:
+        # The views outlive what was stored for the rebuild, so from here on they read the raw tables.
+        expose_staging(history, forecasts)

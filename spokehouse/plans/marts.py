@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse import schemas
-from spokehouse.jobs.marts import materialize_marts, relation_counts, write_status_fact
+from spokehouse.jobs.marts import rebuild_and_count, write_status_fact
 from spokehouse.network import HOME_CELL, LOCAL_ZONE, Cell
 from spokehouse.operators import forecasts, stations, usage
 from spokehouse.plans.inputs import Inputs, warehouse_at
@@ -83,4 +83,4 @@ def cell_hourly_usage_weather(spark: SparkSession, data_dir: str, target: str |
 def warehouse_rebuild(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Expose the staging views, rebuild the three marts, and count the rows of all five."""
     inputs = Inputs(spark, data_dir)
-    return relation_counts(materialize_marts(inputs.history, inputs.forecasts, warehouse_at(spark, target).root))
+    return rebuild_and_count(inputs.history, inputs.forecasts, warehouse_at(spark, target).root)

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from spokehouse import schemas
 from spokehouse.jobs import cycle
 from spokehouse.jobs.history import write_monthly
+from spokehouse.network import HOME_CELL
 from spokehouse.operators import relational, stations, usage
+from spokehouse.operators.forecasts import in_cell, latest_forecasts
 from spokehouse.operators.quality import batch_faults, check_unique, count_failures, quality_report
 from spokehouse.operators.staging import as_readings, distinct_readings, unseen_readings
 from spokehouse.plans import demand, feeds, marts, quality, storage, streams, weather
@@ -28,6 +30,7 @@ from tests.comparison import assert_same_rows
 
 STATIONS, SNAPSHOTS = 100, 288
 LONG_NAME = 8000
+FORECASTS = 1000
 
 # Each query with the rows that it may shuffle for one reading.
 SHUFFLE_LIMITS = [
@@ -411,8 +414,12 @@ def odd_readings(tmp_path_factory):
     return write_data_folder(tmp_path_factory.mktemp("odd_readings"), bike_realtime=history)
 
 
+def rows_read(tasks):
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+
 def read_per_reading(tasks):
-    return sum(task["Input Metrics"]["Records Read"] for task in tasks) / (STATIONS * SNAPSHOTS)
+    return rows_read(tasks) / (STATIONS * SNAPSHOTS)
 
 
 def test_a_cycle_stages_the_history_once(spark, missing_ids, task_metrics):
@@ -438,3 +445,41 @@ def test_a_failed_cycle_names_its_step_and_leaves_no_packs(spark, empty_data, wa
     with pytest.raises(cycle.CycleError, match=step):
         feeds.station_cycle(spark, empty_data, warehouse.root)
     assert set(shared.glob("*")) == before
+
+
+@pytest.fixture(scope="module")
+def many_forecasts(tmp_path_factory):
+    """A data folder with one reading, and `FORECASTS` rows that are spread over ten cells and ten issues."""
+    hours = [f"{hour:02}00" for hour in range(10)]
+    rows = [forecast(issue, target, "TMP", "5", nx=nx) for issue, target, nx in product(hours, hours, range(55, 65))]
+    history = [reading("A", "05:00", 1)]
+    return write_data_folder(tmp_path_factory.mktemp("many_forecasts"), bike_realtime=history, weather_realtime=rows)
+
+
+def test_a_rebuild_does_not_stage_the_history_again_to_count_it(spark, missing_ids, task_metrics):
+    """Staging takes two passes, and the fact is read for the hourly mart and for its own count."""
+    assert 0 < read_per_reading(task_metrics(marts.warehouse_rebuild, spark, missing_ids)) < 4.1
+
+
+def test_a_rebuild_reads_the_forecasts_once(spark, many_forecasts, task_metrics):
+    assert 1 <= rows_read(task_metrics(marts.warehouse_rebuild, spark, many_forecasts)) / FORECASTS < 1.1
+
+
+def test_a_rebuild_leaves_views_with_the_counted_rows_and_no_intermediate_tables(spark, odd_data, warehouse):
+    inputs, shared = Inputs(spark, odd_data, packed=False), Path(shared_folder(spark))
+    before = set(shared.glob("*"))
+    result = marts.warehouse_rebuild(spark, odd_data, warehouse.root)
+    assert set(shared.glob("*")) - before == {shared / Path(file).parent.name for file in result.inputFiles()}
+    counts = {row.relation_name: row.row_count for row in result.collect()}
+    views = {"stg_bike_realtime": inputs.staged, "stg_weather": latest_forecasts(in_cell(inputs.forecasts, HOME_CELL))}
+    for name, expected in views.items():
+        found = tally(spark.table(name))
+        assert found == tally(expected) and found.total() == counts[name]
+    assert_same_rows(warehouse.hourly_mart.read(), usage.hourly_usage_weather(inputs.staged, inputs.forecasts))
+
+
+def test_a_rebuild_that_stops_leaves_readable_views(spark, many_forecasts, monkeypatch):
+    monkeypatch.setattr("spokehouse.jobs.marts.write_marts", lambda *arguments: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        marts.warehouse_rebuild(spark, many_forecasts)
+    assert [spark.table(name).count() for name in ("stg_bike_realtime", "stg_weather")] == [1, 10]
