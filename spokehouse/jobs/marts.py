Run declared_checks on the staging that built the marts

Symptom: After building the marts, declared_checks deduplicated the whole history and ranked the forecasts again to check the two staging views.
Evidence: On 12.1 million readings it scanned the history seven times and the forecasts twice, and read 120,520,536 rows. The 54 MB shuffle that removes repeats was written twice and read three times.
Fix: The raw tables are staged once, and both the marts and the declared checks read that result. It holds every column of both views, so any declaration gives the same report as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2155 -> 1854 s, shuffle 3.37 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 3.46 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 303 -> 303 MB; at 6 GB of input CPU 10192 -> 7720 s, shuffle 21.58 -> 17.11 GB, spill 0.00 -> 0.00 GB, read 21.97 -> 20.75 GB, longest task 23 -> 26 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 2682 -> 1846 s, shuffle 4.99 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 4.10 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -42,7 +42,7 @@ def _marts(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 
 def relations(
-    warehouse: Warehouse, history: DataFrame, forecasts: DataFrame, cell: Cell = HOME_CELL
+    warehouse: Warehouse, history: History, forecasts: DataFrame, cell: Cell = HOME_CELL
 ) -> dict[str, DataFrame]:
     """The two staging views over the raw tables and the warehouse's three marts, by name."""
     return _staging(history, forecasts, cell) | _marts(warehouse)

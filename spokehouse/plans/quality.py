@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.jobs.checks import read_declarations, write_check_report
-from spokehouse.jobs.marts import relations, write_marts, write_quality_report
+from spokehouse.jobs.marts import relations, staged_once, write_marts, write_quality_report
 from spokehouse.operators import conversion, coverage, levels, quality, sketches
 from spokehouse.plans.inputs import DEFAULT_AS_OF, Inputs, warehouse_at
 from spokehouse.sources.tables import store
@@ -29,8 +29,9 @@ def declared_checks(
 ) -> DataFrame:
     """Build the marts, run the checks in the file `declarations` or the package's own, and return the report."""
     inputs, warehouse, declared = Inputs(spark, data_dir), warehouse_at(spark, target), read_declarations(declarations)
-    write_marts(warehouse, inputs.history, inputs.forecasts)
-    write_check_report(warehouse, relations(warehouse, inputs.history, inputs.forecasts), declared, as_of)
+    with staged_once(inputs.history, inputs.forecasts) as (history, forecasts):
+        write_marts(warehouse, history, forecasts)
+        write_check_report(warehouse, relations(warehouse, history, forecasts), declared, as_of)
     return warehouse.check_report.read()
 
 

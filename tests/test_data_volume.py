@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from spokehouse import schemas
 from spokehouse.jobs import cycle
+from spokehouse.jobs.checks import read_declarations, write_check_report
 from spokehouse.jobs.history import write_monthly
+from spokehouse.jobs.marts import relations
 from spokehouse.network import HOME_CELL
 from spokehouse.operators import relational, stations, usage
 from spokehouse.operators.forecasts import in_cell, latest_forecasts
@@ -483,3 +485,27 @@ def test_a_rebuild_that_stops_leaves_readable_views(spark, many_forecasts, monke
     with pytest.raises(ZeroDivisionError):
         marts.warehouse_rebuild(spark, many_forecasts)
     assert [spark.table(name).count() for name in ("stg_bike_realtime", "stg_weather")] == [1, 10]
+
+
+def test_declared_checks_do_not_stage_the_history_again(spark, missing_ids, task_metrics):
+    """Staging takes two passes, and the fact is read for the hourly mart and for its own check."""
+    assert 0 < read_per_reading(task_metrics(quality.declared_checks, spark, missing_ids)) < 4.1
+
+
+def test_declared_checks_read_the_forecasts_once(spark, many_forecasts, task_metrics):
+    assert 1 <= rows_read(task_metrics(quality.declared_checks, spark, many_forecasts)) / FORECASTS < 1.1
+
+
+def test_checks_declared_on_any_column_of_a_view_see_the_raw_tables_faults(spark, odd_data, warehouse, tmp_path):
+    inputs, file = Inputs(spark, odd_data), tmp_path / "checks.toml"
+    over_raw_tables = relations(warehouse, inputs.history, inputs.forecasts)
+    lines = []
+    for view, unique in {"stg_bike_realtime": ("bike_status_id", "latitude"), "stg_weather": ("fcst_value",)}.items():
+        lines.append(f"[{view}]")
+        for column in over_raw_tables[view].columns:
+            lines.append(f"{column} = {['not_null', 'unique'] if column in unique else ['not_null']}")
+    file.write_text("\n".join(lines))
+    write_check_report(warehouse, over_raw_tables, read_declarations(str(file)), DEFAULT_AS_OF)
+    report = quality.declared_checks(spark, odd_data, declarations=str(file))
+    assert_same_rows(report, warehouse.check_report.read())
+    assert not report.where("NOT passed").isEmpty()
